@@ -1,12 +1,14 @@
 """Graph algorithms as joins and aggregations over an edge table with ``src`` and ``dst``.
 
-No step gathers a node's neighbours or a component: hubs meet only partial aggregations and joins that
-adaptive execution can split. Each step is written to the shared workspace, so plans stay short and a lost
-executor costs one step at most.
+No step gathers a neighbourhood or a component of unchecked size: hubs meet only partial aggregations and
+joins that adaptive execution can split. Each step is written to the shared workspace, so plans stay short and
+a lost executor costs one step at most.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from tallylake.operators.joins import lookup, union_all
 from tallylake.runtime.workspace import materialize
 
 _STEPS_PER_TABLE = 5
-_WORTHWHILE_TRIM = 0.5
+_PIECE = ("ancestor", "descendant")
 
 
 def number_nodes(nodes: DataFrame) -> DataFrame:
@@ -61,21 +63,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def strong_components(edges: DataFrame) -> DataFrame:
-    """``id`` and ``component`` for every node on a cycle, and for some nodes that are alone in theirs.
+def strong_components(edges: DataFrame, task_edges: int = 200_000) -> DataFrame:
+    """``id`` and ``component`` for every node on a cycle with others, and for some nodes that are alone in theirs.
 
     A node whose least ancestor is also its least descendant is in that node's component. Nodes that differ
-    in either share no component, so the edges between them go and the search repeats on the rest.
+    in either share no component, which cuts the rest of the graph into pieces. A piece that is counted to have
+    at most ``task_edges`` edges is searched inside a task; larger ones are cut again (Slota, Rajamanickam and
+    Madduri, "BFS and coloring-based parallel algorithms for strongly connected components", 2014).
     """
     found = [edges.select(F.col("src").alias("id"), F.col("dst").alias("component")).limit(0)]
-    edges, remaining = _trim(edges.select("src", "dst"))
-    while remaining:
+    edges = _trimmed(edges.select("src", "dst"))
+    while not edges.isEmpty():
         least = _least_relatives(edges)
         settled = F.col("ancestor") == F.col("descendant")
         found.append(least.where(settled).select("id", F.col("ancestor").alias("component")))
-        unsettled = least.where(~settled).select("id", F.struct("ancestor", "descendant").alias("class"))
-        inside = _with_both_ends(edges, unsettled, ["class"]).where(F.col("src_class") == F.col("dst_class"))
-        edges, remaining = _trim(inside.select("src", "dst"))
+
+        unsettled = least.where(~settled).select("id", F.struct("ancestor", "descendant").alias("piece"))
+        inside = _with_both_ends(edges, unsettled, ["piece"]).where(F.col("src_piece") == F.col("dst_piece"))
+        inside = materialize(inside.select("src", "dst", "src_piece.*"))
+        sizes = inside.groupBy(*_PIECE).agg(F.count("*").alias("edges"))
+        pieces = lookup(inside, sizes.where(F.col("edges") > 1), _PIECE)
+        small = F.col("edges") <= task_edges
+        found.append(pieces.where(small).groupBy(*_PIECE).applyInArrow(_search_piece, found[0].schema))
+        edges = materialize(pieces.where(~small).select("src", "dst"))
     return union_all(found)
 
 
@@ -173,36 +183,65 @@ def _with_both_ends(edges: DataFrame, nodes: DataFrame, columns: Sequence[str])
     return edges
 
 
-def _trim(edges: DataFrame) -> tuple[DataFrame, int]:
-    """Drop edges that nothing leads to or that lead nowhere, for as long as that halves the graph."""
-    edges = materialize(edges)
-    remaining = edges.count()
-    while remaining:
-        entered = lookup(edges, edges.select(F.col("dst").alias("src")).distinct(), ["src"], "left_semi")
-        passing = lookup(entered, edges.select(F.col("src").alias("dst")).distinct(), ["dst"], "left_semi")
-        edges = materialize(passing)
-        before, remaining = remaining, edges.count()
-        if remaining > before * _WORTHWHILE_TRIM:
-            break
-    return edges, remaining
+def _trimmed(edges: DataFrame) -> DataFrame:
+    """Without the edges that nothing leads to or that lead nowhere, which is most of a sparse graph."""
+    entered = lookup(edges, edges.select(F.col("dst").alias("src")).distinct(), ["src"], "left_semi")
+    return materialize(lookup(entered, edges.select(F.col("src").alias("dst")).distinct(), ["dst"], "left_semi"))
+
+
+def _search_piece(edges: pa.Table) -> pa.Table:
+    """Kosaraju's two searches: along the edges for an order of the nodes, then against them in that order."""
+    targets, sources = defaultdict(list), defaultdict(list)
+    for source, target in zip(edges["src"].to_pylist(), edges["dst"].to_pylist()):
+        targets[source].append(target)
+        sources[target].append(source)
+
+    finished, visited = [], set()
+    pending = [(node, False) for node in targets]
+    while pending:
+        node, is_done = pending.pop()
+        if is_done:
+            finished.append(node)
+        elif node not in visited:
+            visited.add(node)
+            pending += [(node, True), *((target, False) for target in targets[node])]
+
+    component = {}
+    pending = [(node, node) for node in finished]
+    while pending:
+        node, root = pending.pop()
+        if node not in component:
+            component[node] = root
+            pending += [(source, root) for source in sources[node]]
+    return pa.table({"id": list(component), "component": list(component.values())})
 
 
 def _least_relatives(edges: DataFrame) -> DataFrame:
     """Each node's least ``ancestor`` and least ``descendant``, itself included.
 
-    Labels travel both ways at once. A node also adopts the label of its label, which crosses long cycles in
-    a few steps.
+    Labels travel both ways at once, along the edges and along three shortcuts per node that stand for real
+    paths: from its label, from a node ``via`` whose distance doubles in each step, and to its last label of the
+    other direction. Chains and cycles of n nodes then take about log n steps.
     """
     links = edges.select(F.lit(True).alias("forward"), "src", "dst").union(edges.select(F.lit(False), "dst", "src"))
     ends = links.select("forward", F.explode(F.array("src", "dst")).alias("id"), "src")
-    labels = ends.groupBy("forward", "id").agg(F.min(F.least("id", "src")).alias("label"))
-    changed = True
+    labels = ends.groupBy("forward", "id").agg(
+        F.min(F.least("id", "src")).alias("label"), F.min(F.nullif("src", "id")).alias("via")
+    )
+    labels, changed = labels.withColumn("known", F.col("label")), True
+    shortcuts = F.expr("""
+        stack(3, forward,     label, id,    false,
+                 forward,     via,   id,    true,
+                 NOT forward, id,    known, false) AS (forward, src, dst, doubles)
+    """)
     while changed:
-        routes = links.union(labels.select("forward", "label", "id"))
-        offers = lookup(routes, labels.select("forward", F.col("id").alias("src"), "label"), ["forward", "src"])
+        routes = labels.select(shortcuts).dropna().union(links.withColumn("doubles", F.lit(False)))
+        offers = lookup(routes, labels.withColumnRenamed("id", "src"), ["forward", "src"]).select(
+            "forward", F.col("dst").alias("id"), "label", F.when(F.col("doubles"), F.col("via")).alias("via")
+        )
         known = labels.select("forward", "id", "label", F.col("label").alias("known"))
-        best = known.union(offers.select("forward", "dst", "label", F.lit(None))).groupBy("forward", "id")
-        labels = materialize(best.agg(F.min("label").alias("label"), F.min("known").alias("known")))
+        best = offers.unionByName(known, allowMissingColumns=True).groupBy("forward", "id")
+        labels = materialize(best.agg(*(F.min(name).alias(name) for name in ("label", "via", "known"))))
         changed = not labels.where(F.col("label") != F.col("known")).isEmpty()
     return labels.groupBy("id").agg(
         F.min(F.when(F.col("forward"), F.col("label"))).alias("ancestor"),
