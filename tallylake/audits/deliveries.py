@@ -1,4 +1,4 @@
-"""The value rules applied to each delivery in silver: one domain's rows of one day of arrival."""
+"""Deliveries, each one domain's rows of one day of arrival: whether they keep the rules, and how late they are."""
 
 import datetime
 from collections.abc import Mapping, Sequence
@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from tallylake.domains import CORE_DOMAINS, RECEIPTS
 from tallylake.errors import MissingDataError
+from tallylake.functions.amounts import as_column
 from tallylake.operators.joins import union_all
-from tallylake.operators.quality import check_rules, enforce
-from tallylake.plans.gold import backfilled_lake
+from tallylake.operators.quality import check_rules, enforce, value_rules
+from tallylake.plans.inputs import raw_tables
+from tallylake.plans.silver import clean_tables, store_silver_unchecked
 from tallylake.runtime import folders
 from tallylake.runtime.actions import concurrently
-from tallylake.sources.lake import read_table, stored_schema, table_path
+from tallylake.sources.lake import Lake, read_stored, table_path
 
 
 def check_deliveries(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -29,31 +31,59 @@ def check_deliveries(tables: Mapping[str, DataFrame]) -> DataFrame:
 def enforce_delivery(spark: SparkSession, silver: str, day: datetime.date, domains: Sequence[str] = ()) -> None:
     """Check what arrived on one day, in the given domains or else all of silver.
 
-    Raises :class:`QualityError` with every broken rule, or :class:`MissingDataError` if nothing arrived.
+    Raises :class:`QualityError` with every broken rule. Raises :class:`MissingDataError` if nothing arrived at
+    all, or nothing for one of the given domains.
     """
-    domains = domains or [
-        name
-        for name in folders.child_names(spark, silver)
-        if not folders.is_hidden(name) and folders.any_data_file(spark, table_path(silver, name))
-    ]
-    tables = {
-        domain: rows.where(F.col("ingestion_date") == day)
-        for domain, rows in _read_silver(spark, silver, domains).items()
-    }
-    if all(rows.isEmpty() for rows in tables.values()):
-        raise MissingDataError(f"No delivery of {day} under {silver}")
+    stored = _read_silver(spark, silver, domains or _stored_domains(spark, silver))
+    tables = {domain: rows.where(F.col("ingestion_date") == day) for domain, rows in stored.items()}
+    missing = [domain for domain, rows in tables.items() if rows.isEmpty()]
+    if len(missing) == len(tables) or (domains and missing):
+        raise MissingDataError(f"No delivery of {day} under {silver}: {', '.join(missing) or 'it is empty'}")
     enforce(check_deliveries(tables))
 
 
+def trace_arrivals(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per year and delivery of the tables, given by domain: the share of the year's rows that was in by then.
+
+    Past elections show how long totals keep moving, and so from when on the wide table can be relied on.
+    """
+    days = union_all(
+        rows.groupBy(F.lit(domain).alias("dominio"), "ano", "ingestion_date").agg(F.count("*").alias("row_count"))
+        for domain, rows in tables.items()
+    )
+    # The windows see one row per day.
+    election = Window.partitionBy("dominio", "ano")
+    so_far = F.sum("row_count").over(election.orderBy("ingestion_date"))
+    return days.withColumns(
+        {
+            "days_after_first": F.datediff("ingestion_date", F.min("ingestion_date").over(election)),
+            "rows_so_far": so_far,
+            "share_so_far": so_far / F.sum("row_count").over(election),
+        }
+    )
+
+
+def delivery_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete the register and the four fact tables of each election were after every delivery."""
+    return trace_arrivals(raw_tables(spark, data_dir, (*CORE_DOMAINS, RECEIPTS)))
+
+
 def quality_check_by_ingestion_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all rows in silver and check every delivery for negative amounts and missing names."""
-    domains = (*CORE_DOMAINS, RECEIPTS)
-    return check_deliveries(_read_silver(spark, backfilled_lake(spark, data_dir, domains).silver, domains))
+    silver = Lake.temporary(spark).silver
+    cleaned = clean_tables(raw_tables(spark, data_dir, (*CORE_DOMAINS, RECEIPTS)))
+    store_silver_unchecked({domain: _checked_columns(rows) for domain, rows in cleaned.items()}, silver)
+    return check_deliveries(_read_silver(spark, silver, list(cleaned)))
 
 
-def _read_silver(spark: SparkSession, silver: str, domains: Sequence[str]) -> dict[str, DataFrame]:
-    def read(domain: str) -> tuple[str, DataFrame]:
-        table = table_path(silver, domain)
-        return domain, read_table(spark, table, stored_schema(spark, table))
+def _checked_columns(cleaned: DataFrame) -> DataFrame:
+    return cleaned.select("ano", "ingestion_date", *(as_column(rule.column) for rule in value_rules(cleaned.columns)))
+
 
-    return dict(concurrently(spark, read, domains))
+def _stored_domains(spark: SparkSession, silver: str) -> list[str]:
+    names = (name for name in folders.child_names(spark, silver) if not folders.is_hidden(name))
+    return [name for name in names if folders.any_data_file(spark, table_path(silver, name))]
+
+
+def _read_silver(spark: SparkSession, silver: str, domains: Sequence[str]) -> dict[str, DataFrame]:
+    return dict(concurrently(spark, lambda domain: (domain, read_stored(spark, table_path(silver, domain))), domains))

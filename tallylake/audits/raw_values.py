@@ -12,7 +12,7 @@ from tallylake.operators.quality import is_negative
 from tallylake.runtime.actions import concurrently, years_of
 from tallylake.runtime.workspace import new_path
 from tallylake.sources.bronze import read_raw
-from tallylake.sources.lake import Lake, overwrite_year, read_table, table_path
+from tallylake.sources.lake import Lake, overwrite_partitions, overwrite_year, read_table, stored_years, table_path
 
 
 def profile_columns(raw: DataFrame) -> DataFrame:
@@ -52,13 +52,19 @@ def split_expenses(raw_expenses: DataFrame, silver: str, quarantine: str) -> Dat
     """
     spark = raw_expenses.sparkSession
     judged, good = with_reasons(raw_expenses), F.col("reasons") == ""
-    outputs = {table_path(silver, EXPENSES): clean(judged.where(good).drop("reasons")), quarantine: judged.where(~good)}
+    outputs = {
+        table_path(silver, EXPENSES): clean(judged.where(good).drop("reasons")),
+        quarantine: judged.where(~good),
+    }
 
-    def write(part: tuple[str, int]) -> None:
-        table, year = part
-        overwrite_year(outputs[table].where(F.col("ano") == year), table, year)
+    def write(table: str) -> None:
+        rows, earlier_years = outputs[table], set(stored_years(spark, table))
+        overwrite_partitions(rows, table)
+        if earlier_years:
+            for year in earlier_years.intersection(years_of(raw_expenses)).difference(years_of(rows)):
+                overwrite_year(rows.limit(0), table, year)
 
-    concurrently(spark, write, [(table, year) for year in years_of(raw_expenses) for table in outputs])
+    concurrently(spark, write, outputs)
     return read_table(spark, quarantine, judged.schema)
 
 

@@ -9,8 +9,9 @@ from tallylake.domains import ASSETS, CANDIDATE_KEY, CANDIDATES, EXPENSES, VOTES
 from tallylake.functions.amounts import EXACT_TYPE, cents, sum_cents
 from tallylake.operators.cleaning import clean
 from tallylake.operators.joins import union_all
-from tallylake.operators.wide import ATTRIBUTES, STANDARD, Fact, build_wide
+from tallylake.operators.wide import ASSETS_FACT, ATTRIBUTES, EXPENSES_FACT, STANDARD, VOTES_FACT, Fact, build_wide
 from tallylake.plans.inputs import raw_tables, read_clean
+from tallylake.runtime.actions import concurrently
 from tallylake.runtime.workspace import materialize
 
 # The column that stands for each fact when its rows are accounted for.
@@ -31,31 +32,10 @@ def find_key_conflicts(candidates: DataFrame) -> DataFrame:
     return keys.where(F.col("row_count") > 1)
 
 
-def reconcile(facts: Mapping[Fact, DataFrame], campaigns: DataFrame) -> DataFrame:
+def reconcile(campaigns: DataFrame, assets: DataFrame, expenses: DataFrame, votes: DataFrame) -> DataFrame:
     """Account for every row of the cleaned facts by its fate, and set what was counted against gold's total."""
-    tallies = union_all(_tally(fact, rows) for fact, rows in facts.items())
-    registered = campaigns.select(*CANDIDATE_KEY, F.lit(True).alias("registered"))
-    fate = (
-        F.when(~F.col("in_round"), "other_round")
-        .when(F.isnull("sq_candidato"), "null_key")
-        .when(F.isnull("registered"), "orphan")
-        .otherwise("counted")
-    )
-    fates = (
-        tallies.join(registered, list(CANDIDATE_KEY), "left")
-        .groupBy("ano", "dominio", fate.alias("fate"))
-        .agg(
-            F.sum("rows").alias("row_count"),
-            F.count("sq_candidato").alias("distinct_keys"),
-            sum_cents("amount").alias("total"),
-        )
-    )
-    published = campaigns.groupBy("ano").agg(
-        *(sum_cents(F.col(f"total_{MAIN_METRIC[fact.domain]}").cast(EXACT_TYPE)).alias(fact.domain) for fact in facts)
-    )
-    published = published.unpivot("ano", None, "dominio", "gold_total").withColumn("fate", F.lit("counted"))
-    compared = fates.join(published, ["ano", "dominio", "fate"], "left")
-    return compared.withColumn("difference", cents(F.col("total") - F.col("gold_total")))
+    facts = {ASSETS_FACT: assets, EXPENSES_FACT: expenses, VOTES_FACT: votes}
+    return _account_for({fact: _tally(fact, rows) for fact, rows in facts.items()}, campaigns)
 
 
 def measure_repeats(raw: DataFrame, metric: str) -> DataFrame:
@@ -78,9 +58,14 @@ def candidate_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact row is counted in gold, or lost to the round filter, a null key or an unknown candidate."""
-    tables = {domain: read_clean(spark, data_dir, domain) for domain in STANDARD.domains}
-    campaigns = materialize(build_wide(tables).drop(*ATTRIBUTES))
-    return reconcile({fact: tables[fact.domain] for fact in STANDARD.facts}, campaigns)
+
+    def tally(fact: Fact) -> tuple[Fact, DataFrame]:
+        return fact, materialize(_tally(fact, read_clean(spark, data_dir, fact.domain)))
+
+    # The wide table is built from the same sums, so that each fact is scanned once.
+    tallies = dict(concurrently(spark, tally, STANDARD.facts))
+    counted = {fact.domain: sums.where("in_round") for fact, sums in tallies.items()}
+    return _account_for(tallies, build_wide({CANDIDATES: read_clean(spark, data_dir, CANDIDATES), **counted}))
 
 
 def repeated_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,9 +77,37 @@ def repeated_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _tally(fact: Fact, rows: DataFrame) -> DataFrame:
-    in_round = F.coalesce(fact.counts(rows), F.lit(False)).alias("in_round")
-    return rows.groupBy(*CANDIDATE_KEY, in_round).agg(
-        F.lit(fact.domain).alias("dominio"),
-        F.count("*").alias("rows"),
-        F.sum(F.col(MAIN_METRIC[fact.domain]).cast(EXACT_TYPE)).alias("amount"),
+    """Per candidate, the number of ``rows`` and the sum of the main metric, in and out of the counted round."""
+    metric, in_round = MAIN_METRIC[fact.domain], F.coalesce(fact.counts(rows), F.lit(False))
+    return rows.groupBy(*CANDIDATE_KEY, in_round.alias("in_round")).agg(
+        F.count("*").alias("rows"), F.sum(F.col(metric).cast(EXACT_TYPE)).alias(metric)
     )
+
+
+def _account_for(tallied: Mapping[Fact, DataFrame], campaigns: DataFrame) -> DataFrame:
+    tallies = union_all(
+        tally.withColumnRenamed(MAIN_METRIC[fact.domain], "amount").withColumn("dominio", F.lit(fact.domain))
+        for fact, tally in tallied.items()
+    )
+    registered = campaigns.select(*CANDIDATE_KEY, F.lit(True).alias("registered"))
+    fate = (
+        F.when(~F.col("in_round"), "other_round")
+        .when(F.isnull("sq_candidato"), "null_key")
+        .when(F.isnull("registered"), "orphan")
+        .otherwise("counted")
+    )
+    fates = (
+        tallies.join(registered, list(CANDIDATE_KEY), "left")
+        .groupBy("ano", "dominio", fate.alias("fate"))
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.count("sq_candidato").alias("distinct_keys"),
+            sum_cents("amount").alias("total"),
+        )
+    )
+    published = campaigns.groupBy("ano").agg(
+        *(sum_cents(F.col(f"total_{MAIN_METRIC[fact.domain]}").cast(EXACT_TYPE)).alias(fact.domain) for fact in tallied)
+    )
+    published = published.unpivot("ano", None, "dominio", "gold_total").withColumn("fate", F.lit("counted"))
+    compared = fates.join(published, ["ano", "dominio", "fate"], "left")
+    return compared.withColumn("difference", cents(F.col("total") - F.col("gold_total")))

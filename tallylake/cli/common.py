@@ -5,7 +5,7 @@ import logging
 from collections.abc import Callable, Sequence
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import PySparkException, PySparkRuntimeError
 from pyspark.sql import SparkSession
 
 from tallylake.errors import LakeError
@@ -32,9 +32,8 @@ def execute(
     if argv is None:
         logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
         logging.getLogger("tallylake").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
     try:
-        job(spark, arguments)
+        job(_session(parser.prog), arguments)
     except LakeError as error:
         logger.error("%s", error)
         return 1
@@ -42,3 +41,10 @@ def execute(
         logger.exception("%s failed", parser.prog)
         return 1
     return 0
+
+
+def _session(name: str) -> SparkSession:
+    try:
+        return SparkSession.active()
+    except PySparkRuntimeError:
+        return SparkSession.builder.appName(name).config("spark.ui.enabled", False).getOrCreate()

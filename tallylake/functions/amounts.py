@@ -25,8 +25,8 @@ def exact(amount: Column | str) -> Column:
     where a null would silently be left out.
     """
     amount = as_column(amount)
-    edge = F.when(amount > 0, _LARGEST_EXACT).when(amount < 0, _LARGEST_EXACT.copy_negate())
-    return F.coalesce(amount.try_cast(EXACT_TYPE), edge)
+    edge = F.signum(amount).try_cast("tinyint") * _LARGEST_EXACT
+    return F.coalesce(amount.try_cast(EXACT_TYPE), edge.cast(EXACT_TYPE))
 
 
 def cents(amount: Column | str, digits: int = 25) -> Column:
@@ -49,6 +49,11 @@ def sum_counts(count: Column | str) -> Column:
     return F.try_sum(F.coalesce(count, F.lit(0)))
 
 
+def sum_subtotals(subtotal: Column | str) -> Column:
+    """Sum of counts that are sums themselves. One that overflowed makes it null, instead of being left out."""
+    return F.when(F.every(F.isnotnull(subtotal)), F.try_sum(subtotal))
+
+
 def ratio(dividend: Column | str, divisor: Column | str) -> Column:
     """Unrounded quotient, null where the divisor is 0."""
     return F.try_divide(as_column(dividend).cast("double"), as_column(divisor).cast("double"))

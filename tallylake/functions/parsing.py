@@ -5,15 +5,14 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallylake.functions.amounts import EXACT_TYPE, as_column, exact
+from tallylake.functions.amounts import as_column, exact
 
 # What the files write for "no value": in any column, and in money columns.
 TEXT_MARKERS = ("#NULO", "#NULO#", "#NE")
 NUMBER_MARKERS = (-1.0, -3.0)
 
 # Spark's casts accept more than these, such as "NaN", "7d" or a tab as padding.
-_DECIMAL = r"^ *[+-]?(?:[0-9]+(?:[.,][0-9]*)?|[.,][0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
-_UNSIGNED_DECIMAL = r"^[0-9]{1,24}(?:[.,][0-9]{1,4})?\z"
+_DECIMAL = r"^ *[+-]?(?:[0-9]+(?:[.,][0-9]*)?|[.,][0-9]+)(?:[eE][+-]?0*[0-9]{1,4})? *\z"
 _INTEGER = r"^ *[+-]?[0-9]+ *\z"
 _DAY_FIRST = r"^[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}\z"
 
@@ -26,8 +25,7 @@ def normalize_name(header: str) -> str:
 def parse_number(text: Column | str, markers: tuple[float, ...] = ()) -> Column:
     """A finite double written with a decimal comma or point; null for the values in ``markers``."""
     text = as_column(text)
-    number = _with_point(text).try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & ~number.isin(math.inf, -math.inf, *markers), number)
+    return F.when(_is_number(text, markers), _with_point(text).try_cast("double"))
 
 
 def parse_money(text: Column | str, markers: tuple[float, ...] = NUMBER_MARKERS) -> Column:
@@ -36,12 +34,9 @@ def parse_money(text: Column | str, markers: tuple[float, ...] = NUMBER_MARKERS)
 
 
 def parse_exact_money(text: Column | str, markers: tuple[float, ...] = NUMBER_MARKERS) -> Column:
-    """An amount as an exact decimal. The usual unsigned spelling never passes through a double."""
+    """An amount as an exact decimal, made from the text itself, as a double loses the cents of a large one."""
     text = as_column(text)
-    general = exact(parse_number(text, markers))
-    if any(marker >= 0 for marker in markers):
-        return general
-    return F.when(text.rlike(_UNSIGNED_DECIMAL), _with_point(text).try_cast(EXACT_TYPE)).otherwise(general)
+    return F.when(_is_number(text, markers), exact(_with_point(text)))
 
 
 def parse_integer(text: Column | str, data_type: str = "bigint") -> Column:
@@ -57,5 +52,9 @@ def parse_day(text: Column | str) -> Column:
     return F.when(text.rlike(_DAY_FIRST), iso.try_cast("date"))
 
 
+def _is_number(text: Column, markers: tuple[float, ...]) -> Column:
+    return text.rlike(_DECIMAL) & ~_with_point(text).try_cast("double").isin(math.inf, -math.inf, *markers)
+
+
 def _with_point(text: Column) -> Column:
     return F.replace(text, F.lit(","), F.lit("."))

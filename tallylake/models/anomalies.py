@@ -8,11 +8,11 @@ auditor can be told which signal raised a score.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.domains import ASSETS, CANDIDATE_KEY, CANDIDATES, EXPENSES, MONEY_PREFIX, RECEIPTS, VOTES
+from tallylake.domains import ASSETS, CANDIDATE_KEY, CANDIDATES, EXPENSES, RECEIPTS, VOTES
 from tallylake.functions.amounts import cents, ratio
 from tallylake.operators.joins import lookup
 from tallylake.operators.ranking import ceil_div, numbered, running_totals, value_at
-from tallylake.operators.wide import ASSETS_FACT, VOTES_FACT, Fact, candidate_register, fact_sums
+from tallylake.operators.wide import ASSETS_FACT, RECEIPTS_FACT, VOTES_FACT, candidate_register, fact_sums
 from tallylake.plans.inputs import read_clean
 from tallylake.reports.measures import log_scale
 from tallylake.runtime.workspace import materialize
@@ -92,7 +92,7 @@ def _totals(
         ratio(F.max(to_known), F.sum(to_known)).alias("top_supplier_share"),
     )
     joined = candidate_register(candidates.dropna(subset="sq_candidato"))
-    facts = ((assets, ASSETS_FACT), (votes, VOTES_FACT), (receipts, Fact(RECEIPTS, MONEY_PREFIX)))
+    facts = ((assets, ASSETS_FACT), (votes, VOTES_FACT), (receipts, RECEIPTS_FACT))
     for sums in (purchases, *(fact_sums(rows, fact) for rows, fact in facts)):
         joined = joined.join(sums, list(CANDIDATE_KEY), "left")
     return joined.select(

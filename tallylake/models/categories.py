@@ -14,11 +14,13 @@ from tallylake.runtime.actions import latest_year
 _WORD_SLOTS = 1 << 15
 
 
-def predict_categories(expenses: DataFrame, year: int) -> DataFrame:
-    """The described expenses of ``year`` with a ``predicted_category``, null if no earlier year has labels.
+def predict_categories(expenses: DataFrame, year: int | None = None) -> DataFrame:
+    """The described expenses of ``year``, by default the latest, with a ``predicted_category``.
 
-    Naive Bayes over the words of whole descriptions is fitted by one aggregation and scores without a shuffle.
+    Naive Bayes over the words of whole descriptions is fitted on the earlier years by one aggregation, and
+    scores without a shuffle. The prediction is null if those years have no labels.
     """
+    year = latest_year(expenses) if year is None else year
     # Going through upper case folds letters such as "ß", which lower case alone leaves apart from "ss".
     words = F.regexp_extract_all(F.lower(F.upper("ds_despesa")), F.lit(r"[\p{L}\p{N}]+"), 0)
     described = expenses.dropna(subset="ds_despesa").withColumn("words", words)
@@ -41,4 +43,4 @@ def expense_category_classifier(spark: SparkSession, data_dir: str) -> DataFrame
     """The latest election's expenses with a predicted category, to fill in or to question the filed one."""
     expenses = read_clean(spark, data_dir, EXPENSES)
     filed = expenses.select("ano", "sq_despesa", "sq_candidato", "ds_despesa", "ds_origem_despesa")
-    return predict_categories(filed, latest_year(expenses))
+    return predict_categories(filed)

@@ -19,14 +19,16 @@ _FEATURES = ["spending", "assets", "lead_over_rivals", "gap_to_richest", "field_
 _PENALTY = 0.01
 
 
-def predict_election(campaigns: DataFrame, candidates: DataFrame, year: int) -> DataFrame:
-    """Score the candidates of ``year`` with a logistic regression fitted on the years before it.
+def predict_election(campaigns: DataFrame, candidates: DataFrame, year: int | None = None) -> DataFrame:
+    """Score the candidates of ``year``, by default the latest, by a logistic regression on the years before it.
 
     If those years lack winners or losers there is nothing to tell apart, and all get the same probability.
     """
+    year = latest_year(candidates) if year is None else year
     labelled = campaigns.join(election_outcomes(candidates), list(CANDIDATE_KEY))
     examples = materialize(_with_features(labelled))
-    past = examples.where(F.col("ano") < year).withColumn("label", F.col("elected").cast("double")).dropna(subset="label")
+    past = examples.where(F.col("ano") < year).dropna(subset="elected")
+    past = past.withColumn("label", F.col("elected").cast("double"))
     present = examples.where(F.col("ano") == year)
 
     base_rate = past.agg(F.coalesce(F.avg("label"), F.lit(0.0))).first()[0]
@@ -39,9 +41,8 @@ def predict_election(campaigns: DataFrame, candidates: DataFrame, year: int) ->
 
 def elected_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candidate of the latest election with the probability of being elected, beside the real outcome."""
-    candidates = read_clean(spark, data_dir, CANDIDATES)
     campaigns = read_campaigns(spark, data_dir, ASSETS_FACT, EXPENSES_FACT)
-    return predict_election(campaigns, candidates, latest_year(candidates))
+    return predict_election(campaigns, read_clean(spark, data_dir, CANDIDATES))
 
 
 def _with_features(campaigns: DataFrame) -> DataFrame:
@@ -58,5 +59,6 @@ def _with_features(campaigns: DataFrame) -> DataFrame:
     contests = own.groupBy(*CONTEST_KEY).agg(
         F.avg("spending").alias("usual"), F.max("spending").alias("most"), F.ln(F.count("*")).alias("field_size")
     )
-    relative = {"lead_over_rivals": F.col("spending") - F.col("usual"), "gap_to_richest": F.col("most") - F.col("spending")}
+    spending = F.col("spending")
+    relative = {"lead_over_rivals": spending - F.col("usual"), "gap_to_richest": F.col("most") - spending}
     return lookup(own, contests, CONTEST_KEY).withColumns(relative).select(*CANDIDATE_KEY, "elected", *_FEATURES)

@@ -58,11 +58,13 @@ def suggest_keys(expenses: DataFrame, register: DataFrame) -> DataFrame:
     known = known.agg(F.count("*").alias("bearers"), F.min("sq_candidato").alias("sq_candidato"))
     sought, known = materialize(sought), materialize(known)
 
-    matches = near_names(sought, known, state).join(known.withColumnRenamed("name", "known_name"), [*state, "known_name"])
+    pairs = near_names(sought, known, state)
+    matches = pairs.join(known.withColumnRenamed("name", "known_name"), [*state, "known_name"])
     per_distance = matches.groupBy(*state, "name", "distance").agg(
         F.sum("bearers").alias("nearest"), F.min("sq_candidato").alias("sq_candidato")
     )
-    best = per_distance.groupBy(*state, "name").agg(F.min(F.struct("distance", "nearest", "sq_candidato")).alias("best"))
+    closest = F.min(F.struct("distance", "nearest", "sq_candidato"))
+    best = per_distance.groupBy(*state, "name").agg(closest.alias("best"))
     return sought.join(best, [*state, "name"], "left").select(
         *sought.drop("name").columns,
         "best.distance",

@@ -10,18 +10,14 @@ from tallylake.operators.joins import lookup
 from tallylake.plans.inputs import read_clean
 from tallylake.runtime.actions import concurrently
 from tallylake.runtime.workspace import materialize
+from tallylake.terms import PARTY_MONEY
 
 _GIVER = "sq_candidato_doador"
 
 
-def transfer_graph(receipts: DataFrame, candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The registered candidates with an ``id``, and the ``amount`` that each ``src`` gave to each ``dst``."""
-    nodes = number_nodes(candidates.select(*CANDIDATE_KEY).dropna().distinct())
-    return nodes, materialize(_edges(receipts.where(F.col("vr_receita") > 0), nodes))
-
-
-def find_rings(nodes: DataFrame, transfers: DataFrame) -> DataFrame:
+def find_rings(receipts: DataFrame, candidates: DataFrame) -> DataFrame:
     """The candidates of every largest group in which money can get from each member to every other."""
+    nodes, transfers = _transfer_graph(receipts, candidates)
     members = materialize(strong_components(transfers).join(nodes, "id"))
     ring_of = members.select("id", "component")
     inside = lookup(transfers, ring_of.toDF("src", "component"), ["src"])
@@ -35,8 +31,9 @@ def find_rings(nodes: DataFrame, transfers: DataFrame) -> DataFrame:
     return lookup(givers, rings, ["component"]).select(*CANDIDATE_KEY, "ring", "members", given, "ring_amount")
 
 
-def rank_patrons(nodes: DataFrame, transfers: DataFrame, steps: int = 20) -> DataFrame:
+def rank_patrons(receipts: DataFrame, candidates: DataFrame, steps: int = 20) -> DataFrame:
     """Each year's PageRank against the flow of money: a campaign passes its score on to those who fund it."""
+    nodes, transfers = _transfer_graph(receipts, candidates)
     ends = transfers.select(F.col("src").alias("id"), F.col("amount").alias("given")).unionByName(
         transfers.select(F.col("dst").alias("id"), F.col("amount").alias("received")), allowMissingColumns=True
     )
@@ -53,12 +50,13 @@ def trace_party_money(receipts: DataFrame, candidates: DataFrame, steps: int = 1
     the shortest chain from a candidate whom a party funds directly, however long.
     """
     positive = receipts.where(F.col("vr_receita") > 0)
-    from_party = F.col("ds_origem_receita").eqNullSafe("PARTIDO")
+    from_party = F.col("ds_origem_receita").eqNullSafe(PARTY_MONEY)
     incomes = positive.groupBy(*CANDIDATE_KEY).agg(
         F.sum("vr_receita").alias("income"), sum_exact(F.when(from_party, F.col("vr_receita"))).alias("direct")
     )
     nodes = number_nodes(incomes.join(candidates.select(*CANDIDATE_KEY).distinct(), list(CANDIDATE_KEY)))
-    edges = lookup(_edges(positive.where(~from_party), nodes), nodes.select(F.col("id").alias("dst"), "income"), ["dst"])
+    edges = _edges(positive.where(~from_party), nodes)
+    edges = lookup(edges, nodes.select(F.col("id").alias("dst"), "income"), ["dst"])
     edges = materialize(edges.select("src", "dst", ratio("amount", "income").alias("weight")))
 
     direct_share = ratio("direct", "income")
@@ -77,12 +75,12 @@ def trace_party_money(receipts: DataFrame, candidates: DataFrame, steps: int = 1
 
 def transfer_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rings of candidates among whom donated money can flow back to its sender."""
-    return find_rings(*transfer_graph(*_read(spark, data_dir)))
+    return find_rings(*_read(spark, data_dir))
 
 
 def transfer_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidates ranked as patrons, by the campaigns that depend on their transfers."""
-    return rank_patrons(*transfer_graph(*_read(spark, data_dir)))
+    return rank_patrons(*_read(spark, data_dir))
 
 
 def party_money_trace(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +92,12 @@ def _read(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_clean(spark, data_dir, RECEIPTS), read_clean(spark, data_dir, CANDIDATES)
 
 
+def _transfer_graph(receipts: DataFrame, candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The registered candidates with an ``id``, and the ``amount`` that each ``src`` gave to each ``dst``."""
+    nodes = number_nodes(candidates.select(*CANDIDATE_KEY).dropna().distinct())
+    return nodes, materialize(_edges(receipts.where(F.col("vr_receita") > 0), nodes))
+
+
 def _edges(receipts: DataFrame, nodes: DataFrame) -> DataFrame:
     """Receipts summed per pair of different nodes."""
     pairs = receipts.where(F.col(_GIVER) != F.col("sq_candidato")).groupBy(*CANDIDATE_KEY, _GIVER)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallylake.domains import COUNT_PREFIX, MONEY_PREFIX
 from tallylake.functions import parsing
-from tallylake.functions.amounts import as_column, exact
+from tallylake.functions.amounts import EXACT_TYPE, as_column, exact
 
 
 @dataclass(frozen=True)
@@ -52,7 +52,8 @@ def clean(raw: DataFrame, conventions: Conventions = PUBLISHED, exact_money: boo
 
 def with_exact_money(silver: DataFrame) -> DataFrame:
     """Silver rows with their amounts as exact decimals, the form that the reports take."""
-    return silver.withColumns({name: exact(name) for name in silver.columns if name.startswith(MONEY_PREFIX)})
+    inexact = [name for name, data_type in silver.dtypes if name.startswith(MONEY_PREFIX) and data_type != EXACT_TYPE]
+    return silver.withColumns({name: exact(name) for name in inexact})
 
 
 def _typed(name: str, conventions: Conventions, exact_money: bool) -> Column | None:

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.domains import ASSETS, CANDIDATE_KEY, CANDIDATES, COUNT_PREFIX, EXPENSES, MONEY_PREFIX, VOTES
+from tallylake.domains import ASSETS, CANDIDATE_KEY, CANDIDATES, COUNT_PREFIX, EXPENSES, MONEY_PREFIX, RECEIPTS, VOTES
 from tallylake.errors import MissingDataError
 from tallylake.functions.amounts import as_column, cents, cost_per_vote, exact, sum_counts, sum_exact
 from tallylake.operators.joins import lookup
@@ -51,6 +51,7 @@ class Fact:
 ASSETS_FACT = Fact(ASSETS, MONEY_PREFIX)
 EXPENSES_FACT = Fact(EXPENSES, MONEY_PREFIX)
 VOTES_FACT = Fact(VOTES, COUNT_PREFIX, first_round_only=True)
+RECEIPTS_FACT = Fact(RECEIPTS, MONEY_PREFIX)
 
 
 @dataclass(frozen=True)
@@ -91,6 +92,16 @@ def build_wide(tables: Mapping[str, DataFrame | None], spec: WideSpec = STANDARD
     return with_cost_per_vote(wide, spec)
 
 
+def wide_inputs(tables: Mapping[str, DataFrame], spec: WideSpec = STANDARD) -> dict[str, DataFrame]:
+    """Cleaned tables, given by domain, without the columns that :func:`build_wide` does not read."""
+    narrowed = {CANDIDATES: tables[CANDIDATES].select(*CANDIDATE_KEY, *ATTRIBUTES)}
+    for fact in spec.facts:
+        if (rows := tables.get(fact.domain)) is not None:
+            used = ("ano", key_column(rows.columns), "nr_turno", *fact.metrics(rows))
+            narrowed[fact.domain] = rows.drop(*(name for name in rows.columns if name not in used))
+    return narrowed
+
+
 def least_row_per_candidate(candidates: DataFrame) -> DataFrame:
     """Of each key's rows the least by ``ATTRIBUTES``, so that a rerun keeps the same one."""
     least = candidates.groupBy(*CANDIDATE_KEY).agg(F.min(F.struct(*ATTRIBUTES)).alias("least"))

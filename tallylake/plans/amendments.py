@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallylake.functions.amounts import EXACT_TYPE, cents, exact
+from tallylake.functions.amounts import EXACT_TYPE, cents
+from tallylake.operators.cleaning import with_exact_money
 from tallylake.sources.lake import load_path, overwrite_folder
 from tallylake.sources.merging import KeyedTable
 
@@ -24,14 +25,15 @@ def merge_expenses(load: DataFrame, load_id: str, table: str, set_aside: str) ->
     """
     has_id = F.col("sq_despesa").isNotNull()
     overwrite_folder(load.where(~has_id), load_path(set_aside, load_id))
-    versions = load.where(has_id).select(
+    versions = with_exact_money(load.where(has_id)).select(
         *_KEY,
         "sq_candidato",
-        exact("vr_despesa_contratada").alias("vr_despesa_contratada"),
+        "vr_despesa_contratada",
         F.col("ingestion_date").alias("first_seen"),
         F.col("ingestion_date").alias("last_seen"),
     )
-    _table(table).merge(_current(versions), lambda stored, arrived: _current(stored.unionByName(arrived)))
+    current = _table(table)
+    current.upsert(_changed(current.rows_for(versions), versions))
 
 
 def current_expenses(spark: SparkSession, table: str) -> DataFrame:
@@ -43,20 +45,23 @@ def _table(path: str) -> KeyedTable:
     return KeyedTable(path, _KEY, StructType.fromDDL(_COLUMNS))
 
 
-def _current(versions: DataFrame) -> DataFrame:
+def _changed(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The expenses that are new or differ from their stored row. A replay has none, and so writes nothing."""
     amount, candidate = F.col("vr_despesa_contratada"), F.col("sq_candidato")
     precedence = F.struct(
-        -F.unix_date("last_seen"), amount.isNull(), (-amount).alias("negated"), candidate.isNull(), candidate
+        -F.unix_date("last_seen"), amount.isNull(), (-amount).alias("negated"), candidate.isNull(), candidate, "is_new"
     )
+    versions = stored.withColumn("is_new", F.lit(False)).unionByName(arrived.withColumn("is_new", F.lit(True)))
+    # The stored row wins every tie, so a new one comes first only where it changes something.
     grouped = versions.groupBy(*_KEY).agg(
         F.min(precedence).alias("current"),
-        F.min("first_seen").alias("first_seen"),
+        F.min(F.struct("first_seen", "is_new")).alias("earliest"),
         F.max("last_seen").alias("last_seen"),
     )
-    return grouped.select(
+    return grouped.where(F.col("current.is_new") | F.col("earliest.is_new")).select(
         *_KEY,
         "current.sq_candidato",
         (-F.col("current.negated")).alias("vr_despesa_contratada"),
-        "first_seen",
+        "earliest.first_seen",
         "last_seen",
     )

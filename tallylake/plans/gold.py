@@ -1,26 +1,28 @@
 """The gold job: each year's wide table is built from silver and published by state and office."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
-from tallylake.domains import CAMPAIGNS, CANDIDATES, MONEY_PREFIX, RECEIPTS
+from tallylake.domains import CAMPAIGNS, CANDIDATES
 from tallylake.errors import MissingDataError
-from tallylake.operators.wide import PARTITION_COLUMNS, STANDARD, Fact, WideSpec, build_wide, in_published_order
+from tallylake.operators.wide import (
+    PARTITION_COLUMNS,
+    RECEIPTS_FACT,
+    STANDARD,
+    WideSpec,
+    build_wide,
+    in_published_order,
+    wide_inputs,
+)
 from tallylake.plans.inputs import raw_tables, read_campaigns
 from tallylake.plans.silver import clean_tables, store_silver_unchecked
-from tallylake.runtime.actions import concurrently
+from tallylake.runtime.actions import concurrently, years_of
+from tallylake.runtime.workspace import materialize
 from tallylake.sources.catalog import register_table, temporary_database
-from tallylake.sources.lake import (
-    Lake,
-    overwrite_year,
-    read_table,
-    read_year,
-    stored_schema,
-    stored_years,
-    table_path,
-)
+from tallylake.sources.lake import Lake, overwrite_year, read_stored, read_year, stored_years, table_path
 
 _PARTITION_TOTALS = """
     SELECT ano, sg_uf, ds_cargo,
@@ -65,15 +67,26 @@ def publish_gold(
     concurrently(spark, publish, years)
 
 
+def replace_years(campaigns: DataFrame, gold: str, years: Sequence[int]) -> None:
+    """Publish some years of a wide table that is already computed, each in place of its earlier version."""
+
+    def publish(year: int) -> None:
+        overwrite_year(campaigns.where(F.col("ano") == year), table_path(gold, CAMPAIGNS), year, PARTITION_COLUMNS)
+
+    concurrently(campaigns.sparkSession, publish, years)
+
+
 def read_gold(spark: SparkSession, gold: str) -> DataFrame:
     """The published wide table. A column that a year was published without is null in that year."""
-    table = table_path(gold, CAMPAIGNS)
-    return in_published_order(read_table(spark, table, stored_schema(spark, table, PARTITION_COLUMNS)))
+    return in_published_order(read_stored(spark, table_path(gold, CAMPAIGNS), PARTITION_COLUMNS))
 
 
-def register_gold(spark: SparkSession, gold: str, name: str) -> None:
-    """Make the published wide table, with its present partitions, known to the catalog as ``name``."""
-    register_table(spark, name, table_path(gold, CAMPAIGNS), PARTITION_COLUMNS)
+def register_gold(spark: SparkSession, gold: str, name: str, promised: Iterable[StructField] = ()) -> None:
+    """Make the published wide table, with its present partitions, known to the catalog as ``name``.
+
+    ``promised`` columns are there for users' queries even while no year has been published with them.
+    """
+    register_table(spark, name, table_path(gold, CAMPAIGNS), PARTITION_COLUMNS, promised)
 
 
 def temporary_table_name(spark: SparkSession) -> str:
@@ -86,16 +99,10 @@ def cheapest_votes(spark: SparkSession, name: str, limit: int = 10) -> DataFrame
     return spark.sql(_CHEAPEST_VOTES, args={"table": name, "limit": limit})
 
 
-def backfilled_lake(spark: SparkSession, data_dir: str, domains: Sequence[str] = STANDARD.domains) -> Lake:
-    """A temporary lake whose silver holds every year of the raw tables."""
-    lake = Lake.temporary(spark)
-    store_silver_unchecked(clean_tables(raw_tables(spark, data_dir, domains)), lake.silver)
-    return lake
-
-
 def gold_campaign_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published wide table: each candidate's assets, expenses, first-round votes and cost per vote."""
-    lake = backfilled_lake(spark, data_dir)
+    lake = Lake.temporary(spark)
+    store_silver_unchecked(wide_inputs(clean_tables(raw_tables(spark, data_dir, STANDARD.domains))), lake.silver)
     publish_gold(spark, lake.silver, lake.gold)
     return read_gold(spark, lake.gold)
 
@@ -107,30 +114,29 @@ def gold_zero_votes_as_one(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_with_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide table published with receipts as a further fact, and each campaign's surplus or debt."""
-    spec = WideSpec(facts=(*STANDARD.facts, Fact(RECEIPTS, MONEY_PREFIX)))
-    lake = backfilled_lake(spark, data_dir, spec.domains)
-    publish_gold(spark, lake.silver, lake.gold, spec=spec)
-    campaigns = read_gold(spark, lake.gold)
-    return campaigns.select(
-        *campaigns.drop("total_vr_receita").columns,
-        "total_vr_receita",
-        (F.col("total_vr_receita") - F.col("total_vr_despesa_contratada")).alias("balance"),
-    )
+    gold = Lake.temporary(spark).gold
+    wide = read_campaigns(spark, data_dir, *STANDARD.facts, RECEIPTS_FACT)
+    balance = (F.col("total_vr_receita") - F.col("total_vr_despesa_contratada")).alias("balance")
+    campaigns = materialize(wide.select(*wide.drop("total_vr_receita").columns, "total_vr_receita", balance))
+    replace_years(campaigns, gold, years_of(campaigns))
+    return read_gold(spark, gold)
 
 
 def gold_catalog_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per partition, by SQL on a table that was registered before the latest election was added."""
-    lake, name = backfilled_lake(spark, data_dir), temporary_table_name(spark)
-    years = stored_years(spark, table_path(lake.silver, CANDIDATES))
-    for batch in filter(None, (years[:-1], years[-1:])):
-        publish_gold(spark, lake.silver, lake.gold, batch)
-        register_gold(spark, lake.gold, name)
+    gold, name = Lake.temporary(spark).gold, temporary_table_name(spark)
+    campaigns = materialize(read_campaigns(spark, data_dir))
+    years = years_of(campaigns)
+    for batch in [years[:-1], years[-1:]] if len(years) > 1 else [years]:
+        replace_years(campaigns, gold, batch)
+        register_gold(spark, gold, name)
     return spark.sql(_PARTITION_TOTALS, args={"table": name})
 
 
 def cheapest_votes_top_ten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten candidates with the lowest cost per vote, by SQL on the published and registered table."""
-    lake, name = backfilled_lake(spark, data_dir), temporary_table_name(spark)
-    publish_gold(spark, lake.silver, lake.gold)
-    register_gold(spark, lake.gold, name)
+    gold, name = Lake.temporary(spark).gold, temporary_table_name(spark)
+    campaigns = materialize(read_campaigns(spark, data_dir))
+    replace_years(campaigns, gold, years_of(campaigns))
+    register_gold(spark, gold, name)
     return cheapest_votes(spark, name)

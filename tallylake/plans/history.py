@@ -20,11 +20,10 @@ _COLUMNS = (
 
 def merge_register(delivery: DataFrame, table: str) -> None:
     """Merge cleaned register rows into the history, recomputing only the candidates they name."""
-
-    def combine(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return _versions(stored.unionByName(arrived).withColumn("ingestion_date", F.explode("delivered_on")))
-
-    _table(table).merge(_versions(delivery.dropna(subset="sq_candidato")), combine)
+    history, arrived = _table(table), delivery.dropna(subset="sq_candidato")
+    remembered = history.rows_for(arrived).withColumn("ingestion_date", F.explode("delivered_on"))
+    columns = (*CANDIDATE_KEY, "ingestion_date", *_TRACKED)
+    history.upsert(_versions(remembered.select(*columns).union(arrived.select(*columns))))
 
 
 def read_history(spark: SparkSession, table: str) -> DataFrame:

@@ -77,7 +77,8 @@ def _write_report(outcomes: DataFrame, folder: str) -> DataFrame:
     details = (F.when(status == "landed", F.col(c)).alias(c) for c in ("file_name", "file_bytes", "file_sha256"))
     overwrite_folder(outcomes.select("id_arquivo", *TARGET_KEY, "ts_download", "status", *details), folder)
     report = outcomes.sparkSession.read.schema(REPORT_SCHEMA).parquet(folder)
-    failed, unwritten = report.agg(F.count_if(status.isin(*FAILED_STATUSES)), F.count_if(status == "write_failed")).first()
+    problems = report.agg(F.count_if(status.isin(*FAILED_STATUSES)), F.count_if(status == "write_failed"))
+    failed, unwritten = problems.first()
     if failed:
         logger.warning("%d archives have no readable national file, see %s", failed, folder)
     if unwritten:

@@ -62,7 +62,7 @@ def compare_parties(campaigns: DataFrame) -> DataFrame:
     shares = parties.withColumns(
         {
             "spending_share": ratio("spending", F.sum("spending").over(office)),
-            "vote_share": ratio("votes", F.try_sum("votes").over(office)),
+            "vote_share": ratio("votes", F.sum(F.col("votes").cast("decimal(20,0)")).over(office)),
             "cost_per_vote": ratio("spending", "votes"),
         }
     )

@@ -11,9 +11,7 @@ from tallylake.operators.wide import EXPENSES_FACT, VOTES_FACT
 from tallylake.plans.inputs import read_campaigns, read_clean
 from tallylake.reports.measures import COST_PER_VOTE, TOTAL_SPENDING, TOTAL_VOTES
 from tallylake.runtime.workspace import materialize
-
-# The offices whose seats are shared out among party lists.
-PROPORTIONAL_OFFICES = ("DEPUTADO FEDERAL", "DEPUTADO ESTADUAL")
+from tallylake.terms import PROPORTIONAL_OFFICES
 
 
 def cheapest_campaigns(campaigns: DataFrame, places: int = 3) -> DataFrame:

@@ -9,11 +9,7 @@ from tallylake.functions.parsing import parse_day
 from tallylake.operators.subtotals import aggregate_levels
 from tallylake.operators.wide import candidate_register
 from tallylake.plans.inputs import read_clean
-
-# The sources that are public money, and the groups whose share of it is reported.
-PUBLIC_SOURCES = ("FUNDO ESPECIAL", "FUNDO PARTIDARIO")
-WOMEN = "FEMININO"
-BLACK = ("PRETA", "PARDA")
+from tallylake.terms import BLACK, PRIVATE_MONEY, PUBLIC_SOURCES, WOMEN
 
 # Standard error of the donor counts. An error of 5% is then over four standard errors away.
 _DONOR_COUNT_ERROR = 0.0125
@@ -84,6 +80,26 @@ def find_paid_donors(receipts: DataFrame, expenses: DataFrame, soon_days: int =
     return totals.where((F.col("donations") > 0) & (F.col("expenses") > 0))
 
 
+def measure_donor_dependence(receipts: DataFrame) -> DataFrame:
+    """Per campaign: its largest private donor, and how many equal donors its private money amounts to.
+
+    ``effective_donors`` is one over the sum of the donors' squared shares. It is near 1 for a campaign that
+    hangs on one person, however many small gifts it also has.
+    """
+    donor = "nr_cpf_cnpj_doador"
+    private = receipts.where(F.col("ds_origem_receita").isin(*PRIVATE_MONEY) & (F.col("vr_receita") > 0))
+    gifts = private.dropna(subset=["sq_candidato", donor]).groupBy(*CANDIDATE_KEY, donor)
+    gifts = gifts.agg(F.sum("vr_receita").alias("given"))
+    donated = F.sum("given")
+    return gifts.groupBy(*CANDIDATE_KEY).agg(
+        F.count("*").alias("donors"),
+        cents(donated).alias("donated"),
+        F.min(F.struct(-F.col("given"), donor))[donor].alias("top_donor"),
+        ratio(F.max("given"), donated).alias("top_donor_share"),
+        ratio(F.pow(donated, 2), F.sum(F.pow("given", 2))).alias("effective_donors"),
+    )
+
+
 def estimate_donors(receipts: DataFrame) -> DataFrame:
     """Distinct donors per party and state, per party and per year, from sketches of fixed size."""
     levels = {"state": ("sg_partido", "sg_uf"), "party": ("sg_partido",), "year": ()}
@@ -113,6 +129,11 @@ def donor_supplier_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_paid_donors(read_clean(spark, data_dir, RECEIPTS), read_clean(spark, data_dir, EXPENSES))
 
 
+def donor_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each campaign depends on a few private donors."""
+    return measure_donor_dependence(read_clean(spark, data_dir, RECEIPTS))
+
+
 def approx_distinct_donors(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different donors support each party."""
     return estimate_donors(read_clean(spark, data_dir, RECEIPTS))

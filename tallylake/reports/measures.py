@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.domains import CANDIDATE_KEY
-from tallylake.functions.amounts import sum_cents, sum_counts
+from tallylake.functions.amounts import sum_cents, sum_counts, sum_subtotals
+from tallylake.terms import ELECTED_PREFIX
 
 TOTAL_ASSETS = "total_vr_bem_candidato"
 TOTAL_SPENDING = "total_vr_despesa_contratada"
@@ -26,13 +27,13 @@ def merged_campaign_sums() -> list[Column]:
     return [
         F.sum("candidates").alias("candidates"),
         sum_cents("spending").alias("spending"),
-        F.when(F.every(F.isnotnull("votes")), F.try_sum("votes")).alias("votes"),
+        sum_subtotals("votes").alias("votes"),
     ]
 
 
 def election_outcomes(candidates: DataFrame) -> DataFrame:
     """Per candidate, ``elected``: whether any register row says so; null if none gives an outcome."""
-    elected = F.bool_or(F.col("ds_sit_tot_turno").startswith("ELEITO"))
+    elected = F.bool_or(F.col("ds_sit_tot_turno").startswith(ELECTED_PREFIX))
     return candidates.groupBy(*CANDIDATE_KEY).agg(elected.alias("elected"))
 
 

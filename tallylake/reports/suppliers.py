@@ -33,7 +33,8 @@ def rank_suppliers(expenses: DataFrame, places: int = 10) -> DataFrame:
 
     # Spellings and customers are counted for the leaders only.
     levels = {"spelling": ["nm_fornecedor"], "customer": ["sq_candidato"]}
-    counted = aggregate_levels(lookup(paid, leaders, seller, "left_semi"), levels, F.count("*").alias("rows"), always=seller)
+    to_leaders = lookup(paid, leaders, seller, "left_semi")
+    counted = aggregate_levels(to_leaders, levels, F.count("*").alias("rows"), always=seller)
     spelling = F.when(F.isnotnull("nm_fornecedor"), F.struct(-F.col("rows"), "nm_fornecedor"))
     details = counted.groupBy(*seller).agg(F.min(spelling).alias("usual"), F.count("sq_candidato").alias("candidates"))
     return lookup(leaders, details, seller).select(
@@ -62,7 +63,8 @@ def find_frequent_suppliers(expenses: DataFrame, share: float = 0.005) -> DataFr
     supplier is missed, and none with less than four fifths of ``share`` is reported.
     """
     cut = share * 0.9
-    sketch = F.call_function("approx_top_k", F.col(_SUPPLIER), F.lit(math.ceil(2 / share)), F.lit(math.ceil(40 / share)))
+    reported, tracked = math.ceil(2 / share), math.ceil(40 / share)
+    sketch = F.call_function("approx_top_k", F.col(_SUPPLIER), F.lit(reported), F.lit(tracked))
     years = expenses.dropna(subset=_SUPPLIER).groupBy("ano").agg(sketch.alias("top"), F.count("*").alias("year_rows"))
     estimates = years.select("ano", F.inline("top").alias(_SUPPLIER, "estimated_rows"), "year_rows")
     return estimates.where(F.col("estimated_rows") >= F.col("year_rows") * cut)

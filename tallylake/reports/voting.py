@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.domains import CANDIDATE_KEY, CONTEST_KEY, VOTES
-from tallylake.functions.amounts import ratio, sum_counts
+from tallylake.functions.amounts import ratio, sum_counts, sum_subtotals
 from tallylake.operators.joins import lookup
 from tallylake.operators.ranking import top_k
 from tallylake.plans.inputs import read_clean
@@ -22,23 +22,25 @@ def lead_per_town(votes: DataFrame) -> DataFrame:
     def in_place(place: int, column: str) -> Column:
         return F.max(F.when(F.col("place") == place, F.col(column)))
 
-    leaders = top_k(results, race, [F.desc("votes"), "sq_candidato"], 2, "place").groupBy(*race)
+    # A null is a sum that overflowed, and so the greatest.
+    leaders = top_k(results, race, [F.desc_nulls_first("votes"), "sq_candidato"], 2, "place").groupBy(*race)
     leaders = leaders.agg(
         in_place(1, "sq_candidato").alias("winner"),
         in_place(1, "votes").alias("winner_votes"),
         in_place(2, "sq_candidato").alias("runner_up"),
-        F.zeroifnull(in_place(2, "votes")).alias("runner_up_votes"),
+        F.when(F.count("*") > 1, in_place(2, "votes")).otherwise(0).alias("runner_up_votes"),
     )
-    totals = results.groupBy(*race).agg(F.try_sum("votes").alias("total_votes"))
+    totals = results.groupBy(*race).agg(sum_subtotals("votes").alias("total_votes"))
     margin = ratio(F.col("winner_votes") - F.col("runner_up_votes"), "total_votes")
     return leaders.join(totals, race).withColumn("margin", margin)
 
 
 def measure_concentration(votes: DataFrame) -> DataFrame:
     """Each candidate's best town in the first round, and the sum of the squared shares of all their towns."""
-    counted = votes.dropna(subset=["sq_candidato", "cd_municipio"]).where((F.col("nr_turno") == 1) & (F.col(_VOTES) > 0))
+    counted = votes.where((F.col("nr_turno") == 1) & (F.col(_VOTES) > 0))
+    counted = counted.dropna(subset=["sq_candidato", "cd_municipio"])
     towns = counted.groupBy(*CANDIDATE_KEY, "cd_municipio").agg(F.try_sum(_VOTES).alias("local"))
-    total = F.try_sum("local")
+    total = sum_subtotals("local")
     return towns.groupBy(*CANDIDATE_KEY).agg(
         total.alias("votes"),
         F.count("*").alias("towns"),
@@ -57,7 +59,9 @@ def compare_rounds(votes: DataFrame) -> DataFrame:
         F.bool_or(turn == 2).alias("in_runoff"),
     )
     results = materialize(results)
-    turnout = results.groupBy(*CONTEST_KEY).agg(F.try_sum("votes_1").alias("all_1"), F.try_sum("votes_2").alias("all_2"))
+    turnout = results.groupBy(*CONTEST_KEY).agg(
+        sum_subtotals("votes_1").alias("all_1"), sum_subtotals("votes_2").alias("all_2")
+    )
     finalists = results.join(results.where("in_runoff").select(*CANDIDATE_KEY), list(CANDIDATE_KEY), "left_semi")
     share_1, share_2 = ratio("votes_1", "all_1"), ratio("votes_2", "all_2")
     return lookup(finalists, turnout, CONTEST_KEY).select(

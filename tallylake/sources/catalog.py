@@ -1,24 +1,33 @@
 """Catalog tables over published folders, so that users query them by name in plain SQL."""
 
+import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tallylake.errors import LakeError
 from tallylake.runtime import folders
+from tallylake.runtime.settings import batched_listing
 from tallylake.runtime.workspace import new_path
 from tallylake.sources.lake import stored_schema
 
+logger = logging.getLogger(__name__)
 
-def register_table(spark: SparkSession, name: str, table: str, partition_by: Sequence[str] = ()) -> None:
+
+def register_table(
+    spark: SparkSession, name: str, table: str, partition_by: Sequence[str] = (), promised: Iterable[StructField] = ()
+) -> None:
     """Create or refresh the external table ``name`` over a folder, without copying data.
 
-    The columns are those of all years together; a year that lacks one shows nulls. New partitions are
-    added and vanished ones forgotten, so this is the step to repeat after every publication.
+    The columns are those of all years together and the ``promised`` ones; a year that lacks one shows nulls.
+    New partitions are added and vanished ones forgotten, so this is the step to repeat after every publication.
     """
-    schema = stored_schema(spark, table, partition_by)
+    folder_columns = ["ano", *partition_by]
+    stored = stored_schema(spark, table, partition_by)
+    fields = [*stored, *(field for field in promised if field.name not in stored.names)]
+    schema = StructType(sorted(fields, key=lambda field: field.name in folder_columns)).toNullable()
     location = folders.qualified(spark, table)
     if spark.catalog.tableExists(name) and not _is_current(spark, name, schema, location):
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
@@ -27,10 +36,14 @@ def register_table(spark: SparkSession, name: str, table: str, partition_by: Seq
     quoted_location = location.replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({schema.toDDL()}) USING parquet "
-        f"PARTITIONED BY ({', '.join(['ano', *partition_by])}) LOCATION '{quoted_location}'",
+        f"PARTITIONED BY ({', '.join(folder_columns)}) LOCATION '{quoted_location}'",
         args={"name": name},
     )
     spark.sql("MSCK REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", args={"name": name})
+    # Reading the table once shows that it works, and spares the session's first query the listing of its files.
+    with batched_listing(spark):
+        if spark.table(name).isEmpty():
+            logger.warning("%s is registered, but has no rows", name)
 
 
 def temporary_database(spark: SparkSession) -> str:

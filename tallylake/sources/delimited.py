@@ -9,13 +9,15 @@ import csv
 import io
 from collections.abc import Sequence
 from functools import cached_property
+from typing import NamedTuple
 from urllib.parse import unquote
 
 import pandas as pd
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.functions.parsing import normalize_name
+from tallylake.runtime.settings import batched_listing
 from tallylake.runtime.workspace import materialize
 from tallylake.sources.task_files import locate
 
@@ -28,6 +30,13 @@ QUOTE = '"'
 _BLANK = "".join(map(chr, range(ord(" ") + 1)))
 
 
+class _Placement(NamedTuple):
+    """The positions that a column takes in the headers, and whether every header has it."""
+
+    positions: list[int]
+    everywhere: bool
+
+
 class DelimitedFiles:
     """The files below some folders. ``options`` are Spark's file listing options, such as ``basePath``."""
 
@@ -40,7 +49,8 @@ class DelimitedFiles:
     def headers(self) -> DataFrame:
         """One row per file with a header: ``file``, its ``raw_names`` and its normalized ``names``."""
         read_headers = F.pandas_udf(_read_headers, "raw_names array<string>, names array<string>")
-        files = self._spark.read.format("binaryFile").options(**self._options).load(self._paths)
+        with batched_listing(self._spark):
+            files = self._spark.read.format("binaryFile").options(**self._options).load(self._paths)
         file = F.col("_metadata.file_path")
         headers = files.select(file.alias("file"), read_headers.asNondeterministic()(file).alias("header"))
         return materialize(headers.select("file", "header.*").where(F.size("names") > 0))
@@ -51,49 +61,61 @@ class DelimitedFiles:
         Columns match by normalized name: of equal names the first counts, and a file that lacks one gives
         nulls. Without ``columns``, every name that any header holds is returned.
         """
-        layout, file_count = self._layout(), self.headers.count()
-        scan = self._scan(width=max((max(row.positions) for row in layout.values()), default=0))
+        layout = self._layout(columns)
+        scan = self._scan(width=max((max(placement.positions) for placement in layout.values()), default=0))
         carried = [name for name in scan.columns if not name.startswith("_field")]
         if columns is None:
             columns = [name for name in layout if name and name not in carried]
 
         values, choices = [], []
         for name in columns:
-            positions = layout[name].positions if name in layout else []
+            positions, everywhere = layout.get(name, _Placement([], False))
             fields = [f"_field{position}" for position in positions]
             if not fields:
                 value = F.lit(None).cast("string")
-            elif len(fields) == 1 and layout[name].files == file_count:
+            elif everywhere and len(fields) == 1:
                 value = F.col(fields[0])
             else:
+                # Each file chooses among the fields that can hold the column, so only those are parsed for it.
                 choice = f"_choice{len(choices)}"
-                own_position = F.array_position("names", name).cast("int")
-                choices.append((F.array_position(F.lit(positions), own_position) - 1).cast("int").alias(choice))
-                value = F.get(F.array(*fields), choice)
+                choices.append(_choose(name, positions).alias(choice))
+                value = F.elt(choice, *fields)
             values.append(value.alias(name))
         if choices:
             scan = scan.join(self.headers.select("file", *choices), "file", "left")
         return scan.select(*values, *carried)
 
-    def _layout(self) -> dict[str, Row]:
-        """For each column name, in header order: the ``positions`` it takes and how many ``files`` have it."""
-        named = self.headers.select("names", F.explode(F.array_distinct("names")).alias("name"))
+    def _layout(self, columns: Sequence[str] | None) -> dict[str, _Placement]:
+        """Where each of the columns stands, in header order. Only these few positions are collected."""
+        names = F.array_distinct("names") if columns is None else F.array_intersect("names", F.lit(list(columns)))
+        # Every header also counts once under a null name, which gives the number of files.
+        named = self.headers.select("names", F.explode(F.array_append(names, None)).alias("name"))
         positions = F.sort_array(F.collect_set(F.array_position("names", F.col("name"))))
-        layout = named.groupBy("name").agg(positions.alias("positions"), F.count("*").alias("files"))
-        return {row.name: row for row in sorted(layout.collect(), key=lambda row: (row.positions, row.name))}
+        counted = named.groupBy("name").agg(positions.alias("positions"), F.count("*").alias("files"))
+        found = {row.name: row for row in counted.collect()}
+        all_files = found.pop(None).files if found else 0
+        in_order = sorted(found.values(), key=lambda row: (row.positions, row.name))
+        return {row.name: _Placement(row.positions, row.files == all_files) for row in in_order}
 
     def _scan(self, width: int) -> DataFrame:
         # One declared field is never selected. The parser then picks fields by position and does not
         # treat short and long records as malformed, which would be far slower.
         schema = ", ".join(f"_field{position} string" for position in range(1, width + 2))
-        scan = self._spark.read.options(**self._options).csv(
-            self._paths, schema, header=True, sep=SEPARATOR, quote=QUOTE, escape=QUOTE, encoding=ENCODING
-        )
+        with batched_listing(self._spark):
+            scan = self._spark.read.options(**self._options).csv(
+                self._paths, schema, header=True, sep=SEPARATOR, quote=QUOTE, escape=QUOTE, encoding=ENCODING
+            )
         return scan.withColumns(
             {"file": F.col("_metadata.file_path"), "file_modified": F.col("_metadata.file_modification_time")}
         )
 
 
+def _choose(name: str, positions: Sequence[int]) -> Column:
+    """Which of the positions, counted from 1, a header has the name at; null if it lacks the name."""
+    entries = ", ".join(f"{position}L, {number}" for number, position in enumerate(positions, start=1))
+    return F.try_element_at(F.expr(f"map({entries})"), F.array_position("names", name))
+
+
 def _read_headers(files: pd.Series) -> pd.DataFrame:
     raw_names = [_first_record(unquote(file)) for file in files]
     names = [[normalize_name(name) for name in header] for header in raw_names]

@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StringType, StructType
 
 from tallylake.errors import MissingDataError
 from tallylake.runtime import folders
 from tallylake.runtime.actions import small_table
+from tallylake.runtime.settings import batched_listing
 from tallylake.runtime.workspace import new_path
 
 
@@ -81,12 +82,18 @@ def read_table(spark: SparkSession, table: str, schema: StructType) -> DataFrame
     """All years of a table with the columns of ``schema``; no rows if it was never written."""
     if not folders.exists(spark, table):
         return small_table(spark, [], schema)
-    return spark.read.schema(schema).parquet(table).to(schema.toNullable())
+    with batched_listing(spark):
+        return spark.read.schema(schema).parquet(table).to(schema.toNullable())
+
+
+def read_stored(spark: SparkSession, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """All years of a table that must exist. A column that a year was written without is null in that year."""
+    return read_table(spark, table, stored_schema(spark, table, partition_by))
 
 
 def overwrite_year(rows: DataFrame, table: str, year: int, partition_by: Sequence[str] = ()) -> None:
     """Make the rows the whole content of one year, in folders by ``partition_by``."""
-    _writer(clustered(rows.drop("ano"), partition_by), partition_by, "static").save(year_path(table, year))
+    _overwrite(clustered(rows.drop("ano"), partition_by), year_path(table, year), partition_by, "static")
 
 
 def overwrite_partitions(rows: DataFrame, table: str, partition_by: Sequence[str] = ("ano",)) -> None:
@@ -94,12 +101,12 @@ def overwrite_partitions(rows: DataFrame, table: str, partition_by: Sequence[str
 
     Spark builds them in a hidden folder first, so a write that stops halfway leaves the old content.
     """
-    _writer(rows, partition_by, "dynamic").save(table)
+    _overwrite(rows, table, partition_by, "dynamic")
 
 
 def overwrite_folder(rows: DataFrame, folder: str) -> None:
     """Make the rows the whole content of one folder."""
-    _writer(rows, (), "static").save(folder)
+    _overwrite(rows, folder, (), "static")
 
 
 def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -107,6 +114,6 @@ def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *partition_by) if partition_by else rows
 
 
-def _writer(rows: DataFrame, partition_by: Sequence[str], overwrite_mode: str) -> DataFrameWriter:
-    writer = rows.write.format("parquet").mode("overwrite").partitionBy(*partition_by)
-    return writer.options(compression="snappy", partitionOverwriteMode=overwrite_mode)
+def _overwrite(rows: DataFrame, folder: str, partition_by: Sequence[str], overwrite_mode: str) -> None:
+    writer = rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", overwrite_mode)
+    writer.parquet(folder, mode="overwrite", compression="snappy")

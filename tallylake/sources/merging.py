@@ -4,7 +4,8 @@ New partitions are computed from the old ones they replace. So they are first wr
 beside the table, and only then over it; a run that stops in between is finished by the next one.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,30 +57,43 @@ class KeyedTable:
         return read_table(spark, self.path, self.schema)
 
     def upsert(self, rows: DataFrame) -> None:
-        """Insert the rows, in place of any stored ones with the same key."""
-        self.merge(rows, lambda _stored, arrived: arrived)
+        """Insert the rows, in place of all stored ones with the same key."""
+        spark = rows.sparkSession
+        if not self._recover(spark):
+            overwrite_partitions(rows, self.path)
+            return
+        with _cached(rows.select(*self.schema.names)) as arrived:
+            if years := years_of(arrived):
+                kept = self._by_key(self._read_years(spark, years), arrived, "left_anti")
+                rewrite_partitions(kept.unionByName(arrived), self.path, ["ano"])
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Insert the rows whose key is not stored yet."""
-        self.merge(rows, lambda stored, arrived: stored.unionByName(self._without(arrived, stored)))
+        self._recover(rows.sparkSession)
+        self.upsert(self._by_key(rows, self.read(rows.sparkSession), "left_anti"))
+
+    def rows_for(self, keys: DataFrame) -> DataFrame:
+        """The stored rows whose key occurs in ``keys``, from which the rows of an upsert can be computed."""
+        spark = keys.sparkSession
+        if not self._recover(spark):
+            return self.read(spark)
+        return self._by_key(self._read_years(spark, years_of(keys)), keys, "left_semi")
+
+    def _recover(self, spark: SparkSession) -> bool:
+        """Finish what a stopped run left, and tell whether the table has been written."""
+        finish_interrupted_rewrite(spark, self.path, ["ano"])
+        return folders.any_data_file(spark, self.path) is not None
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Store ``combine(stored, rows)`` for the keys of ``rows``, ``stored`` being their present rows.
+    def _read_years(self, spark: SparkSession, years: list[int]) -> DataFrame:
+        return self.read(spark).where(F.col("ano").isin(years))
 
-        Without stored rows, ``combine`` must give back ``rows``.
-        """
-        spark = rows.sparkSession
-        finish_interrupted_rewrite(spark, self.path, ["ano"])
-        if folders.any_data_file(spark, self.path) is None:
-            overwrite_partitions(rows, self.path)
-            return
-        rows = rows.select(*self.schema.names).persist()
-        try:
-            stored = self.read(spark).where(F.col("ano").isin(years_of(rows)))
-            merged = combine(lookup(stored, rows.select(*self.key), self.key, "left_semi"), rows)
-            rewrite_partitions(self._without(stored, rows).unionByName(merged), self.path, ["ano"])
-        finally:
-            rows.unpersist()
-
-    def _without(self, rows: DataFrame, others: DataFrame) -> DataFrame:
-        return lookup(rows, others.select(*self.key), self.key, "left_anti")
+    def _by_key(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+        return lookup(rows, others.select(*self.key), self.key, how)
+
+
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from tallylake.functions.amounts import as_column, sum_counts
 from tallylake.operators.cleaning import clean
 from tallylake.plans.landing import FAILED_STATUSES, REPORT_SCHEMA, land_archives
+from tallylake.runtime.settings import state_on_disk
 from tallylake.sources.lake import load_path
 from tallylake.streaming.arrivals import LiveTable, Schedule
 
@@ -40,11 +41,13 @@ def summarize_landing(log: DataFrame) -> DataFrame:
 def start_deduplicated_silver(raw: DataFrame, table: str, schedule: Schedule) -> LiveTable:
     """Append cleaned rows to a silver table by year, once each however often they are delivered.
 
-    A copy can come months after the original, so no watermark may expire the state. It holds a digest of
-    32 bytes per row instead of the row.
+    A copy can come months after the original, so no watermark may expire the state. It is kept on disk, and
+    holds a digest of 32 bytes per row instead of the row.
     """
     cleaned = clean(raw).drop("ingestion_date")
     digest = F.unhex(F.sha2(F.to_json(F.struct(*map(as_column, cleaned.columns))), 256))
     distinct = cleaned.withColumn("_digest", digest).dropDuplicates(["_digest"]).drop("_digest")
     writer = schedule.writer(distinct, "silver").format("parquet").option("compression", "snappy")
-    return LiveTable(raw.sparkSession, table, cleaned.schema, (writer.partitionBy("ano").start(table),))
+    with state_on_disk(raw.sparkSession):
+        query = writer.partitionBy("ano").start(table)
+    return LiveTable(raw.sparkSession, table, cleaned.schema, (query,))
