@@ -3,13 +3,18 @@
 import datetime
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
+from tallylake.crosscheck import with_shared_definitions
 from tallylake.domains import ALL_DOMAINS, bronze_schema
 from tallylake.operators.cleaning import clean
 from tallylake.runtime.actions import small_table
@@ -17,47 +22,59 @@ from tallylake.runtime.actions import small_table
 ELECTION_DAY = datetime.date(2022, 10, 2)
 
 
-def local_session(scratch: Path) -> SparkSession:
-    """A local session that writes nowhere but below ``scratch``."""
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "8g",
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-        "spark.sql.session.timeZone": "UTC",
-        "spark.sql.warehouse.dir": str(scratch / "warehouse"),
-        "spark.checkpoint.dir": str(scratch / "checkpoints"),
-    }
-    spark = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
-    spark.sparkContext.setLogLevel("ERROR")
-    return spark
-
-
 def sample_data(scale: str) -> str:
     """The folder of the sample tables at a scale, such as ``sf0.01``."""
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
-def raw_rows(spark: SparkSession, domain: str, rows: Iterable[dict]) -> DataFrame:
-    """A raw table. Columns that a row leaves out are null, and its year is 2022."""
+def day(offset: int) -> datetime.date:
+    """The day so many days after the election of 2022."""
+    return ELECTION_DAY + datetime.timedelta(offset)
+
+
+def raw_rows(spark: SparkSession, domain: str, columns: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A raw table with values for the space-separated ``columns``. The rest is null, and the year is 2022."""
     schema = bronze_schema(domain)
-    filled = ({"ano": 2022, "ingestion_date": ELECTION_DAY, **row} for row in rows)
-    return small_table(spark, [[row.get(name) for name in schema.names] for row in filled], schema)
+    return small_table(spark, [[row.get(name) for name in schema.names] for row in records(columns, rows)], schema)
 
 
-def clean_rows(spark: SparkSession, domain: str, rows: Iterable[dict]) -> DataFrame:
+def clean_rows(spark: SparkSession, domain: str, columns: str, rows: Iterable[Sequence]) -> DataFrame:
     """Like :func:`raw_rows`, cleaned and with exact amounts."""
-    return clean(raw_rows(spark, domain, rows), exact_money=True)
+    return clean(raw_rows(spark, domain, columns, rows), exact_money=True)
+
+
+def records(columns: str, rows: Iterable[Sequence]) -> list[dict]:
+    """Rows by column name. Unless they say otherwise, they arrive on election day of 2022."""
+    defaults = {"ano": 2022, "ingestion_date": ELECTION_DAY}
+    return [defaults | dict(zip(columns.split(), row, strict=True)) for row in rows]
+
 
+def write_raw(path: Path, domain: str, rows: list[dict]) -> None:
+    """Write rows as one Parquet file of a raw table."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(bronze_schema(domain))), path)
 
-def run_sql(data_dir: str, statement: str):
-    """The Arrow table that DuckDB returns for a statement over the raw tables."""
+
+def write_file(path: Path, text: str) -> None:
+    """Write text in the encoding of the published files."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(text.encode("iso-8859-1"))
+
+
+def run_sql(data_dir: str, statement: str) -> pa.Table:
+    """What DuckDB returns for a statement over the raw tables."""
     with duckdb.connect() as connection:
         for domain in ALL_DOMAINS:
             connection.read_parquet(f"{data_dir}/{domain}.parquet").create_view(domain)
         return connection.sql(statement).to_arrow_table()
 
 
+def select(data_dir: str, statement: str) -> list[tuple]:
+    """The rows of a DuckDB statement that may use the cleaned tables and the wide table."""
+    table = run_sql(data_dir, with_shared_definitions(statement))
+    return list(zip(*(column.to_pylist() for column in table.columns)))
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
     """The result has the columns, types and rows that the statement gives."""
     expected = run_sql(data_dir, statement)
@@ -76,12 +93,35 @@ def assert_rows(result: DataFrame | Iterable[Sequence], expected: Iterable[Itera
 
 def files_below(folder: Path | str) -> dict[str, int]:
     """The data files below a folder with the times they were written, to tell whether they were touched."""
-    root = Path(folder)
+    root = Path(str(folder).removeprefix("file:"))
     paths = (path.relative_to(root) for path in root.rglob("*") if path.is_file())
     visible = (path for path in paths if not any(part.startswith((".", "_")) for part in path.parts))
     return {str(path): (root / path).stat().st_mtime_ns for path in visible}
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as ``explain`` prints it. After an action on ``rows``, it is the plan that really ran."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for one block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]
