@@ -17,6 +17,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Fails if any year stops. The other years are published all the same."""
     parser = argparse.ArgumentParser(prog="tallylake-run", description=__doc__)
     parser.add_argument("--year", type=int, action="append", help="election year; all in bronze by default")
+    parser.add_argument("--also", action="append", default=[], metavar="DOMAIN", help="further dataset to clean")
     parser.add_argument("--table", default=CAMPAIGNS, help="catalog name of the wide table")
     add_layers(parser, "bronze", "silver", "gold")
     return execute(parser, _run, argv)
@@ -24,7 +25,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     lake = Lake(arguments.bronze_bucket, arguments.silver_bucket, arguments.gold_bucket)
-    outcomes = run_from_bronze(spark, lake, arguments.table, arguments.year)
+    outcomes = run_from_bronze(spark, lake, arguments.table, arguments.year, further_domains=arguments.also)
     if not outcomes:
         raise MissingDataError(f"No data under {lake.bronze}")
     if stopped := [str(outcome.year) for outcome in outcomes if not outcome.published]:

@@ -54,6 +54,11 @@ def sum_subtotals(subtotal: Column | str) -> Column:
     return F.when(F.every(F.isnotnull(subtotal)), F.try_sum(subtotal))
 
 
+def varies(value: Column | str) -> Column:
+    """Whether a group has two different values. Its variance cannot tell, as merging tasks' means rounds them."""
+    return F.min(value) < F.max(value)
+
+
 def ratio(dividend: Column | str, divisor: Column | str) -> Column:
     """Unrounded quotient, null where the divisor is 0."""
     return F.try_divide(as_column(dividend).cast("double"), as_column(divisor).cast("double"))

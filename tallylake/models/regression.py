@@ -7,6 +7,7 @@ has a closed form. All groups are fitted at once, and no group's rows are ever g
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallylake.functions.amounts import varies
 from tallylake.plans.inputs import read_campaigns
 from tallylake.reports.measures import TOTAL_ASSETS, TOTAL_SPENDING, TOTAL_VOTES
 
@@ -20,17 +21,19 @@ def fit_vote_elasticities(campaigns: DataFrame) -> DataFrame:
     usable = campaigns.dropna(subset="ds_cargo").where(
         (F.col(TOTAL_SPENDING) > 0) & (F.col(TOTAL_VOTES) > 0) & (F.col(TOTAL_ASSETS) >= 0)
     )
+    # The letters stand for spending, assets and votes, and two of them for a covariance.
     logs = {"s": F.ln(TOTAL_SPENDING), "a": F.log1p(TOTAL_ASSETS), "v": F.ln(TOTAL_VOTES)}
     pairs = ("ss", "aa", "vv", "sa", "sv", "av")
     moments = usable.groupBy("ano", "ds_cargo").agg(
         F.count("*").alias("n"),
+        (varies(logs["s"]) & varies(logs["a"]) & varies(logs["v"])).alias("all_vary"),
         *(F.avg(value).alias(f"mean_{name}") for name, value in logs.items()),
         *(F.covar_pop(logs[pair[0]], logs[pair[1]]).alias(pair) for pair in pairs),
     )
 
     ss, aa, vv, sa, sv, av = map(F.col, pairs)
-    varied = (F.col("n") >= MIN_CAMPAIGNS) & (ss > 0) & (aa > 0) & (vv > 0)
-    determinant = F.when(varied & (sa * sa <= ss * aa * MAX_COLLINEARITY), ss * aa - sa * sa)
+    well_posed = (F.col("n") >= MIN_CAMPAIGNS) & F.col("all_vary") & (sa * sa <= ss * aa * MAX_COLLINEARITY)
+    determinant = F.when(well_posed, ss * aa - sa * sa)
     spending, assets = (sv * aa - av * sa) / determinant, (av * ss - sv * sa) / determinant
     return moments.select(
         "ano",

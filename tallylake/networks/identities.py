@@ -58,8 +58,10 @@ def suggest_keys(expenses: DataFrame, register: DataFrame) -> DataFrame:
     known = known.agg(F.count("*").alias("bearers"), F.min("sq_candidato").alias("sq_candidato"))
     sought, known = materialize(sought), materialize(known)
 
-    pairs = near_names(sought, known, state)
-    matches = pairs.join(known.withColumnRenamed("name", "known_name"), [*state, "known_name"])
+    # Nothing is nearer than an equal name, so only the names without one are searched for.
+    near = near_names(sought.join(known, [*state, "name"], "left_anti"), known, state)
+    equal = sought.selectExpr(*state, "name", "name AS known_name", "0 AS distance").distinct()
+    matches = near.unionByName(equal).join(known.withColumnRenamed("name", "known_name"), [*state, "known_name"])
     per_distance = matches.groupBy(*state, "name", "distance").agg(
         F.sum("bearers").alias("nearest"), F.min("sq_candidato").alias("sq_candidato")
     )

@@ -20,6 +20,11 @@ def lookup(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "
     return rows.join(per_key.withColumnsRenamed(twins), same_key, how).drop(*twins.values())
 
 
+def join_exploded(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Inner join that never broadcasts. Spark would judge a side by its size before ``explode`` multiplied it."""
+    return left.join(right.hint("merge"), list(key))
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of one or more tables with the same columns."""
     return reduce(lambda left, right: left.unionByName(right), parts)

@@ -6,62 +6,49 @@ choice of four pieces: two thirds of a name, which even a very common surname do
 """
 
 from collections.abc import Sequence
-from itertools import combinations
+from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.operators.ranking import floor_div
+from tallylake.operators.joins import join_exploded
 
 MAX_EDITS = 2
 _PIECES = 6
 
-# The two pieces that may differ, and how many characters each of them may gain or lose.
-_EDITED_PIECES = list(combinations(range(_PIECES), 2))
-_GROWTH = [
-    (first, second)
-    for first in range(-MAX_EDITS, MAX_EDITS + 1)
-    for second in range(-MAX_EDITS, MAX_EDITS + 1)
-    if abs(first) + abs(second) <= MAX_EDITS
-]
+# The pieces that may be left intact, and how many characters each of the other two may gain or lose.
+_INTACT_PIECES = list(combinations(range(_PIECES), _PIECES - MAX_EDITS))
+_GROWTH = [pair for pair in product(range(-MAX_EDITS, MAX_EDITS + 1), repeat=2) if sum(map(abs, pair)) <= MAX_EDITS]
+
+# How far a piece has moved if none, one or both of the edited pieces come before it.
+_SHIFTS = ("0", "first_growth", "first_growth + second_growth")
 
 
 def near_names(sought: DataFrame, known: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Pairs of a sought and a known ``name`` in one scope: ``name``, ``known_name`` and their ``distance``."""
-    pieces = _each_of(_EDITED_PIECES, "first", "second")
-    probes = sought.select(*scope, "name").distinct().select("*", pieces)
-    probes = probes.select("*", _each_of(_GROWTH, "first_growth", "second_growth")).select(
-        *scope, "name", _signature(F.col("first_growth"), F.col("second_growth"))
-    )
-    index = known.select(*scope, "name").distinct().select("*", pieces)
-    index = index.select(*scope, F.col("name").alias("known_name"), _signature(F.lit(0), F.lit(0)))
-
-    compared = probes.join(index, [*scope, "signature"]).drop("signature").distinct()
-    measured = compared.withColumn("distance", F.levenshtein("name", "known_name", MAX_EDITS))
+    probes = _with_signatures(sought.select(*scope, "name"), _GROWTH)
+    index = _with_signatures(known.select(*scope, "name"), [(0, 0)])
+    met = join_exploded(probes, index.withColumnRenamed("name", "known_name"), ["signature", *scope])
+    measured = met.drop("signature").distinct().withColumn("distance", F.levenshtein("name", "known_name", MAX_EDITS))
     return measured.where(F.col("distance") >= 0)
 
 
-def _each_of(pairs: Sequence[tuple[int, int]], *names: str) -> Column:
-    return F.inline(F.expr(f"array({', '.join(map(str, pairs))})")).alias(*names)
-
-
-def _signature(first_growth: Column, second_growth: Column) -> Column:
-    """Hash of the name without the pieces ``first`` and ``second``, had they grown by so many characters."""
-    name = F.col("name")
-    known_length = F.length(name) - first_growth - second_growth
-
-    def start(piece: Column) -> Column:
-        return floor_div(known_length * piece, _PIECES).cast("int")
-
-    def stretch(from_piece: Column, to_piece: Column, shift: Column) -> Column:
-        return name.substr(start(from_piece) + shift + 1, start(to_piece) - start(from_piece))
-
-    first, second = F.col("first"), F.col("second")
-    return F.xxhash64(
-        known_length,
-        first,
-        second,
-        stretch(F.lit(0), first, F.lit(0)),
-        stretch(first + 1, second, first_growth),
-        stretch(second + 1, F.lit(_PIECES), first_growth + second_growth),
-    ).alias("signature")
+def _with_signatures(names: DataFrame, growth: Sequence[tuple[int, int]]) -> DataFrame:
+    """One ``signature`` per choice of intact pieces and way in which the other two may have grown."""
+    ways = F.expr(f"inline(array({', '.join(map(str, growth))})) AS (first_growth, second_growth)")
+    known_length = F.expr("length(name) - first_growth - second_growth")
+    # An intact piece has as many edited ones before it as its number exceeds its place among the intact.
+    choices = [[(number, number - place) for place, number in enumerate(intact)] for intact in _INTACT_PIECES]
+    columns = {piece: f"piece_{piece[0]}_after_{piece[1]}" for choice in choices for piece in choice}
+    # Even a few names make much work from here on, so they are spread over all cores.
+    spread = names.distinct().repartition(names.sparkSession.sparkContext.defaultParallelism)
+    cut = spread.select("*", ways).withColumn("known_length", known_length)
+    cut = cut.withColumns({column: _piece_hash(*piece) for piece, column in columns.items()})
+    signatures = F.array(*(F.xxhash64(*(columns[piece] for piece in choice)) for choice in choices))
+    return cut.select(*names.columns, F.explode(signatures).alias("signature"))
+
+
+def _piece_hash(number: int, edits_before: int) -> Column:
+    start, end = (f"int(known_length * {boundary}L div {_PIECES})" for boundary in (number, number + 1))
+    piece = f"substr(name, 1 + {start} + {_SHIFTS[edits_before]}, {end} - {start})"
+    return F.expr(f"xxhash64(known_length, {number}, {piece})")

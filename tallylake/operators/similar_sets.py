@@ -12,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.operators.joins import lookup, union_all
+from tallylake.operators.joins import join_exploded, lookup, union_all
 from tallylake.operators.ranking import ceil_div, numbered
 from tallylake.runtime.workspace import materialize
 
@@ -117,6 +117,6 @@ def _possible_pairs(signatures: DataFrame, similarity: Similarity, crowd: int) -
     )
     size, other_size, reach = F.col("size"), F.col("other_size"), F.least("reach", "other_reach")
     smaller = (size < other_size) | ((size == other_size) & (F.col("owner") < F.col("other")))
-    met = own.join(others, ["scope", "signature", "block"])
+    met = join_exploded(own, others, ["signature", "block", "scope"])
     possible = met.where(smaller & similarity.reached(reach, size + other_size - reach))
     return possible.select("scope", "owner", "other", "size", "other_size").distinct()

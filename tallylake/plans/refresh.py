@@ -18,7 +18,7 @@ from tallylake.operators.wide import STANDARD, WideSpec, build_wide, fact_sums,
 from tallylake.runtime import folders
 from tallylake.runtime.actions import concurrently, years_of
 from tallylake.runtime.workspace import materialize
-from tallylake.sources.lake import clustered, load_path, overwrite_folder, overwrite_partitions, table_path
+from tallylake.sources.lake import load_path, overwrite_folder, overwrite_partitions, table_path
 from tallylake.sources.merging import finish_interrupted_rewrite, rewrite_partitions
 
 
@@ -96,7 +96,7 @@ def _changes(fresh: DataFrame, stored: DataFrame | None) -> DataFrame:
 def _publish(changes: DataFrame, stored: DataFrame | None, table: str) -> None:
     rows = changes.drop("change")
     if stored is None:
-        overwrite_partitions(clustered(rows, CONTEST_KEY), table, CONTEST_KEY)
+        overwrite_partitions(rows, table, CONTEST_KEY)
         return
     marked = lookup(stored, changes.select(*CANDIDATE_KEY, "change"), CANDIDATE_KEY, "left")
     merged = marked.unionByName(changes, allowMissingColumns=True)

@@ -22,7 +22,7 @@ from tallylake.plans.landing import land_archives
 from tallylake.plans.silver import CleanOutcome, clean_tables, publish_silver
 from tallylake.runtime.actions import concurrently, small_table, years_of
 from tallylake.sources.bronze import read_archives, read_bronze
-from tallylake.sources.lake import Lake, read_table, table_path
+from tallylake.sources.lake import Lake, read_table, stored_years, table_path
 
 logger = logging.getLogger(__name__)
 
@@ -77,15 +77,25 @@ def run_years(
 
 
 def run_from_bronze(
-    spark: SparkSession, lake: Lake, table_name: str, years: Sequence[int] | None = None, spec: WideSpec = STANDARD
+    spark: SparkSession,
+    lake: Lake,
+    table_name: str,
+    years: Sequence[int] | None = None,
+    spec: WideSpec = STANDARD,
+    further_domains: Sequence[str] = (),
 ) -> list[YearOutcome]:
-    """Take what has landed in bronze through all stages, keeping the known columns of each domain."""
+    """Take some or all years of bronze through all stages, keeping the known columns of each domain.
+
+    ``further_domains`` are cleaned and gated after the core ones and the facts of ``spec``.
+    """
+    domains = list(dict.fromkeys((*CORE_DOMAINS, *spec.domains, *further_domains)))
+    if years is None:
+        years = sorted({year for domain in domains for year in stored_years(spark, table_path(lake.bronze, domain))})
 
-    def read(domain: str) -> tuple[str, DataFrame]:
-        return domain, read_bronze(spark, lake.bronze, domain, years, COLUMNS.get(domain))
+    def read(domain: str) -> DataFrame:
+        return read_bronze(spark, lake.bronze, domain, years, COLUMNS.get(domain))
 
-    raw = dict(concurrently(spark, read, dict.fromkeys((*CORE_DOMAINS, *spec.domains))))
-    return run_years(raw, lake, table_name, years, spec)
+    return run_years(dict(zip(domains, concurrently(spark, read, domains))), lake, table_name, years, spec)
 
 
 def published_campaigns(spark: SparkSession, table_name: str) -> DataFrame:

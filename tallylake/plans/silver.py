@@ -152,7 +152,8 @@ def silver_from_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.temporary(spark)
     land_archives(read_archives(spark, data_dir).where(F.col("dominio") == EXPENSES), lake.bronze)
     records = read_bronze(spark, lake.bronze, EXPENSES, columns=COLUMNS[EXPENSES])
-    return _through_silver(records, EXPENSES, lake).select("ano", "id_remessa", *COLUMNS[EXPENSES])
+    landed_years = stored_years(spark, table_path(lake.bronze, EXPENSES))
+    return _through_silver(records, EXPENSES, lake, landed_years).select("ano", "id_remessa", *COLUMNS[EXPENSES])
 
 
 def silver_all_domains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,9 +181,9 @@ def silver_all_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _through_silver(raw: DataFrame, domain: str, lake: Lake) -> DataFrame:
+def _through_silver(raw: DataFrame, domain: str, lake: Lake, years: Sequence[int] | None = None) -> DataFrame:
     cleaned = clean(raw)
-    publish_silver({domain: cleaned}, lake.silver)
+    publish_silver({domain: cleaned}, lake.silver, years)
     return read_table(raw.sparkSession, table_path(lake.silver, domain), cleaned.schema)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.domains import CANDIDATE_KEY, CANDIDATES
-from tallylake.functions.amounts import ratio
+from tallylake.functions.amounts import ratio, varies
 from tallylake.operators.joins import lookup
 from tallylake.operators.ranking import floor_div, running_totals
 from tallylake.operators.wide import EXPENSES_FACT, VOTES_FACT
@@ -96,4 +96,5 @@ def _with_mean_ranks(rows: DataFrame) -> DataFrame:
 def _pearson(x: Column, y: Column) -> Column:
     """Correlation over the rows that have both values; null if either is constant there."""
     spread = F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x))
-    return F.when(spread > 0, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.regr_sxy(y, x) / spread)))
+    correlation = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.regr_sxy(y, x) / spread))
+    return F.when(varies(x) & varies(y) & (spread > 0), correlation)

@@ -18,6 +18,11 @@ def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     return _preferring(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)})
 
 
+def small_write_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Many small files are written by several tasks, where Spark would leave one task to open them all in turn."""
+    return _preferring(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"})
+
+
 def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
     """Streams that are started keep their state in RocksDB, so it can outgrow the executors' memory."""
     return _preferring(

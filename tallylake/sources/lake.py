@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from urllib.parse import quote
 
@@ -11,7 +12,7 @@ from pyspark.sql.types import IntegerType, StringType, StructType
 from tallylake.errors import MissingDataError
 from tallylake.runtime import folders
 from tallylake.runtime.actions import small_table
-from tallylake.runtime.settings import batched_listing
+from tallylake.runtime.settings import batched_listing, small_write_tasks
 from tallylake.runtime.workspace import new_path
 
 
@@ -93,7 +94,7 @@ def read_stored(spark: SparkSession, table: str, partition_by: Sequence[str] = (
 
 def overwrite_year(rows: DataFrame, table: str, year: int, partition_by: Sequence[str] = ()) -> None:
     """Make the rows the whole content of one year, in folders by ``partition_by``."""
-    _overwrite(clustered(rows.drop("ano"), partition_by), year_path(table, year), partition_by, "static")
+    _overwrite(rows.drop("ano"), year_path(table, year), partition_by, "static")
 
 
 def overwrite_partitions(rows: DataFrame, table: str, partition_by: Sequence[str] = ("ano",)) -> None:
@@ -109,11 +110,9 @@ def overwrite_folder(rows: DataFrame, folder: str) -> None:
     _overwrite(rows, folder, (), "static")
 
 
-def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Gather each partition's rows for writing: one file for a small partition, many for a large one."""
-    return rows.hint("rebalance", *partition_by) if partition_by else rows
-
-
 def _overwrite(rows: DataFrame, folder: str, partition_by: Sequence[str], overwrite_mode: str) -> None:
-    writer = rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", overwrite_mode)
-    writer.parquet(folder, mode="overwrite", compression="snappy")
+    """Years are few, so they need no shuffle. Finer partitions are gathered: one file if small, many if large."""
+    gather = any(name != "ano" for name in partition_by)
+    writer = (rows.hint("rebalance", *partition_by) if gather else rows).write.partitionBy(*partition_by)
+    with small_write_tasks(rows.sparkSession) if gather else nullcontext():
+        writer.option("partitionOverwriteMode", overwrite_mode).parquet(folder, mode="overwrite", compression="snappy")

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from tallylake.operators.joins import lookup
 from tallylake.runtime import folders
 from tallylake.runtime.actions import years_of
-from tallylake.sources.lake import clustered, overwrite_folder, overwrite_partitions, read_table
+from tallylake.sources.lake import overwrite_folder, overwrite_partitions, read_table
 
 _JOURNAL = "_journal"
 
@@ -25,7 +25,7 @@ def rewrite_partitions(rows: DataFrame, table: str, partition_by: Sequence[str])
     spark = rows.sparkSession
     with folders.scratch_folder(spark, table, _JOURNAL, keep_on_error=True) as journal:
         overwrite_folder(rows, f"{journal}/rows")
-        _apply(spark.read.schema(rows.schema).parquet(f"{journal}/rows"), table, partition_by)
+        overwrite_partitions(spark.read.schema(rows.schema).parquet(f"{journal}/rows"), table, partition_by)
 
 
 def finish_interrupted_rewrite(spark: SparkSession, table: str, partition_by: Sequence[str]) -> None:
@@ -33,14 +33,10 @@ def finish_interrupted_rewrite(spark: SparkSession, table: str, partition_by: Se
     for name in folders.child_names(spark, table):
         rows, applied = f"{table}/{name}/rows", f"{table}/{name}/_APPLIED"
         if name.startswith(_JOURNAL) and folders.is_complete(spark, rows) and not folders.exists(spark, applied):
-            _apply(spark.read.parquet(rows), table, partition_by)
+            overwrite_partitions(spark.read.parquet(rows), table, partition_by)
             folders.touch(spark, applied)
 
 
-def _apply(rows: DataFrame, table: str, partition_by: Sequence[str]) -> None:
-    overwrite_partitions(clustered(rows, partition_by[1:]), table, partition_by)
-
-
 @dataclass(frozen=True)
 class KeyedTable:
     """A table in folders by year whose rows are replaced by key. It takes one writer at a time.
@@ -64,20 +60,21 @@ class KeyedTable:
             return
         with _cached(rows.select(*self.schema.names)) as arrived:
             if years := years_of(arrived):
-                kept = self._by_key(self._read_years(spark, years), arrived, "left_anti")
+                kept = self._without(self._read_years(spark, years), arrived)
                 rewrite_partitions(kept.unionByName(arrived), self.path, ["ano"])
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Insert the rows whose key is not stored yet."""
         self._recover(rows.sparkSession)
-        self.upsert(self._by_key(rows, self.read(rows.sparkSession), "left_anti"))
+        self.upsert(self._without(rows, self.read(rows.sparkSession)))
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
         """The stored rows whose key occurs in ``keys``, from which the rows of an upsert can be computed."""
         spark = keys.sparkSession
         if not self._recover(spark):
             return self.read(spark)
-        return self._by_key(self._read_years(spark, years_of(keys)), keys, "left_semi")
+        stored = self._read_years(spark, years_of(keys))
+        return lookup(stored, keys.select(*self.key).distinct(), self.key, "left_semi")
 
     def _recover(self, spark: SparkSession) -> bool:
         """Finish what a stopped run left, and tell whether the table has been written."""
@@ -87,8 +84,8 @@ class KeyedTable:
     def _read_years(self, spark: SparkSession, years: list[int]) -> DataFrame:
         return self.read(spark).where(F.col("ano").isin(years))
 
-    def _by_key(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
-        return lookup(rows, others.select(*self.key), self.key, how)
+    def _without(self, rows: DataFrame, others: DataFrame) -> DataFrame:
+        return lookup(rows, others.select(*self.key), self.key, "left_anti")
 
 
 @contextmanager

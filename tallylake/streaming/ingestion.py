@@ -1,5 +1,9 @@
 """Continuous landing and cleaning."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -46,8 +50,15 @@ def start_deduplicated_silver(raw: DataFrame, table: str, schedule: Schedule) ->
     """
     cleaned = clean(raw).drop("ingestion_date")
     digest = F.unhex(F.sha2(F.to_json(F.struct(*map(as_column, cleaned.columns))), 256))
-    distinct = cleaned.withColumn("_digest", digest).dropDuplicates(["_digest"]).drop("_digest")
+    digested = cleaned.withColumn("_digest", digest)
+    distinct = digested.mapInArrow(_without_nearby_copies, digested.schema).dropDuplicates(["_digest"]).drop("_digest")
     writer = schedule.writer(distinct, "silver").format("parquet").option("compression", "snappy")
     with state_on_disk(raw.sparkSession):
         query = writer.partitionBy("ano").start(table)
     return LiveTable(raw.sparkSession, table, cleaned.schema, (query,))
+
+
+def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Streams drop copies only after the shuffle, so a flood of one row would otherwise all reach one task."""
+    for batch in batches:
+        yield batch.take(pc.index_in(batch["_digest"].unique(), batch["_digest"]))

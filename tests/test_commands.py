@@ -11,7 +11,7 @@ import pytest
 
 import tallylake
 from tallylake.cli import clean, gold, land, quality, report, run
-from tallylake.domains import ASSETS, CANDIDATES, EXPENSES, VOTES
+from tallylake.domains import ASSETS, CANDIDATES, EXPENSES, SEATS, VOTES
 from tallylake.plans.gold import read_gold, temporary_table_name
 from tallylake.sources.lake import Lake
 from tests.downloads import zipped
@@ -86,7 +86,9 @@ def test_a_run_publishes_good_years_and_signals_the_stopped_ones(spark, lake, ca
     first = spark.table(name).collect()
     assert_rows(read_gold(spark, lake.gold).drop("total_qt_votos_nominais_validos"), _CAMPAIGNS)
 
-    assert run.main([*arguments, "--year=2022"]) == 0
+    _write_bronze(lake, {SEATS: "SG_UF;DS_CARGO;QT_VAGA\nSP;PREFEITO;1\n"})
+    assert run.main([*arguments, "--year=2022", f"--also={SEATS}"]) == 0
+    assert files_below(Path(lake.silver, SEATS))
     assert_rows(spark.table(name), first)
 
 

@@ -9,6 +9,7 @@ from tallylake.domains import VOTES
 from tallylake.operators.cleaning import clean
 from tallylake.operators.joins import lookup
 from tallylake.operators.quality import check_keys, check_rules
+from tallylake.operators.similar_names import near_names
 from tallylake.operators.wide import STANDARD, build_wide
 from tallylake.plans.gold import cheapest_votes, publish_gold, register_gold, temporary_table_name
 from tallylake.plans.inputs import raw_tables, read_clean
@@ -72,6 +73,12 @@ def test_leaders_are_cut_before_the_shuffle(spark, datasets):
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .* 2, Partial", plan)
 
 
+def test_name_signatures_are_not_broadcast_on_the_size_of_the_names(spark):
+    names = spark.range(10).selectExpr("2022 AS ano", "string(id) AS name")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        assert "Broadcast" not in physical_plan(near_names(names, names, ["ano"]))
+
+
 def test_a_hot_key_is_split_when_rows_meet_their_group_totals(spark):
     rows = spark.range(300_000).select(F.when(F.col("id") % 3 > 0, F.col("id") % 5000).alias("key"), F.xxhash64("id"))
     skew = {

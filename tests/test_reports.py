@@ -7,7 +7,7 @@ import pytest
 
 from tallylake.domains import EXPENSES, RECEIPTS, SEATS, VOTES
 from tallylake.models.regression import fit_vote_elasticities
-from tallylake.reports import compliance, contests, funding, spending, suppliers, voting
+from tallylake.reports import compliance, contests, funding, returns, spending, suppliers, voting
 from tallylake.reports.measures import COST_PER_VOTE, TOTAL_ASSETS, TOTAL_SPENDING, TOTAL_VOTES
 from tallylake.runtime.actions import small_table
 from tests.support import assert_rows, clean_rows
@@ -84,7 +84,8 @@ def test_a_pair_exactly_on_both_bounds_is_reported(spark):
 
 def test_votes_that_overflow_never_hand_a_town_to_someone_else(spark):
     most = str(2**63 - 1)
-    rows = [("1", "A", *row) for row in [("big", "x", most), ("big", "x", most), ("big", "y", "1"), ("small", "x", "5")]]
+    counts = [("big", "x", most), ("big", "x", most), ("big", "y", "1"), ("small", "x", "5")]
+    rows = [("1", "A", *count) for count in counts]
     votes = clean_rows(spark, VOTES, "nr_turno ds_cargo sq_candidato cd_municipio qt_votos_nominais", rows)
     assert voting.lead_per_town(votes).where("cd_municipio = 'x'").first()[4:] == ("big", None, "small", 5, None, None)
     strongholds = voting.measure_concentration(votes).select("sq_candidato", "votes", "stronghold")
@@ -101,6 +102,16 @@ def test_a_known_law_is_recovered_and_an_ill_posed_fit_is_null(spark):
     assert_rows(fits.drop("ano", "n", "intercept"), [("exact", 0.5, 1.0, 1.0), *unfitted])
 
 
+def test_a_constant_measure_is_recognized_although_tasks_round_their_means(spark):
+    rows = [(f"office {group}", size, size % 5, 7 + group) for group in range(20) for size in range(1, 90 + 7 * group)]
+    campaigns = _campaigns(spark, ["ds_cargo", TOTAL_SPENDING, TOTAL_ASSETS, TOTAL_VOTES], rows).repartition(7)
+    assert fit_vote_elasticities(campaigns).dropna(subset="intercept").isEmpty()
+
+    same_assets = campaigns.withColumn(TOTAL_ASSETS, campaigns[TOTAL_VOTES] * Decimal("0.01"))
+    correlations = returns.correlate_measures(same_assets)
+    assert correlations.dropna(how="all", subset=["pearson", "spearman"]).isEmpty()
+
+
 def test_exactly_thirty_percent_meets_the_gender_quota(spark):
     lists = {"MET": (3, 7), "SHORT": (2, 8), "ONLY": (1, 0)}
     rows = [("UNKNOWN", None)]
