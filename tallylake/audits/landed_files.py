@@ -16,7 +16,11 @@ from tallylake.sources.lake import Lake
 
 
 def describe_headers(landing: DataFrame, bronze: str) -> DataFrame:
-    """One row per header field of the files in a landing report: its column name and its role in a run."""
+    """One row per header field of the files in a landing report: its column name and its role in a run.
+
+    ``ratio_input`` marks the two columns that cost per vote would be computed from. A ``files_with_column`` below
+    the number of the year's files is the sign of a drifting layout.
+    """
     names, name = F.col("names"), F.col("column_name")
     fields = _landed(landing).join(_headers(_files(landing, bronze)), "id_arquivo")
     fields = fields.select("*", F.posexplode("raw_names").alias("index", "raw_name"))
@@ -49,7 +53,11 @@ def describe_headers(landing: DataFrame, bronze: str) -> DataFrame:
 
 
 def check_files(landing: DataFrame, bronze: str) -> DataFrame:
-    """One row per file in a landing report: the verdict that the key check would give it on its own."""
+    """One row per file in a landing report: the verdict that the key check would give it on its own.
+
+    A file without any key column is ``accepted``, as the clean job only warns about it, but not
+    ``accepted_strict``.
+    """
     files = _files(landing, bronze)
     records = clean(files.records(IDENTIFIERS)).groupBy("file")
     counts = records.agg(F.count("*").alias("records"), *(F.count(name).alias(name) for name in IDENTIFIERS))

@@ -16,7 +16,11 @@ from tallylake.sources.lake import Lake, overwrite_partitions, overwrite_year, r
 
 
 def profile_columns(raw: DataFrame) -> DataFrame:
-    """Per year and text column: how many raw values cleaning turns into null, by cause. It takes one scan."""
+    """Per year and text column: how many raw values cleaning turns into null, by cause. It takes one scan.
+
+    Each value is in exactly one of ``raw_nulls``, ``text_markers``, ``malformed``, ``number_markers`` and
+    ``kept``. All date columns are tested, also those that silver leaves as text.
+    """
     profiles = [_profile(name) for name, data_type in raw.dtypes if data_type == "string"]
     counted = raw.groupBy("ano").agg(F.count("*").alias("row_count"), F.array(*profiles).alias("profiles"))
     present, readable = F.col("present"), F.col("readable")

@@ -19,7 +19,11 @@ MAIN_METRIC = {ASSETS: "vr_bem_candidato", EXPENSES: "vr_despesa_contratada", VO
 
 
 def find_key_conflicts(candidates: DataFrame) -> DataFrame:
-    """One row per key that the cleaned register repeats, naming the attributes its rows disagree on."""
+    """One row per key that the cleaned register repeats, naming the attributes its rows disagree on.
+
+    ``variants`` counts the key's different rows, null being a value of its own. If they all agree, as for the two
+    rounds of one candidacy, ``conflicting`` is empty.
+    """
     variants = candidates.dropna(subset="sq_candidato").groupBy(*CANDIDATE_KEY, *ATTRIBUTES).count()
     disagreements = (
         F.when((F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1), name) for name in ATTRIBUTES
@@ -33,13 +37,20 @@ def find_key_conflicts(candidates: DataFrame) -> DataFrame:
 
 
 def reconcile(campaigns: DataFrame, assets: DataFrame, expenses: DataFrame, votes: DataFrame) -> DataFrame:
-    """Account for every row of the cleaned facts by its fate, and set what was counted against gold's total."""
+    """Account for every row of the cleaned facts by its fate, and set what was counted against gold's total.
+
+    A row's fate is the first that applies of ``other_round``, ``null_key``, ``orphan`` and ``counted``. A
+    ``difference`` other than 0 means that gold is stale, or that a total overflowed there.
+    """
     facts = {ASSETS_FACT: assets, EXPENSES_FACT: expenses, VOTES_FACT: votes}
     return _account_for({fact: _tally(fact, rows) for fact, rows in facts.items()}, campaigns)
 
 
 def measure_repeats(raw: DataFrame, metric: str) -> DataFrame:
-    """Per candidate: the raw rows that arrived more than once, and what the surplus adds to ``metric``."""
+    """Per candidate: the raw rows that arrived more than once, and what the surplus adds to ``metric``.
+
+    Rows are copies if all raw columns but the day of arrival are equal. Of n copies, n - 1 are surplus.
+    """
     copies = raw.groupBy(*raw.drop("ingestion_date").columns).agg(F.count("*").alias("copies"))
     repeated = clean(copies.where(F.col("copies") > 1).select(*CANDIDATE_KEY, metric, "copies"), exact_money=True)
     surplus = F.col("copies") - 1

@@ -13,6 +13,9 @@ from tallylake.runtime.actions import latest_year
 # Words are hashed, so the model's size does not depend on the vocabulary.
 _WORD_SLOTS = 1 << 15
 
+# The count that every slot starts with. Most slots stay empty, so the usual 1 would drown a small training set.
+_SMOOTHING = 0.001
+
 
 def predict_categories(expenses: DataFrame, year: int | None = None) -> DataFrame:
     """The described expenses of ``year``, by default the latest, with a ``predicted_category``.
@@ -32,7 +35,7 @@ def predict_categories(expenses: DataFrame, year: int | None = None) -> DataFram
         return present.select(*expenses.columns, F.lit(None).cast("string").alias("predicted_category"))
     stages = [
         HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_SLOTS),
-        NaiveBayes(probabilityCol="", rawPredictionCol=""),
+        NaiveBayes(smoothing=_SMOOTHING, probabilityCol="", rawPredictionCol=""),
         IndexToString(inputCol="prediction", outputCol="predicted_category", labels=indexer.labels),
     ]
     model = Pipeline(stages=stages).fit(indexer.transform(past))

@@ -1,5 +1,7 @@
 """Campaign styles: clusters of the shares in which campaigns divide their money among categories."""
 
+from collections.abc import Sequence
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -7,23 +9,29 @@ from pyspark.sql import functions as F
 
 from tallylake.domains import CANDIDATE_KEY, EXPENSES
 from tallylake.errors import QualityError
-from tallylake.functions.amounts import cents, ratio
+from tallylake.functions.amounts import cents, ratio, varies
 from tallylake.operators.joins import lookup
 from tallylake.plans.inputs import read_clean
+from tallylake.runtime.actions import concurrently
 from tallylake.runtime.workspace import materialize
 
 # A profile has one number per category. More categories than this mean that the column holds free text.
 MAX_CATEGORIES = 10_000
 
 
-def cluster_campaigns(expenses: DataFrame, styles: int = 5, seed: int = 0) -> DataFrame:
-    """Each spending campaign's k-means ``cluster`` and its ``distance`` from that cluster's mean profile."""
+def cluster_campaigns(expenses: DataFrame, styles: int = 5, seeds: Sequence[int] = (0, 1, 2)) -> DataFrame:
+    """Each spending campaign's k-means ``cluster`` and its ``distance`` from that cluster's mean profile.
+
+    A profile is a campaign's positive, categorized spending as shares per category. A single start can merge
+    two real styles, so one is made per seed and the tightest result is kept.
+    """
     profiles = _profiles(expenses)
     if profiles.isEmpty():
         return profiles.select(*CANDIDATE_KEY, "spending", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
     points = profiles.withColumn("features", array_to_vector("profile"))
-    model = KMeans(k=styles, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster").fit(points)
-    assigned = model.transform(points).drop("features")
+    starts = [KMeans(k=styles, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster") for seed in seeds]
+    models = concurrently(points.sparkSession, lambda start: start.fit(points), starts)
+    assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
 
     # K-means can leave a cluster empty. The profile that fits worst then gets it, unless all fit exactly.
     means = materialize(_mean_profiles(assigned))
@@ -65,9 +73,7 @@ def _profiles(expenses: DataFrame) -> DataFrame:
 def _mean_profiles(assigned: DataFrame) -> DataFrame:
     """Per cluster: its ``mean`` profile, and whether it is ``mixed`` of different profiles."""
     shares = assigned.select("cluster", F.posexplode("profile").alias("category", "share"))
-    means = shares.groupBy("cluster", "category").agg(
-        F.avg("share").alias("mean"), (F.min("share") < F.max("share")).alias("mixed")
-    )
+    means = shares.groupBy("cluster", "category").agg(F.avg("share").alias("mean"), varies("share").alias("mixed"))
     return means.groupBy("cluster").agg(
         F.sort_array(F.collect_list(F.struct("category", "mean")))["mean"].alias("mean"),
         F.bool_or("mixed").alias("mixed"),

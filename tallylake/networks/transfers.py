@@ -16,7 +16,11 @@ _GIVER = "sq_candidato_doador"
 
 
 def find_rings(receipts: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The candidates of every largest group in which money can get from each member to every other."""
+    """The candidates of every largest group in which money can get from each member to every other.
+
+    A transfer is a positive receipt of one registered candidate from another. A ``ring`` is named by its least
+    key. ``given`` is what a member gave within the ring, and ``ring_amount`` what all members did.
+    """
     nodes, transfers = _transfer_graph(receipts, candidates)
     members = materialize(strong_components(transfers).join(nodes, "id"))
     ring_of = members.select("id", "component")
@@ -32,7 +36,11 @@ def find_rings(receipts: DataFrame, candidates: DataFrame) -> DataFrame:
 
 
 def rank_patrons(receipts: DataFrame, candidates: DataFrame, steps: int = 20) -> DataFrame:
-    """Each year's PageRank against the flow of money: a campaign passes its score on to those who fund it."""
+    """Each year's PageRank against the flow of money: a campaign passes its score on to those who fund it.
+
+    Scores pass in proportion to the amounts received. ``influence`` adds up to 1 over the candidates of a year
+    who give or receive a transfer.
+    """
     nodes, transfers = _transfer_graph(receipts, candidates)
     ends = transfers.select(F.col("src").alias("id"), F.col("amount").alias("given")).unionByName(
         transfers.select(F.col("dst").alias("id"), F.col("amount").alias("received")), allowMissingColumns=True

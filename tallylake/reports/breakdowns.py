@@ -15,7 +15,11 @@ from tallylake.runtime.workspace import materialize
 
 
 def totals_by_place(campaigns: DataFrame) -> DataFrame:
-    """Totals, pooled cost and exact median cost per vote by contest, by state, by year and overall."""
+    """Totals, pooled cost and exact median cost per vote by contest, by state, by year and overall.
+
+    ``pooled_cost`` divides a group's spending by its votes, so large campaigns weigh most. ``median_cost`` is the
+    typical campaign's. Campaigns are counted per distinct cost first, so no level sorts them all.
+    """
     levels = {"contest": CONTEST_KEY, "state": ("ano", "sg_uf"), "year": ("ano",), "all": ()}
     group = ["level", *CONTEST_KEY]
     per_cost = aggregate_levels(
@@ -56,7 +60,10 @@ def totals_by_gender_and_race(campaigns: DataFrame) -> DataFrame:
 
 
 def compare_parties(campaigns: DataFrame) -> DataFrame:
-    """Each party's shares of an office's spending and votes, and its vote share one election earlier."""
+    """Each party's shares of an office's spending and votes, and its vote share one election earlier.
+
+    ``previous_vote_share`` is null if the party did not contest the office in the election right before.
+    """
     parties = materialize(campaigns.groupBy("ano", "ds_cargo", "sg_partido").agg(*campaign_sums()))
     office = Window.partitionBy("ano", "ds_cargo")
     shares = parties.withColumns(
@@ -72,7 +79,10 @@ def compare_parties(campaigns: DataFrame) -> DataFrame:
 
 
 def totals_by_alliance(campaigns: DataFrame, alliances: DataFrame) -> DataFrame:
-    """Totals per state and alliance. A party that is listed in several counts for the least of them."""
+    """Totals per state and alliance. A party that is listed in several counts for the least of them.
+
+    The candidates of unlisted parties form a null alliance, so every campaign counts exactly once.
+    """
     party = ["ano", "sg_uf", "sg_partido"]
     membership = alliances.groupBy(*party).agg(F.min("sq_coligacao").alias("sq_coligacao"))
     parties = campaigns.groupBy(*party).agg(*campaign_sums()).join(membership, party, "left")

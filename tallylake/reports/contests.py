@@ -15,7 +15,10 @@ from tallylake.terms import PROPORTIONAL_OFFICES
 
 
 def cheapest_campaigns(campaigns: DataFrame, places: int = 3) -> DataFrame:
-    """The campaigns with money and votes that rank lowest in cost per vote; ties share a rank and all appear."""
+    """The campaigns with money and votes that rank lowest in cost per vote; ties share a rank and all appear.
+
+    Each comes with the number of such campaigns in its contest, ``eligible``, and their pooled ``contest_cost``.
+    """
     eligible = campaigns.where((F.col(TOTAL_SPENDING) > 0) & (F.col(TOTAL_VOTES) > 0))
     eligible = materialize(eligible.dropna(subset=[*CONTEST_KEY, COST_PER_VOTE]))
     contests = eligible.groupBy(*CONTEST_KEY).agg(
@@ -40,7 +43,11 @@ def cheapest_campaigns(campaigns: DataFrame, places: int = 3) -> DataFrame:
 
 
 def measure_inequality(campaigns: DataFrame) -> DataFrame:
-    """Per contest: the Gini index of spending, the top tenth's share, and how few candidates spend half."""
+    """Per contest: the Gini index of spending, the top tenth's share, and how few candidates spend half.
+
+    Negative and unknown totals are left out. Going down the distinct totals, the number and the money of all
+    richer campaigns give each total's gaps to them, so the index needs no pairs of candidates.
+    """
     spent, count, amount = F.col(TOTAL_SPENDING), F.col("count"), F.col("amount")
     levels = campaigns.where(spent >= 0).groupBy(*CONTEST_KEY, TOTAL_SPENDING)
     levels = levels.agg(F.count("*").alias("count"), F.sum(spent).alias("amount"))
@@ -81,7 +88,11 @@ def relate_to_seats(campaigns: DataFrame, seats: DataFrame) -> DataFrame:
 
 
 def allocate_seats(campaigns: DataFrame, seats: DataFrame) -> DataFrame:
-    """Deputies' seats by highest averages (D'Hondt) without thresholds or alliances: one row per seat won."""
+    """Deputies' seats by highest averages (D'Hondt) without thresholds or alliances: one row per seat won.
+
+    A party's list is ordered by personal votes, and its n-th candidate competes with an n-th of the party's
+    votes. Equal quotients go to the larger party. The outcomes that the register reports play no part.
+    """
     party = [*CONTEST_KEY, "sg_partido"]
     running = campaigns.where(F.col("ds_cargo").isin(*PROPORTIONAL_OFFICES) & (F.col(TOTAL_VOTES) > 0))
     running = running.dropna(subset=party).select(*party, "sq_candidato", TOTAL_VOTES, TOTAL_SPENDING)

@@ -16,7 +16,10 @@ _DONOR_COUNT_ERROR = 0.0125
 
 
 def trace_fundraising(receipts: DataFrame) -> DataFrame:
-    """Per candidate and day with receipts: that day's amount, the trailing week's and the total so far."""
+    """Per candidate and day with receipts: that day's amount, the trailing week's and the total so far.
+
+    Receipts without a key, date or amount are left out. The week is that day and the six calendar days before.
+    """
     days = receipts.dropna(subset=["sq_candidato", "dt_receita", "vr_receita"]).groupBy(*CANDIDATE_KEY, "dt_receita")
     days = days.agg(F.count("*").alias("receipts"), F.sum("vr_receita").alias("raised"))
     # The windows see one row per day, however many receipts a campaign has.
@@ -30,7 +33,11 @@ def trace_fundraising(receipts: DataFrame) -> DataFrame:
 
 
 def share_public_funds(receipts: DataFrame, register: DataFrame) -> DataFrame:
-    """Per party of the register: the public part of its receipts, and who within the party got it."""
+    """Per party of the register: the public part of its receipts, and who within the party got it.
+
+    ``register`` has one row per candidate, as the wide table has, and decides party, gender and race. Money for
+    candidates of unknown gender or race stays in the divisor of the shares.
+    """
     amount = F.col("vr_receita")
     raised = receipts.groupBy(*CANDIDATE_KEY).agg(
         F.sum(amount).alias("raised"),

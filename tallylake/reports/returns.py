@@ -26,7 +26,10 @@ _MEASURES = {"assets": TOTAL_ASSETS, "spending": TOTAL_SPENDING, "votes": TOTAL_
 
 
 def correlate_measures(campaigns: DataFrame) -> DataFrame:
-    """Pearson and Spearman correlation of each pair of measures, over the campaigns that have both."""
+    """Pearson and Spearman correlation of each pair of measures, over the campaigns that have both.
+
+    Tied values share the mean of their ranks. Both correlations are null where a measure is constant.
+    """
     measures = (F.col(column).cast("decimal(21,2)").alias(name) for name, column in _MEASURES.items())
     ranked = _with_mean_ranks(materialize(campaigns.select(*_OFFICE, *measures)))
 
@@ -45,7 +48,10 @@ def correlate_measures(campaigns: DataFrame) -> DataFrame:
 
 
 def return_by_decile(campaigns: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Votes per thousand spent and share elected by decile of spending. Equal spending shares a decile."""
+    """Votes per thousand spent and share elected by decile of spending. Equal spending shares a decile.
+
+    Deciles are formed per year and office, among the campaigns that spent anything.
+    """
     spenders = campaigns.where(F.col(TOTAL_SPENDING) > 0).join(election_outcomes(candidates), list(CANDIDATE_KEY))
     levels = spenders.groupBy(*_OFFICE, TOTAL_SPENDING).agg(*campaign_sums(), F.count_if("elected").alias("elected"))
     ascending = running_totals(levels, _OFFICE, [TOTAL_SPENDING], ["candidates"])

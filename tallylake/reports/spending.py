@@ -19,7 +19,10 @@ _PERCENTILE_ACCURACY = 10_000
 
 
 def find_breaches(expenses: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Campaigns above their highest stated limit, with the first day on which their dated expenses were."""
+    """Campaigns above their highest stated limit, with the first day on which their dated expenses were.
+
+    Undated expenses count towards ``spending``, so ``crossed_on`` is null if it takes them to break the limit.
+    """
     stated = candidates.where(F.col("vr_despesa_max_campanha") > 0).groupBy(*CANDIDATE_KEY)
     limits = stated.agg(F.max("vr_despesa_max_campanha").alias("limit"))
     days = expenses.groupBy(*CANDIDATE_KEY, parse_day("dt_despesa").alias("day")).agg(F.sum(_AMOUNT).alias("spent"))

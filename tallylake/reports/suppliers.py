@@ -22,7 +22,11 @@ JOINT_OPERATION = Similarity(min_shared=6, min_jaccard=Fraction(3, 10))
 
 
 def rank_suppliers(expenses: DataFrame, places: int = 10) -> DataFrame:
-    """The best-paid suppliers of each year and category, with their usual name, reach and market share."""
+    """The best-paid suppliers of each year and category, with their usual name, reach and market share.
+
+    Suppliers are told apart by tax number, as their names come in several spellings. Only positive amounts count,
+    and ties go to the least tax number.
+    """
     market = ["ano", "ds_origem_despesa"]
     seller = [*market, _SUPPLIER]
     paid = expenses.dropna(subset=_SUPPLIER).where(F.col("vr_despesa_contratada") > 0)
@@ -49,7 +53,11 @@ def rank_suppliers(expenses: DataFrame, places: int = 10) -> DataFrame:
 
 
 def pair_campaigns(expenses: DataFrame, similarity: Similarity = JOINT_OPERATION) -> DataFrame:
-    """Every pair of one year's campaigns whose sets of suppliers are similar."""
+    """Every pair of one year's campaigns whose sets of suppliers are similar.
+
+    ``shared`` counts the suppliers of both, and ``jaccard`` is their share of the suppliers of either. All
+    suppliers count, however popular, and no pair that meets ``similarity`` is missed.
+    """
     members = expenses.select(*CANDIDATE_KEY, _SUPPLIER).dropna().toDF("scope", "owner", "item")
     pairs = similar_pairs(members, similarity)
     pairs = pairs.toDF("ano", "candidate_a", "candidate_b", "suppliers_a", "suppliers_b", "shared")

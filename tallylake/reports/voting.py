@@ -14,7 +14,11 @@ _VOTES = "qt_votos_nominais"
 
 
 def lead_per_town(votes: DataFrame) -> DataFrame:
-    """The first two candidates and their margin per year, round, office and town."""
+    """The first two candidates and their margin per year, round, office and town.
+
+    Only positive counts are summed, and a tie goes to the least key. ``margin`` is the lead as a share of all
+    votes there.
+    """
     race = ["ano", "nr_turno", "ds_cargo", "cd_municipio"]
     counted = votes.dropna(subset=[*race, "sq_candidato"]).where(F.col(_VOTES) > 0)
     results = counted.groupBy(*race, "sq_candidato").agg(F.try_sum(_VOTES).alias("votes"))
@@ -36,7 +40,10 @@ def lead_per_town(votes: DataFrame) -> DataFrame:
 
 
 def measure_concentration(votes: DataFrame) -> DataFrame:
-    """Each candidate's best town in the first round, and the sum of the squared shares of all their towns."""
+    """Each candidate's best town in the first round, and the sum of the squared shares of all their towns.
+
+    ``concentration`` is 1 for votes from a single town, and falls to 1 / ``towns`` for evenly spread ones.
+    """
     counted = votes.where((F.col("nr_turno") == 1) & (F.col(_VOTES) > 0))
     counted = counted.dropna(subset=["sq_candidato", "cd_municipio"])
     towns = counted.groupBy(*CANDIDATE_KEY, "cd_municipio").agg(F.try_sum(_VOTES).alias("local"))
@@ -51,7 +58,10 @@ def measure_concentration(votes: DataFrame) -> DataFrame:
 
 
 def compare_rounds(votes: DataFrame) -> DataFrame:
-    """Votes and shares in both rounds, per state and office, of the candidates who reached the second."""
+    """Votes and shares in both rounds, per state and office, of the candidates who reached the second.
+
+    A share is of the votes of all candidates in that round, and ``swing`` is the second share minus the first.
+    """
     turn = F.col("nr_turno")
     counted = votes.dropna(subset=["sq_candidato", *CONTEST_KEY]).where(turn.isin(1, 2) & (F.col(_VOTES) >= 0))
     results = counted.groupBy(*CANDIDATE_KEY, "sg_uf", "ds_cargo").agg(

@@ -12,7 +12,10 @@ from tallylake.reports.measures import TOTAL_ASSETS
 
 
 def split_by_kind(assets: DataFrame) -> DataFrame:
-    """Each candidate's positive assets by kind, with the kind's share and whether it is the main one."""
+    """Each candidate's positive assets by kind, with the kind's share and whether it is the main one.
+
+    A missing kind is a kind of its own. Of kinds with equal sums, the one that sorts first is the main one.
+    """
     kinds = assets.dropna(subset="sq_candidato").where(F.col("vr_bem_candidato") > 0)
     kinds = kinds.groupBy(*CANDIDATE_KEY, "ds_tipo_bem_candidato")
     kinds = kinds.agg(F.count("*").alias("entries"), F.sum("vr_bem_candidato").alias("value"))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallylake.runtime.folders import is_hidden
+from tallylake.runtime.folders import is_hidden, qualified
 from tallylake.sources.lake import table_path, year_path
 from tallylake.sources.task_files import locate
 
@@ -111,6 +111,7 @@ def inspect_targets(targets: DataFrame, bronze: str) -> DataFrame:
 
     ``data_files`` counts the target's files, and ``file_sha256`` is the digest of the first.
     """
+    bronze = qualified(targets.sparkSession, bronze)
 
     def inspect(rows: list[dict]) -> Iterator[dict]:
         file_system, root = locate(bronze)

@@ -32,6 +32,7 @@ def register_table(
     if spark.catalog.tableExists(name) and not _is_current(spark, name, schema, location):
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise LakeError(f"{name} exists and is not an external table, so it is left as it is")
+        logger.info("Declaring %s anew, as its columns or its folder have changed", name)
         spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": name})
     quoted_location = location.replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(

@@ -82,7 +82,7 @@ class DelimitedFiles:
                 value = F.elt(choice, *fields)
             values.append(value.alias(name))
         if choices:
-            scan = scan.join(self.headers.select("file", *choices), "file", "left")
+            scan = scan.join(self.headers.select("file", *choices), "file")
         return scan.select(*values, *carried)
 
     def _layout(self, columns: Sequence[str] | None) -> dict[str, _Placement]:

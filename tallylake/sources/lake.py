@@ -106,8 +106,9 @@ def overwrite_partitions(rows: DataFrame, table: str, partition_by: Sequence[str
 
 
 def overwrite_folder(rows: DataFrame, folder: str) -> None:
-    """Make the rows the whole content of one folder."""
-    _overwrite(rows, folder, (), "static")
+    """Make the rows the whole content of one folder, and mark it complete even where a cluster would not."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    writer.parquet(folder, mode="overwrite", compression="snappy")
 
 
 def _overwrite(rows: DataFrame, folder: str, partition_by: Sequence[str], overwrite_mode: str) -> None:

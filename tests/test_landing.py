@@ -1,5 +1,6 @@
 """Landing archives in bronze. The damaged archives are made up for the tests."""
 
+import hashlib
 import zipfile
 from pathlib import Path
 
@@ -12,7 +13,7 @@ from tallylake.plans.landing import land_archives
 from tallylake.sources import archives
 from tallylake.sources.bronze import read_archives
 from tests.downloads import download, write_downloads, zipped
-from tests.support import files_below
+from tests.support import assert_rows, files_below
 
 
 @pytest.fixture
@@ -99,6 +100,13 @@ def test_a_repeated_batch_can_report_what_its_first_attempt_did(land):
     assert land([download(4, b"no zip"), download(5, _national(b"late"))], repeat_report=True) == ["skipped"] * 2
 
 
+def test_targets_can_be_checked_against_the_digests_of_a_report(spark, land, lake):
+    land([download(1, _national(b"one"))])
+    targets = spark.range(1, 3).selectExpr("'candidatos' AS dominio", "2022 AS ano", "id AS id_remessa")
+    found = archives.inspect_targets(targets, lake.bronze).drop("dominio", "ano")
+    assert_rows(found, [(1, 1, hashlib.sha256(b"one").hexdigest()), (2, 0, None)])
+
+
 def test_names_in_the_data_cannot_lead_out_of_bronze_or_hide_a_file(land, lake):
     assert land([download(1, zipped({"../../_BRASIL.csv": b"one"}), domain="../up")]) == ["landed"]
     assert list(files_below(lake.bronze)) == ["%2e%2e%2fup/ano=2022/id_remessa=1/1-_BRASIL.csv"]

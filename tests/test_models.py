@@ -57,6 +57,12 @@ def test_categories_are_predicted_far_better_than_by_the_commonest(spark, datase
     assert 3 * errors <= sum(row.ds_origem_despesa != commonest for row in labelled)
 
 
+def test_a_rare_category_is_learned_from_a_few_examples(spark):
+    rows = [(2018, "diesel", "Fuel")] * 200 + [(2018, "palanque", "Events")] * 2 + [(2022, "palanque", None)]
+    predicted = predict_categories(clean_rows(spark, EXPENSES, "ano ds_despesa ds_origem_despesa", rows))
+    assert predicted.first().predicted_category == "Events"
+
+
 def test_every_described_expense_gets_a_category(spark, datasets):
     predicted = expense_category_classifier(spark, datasets["odd"])
     columns = "ano, sq_despesa, sq_candidato, ds_despesa, ds_origem_despesa"
