@@ -26,6 +26,16 @@ ENCODING = "ISO-8859-1"
 SEPARATOR = ";"
 QUOTE = '"'
 
+_READER_OPTIONS = {
+    "header": True,
+    "encoding": ENCODING,
+    "sep": SEPARATOR,
+    "quote": QUOTE,
+    "escape": QUOTE,
+    # By default this is NUL, which then vanishes from quoted fields. No ISO-8859-1 file holds this character.
+    "charToEscapeQuoteEscaping": "\uffff",
+}
+
 # Spark's reader takes a line of nothing but these for blank.
 _BLANK = "".join(map(chr, range(ord(" ") + 1)))
 
@@ -102,9 +112,7 @@ class DelimitedFiles:
         # treat short and long records as malformed, which would be far slower.
         schema = ", ".join(f"_field{position} string" for position in range(1, width + 2))
         with batched_listing(self._spark):
-            scan = self._spark.read.options(**self._options).csv(
-                self._paths, schema, header=True, sep=SEPARATOR, quote=QUOTE, escape=QUOTE, encoding=ENCODING
-            )
+            scan = self._spark.read.options(**_READER_OPTIONS, **self._options).csv(self._paths, schema)
         return scan.withColumns(
             {"file": F.col("_metadata.file_path"), "file_modified": F.col("_metadata.file_modification_time")}
         )

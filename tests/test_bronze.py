@@ -1,5 +1,8 @@
 """Reading bronze: CSV files whose layouts differ, and Parquet copies. The untidy files are made up."""
 
+import csv
+import io
+import random
 from pathlib import Path
 
 from tallylake.domains import VOTES
@@ -33,6 +36,19 @@ def test_quoting_padding_and_ragged_records(spark, lake):
     assert_rows(_read(spark, lake, {"ano=2022/a.csv": "\n".join(lines)}).drop("ano"), expected)
 
 
+def test_any_latin_1_text_survives_a_round_trip(spark, lake):
+    chance = random.Random(1)
+    alphabet = [chr(code) for code in range(256) if chr(code) not in "\r\n"] + list('";\\ #\t,') * 60
+    rows = [["".join(chance.choices(alphabet, k=chance.randint(0, 6))) for _ in "ABC"] for _ in range(20_000)]
+    rows.append(['";' * 600_000, " ", ""])
+    files = {}
+    for quoting in (csv.QUOTE_ALL, csv.QUOTE_MINIMAL):
+        text = io.StringIO()
+        csv.writer(text, delimiter=";", quoting=quoting).writerows([list("ABC"), *rows])
+        files[f"ano=2022/{quoting}.csv"] = text.getvalue()
+    assert_rows(_read(spark, lake, files).drop("ano"), [[value or None for value in row] for row in rows] * 2)
+
+
 def test_a_large_file_is_split_among_tasks(spark, lake):
     files = {"ano=2022/a.csv": "A;B\n" + "á;1\n" * 20_000, "ano=2022/b.csv": "B;A\n2;é\n"}
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):

@@ -1,7 +1,9 @@
 """From raw text to typed values. The malformed values are made up for the tests."""
 
 import datetime
+import math
 from decimal import Decimal
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -38,6 +40,18 @@ def test_exact_money_keeps_the_cents_that_a_double_loses(spark):
     assert _parsed(spark, parsing.parse_exact_money, expected) == expected
 
 
+def test_every_short_spelling_of_money_is_read_as_python_reads_it(spark):
+    def plainly(text: str) -> float | None:
+        try:
+            number = float(text.replace(",", "."))
+        except ValueError:
+            return None
+        return number if math.isfinite(number) and number not in (-1, -3) else None
+
+    texts = ["".join(letters) for length in range(6) for letters in product("013,.-+e ", repeat=length)]
+    assert _parsed(spark, parsing.parse_money, texts) == {text: plainly(text) for text in texts}
+
+
 def test_integers_are_ascii_digits_that_fit(spark):
     expected = {"12": 12, " +007 ": 7, "-1": -1, "9223372036854775807": 2**63 - 1}
     expected |= dict.fromkeys(["9223372036854775808", "1.204", "1e2", "1º", "\t4", "4\n", "- 1", "", "٣", None])
