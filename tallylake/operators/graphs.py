@@ -92,8 +92,8 @@ def strong_components(edges: DataFrame, task_edges: int = 200_000) -> DataFrame:
 def hop_counts(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """``id`` and the fewest ``hops`` from any of the ``sources`` (``id``), for every node they reach.
 
-    Besides its edges, a node keeps one shortcut from an ancestor and doubles it in each step. Shortcuts are
-    real paths, so distances stay exact, and a chain of n nodes takes about log n steps.
+    In each step a node gains a shortcut from an ancestor ``via``, twice as long as the one before. Shortcuts
+    are real paths, so distances stay exact, and an unbranched stretch of n nodes takes about log n steps.
     """
     edges = lookup(edges.select("src", "dst"), sources.select(F.col("id").alias("dst")), ["dst"], "left_anti")
     no_node, no_count = F.lit(None).cast(edges.schema["src"].dataType), F.lit(None).cast("bigint")
@@ -103,14 +103,18 @@ def hop_counts(edges: DataFrame, sources: DataFrame) -> DataFrame:
         edges.groupBy("dst").agg(no_count, F.min("src"), F.min("length"))
     )
     state, improved = state.toDF("id", "hops", "via", "gap"), longest_path > 0
+    paths, newest_length = edges, 1
     while improved:
-        shortcuts = state.where(F.col("gap") <= longest_path).select("via", "id", "gap", F.lit(True))
-        links = edges.withColumn("shortcut", F.lit(False)).union(shortcuts)
+        newest = state.where(F.col("gap") <= longest_path).select("via", "id", "gap")
+        links = paths.withColumn("doubles", F.lit(False)).union(newest.withColumn("doubles", F.lit(True)))
+        if 1 < newest_length <= longest_path:
+            paths = paths.union(newest)
+        newest_length *= 2
         offers = lookup(links, state.withColumnRenamed("id", "src"), ["src"]).select(
             F.col("dst").alias("id"),
             (F.col("hops") + F.col("length")).alias("hops"),
-            F.when(F.col("shortcut"), F.col("via")).alias("via"),
-            F.when(F.col("shortcut"), F.col("gap") + F.col("length")).alias("gap"),
+            F.when(F.col("doubles"), F.col("via")).alias("via"),
+            F.when(F.col("doubles"), F.col("gap") + F.col("length")).alias("gap"),
         )
         known = state.select("id", "hops", F.col("hops").alias("known"))
         best = offers.unionByName(known, allowMissingColumns=True).groupBy("id")

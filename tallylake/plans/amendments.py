@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from tallylake.functions.amounts import EXACT_TYPE, cents
 from tallylake.operators.cleaning import with_exact_money
-from tallylake.sources.lake import load_path, overwrite_folder
+from tallylake.sources.lake import load_path, write_once
 from tallylake.sources.merging import KeyedTable
 
 _KEY = ("ano", "sq_despesa")
@@ -21,10 +21,10 @@ def merge_expenses(load: DataFrame, load_id: str, table: str, set_aside: str) ->
 
     The current version of an expense is the one that arrived last; on one day the greatest amount wins,
     then the least candidate. Stored and new rows compete under that same order, so replays and the order of
-    loads change nothing.
+    loads change nothing. ``load_id`` must differ from load to load.
     """
     has_id = F.col("sq_despesa").isNotNull()
-    overwrite_folder(load.where(~has_id), load_path(set_aside, load_id))
+    write_once(load.where(~has_id), load_path(set_aside, load_id))
     versions = with_exact_money(load.where(has_id)).select(
         *_KEY,
         "sq_candidato",

@@ -17,7 +17,7 @@ from tallylake.runtime import folders
 from tallylake.runtime.workspace import new_path
 from tallylake.sources.archives import DOMAIN_WORDS, promote_staged_files, stage_national_files
 from tallylake.sources.bronze import read_archives
-from tallylake.sources.lake import Lake, overwrite_folder
+from tallylake.sources.lake import Lake, overwrite_folder, write_once
 
 logger = logging.getLogger(__name__)
 
@@ -43,7 +43,7 @@ def land_archives(
     a target that holds a file already, which makes it safe to run again after a stop. With
     ``repeat_report``, archives that are offered a second time get the statuses of their first time instead.
 
-    The report is written to ``report_folder``, by default in the workspace. If files could not be written,
+    The report replaces the content of ``report_folder``, by default a new one. If files could not be written,
     the other targets are still filled before :class:`LandingError` is raised.
     """
     spark = archives.sparkSession
@@ -52,8 +52,7 @@ def land_archives(
     with folders.scratch_folder(spark, bronze, "_staging") as staging:
         # Statuses are stored before any file moves, so a retried task never sees this run's own files.
         staged = stage_national_files(archives, bronze, staging, domain_words, open_all=repeat_report)
-        overwrite_folder(staged, f"{staging}/statuses")
-        staged = spark.read.schema(staged.schema).parquet(f"{staging}/statuses")
+        staged = write_once(staged, f"{staging}/statuses")
         return _write_report(promote_staged_files(_first_per_target(staged), bronze), report_folder)
 
 

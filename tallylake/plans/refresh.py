@@ -18,7 +18,7 @@ from tallylake.operators.wide import STANDARD, WideSpec, build_wide, fact_sums,
 from tallylake.runtime import folders
 from tallylake.runtime.actions import concurrently, years_of
 from tallylake.runtime.workspace import materialize
-from tallylake.sources.lake import load_path, overwrite_folder, overwrite_partitions, table_path
+from tallylake.sources.lake import load_path, overwrite_folder, overwrite_partitions, table_path, write_once
 from tallylake.sources.merging import finish_interrupted_rewrite, rewrite_partitions
 
 
@@ -35,12 +35,18 @@ def apply_load(
     table, record = table_path(gold, CAMPAIGNS), load_path(f"{state}/changes", load_id)
     if not folders.exists(spark, f"{record}/_APPLIED"):
         finish_interrupted_rewrite(spark, table, CONTEST_KEY)
-        named = _store_sums(spark, load, load_id, state, spec)
-        fresh = build_wide(_sums_of(named, state, spec), spec)
-        stored = _stored_rows(fresh, table, years_of(named))
-        if not folders.is_complete(spark, record):
-            overwrite_folder(_changes(fresh, stored), record)
-        _publish(spark.read.parquet(record), stored, table)
+        keys = _store_sums(spark, load, load_id, state, spec)
+        if folders.any_data_file(spark, table) is None:
+            fresh = build_wide(_read_sums(spark, state, spec), spec)
+            changes = write_once(fresh.withColumn("change", F.lit("inserted")), record)
+            overwrite_partitions(changes.drop("change"), table, CONTEST_KEY)
+        else:
+            named = materialize(keys.distinct())
+            sums = _read_sums(spark, state, spec).items()
+            fresh = build_wide({domain: lookup(rows, named, CANDIDATE_KEY, "left_semi") for domain, rows in sums}, spec)
+            stored = _stored_rows(fresh, table, years_of(named))
+            # A second attempt keeps the changes that the first one found, as the table may hold some by now.
+            _publish(write_once(_changes(fresh, stored), record), stored, table)
         folders.touch(spark, f"{record}/_APPLIED")
     return spark.read.parquet(record).select(*CANDIDATE_KEY, "change")
 
@@ -48,7 +54,7 @@ def apply_load(
 def _store_sums(
     spark: SparkSession, load: Mapping[str, DataFrame], load_id: str, state: str, spec: WideSpec
 ) -> DataFrame:
-    """Store the load as one row per domain and candidate, and return the candidates it names."""
+    """Store the load as one row per domain and candidate, and return the keys of those rows."""
     facts = {fact.domain: fact for fact in spec.facts}
 
     def store(domain: str) -> DataFrame:
@@ -57,47 +63,34 @@ def _store_sums(
             sums = least_row_per_candidate(rows)
         else:
             # Wide counts carry a sum that overflows on to the total, where a null would be passed over.
-            wide = {c: as_column(c).cast("decimal(20,0)") for c in rows.columns if c.startswith(COUNT_PREFIX)}
-            sums = fact_sums(rows.withColumns(wide), facts[domain])
-        folder = load_path(table_path(state, domain), load_id)
-        overwrite_folder(sums, folder)
-        return spark.read.schema(sums.schema).parquet(folder).select(*CANDIDATE_KEY)
-
-    return materialize(union_all(concurrently(spark, store, load)).distinct())
-
+            counts = [name for name in rows.columns if name.startswith(COUNT_PREFIX)]
+            widened = rows.withColumns({name: as_column(name).cast("decimal(20,0)") for name in counts})
+            sums = fact_sums(widened, facts[domain])
+        return write_once(sums, load_path(table_path(state, domain), load_id)).select(*CANDIDATE_KEY)
 
-def _sums_of(candidates: DataFrame, state: str, spec: WideSpec) -> dict[str, DataFrame]:
-    spark = candidates.sparkSession
+    return union_all(concurrently(spark, store, load))
 
-    def read(domain: str) -> tuple[str, DataFrame]:
-        return domain, lookup(spark.read.parquet(table_path(state, domain)), candidates, CANDIDATE_KEY, "left_semi")
 
-    return dict(concurrently(spark, read, spec.domains))
+def _read_sums(spark: SparkSession, state: str, spec: WideSpec) -> dict[str, DataFrame]:
+    sums = concurrently(spark, lambda domain: spark.read.parquet(table_path(state, domain)), spec.domains)
+    return dict(zip(spec.domains, sums))
 
 
-def _stored_rows(like: DataFrame, table: str, years: list[int]) -> DataFrame | None:
-    """The published rows of some years with the ``folder`` of each; ``None`` before the first load."""
-    spark = like.sparkSession
-    if folders.any_data_file(spark, table) is None:
-        return None
-    stored = spark.read.schema(like.schema).parquet(table).where(F.col("ano").isin(years))
+def _stored_rows(like: DataFrame, table: str, years: list[int]) -> DataFrame:
+    """The published rows of some years, with the ``folder`` of each."""
+    stored = like.sparkSession.read.schema(like.schema).parquet(table).where(F.col("ano").isin(years))
     return stored.withColumn("folder", F.regexp_extract("_metadata.file_path", "^(.*)/", 1))
 
 
-def _changes(fresh: DataFrame, stored: DataFrame | None) -> DataFrame:
-    if stored is None:
-        return fresh.withColumn("change", F.lit("inserted"))
+def _changes(fresh: DataFrame, stored: DataFrame) -> DataFrame:
     row = F.struct(*map(as_column, fresh.columns))
     compared = lookup(fresh, stored.select(*CANDIDATE_KEY, row.alias("before")), CANDIDATE_KEY, "left")
     change = F.when(F.isnull("before"), "inserted").when(row != F.col("before"), "updated")
     return compared.withColumn("change", change).dropna(subset="change").drop("before")
 
 
-def _publish(changes: DataFrame, stored: DataFrame | None, table: str) -> None:
-    rows = changes.drop("change")
-    if stored is None:
-        overwrite_partitions(rows, table, CONTEST_KEY)
-        return
+def _publish(changes: DataFrame, stored: DataFrame, table: str) -> None:
+    """Rewrite the partitions that a changed row enters or leaves."""
     marked = lookup(stored, changes.select(*CANDIDATE_KEY, "change"), CANDIDATE_KEY, "left")
     merged = marked.unionByName(changes, allowMissingColumns=True)
     stays = F.isnull("change") | F.isnull("folder")
@@ -110,4 +103,4 @@ def _publish(changes: DataFrame, stored: DataFrame | None, table: str) -> None:
 
     # A partitioned write skips a partition whose last candidate moved away, so it is written on its own.
     for partition in touched.where(F.col("rows") == 0).collect():
-        overwrite_folder(rows.drop(*CONTEST_KEY).limit(0), unquote(partition.folder))
+        overwrite_folder(changes.drop("change", *CONTEST_KEY).limit(0), unquote(partition.folder))

@@ -111,6 +111,13 @@ def overwrite_folder(rows: DataFrame, folder: str) -> None:
     writer.parquet(folder, mode="overwrite", compression="snappy")
 
 
+def write_once(rows: DataFrame, folder: str) -> DataFrame:
+    """Write the rows to a folder unless an earlier write to it is complete, and return what it holds."""
+    if not folders.is_complete(rows.sparkSession, folder):
+        overwrite_folder(rows, folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def _overwrite(rows: DataFrame, folder: str, partition_by: Sequence[str], overwrite_mode: str) -> None:
     """Years are few, so they need no shuffle. Finer partitions are gathered: one file if small, many if large."""
     gather = any(name != "ano" for name in partition_by)

@@ -15,17 +15,15 @@ from pyspark.sql.types import StructType
 from tallylake.operators.joins import lookup
 from tallylake.runtime import folders
 from tallylake.runtime.actions import years_of
-from tallylake.sources.lake import overwrite_folder, overwrite_partitions, read_table
+from tallylake.sources.lake import overwrite_partitions, read_table, write_once
 
 _JOURNAL = "_journal"
 
 
 def rewrite_partitions(rows: DataFrame, table: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions that the rows fall into. The rows may be computed from the table itself."""
-    spark = rows.sparkSession
-    with folders.scratch_folder(spark, table, _JOURNAL, keep_on_error=True) as journal:
-        overwrite_folder(rows, f"{journal}/rows")
-        overwrite_partitions(spark.read.schema(rows.schema).parquet(f"{journal}/rows"), table, partition_by)
+    with folders.scratch_folder(rows.sparkSession, table, _JOURNAL, keep_on_error=True) as journal:
+        overwrite_partitions(write_once(rows, f"{journal}/rows"), table, partition_by)
 
 
 def finish_interrupted_rewrite(spark: SparkSession, table: str, partition_by: Sequence[str]) -> None:

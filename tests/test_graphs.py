@@ -3,10 +3,12 @@
 import random
 from collections import defaultdict
 from itertools import pairwise
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallylake.operators import graphs
 from tallylake.operators.graphs import connected_components, hop_counts, linked_groups, page_rank, strong_components
 from tallylake.runtime.actions import small_table
 from tests.support import assert_rows
@@ -84,6 +86,14 @@ def test_hop_counts_have_no_limit(spark, edges):
     assert_rows(hop_counts(_table(spark, edges), spark.range(1)), expected.items())
 
 
+def test_a_side_branch_does_not_make_a_long_chain_take_a_step_per_hop(spark, monkeypatch):
+    steps = Mock(wraps=graphs.materialize)
+    monkeypatch.setattr(graphs, "materialize", steps)
+    chain = [*pairwise(range(128)), (-1, 63)]
+    assert_rows(hop_counts(_table(spark, chain), spark.range(1)), [(node, node) for node in range(128)])
+    assert steps.call_count < 20
+
+
 def test_ids_are_linked_through_chains_of_shared_tags(spark):
     tags = [(1, "a"), (2, "a"), (2, "b"), (3, "b"), (4, "c"), (4, "c"), *((node, "hot") for node in range(10, 500))]
     groups = _groups(linked_groups(small_table(spark, tags, "id bigint, tag string")))

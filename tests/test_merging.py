@@ -68,10 +68,10 @@ def test_the_latest_version_of_an_expense_wins_in_any_order_of_loads(spark, tmp_
     early = [("a", "1", "90", day(0)), ("b", "2", "5", day(0)), ("b", None, "7", day(0)), (None, "1", "1", day(0))]
     late = [("a", None, None, day(9)), ("b", "3", "7", day(0)), ("b", "1", None, day(0)), ("c", "1", "-2", day(9))]
     for load_id in order:
-        written = files_below(table)
+        written = files_below(tmp_path)
         load = clean_rows(spark, EXPENSES, columns, early if load_id == "early" else late)
         merge_expenses(load, load_id, table, set_aside)
-    assert files_below(table) == written
+    assert files_below(tmp_path) == written
     expected = [("a", None, None, day(0), day(9)), ("b", "3", 7, day(0), day(0)), ("c", "1", -2, day(9), day(9))]
     assert_rows(current_expenses(spark, table).drop("ano"), expected)
     assert spark.read.parquet(set_aside).count() == 1
