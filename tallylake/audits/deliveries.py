@@ -35,9 +35,11 @@ def enforce_delivery(spark: SparkSession, silver: str, day: datetime.date, domai
     all, or nothing for one of the given domains.
     """
     stored = _read_silver(spark, silver, domains or _stored_domains(spark, silver))
-    tables = {domain: rows.where(F.col("ingestion_date") == day) for domain, rows in stored.items()}
-    missing = [domain for domain, rows in tables.items() if rows.isEmpty()]
-    if len(missing) == len(tables) or (domains and missing):
+    # A table that a stream has deduplicated keeps no day of arrival, and so has no deliveries.
+    dated = {domain: rows for domain, rows in stored.items() if "ingestion_date" in rows.columns}
+    tables = {domain: rows.where(F.col("ingestion_date") == day) for domain, rows in dated.items()}
+    missing = [domain for domain in stored if domain not in tables or tables[domain].isEmpty()]
+    if len(missing) == len(stored) or (domains and missing):
         raise MissingDataError(f"No delivery of {day} under {silver}: {', '.join(missing) or 'it is empty'}")
     enforce(check_deliveries(tables))
 

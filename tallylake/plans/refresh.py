@@ -25,8 +25,9 @@ from tallylake.sources.merging import finish_interrupted_rewrite, rewrite_partit
 def apply_load(
     load: Mapping[str, DataFrame], load_id: str, state: str, gold: str, spec: WideSpec = STANDARD
 ) -> DataFrame:
-    """Merge cleaned rows, given by domain, into the wide table. Its first load must hold every domain.
+    """Merge cleaned rows, given by domain, into the wide table.
 
+    Totals come from the loads in ``state`` alone, so the first load must hold all rows so far of every domain.
     Returns the keys of the rows that the load ``inserted`` or ``updated``, with that word in ``change``.
     A ``load_id`` is applied once: offering it again changes nothing. After a stop, offer the same load again
     before the next one.

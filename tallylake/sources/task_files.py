@@ -4,11 +4,16 @@ import re
 
 from pyarrow import fs
 
+# Connecting to a store takes a request of its own, so a task does it once rather than for every file.
+_connections: dict[str, tuple[fs.FileSystem, str]] = {}
+
 
 def locate(uri: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system and the path in it for a path that Spark has qualified."""
     if uri.startswith("file:"):
         return fs.LocalFileSystem(), re.sub(r"^file:(//)?", "", uri)
     authority, path = re.fullmatch(r"(\w+://[^/]*)(.*)", re.sub(r"^s3[an]:", "s3:", uri)).groups()
-    file_system, root = fs.FileSystem.from_uri(authority)
+    if authority not in _connections:
+        _connections[authority] = fs.FileSystem.from_uri(authority)
+    file_system, root = _connections[authority]
     return file_system, root.rstrip("/") + path

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallylake.audits.deliveries import enforce_delivery
 from tallylake.audits.raw_values import split_expenses
-from tallylake.domains import EXPENSES, VOTES
+from tallylake.domains import EXPENSES, RECEIPTS, VOTES
 from tallylake.errors import MissingDataError, QualityError
 from tallylake.operators.quality import Rule, check_keys, check_rules, enforce
 from tallylake.plans.silver import clean_tables, store_silver_unchecked
@@ -59,6 +59,7 @@ def test_a_delivery_is_judged_by_its_own_rows_and_must_exist(spark, lake):
     raw = {
         EXPENSES: raw_rows(spark, EXPENSES, "nm_candidato vr_despesa_contratada ingestion_date", expenses),
         VOTES: raw_rows(spark, VOTES, "nm_candidato ingestion_date", [(None, day(1))]),
+        RECEIPTS: raw_rows(spark, RECEIPTS, "nm_candidato", [["ANA"]]).drop("ingestion_date"),
     }
     store_silver_unchecked(clean_tables(raw), lake.silver)
 

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 
@@ -9,6 +10,7 @@ from tallylake.runtime import folders
 from tallylake.runtime.actions import concurrently
 from tallylake.runtime.settings import batched_listing
 from tallylake.runtime.workspace import materialize, workspace
+from tallylake.sources import task_files
 from tests.support import files_below, physical_plan, session_settings, write_file
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -45,6 +47,16 @@ def test_unfinished_output_is_not_data(spark, tmp_path):
     assert Path(folders.any_data_file(spark, str(tmp_path))).parts[-2:] == ("ano=2022", "part-0")
 
 
+def test_tasks_reach_an_object_store_through_one_connection(monkeypatch):
+    arrow = Mock()
+    arrow.FileSystem.from_uri.return_value = ("store", "lake")
+    monkeypatch.setattr(task_files, "fs", arrow)
+    monkeypatch.setattr(task_files, "_connections", {})
+    assert task_files.locate("s3a://lake/bronze/a b%.csv") == ("store", "lake/bronze/a b%.csv")
+    assert task_files.locate("s3://lake/bronze") == ("store", "lake/bronze")
+    arrow.FileSystem.from_uri.assert_called_once_with("s3://lake")
+
+
 def test_a_step_restores_its_settings_and_respects_those_of_the_session(spark):
     with batched_listing(spark):
         assert spark.conf.get(_LISTING_TASKS, None) is not None
