@@ -62,6 +62,24 @@ def measure_repeats(raw: DataFrame, metric: str) -> DataFrame:
     )
 
 
+def find_conflicting_results(votes: DataFrame) -> DataFrame:
+    """A candidate's section results that cannot all be right: they differ, or have more valid votes than votes.
+
+    The wide table adds up every report of a section, so ``surplus_votes`` is the least that it counts too many.
+    """
+    section = [*CANDIDATE_KEY, "nr_turno", "cd_municipio", "nr_zona", "nr_secao"]
+    count = F.col(MAIN_METRIC[VOTES])
+    results = votes.dropna(subset=[*section, MAIN_METRIC[VOTES]]).groupBy(*section)
+    results = results.agg(
+        F.count("*").alias("reports"),
+        F.min(count).alias("least_votes"),
+        F.max(count).alias("most_votes"),
+        F.try_subtract(F.try_sum(count), F.max(count)).alias("surplus_votes"),
+        F.count_if(F.col("qt_votos_nominais_validos") > count).alias("impossible_reports"),
+    )
+    return results.where((F.col("least_votes") < F.col("most_votes")) | (F.col("impossible_reports") > 0))
+
+
 def candidate_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated candidate keys, and the attributes that keeping one row per key decides silently."""
     return find_key_conflicts(read_clean(spark, data_dir, CANDIDATES))
@@ -87,6 +105,11 @@ def repeated_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def section_result_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Polling sections whose reported votes contradict each other."""
+    return find_conflicting_results(read_clean(spark, data_dir, VOTES))
+
+
 def _tally(fact: Fact, rows: DataFrame) -> DataFrame:
     """Per candidate, the number of ``rows`` and the sum of the main metric, in and out of the counted round."""
     metric, in_round = MAIN_METRIC[fact.domain], F.coalesce(fact.counts(rows), F.lit(False))

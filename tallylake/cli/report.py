@@ -50,6 +50,7 @@ REPORTS = {
     "return_by_spending_decile": (returns.return_by_decile, CAMPAIGNS, CANDIDATES),
     "runoff_swing": (voting.compare_rounds, VOTES),
     "seat_allocation": (contests.allocate_seats, CAMPAIGNS, SEATS),
+    "section_result_conflicts": (totals.find_conflicting_results, VOTES),
     "self_funding_beyond_assets": (compliance.find_unexplained_self_funding, CAMPAIGNS, RECEIPTS),
     "shared_supplier_pairs": (suppliers.pair_campaigns, EXPENSES),
     "spending_inequality": (contests.measure_inequality, CAMPAIGNS),

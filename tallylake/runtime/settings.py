@@ -15,17 +15,17 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """Readers list a tree of folders with one task per core, where Spark would start one per folder."""
     tasks = max(spark.sparkContext.defaultParallelism, _MIN_LISTING_TASKS)
-    return _preferring(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)})
+    return preferring(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)})
 
 
 def small_write_tasks(spark: SparkSession) -> AbstractContextManager[None]:
     """Many small files are written by several tasks, where Spark would leave one task to open them all in turn."""
-    return _preferring(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"})
+    return preferring(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"})
 
 
 def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
     """Streams that are started keep their state in RocksDB, so it can outgrow the executors' memory."""
-    return _preferring(
+    return preferring(
         spark,
         {
             "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
@@ -35,7 +35,8 @@ def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
 
 
 @contextmanager
-def _preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, use those of the settings that the session has no value of its own for."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])

@@ -78,6 +78,14 @@ def test_redelivered_receipts_reach_silver_once(site):
     assert_rows(run().select("sq_receita", "nm_candidato", "vr_receita"), expected)
 
 
+def test_a_flood_of_one_receipt_is_thinned_out_before_it_reaches_the_state(site):
+    site.deliver(RECEIPTS, "sq_receita", [["flood"], ["flood"], ["other"]] * 20_000)
+    job = ingestion.start_deduplicated_silver(site.stream(RECEIPTS), site.table, site.schedule)
+    assert_rows(_caught_up(job).select("sq_receita"), [["flood"], ["other"]])
+    (state,) = job.queries[0].lastProgress.stateOperators
+    assert state.customMetrics["numDroppedDuplicateRows"] < 100
+
+
 def test_votes_count_once_and_the_table_is_current_while_the_job_runs(site):
     columns = "sq_candidato nr_turno sg_uf qt_votos_nominais ingestion_date"
     site.deliver(VOTES, columns, [("1", "1", None, "5", day(3)), ("2", "1", "SP", None, day(0))])
