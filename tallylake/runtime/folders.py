@@ -80,8 +80,13 @@ def scratch_folder(spark: SparkSession, parent: str, label: str, keep_on_error:
         keep = False
     finally:
         if not keep:
-            file_system, location = _resolve(spark, path)
-            file_system.delete(location, True)
+            remove_own(spark, path)
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run made under a unique name of its own choosing."""
+    file_system, location = _resolve(spark, path)
+    file_system.delete(location, True)
 
 
 def _make_unique(spark: SparkSession, parent: str, label: str) -> str:

@@ -3,6 +3,8 @@
 Each holds for one block only, and gives way to a value that the session has been given.
 """
 
+import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 
@@ -11,6 +13,10 @@ from pyspark.sql import SparkSession
 _MIN_LISTING_TASKS = 8
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# How many open blocks rely on each setting of each session.
+_holders: Counter[tuple[str, str]] = Counter()
+_holders_lock = threading.Lock()
+
 
 def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """Readers list a tree of folders with one task per core, where Spark would start one per folder."""
@@ -34,14 +40,29 @@ def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
     )
 
 
+def prompt_shuffle_cleanup(spark: SparkSession) -> AbstractContextManager[None]:
+    """An action's shuffle files go when it ends, where Spark would keep them until a garbage collection."""
+    return preferring(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, use those of the settings that the session has no value of its own for."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    """Within the block, use those of the settings that the session has no value of its own for.
+
+    Blocks may overlap across threads: a setting lasts until the last block that asked for it has ended.
+    """
+    session = spark._jsparkSession.sessionUUID()
+    with _holders_lock:
+        held = [key for key in settings if _holders[session, key] or spark.conf.get(key, None) is None]
+        for key in held:
+            spark.conf.set(key, settings[key])
+            _holders[session, key] += 1
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _holders_lock:
+            for key in held:
+                _holders[session, key] -= 1
+                if not _holders[session, key]:
+                    del _holders[session, key]
+                    spark.conf.unset(key)

@@ -7,12 +7,18 @@ join only when it really is small.
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.runtime import folders
 
 _own_folders: dict[str, str] = {}
+_own_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_passing_tables: ContextVar[tuple[list[DataFrame], ...]] = ContextVar("passing_tables", default=())
 
 
 def workspace(spark: SparkSession) -> str:
@@ -33,7 +39,46 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = new_path(spark, "table")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _own_tables[table] = path
+    for block in _passing_tables.get()[-1:]:
+        block.append(table)
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that :func:`materialize` returned and that nothing reads any more. Others are left alone."""
+    for table in tables:
+        if path := _own_tables.pop(table, None):
+            folders.remove_own(table.sparkSession, path)
+
+
+def supersede(old: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialize the next state of a loop, and release the one that it was computed from."""
+    table = materialize(rows)
+    release(old)
+    return table
+
+
+@contextmanager
+def passing_tables() -> Iterator[None]:
+    """Tables that this thread materializes in the block are removed at its end, but for :func:`outcome`."""
+    tables: list[DataFrame] = []
+    token = _passing_tables.set((*_passing_tables.get(), tables))
+    try:
+        yield
+    finally:
+        _passing_tables.reset(token)
+        release(*tables)
+
+
+def outcome(rows: DataFrame) -> DataFrame:
+    """Materialize rows that outlive the innermost block of :func:`passing_tables`."""
+    token = _passing_tables.set(_passing_tables.get()[:-1])
+    try:
+        return materialize(rows)
+    finally:
+        _passing_tables.reset(token)
 
 
 def _shared_root(spark: SparkSession) -> str:

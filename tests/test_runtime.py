@@ -1,5 +1,6 @@
 """The shared workspace, scratch folders, scoped settings and concurrent actions."""
 
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import Mock
@@ -9,7 +10,7 @@ import pytest
 from tallylake.runtime import folders
 from tallylake.runtime.actions import concurrently
 from tallylake.runtime.settings import batched_listing
-from tallylake.runtime.workspace import materialize, workspace
+from tallylake.runtime.workspace import materialize, outcome, passing_tables, release, supersede, workspace
 from tallylake.sources import task_files
 from tests.support import files_below, physical_plan, session_settings, write_file
 
@@ -25,6 +26,30 @@ def test_intermediate_tables_lie_in_the_checkpoint_folder_without_lineage(spark,
     assert "Range" not in physical_plan(table)
 
 
+def _is_stored(table) -> bool:
+    return all(Path(file.removeprefix("file://")).exists() for file in table.inputFiles())
+
+
+def test_a_block_leaves_only_its_outcome_to_the_block_around_it(spark):
+    with passing_tables():
+        with passing_tables():
+            step = materialize(spark.range(3))
+            inner = outcome(step.union(step))
+        assert not _is_stored(step)
+        outer = outcome(inner.distinct())
+    assert not _is_stored(inner)
+    assert outer.count() == 3
+
+
+def test_only_tables_of_the_workspace_are_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "theirs"))
+    theirs = spark.read.parquet(str(tmp_path / "theirs"))
+    first = supersede(theirs, theirs.where("id > 0"))
+    second = supersede(first, first.where("id > 1"))
+    release(theirs, first)
+    assert [_is_stored(table) for table in (theirs, first, second)] == [True, False, True]
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -67,6 +92,16 @@ def test_a_step_restores_its_settings_and_respects_those_of_the_session(spark):
         assert spark.conf.get(_LISTING_TASKS) == "3"
 
 
+def test_a_setting_lasts_until_the_last_of_overlapping_blocks_ends(spark):
+    first, second = ExitStack(), ExitStack()
+    first.enter_context(batched_listing(spark))
+    second.enter_context(batched_listing(spark))
+    first.close()
+    assert spark.conf.get(_LISTING_TASKS, None) is not None
+    second.close()
+    assert spark.conf.get(_LISTING_TASKS, None) is None
+
+
 def test_a_failed_action_is_raised_after_the_others_have_ended(spark):
     counts = []
     with pytest.raises(ZeroDivisionError):
