@@ -2,7 +2,7 @@
 
 No step gathers a neighbourhood or a component of unchecked size: hubs meet only partial aggregations and
 joins that adaptive execution can split. Each step is written to the shared workspace, so plans stay short and
-a lost executor costs one step at most.
+a lost executor costs one step at most. A loop releases the tables that it has finished with.
 """
 
 from collections import defaultdict
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.operators.joins import lookup, union_all
-from tallylake.runtime.workspace import materialize
+from tallylake.runtime.workspace import materialize, outcome, passing_tables, release, supersede
 
 _STEPS_PER_TABLE = 5
 _PIECE = ("ancestor", "descendant")
@@ -52,7 +52,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merge = offers.groupBy("id").agg(F.min_by("component", _priority("component", seed)).alias("component"))
         merges.append(materialize(merge))
         contracted = _with_both_ends(edges, merges[-1], ["component"]).select("src_component", "dst_component")
-        edges = materialize(_simple(contracted.toDF("src", "dst")))
+        edges = supersede(edges, _simple(contracted.toDF("src", "dst")))
 
     labels = merges.pop() if merges else edges.toDF("id", "component")
     for step, merge in enumerate(reversed(merges), start=1):
@@ -85,15 +85,17 @@ def strong_components(edges: DataFrame, task_edges: int = 200_000) -> DataFrame:
         pieces = lookup(inside, sizes.where(F.col("edges") > 1), _PIECE)
         small = F.col("edges") <= task_edges
         found.append(pieces.where(small).groupBy(*_PIECE).applyInArrow(_search_piece, found[0].schema))
-        edges = materialize(pieces.where(~small).select("src", "dst"))
+        edges = supersede(edges, pieces.where(~small).select("src", "dst"))
     return union_all(found)
 
 
+@passing_tables()
 def hop_counts(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """``id`` and the fewest ``hops`` from any of the ``sources`` (``id``), for every node they reach.
 
     In each step a node gains a shortcut from an ancestor ``via``, twice as long as the one before. Shortcuts
-    are real paths, so distances stay exact, and an unbranched stretch of n nodes takes about log n steps.
+    are real paths, so distances stay exact, and a chain of n nodes takes about log n steps. Each step also drops
+    the nodes that nothing leads to any more, and a shortcut from such a node starts again at a parent that is left.
     """
     edges = lookup(edges.select("src", "dst"), sources.select(F.col("id").alias("dst")), ["dst"], "left_anti")
     no_node, no_count = F.lit(None).cast(edges.schema["src"].dataType), F.lit(None).cast("bigint")
@@ -103,24 +105,25 @@ def hop_counts(edges: DataFrame, sources: DataFrame) -> DataFrame:
         edges.groupBy("dst").agg(no_count, F.min("src"), F.min("length"))
     )
     state, improved = state.toDF("id", "hops", "via", "gap"), longest_path > 0
-    paths, newest_length = edges, 1
+    paths, kept_length = edges, 1
     while improved:
         newest = state.where(F.col("gap") <= longest_path).select("via", "id", "gap")
         links = paths.withColumn("doubles", F.lit(False)).union(newest.withColumn("doubles", F.lit(True)))
-        if 1 < newest_length <= longest_path:
-            paths = paths.union(newest)
-        newest_length *= 2
+        extends = F.col("doubles") & F.col("via").isNotNull()
         offers = lookup(links, state.withColumnRenamed("id", "src"), ["src"]).select(
             F.col("dst").alias("id"),
             (F.col("hops") + F.col("length")).alias("hops"),
-            F.when(F.col("doubles"), F.col("via")).alias("via"),
-            F.when(F.col("doubles"), F.col("gap") + F.col("length")).alias("gap"),
+            F.when(extends, F.col("via")).otherwise(F.col("src")).alias("via"),
+            (F.col("length") + F.when(extends, F.col("gap")).otherwise(0)).alias("gap"),
         )
-        known = state.select("id", "hops", F.col("hops").alias("known"))
+        known = state.dropna(subset="hops").select("id", "hops", F.col("hops").alias("known"))
         best = offers.unionByName(known, allowMissingColumns=True).groupBy("id")
-        state = materialize(best.agg(*(F.min(name).alias(name) for name in ("hops", "via", "gap", "known"))))
-        improved = not state.where(~F.equal_null("hops", "known")).isEmpty()
-    return state.where(F.col("hops").isNotNull()).select("id", "hops")
+        best = best.agg(F.min("hops"), F.max_by("via", "gap"), F.max("gap"), F.min("known"))
+        state = materialize(best.toDF("id", "hops", "via", "gap", "known"))
+        improved, length = state.agg(F.count_if(~F.equal_null("hops", "known")), F.zeroifnull(F.max("gap"))).first()
+        if 2 * kept_length <= length <= longest_path:
+            paths, kept_length = paths.union(state.where(F.col("gap") > 1).select("via", "id", "gap")), length
+    return outcome(state.where(F.col("hops").isNotNull()).select("id", "hops"))
 
 
 def propagate(edges: DataFrame, start: DataFrame, inflow: DataFrame, steps: int) -> DataFrame:
@@ -129,13 +132,15 @@ def propagate(edges: DataFrame, start: DataFrame, inflow: DataFrame, steps: int)
     ``edges`` have a ``weight``. ``start``, ``inflow`` and the result are rows of ``id`` and ``value``; a node
     without a row has the value 0.
     """
-    values = start
+    values, stored = start, []
     for step in range(1, steps + 1):
         passed = lookup(edges, values.withColumnRenamed("id", "src"), ["src"])
         arriving = inflow.select("id", "value").union(passed.select("dst", F.col("weight") * F.col("value")))
         values = arriving.groupBy("id").agg(F.sum("value").alias("value"))
         if step % _STEPS_PER_TABLE == 0:
             values = materialize(values)
+            release(*stored)
+            stored = [values]
     return values
 
 
@@ -245,7 +250,7 @@ def _least_relatives(edges: DataFrame) -> DataFrame:
         )
         known = labels.select("forward", "id", "label", F.col("label").alias("known"))
         best = offers.unionByName(known, allowMissingColumns=True).groupBy("forward", "id")
-        labels = materialize(best.agg(*(F.min(name).alias(name) for name in ("label", "via", "known"))))
+        labels = supersede(labels, best.agg(*(F.min(name).alias(name) for name in ("label", "via", "known"))))
         changed = not labels.where(F.col("label") != F.col("known")).isEmpty()
     return labels.groupBy("id").agg(
         F.min(F.when(F.col("forward"), F.col("label"))).alias("ancestor"),

@@ -94,6 +94,14 @@ def test_a_side_branch_does_not_make_a_long_chain_take_a_step_per_hop(spark, mon
     assert steps.call_count < 20
 
 
+def test_a_side_donor_at_every_node_does_not_either(spark, monkeypatch):
+    steps = Mock(wraps=graphs.materialize)
+    monkeypatch.setattr(graphs, "materialize", steps)
+    chain = [*pairwise(range(31)), *((-node, node) for node in range(1, 31))]
+    assert_rows(hop_counts(_table(spark, chain), spark.range(1)), [(node, node) for node in range(31)])
+    assert steps.call_count < 10
+
+
 def test_ids_are_linked_through_chains_of_shared_tags(spark):
     tags = [(1, "a"), (2, "a"), (2, "b"), (3, "b"), (4, "c"), (4, "c"), *((node, "hot") for node in range(10, 500))]
     groups = _groups(linked_groups(small_table(spark, tags, "id bigint, tag string")))
