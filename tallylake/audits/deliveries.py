@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 
 from tallylake.domains import CORE_DOMAINS, RECEIPTS
 from tallylake.errors import MissingDataError
-from tallylake.functions.amounts import as_column
 from tallylake.operators.joins import union_all
-from tallylake.operators.quality import check_rules, enforce, value_rules
+from tallylake.operators.quality import check_rules, enforce
 from tallylake.plans.inputs import raw_tables
 from tallylake.plans.silver import clean_tables, store_silver_unchecked
-from tallylake.runtime import folders
 from tallylake.runtime.actions import concurrently
-from tallylake.sources.lake import Lake, read_stored, table_path
+from tallylake.sources.lake import Lake, stored_domains, table_path
+from tallylake.sources.silver import read_days, read_silver
 
 
 def check_deliveries(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -34,12 +33,15 @@ def enforce_delivery(spark: SparkSession, silver: str, day: datetime.date, domai
     Raises :class:`QualityError` with every broken rule. Raises :class:`MissingDataError` if nothing arrived at
     all, or nothing for one of the given domains.
     """
-    stored = _read_silver(spark, silver, domains or _stored_domains(spark, silver))
-    # A table that a stream has deduplicated keeps no day of arrival, and so has no deliveries.
-    dated = {domain: rows for domain, rows in stored.items() if "ingestion_date" in rows.columns}
-    tables = {domain: rows.where(F.col("ingestion_date") == day) for domain, rows in dated.items()}
-    missing = [domain for domain in stored if domain not in tables or tables[domain].isEmpty()]
-    if len(missing) == len(stored) or (domains and missing):
+    checked = domains or stored_domains(spark, silver)
+
+    def read(domain: str) -> DataFrame | None:
+        rows = read_days(spark, table_path(silver, domain), [day])
+        return None if rows is None or rows.isEmpty() else rows
+
+    tables = {domain: rows for domain, rows in zip(checked, concurrently(spark, read, checked)) if rows is not None}
+    missing = [domain for domain in checked if domain not in tables]
+    if not tables or (domains and missing):
         raise MissingDataError(f"No delivery of {day} under {silver}: {', '.join(missing) or 'it is empty'}")
     enforce(check_deliveries(tables))
 
@@ -74,18 +76,6 @@ def quality_check_by_ingestion_date(spark: SparkSession, data_dir: str) -> DataF
     """Store all rows in silver and check every delivery for negative amounts and missing names."""
     silver = Lake.temporary(spark).silver
     cleaned = clean_tables(raw_tables(spark, data_dir, (*CORE_DOMAINS, RECEIPTS)))
-    store_silver_unchecked({domain: _checked_columns(rows) for domain, rows in cleaned.items()}, silver)
-    return check_deliveries(_read_silver(spark, silver, list(cleaned)))
-
-
-def _checked_columns(cleaned: DataFrame) -> DataFrame:
-    return cleaned.select("ano", "ingestion_date", *(as_column(rule.column) for rule in value_rules(cleaned.columns)))
-
-
-def _stored_domains(spark: SparkSession, silver: str) -> list[str]:
-    names = (name for name in folders.child_names(spark, silver) if not folders.is_hidden(name))
-    return [name for name in names if folders.any_data_file(spark, table_path(silver, name))]
-
-
-def _read_silver(spark: SparkSession, silver: str, domains: Sequence[str]) -> dict[str, DataFrame]:
-    return dict(concurrently(spark, lambda domain: (domain, read_stored(spark, table_path(silver, domain))), domains))
+    store_silver_unchecked(cleaned, silver)
+    stored = concurrently(spark, lambda domain: read_silver(spark, table_path(silver, domain)), cleaned)
+    return check_deliveries(dict(zip(cleaned, stored)))

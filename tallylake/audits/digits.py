@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.domains import EXPENSES
+from tallylake.functions.amounts import Money
 from tallylake.plans.inputs import read_clean
 
 _EXPECTED_SHARES = {digit: math.log10(1 + 1 / digit) for digit in range(1, 10)}
@@ -19,8 +20,9 @@ _LEAST_TESTED_AMOUNT = 10
 
 def compare_first_digits(expenses: DataFrame) -> DataFrame:
     """Nine rows per year and party: each digit's count and share, and the party's ``mean_deviation``."""
-    amount = F.col("vr_despesa_contratada")
-    tested = expenses.where(amount >= _LEAST_TESTED_AMOUNT).withColumn("digit", amount.cast("string").substr(1, 1))
+    amount = Money.of("vr_despesa_contratada")
+    written = F.coalesce(amount.exact.cast("string"), amount.excess.cast("string"))
+    tested = expenses.where(amount.size >= _LEAST_TESTED_AMOUNT).withColumn("digit", written.substr(1, 1))
     counts = {digit: F.count_if(F.col("digit") == str(digit)) for digit in _EXPECTED_SHARES}
     shares = {digit: count / F.count("*") for digit, count in counts.items()}
     digits = (

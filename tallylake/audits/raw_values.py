@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from tallylake.domains import CORE_DOMAINS, COUNT_PREFIX, DATE_PREFIX, EXPENSES, MONEY_PREFIX, RECEIPTS
 from tallylake.functions import parsing
 from tallylake.functions.amounts import as_column
-from tallylake.operators.cleaning import PUBLISHED, clean
+from tallylake.operators.cleaning import PUBLISHED, clean_for_silver
 from tallylake.operators.joins import union_all
 from tallylake.operators.quality import is_negative
 from tallylake.runtime.actions import concurrently, years_of
 from tallylake.runtime.workspace import new_path
 from tallylake.sources.bronze import read_raw
-from tallylake.sources.lake import Lake, overwrite_partitions, overwrite_year, read_table, stored_years, table_path
+from tallylake.sources.lake import Lake, table_path
+from tallylake.sources.silver import read_silver, replace_silver_years
 
 
 def profile_columns(raw: DataFrame) -> DataFrame:
@@ -57,19 +58,12 @@ def split_expenses(raw_expenses: DataFrame, silver: str, quarantine: str) -> Dat
     spark = raw_expenses.sparkSession
     judged, good = with_reasons(raw_expenses), F.col("reasons") == ""
     outputs = {
-        table_path(silver, EXPENSES): clean(judged.where(good).drop("reasons")),
+        table_path(silver, EXPENSES): clean_for_silver(judged.where(good).drop("reasons")),
         quarantine: judged.where(~good),
     }
-
-    def write(table: str) -> None:
-        rows, earlier_years = outputs[table], set(stored_years(spark, table))
-        overwrite_partitions(rows, table)
-        if earlier_years:
-            for year in earlier_years.intersection(years_of(raw_expenses)).difference(years_of(rows)):
-                overwrite_year(rows.limit(0), table, year)
-
-    concurrently(spark, write, outputs)
-    return read_table(spark, quarantine, judged.schema)
+    years = years_of(raw_expenses)
+    concurrently(spark, lambda table: replace_silver_years(outputs[table], table, years), outputs)
+    return read_silver(spark, quarantine, typed=False).select(*map(as_column, judged.columns)) if years else judged
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.domains import ASSETS, CANDIDATE_KEY, CANDIDATES, EXPENSES, VOTES
-from tallylake.functions.amounts import EXACT_TYPE, cents, sum_cents
+from tallylake.domains import ASSETS, CANDIDATE_KEY, CANDIDATES, EXPENSES, MONEY_PREFIX, VOTES
+from tallylake.functions.amounts import EXACT_TYPE, Money, cents, sum_cents
 from tallylake.operators.cleaning import clean
 from tallylake.operators.joins import union_all
 from tallylake.operators.wide import ASSETS_FACT, ATTRIBUTES, EXPENSES_FACT, STANDARD, VOTES_FACT, Fact, build_wide
@@ -53,12 +53,12 @@ def measure_repeats(raw: DataFrame, metric: str) -> DataFrame:
     """
     copies = raw.groupBy(*raw.drop("ingestion_date").columns).agg(F.count("*").alias("copies"))
     repeated = clean(copies.where(F.col("copies") > 1).select(*CANDIDATE_KEY, metric, "copies"), exact_money=True)
-    surplus = F.col("copies") - 1
+    surplus, value = F.col("copies") - 1, _as_money(metric)
     return repeated.groupBy(*CANDIDATE_KEY).agg(
         F.count("*").alias("repeated_rows"),
         F.sum(surplus).alias("surplus_rows"),
         F.max("copies").alias("most_copies"),
-        sum_cents(F.col(metric).cast(EXACT_TYPE) * surplus).alias("surplus_total"),
+        Money(value.exact * surplus, value.excess * surplus).sum().cents().alias("surplus_total"),
     )
 
 
@@ -110,17 +110,25 @@ def section_result_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_conflicting_results(read_clean(spark, data_dir, VOTES))
 
 
+def _as_money(metric: str) -> Money:
+    """Counts are reported in the same columns as amounts."""
+    if metric.startswith(MONEY_PREFIX):
+        return Money.of(metric)
+    return Money(F.col(metric).cast(EXACT_TYPE), F.lit(0.0))
+
+
 def _tally(fact: Fact, rows: DataFrame) -> DataFrame:
     """Per candidate, the number of ``rows`` and the sum of the main metric, in and out of the counted round."""
     metric, in_round = MAIN_METRIC[fact.domain], F.coalesce(fact.counts(rows), F.lit(False))
     return rows.groupBy(*CANDIDATE_KEY, in_round.alias("in_round")).agg(
-        F.count("*").alias("rows"), F.sum(F.col(metric).cast(EXACT_TYPE)).alias(metric)
+        F.count("*").alias("rows"), *_as_money(metric).sum().named(metric)
     )
 
 
 def _account_for(tallied: Mapping[Fact, DataFrame], campaigns: DataFrame) -> DataFrame:
     tallies = union_all(
-        tally.withColumnRenamed(MAIN_METRIC[fact.domain], "amount").withColumn("dominio", F.lit(fact.domain))
+        tally.select(*CANDIDATE_KEY, "in_round", "rows", *Money.of(MAIN_METRIC[fact.domain]).named("amount"))
+        .withColumn("dominio", F.lit(fact.domain))
         for fact, tally in tallied.items()
     )
     registered = campaigns.select(*CANDIDATE_KEY, F.lit(True).alias("registered"))
@@ -136,7 +144,7 @@ def _account_for(tallied: Mapping[Fact, DataFrame], campaigns: DataFrame) -> Dat
         .agg(
             F.sum("rows").alias("row_count"),
             F.count("sq_candidato").alias("distinct_keys"),
-            sum_cents("amount").alias("total"),
+            Money.of("amount").sum().cents().alias("total"),
         )
     )
     published = campaigns.groupBy("ano").agg(

@@ -16,7 +16,8 @@ logger = logging.getLogger(__name__)
 def add_layers(parser: argparse.ArgumentParser, *layers: str) -> None:
     """Add a required ``--<layer>_bucket`` for each layer."""
     for layer in layers:
-        parser.add_argument(f"--{layer}_bucket", required=True, help=f"folder or URI of the {layer} layer")
+        meaning = f"folder or URI of the {layer} layer, or a pattern such as /lake/{{domain}}/{layer}"
+        parser.add_argument(f"--{layer}_bucket", required=True, help=meaning)
 
 
 def execute(

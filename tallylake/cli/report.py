@@ -14,7 +14,8 @@ from tallylake.networks import identities, transfers
 from tallylake.operators.cleaning import with_exact_money
 from tallylake.plans.gold import read_gold
 from tallylake.reports import breakdowns, compliance, contests, funding, returns, spending, suppliers, voting, wealth
-from tallylake.sources.lake import read_stored, table_path
+from tallylake.sources.lake import table_path
+from tallylake.sources.silver import read_silver
 
 # Each report's function, followed by the tables that it takes.
 REPORTS = {
@@ -79,7 +80,7 @@ def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
     def read(domain: str) -> DataFrame:
         if domain == CAMPAIGNS:
             return read_gold(spark, arguments.gold_bucket)
-        return with_exact_money(read_stored(spark, table_path(arguments.silver_bucket, domain)))
+        return with_exact_money(read_silver(spark, table_path(arguments.silver_bucket, domain)))
 
     compute, *domains = REPORTS[arguments.report]
     compute(*map(read, domains)).write.save(arguments.output, arguments.format, header=True)

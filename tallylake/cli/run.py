@@ -1,4 +1,4 @@
-"""Take what has landed in bronze through silver and the quality gate to the registered wide table."""
+"""Land downloaded archives, and take bronze through silver and the quality gate to the registered wide table."""
 
 import argparse
 import sys
@@ -9,14 +9,22 @@ from pyspark.sql import SparkSession
 from tallylake.cli.common import add_layers, execute
 from tallylake.domains import CAMPAIGNS
 from tallylake.errors import MissingDataError, QualityError
-from tallylake.plans.runs import run_from_bronze
+from tallylake.operators.wide import WideSpec
+from tallylake.plans.runs import RunSettings, run_from_archives, run_from_bronze
+from tallylake.sources.archives import list_downloads
 from tallylake.sources.lake import Lake
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Fails if any year stops. The other years are published all the same."""
     parser = argparse.ArgumentParser(prog="tallylake-run", description=__doc__)
-    parser.add_argument("--year", type=int, action="append", help="election year; all in bronze by default")
+    parser.add_argument("--year", type=int, action="append", help="election year; all that are found by default")
+    source = parser.add_mutually_exclusive_group()
+    source.add_argument("--archives", help="zip files to land first, in folders <domain>/ano=<year>")
+    source.add_argument("--archives_table", help="Parquet table of archives to land first")
+    parser.add_argument("--run_id", help="name under which a killed landing is resumed")
+    parser.add_argument("--report_only", action="store_true", help="report broken quality rules, and publish anyway")
+    parser.add_argument("--zero_votes_as_one", action="store_true", help="give campaigns without votes a cost")
     parser.add_argument("--also", action="append", default=[], metavar="DOMAIN", help="further dataset to clean")
     parser.add_argument("--table", default=CAMPAIGNS, help="catalog name of the wide table")
     add_layers(parser, "bronze", "silver", "gold")
@@ -25,7 +33,16 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     lake = Lake(arguments.bronze_bucket, arguments.silver_bucket, arguments.gold_bucket)
-    outcomes = run_from_bronze(spark, lake, arguments.table, arguments.year, further_domains=arguments.also)
+    spec = WideSpec(zero_votes_as_one=arguments.zero_votes_as_one)
+    settings = RunSettings(spec, arguments.also, stop_on_broken_rules=not arguments.report_only)
+    run = (lake, arguments.table, arguments.year, settings)
+    if arguments.archives:
+        archives = list_downloads(spark, arguments.archives, settings.domains)
+        outcomes = run_from_archives(archives, *run, arguments.run_id)
+    elif arguments.archives_table:
+        outcomes = run_from_archives(spark.read.parquet(arguments.archives_table), *run, arguments.run_id)
+    else:
+        outcomes = run_from_bronze(spark, *run)
     if not outcomes:
         raise MissingDataError(f"No data under {lake.bronze}")
     if stopped := [str(outcome.year) for outcome in outcomes if not outcome.published]:

@@ -13,5 +13,13 @@ class QualityError(LakeError):
     """Data broke one or more quality rules."""
 
 
-class LandingError(LakeError):
-    """Readable archives could not be written to bronze."""
+class StorageError(LakeError):
+    """The storage refused a step."""
+
+
+class LandingError(StorageError):
+    """The storage failed while archives were read or their files were written to bronze."""
+
+
+class ColumnsError(LakeError, ValueError):
+    """Tables lack a column that a job needs, or have columns that it cannot tell apart."""

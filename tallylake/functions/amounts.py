@@ -2,15 +2,77 @@
 
 Amounts add up as decimals of four places, so a total never depends on row order or partitioning.
 Results are shown in cents, rounded half up. What is too large for its type is null, never an error.
+
+An amount of 10^24 or more does not fit the decimal. It is carried as a double in a column of its own, the amount's
+excess, so that a total never passes over it.
 """
 
-from decimal import Decimal
+from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 EXACT_TYPE = "decimal(28,4)"
-_LARGEST_EXACT = Decimal("999999999999999999999999.9999")
+
+
+@dataclass(frozen=True, eq=False)
+class Money:
+    """An amount of any size: an ``exact`` decimal plus an ``excess``. Where both are null, there is no amount."""
+
+    exact: Column
+    excess: Column
+
+    @classmethod
+    def of(cls, name: str) -> "Money":
+        """The amount in the column of that name and in its excess column."""
+        return cls(as_column(name), as_column(excess_name(name)))
+
+    @classmethod
+    def from_order(cls, order: Column) -> "Money":
+        """The amount whose :attr:`order` this is."""
+        return cls(order["exact"], order["excess"])
+
+    def named(self, name: str) -> tuple[Column, Column]:
+        """The two columns that :meth:`of` reads."""
+        return self.exact.alias(name), self.excess.alias(excess_name(name))
+
+    def only(self, condition: Column) -> "Money":
+        """The amount where the condition holds, and none elsewhere."""
+        return Money(F.when(condition, self.exact), F.when(condition, self.excess))
+
+    def sum(self, window: WindowSpec | None = None) -> "Money":
+        """The unrounded sum over a group or a window."""
+        sums = F.sum(self.exact), F.sum(self.excess)
+        return Money(*(part if window is None else part.over(window) for part in sums))
+
+    def minus(self, other: "Money") -> "Money":
+        """The difference, no amount counting as zero."""
+        pairs = (self.exact, other.exact), (self.excess, other.excess)
+        return Money(*(F.zeroifnull(own) - F.zeroifnull(theirs) for own, theirs in pairs))
+
+    def cents(self, digits: int = 25) -> Column:
+        """The amount as results show it: 0 if there is none, and null if it needs more than ``digits`` digits."""
+        return F.when(F.zeroifnull(self.excess) == 0, cents(F.zeroifnull(self.exact), digits))
+
+    @property
+    def size(self) -> Column:
+        """The amount as a double, for shares and weights; 0 if there is none."""
+        return F.zeroifnull(self.exact).cast("double") + F.zeroifnull(self.excess)
+
+    @property
+    def order(self) -> Column:
+        """A value that sorts and compares as the amount does."""
+        return F.struct(F.zeroifnull(self.excess).alias("excess"), F.zeroifnull(self.exact).alias("exact"))
+
+    @property
+    def is_known(self) -> Column:
+        """Whether there is an amount."""
+        return self.exact.isNotNull() | self.excess.isNotNull()
+
+    @property
+    def is_positive(self) -> Column:
+        """Whether a single amount, or a sum of positive ones, is above zero."""
+        return F.coalesce(self.exact > 0, self.excess > 0)
 
 
 def as_column(value: Column | str) -> Column:
@@ -19,14 +81,13 @@ def as_column(value: Column | str) -> Column:
 
 
 def exact(amount: Column | str) -> Column:
-    """An amount as a decimal of four places.
+    """An amount as a decimal of four places; null if it is too large for that."""
+    return as_column(amount).try_cast(EXACT_TYPE)
 
-    One beyond the decimal's range sticks at its edge. It then overflows any total that includes it,
-    where a null would silently be left out.
-    """
-    amount = as_column(amount)
-    edge = F.signum(amount).try_cast("tinyint") * _LARGEST_EXACT
-    return F.coalesce(amount.try_cast(EXACT_TYPE), edge.cast(EXACT_TYPE))
+
+def excess_name(amount: str) -> str:
+    """The column that holds those values of an exact amount column that are too large for it."""
+    return f"excess_{amount}"
 
 
 def cents(amount: Column | str, digits: int = 25) -> Column:
@@ -50,7 +111,7 @@ def sum_counts(count: Column | str) -> Column:
 
 
 def sum_subtotals(subtotal: Column | str) -> Column:
-    """Sum of counts that are sums themselves. One that overflowed makes it null, instead of being left out."""
+    """Sum of values that are sums themselves. One that overflowed makes it null, instead of being left out."""
     return F.when(F.every(F.isnotnull(subtotal)), F.try_sum(subtotal))
 
 

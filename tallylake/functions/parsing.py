@@ -12,7 +12,7 @@ TEXT_MARKERS = ("#NULO", "#NULO#", "#NE")
 NUMBER_MARKERS = (-1.0, -3.0)
 
 # Spark's casts accept more than these, such as "NaN", "7d" or a tab as padding.
-_DECIMAL = r"^ *[+-]?(?:[0-9]+(?:[.,][0-9]*)?|[.,][0-9]+)(?:[eE][+-]?0*[0-9]{1,4})? *\z"
+_DECIMAL = r"^ *[+-]?(?:[0-9]+(?:[.,][0-9]*)?|[.,][0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
 _INTEGER = r"^ *[+-]?[0-9]+ *\z"
 _DAY_FIRST = r"^[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}\z"
 
@@ -34,9 +34,15 @@ def parse_money(text: Column | str, markers: tuple[float, ...] = NUMBER_MARKERS)
 
 
 def parse_exact_money(text: Column | str, markers: tuple[float, ...] = NUMBER_MARKERS) -> Column:
-    """An amount as an exact decimal, made from the text itself, as a double loses the cents of a large one."""
-    text = as_column(text)
-    return F.when(_is_number(text, markers), exact(_with_point(text)))
+    """An amount as an exact decimal; null if it is too large for that."""
+    return exact_money(text, parse_number(text, markers))
+
+
+def exact_money(text: Column | str, parsed: Column) -> Column:
+    """The exact decimal of an amount that is already parsed. It is made from the text, as a double loses cents."""
+    # The double settles tiny and huge values, so no decimal is ever built from an enormous exponent.
+    size, digits = F.abs(parsed), _with_point(as_column(text))
+    return F.when(size < 1e-5, exact(F.lit(0))).when(size < 1e25, exact(digits))
 
 
 def parse_integer(text: Column | str, data_type: str = "bigint") -> Column:

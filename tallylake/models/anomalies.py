@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.domains import ASSETS, CANDIDATE_KEY, CANDIDATES, EXPENSES, RECEIPTS, VOTES
-from tallylake.functions.amounts import cents, ratio
+from tallylake.functions.amounts import Money, ratio
 from tallylake.operators.joins import lookup
 from tallylake.operators.ranking import ceil_div, numbered, running_totals, value_at
 from tallylake.operators.wide import ASSETS_FACT, RECEIPTS_FACT, VOTES_FACT, candidate_register, fact_sums
@@ -84,12 +84,13 @@ def _totals(
 ) -> DataFrame:
     """Totals in wider types than gold's, as one that overflows there is just what an audit should see."""
     supplier = "nr_cpf_cnpj_fornecedor"
-    paid = expenses.groupBy(*CANDIDATE_KEY, supplier).agg(F.sum("vr_despesa_contratada").alias("paid"))
-    to_known = F.when(F.isnotnull(supplier) & (F.col("paid") > 0), F.col("paid"))
-    purchases = paid.groupBy(*CANDIDATE_KEY).agg(
-        F.sum("paid").alias("paid"),
+    paid = Money.of("paid")
+    payments = expenses.groupBy(*CANDIDATE_KEY, supplier).agg(*Money.of("vr_despesa_contratada").sum().named("paid"))
+    to_known = F.when(F.isnotnull(supplier) & (paid.size > 0), paid.size)
+    purchases = payments.groupBy(*CANDIDATE_KEY).agg(
+        *paid.sum().named("paid"),
         F.count(supplier).alias("suppliers"),
-        ratio(F.max(to_known), F.sum(to_known)).alias("top_supplier_share"),
+        ratio(F.max(to_known), paid.only(to_known.isNotNull()).sum().size).alias("top_supplier_share"),
     )
     joined = candidate_register(candidates.dropna(subset="sq_candidato"))
     facts = ((assets, ASSETS_FACT), (votes, VOTES_FACT), (receipts, RECEIPTS_FACT))
@@ -100,9 +101,9 @@ def _totals(
         "nm_candidato",
         "sg_uf",
         "ds_cargo",
-        cents(F.zeroifnull("vr_bem_candidato")).alias("assets"),
-        cents(F.zeroifnull("vr_receita")).alias("receipts"),
-        cents(F.zeroifnull("paid")).alias("spending"),
+        Money.of("vr_bem_candidato").cents().alias("assets"),
+        Money.of("vr_receita").cents().alias("receipts"),
+        Money.of("paid").cents().alias("spending"),
         F.zeroifnull("qt_votos_nominais").alias("votes"),
         F.zeroifnull("suppliers").alias("suppliers"),
         "top_supplier_share",

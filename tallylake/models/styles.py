@@ -3,46 +3,46 @@
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallylake.domains import CANDIDATE_KEY, EXPENSES
-from tallylake.errors import QualityError
-from tallylake.functions.amounts import cents, ratio, varies
+from tallylake.functions.amounts import Money, ratio, varies
 from tallylake.operators.joins import lookup
+from tallylake.operators.ranking import numbered
 from tallylake.plans.inputs import read_clean
 from tallylake.runtime.actions import concurrently
 from tallylake.runtime.workspace import materialize
 
-# A profile has one number per category. More categories than this mean that the column holds free text.
-MAX_CATEGORIES = 10_000
+_CATEGORY = "ds_origem_despesa"
 
 
 def cluster_campaigns(expenses: DataFrame, styles: int = 5, seeds: Sequence[int] = (0, 1, 2)) -> DataFrame:
     """Each spending campaign's k-means ``cluster`` and its ``distance`` from that cluster's mean profile.
 
-    A profile is a campaign's positive, categorized spending as shares per category. A single start can merge
-    two real styles, so one is made per seed and the tightest result is kept.
+    A profile is a campaign's positive, categorized spending as shares per category. Profiles are sparse, so
+    there may be any number of categories. A single start can merge two real styles, so one is made per seed and the
+    tightest result is kept.
     """
-    profiles = _profiles(expenses)
-    if profiles.isEmpty():
+    profiles, categories = _profiles(expenses)
+    if not categories:
         return profiles.select(*CANDIDATE_KEY, "spending", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
-    points = profiles.withColumn("features", array_to_vector("profile"))
+    points = profiles.withColumn("features", _sparse_vector(categories))
     starts = [KMeans(k=styles, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster") for seed in seeds]
     models = concurrently(points.sparkSession, lambda start: start.fit(points), starts)
     assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
 
     # K-means can leave a cluster empty. The profile that fits worst then gets it, unless all fit exactly.
-    means = materialize(_mean_profiles(assigned))
-    for vacant in sorted(set(range(styles)) - {mean.cluster for mean in means.select("cluster").collect()}):
-        worst = _with_distance(assigned, means.where("mixed")).orderBy(F.desc("distance"), "profile").first()
+    measured = _with_distance(assigned)
+    for vacant in sorted(set(range(styles)) - {row.cluster for row in measured.select("cluster").distinct().collect()}):
+        worst = measured.where("mixed").orderBy(F.desc("distance"), "profile").select(F.xxhash64("profile")).first()
         if worst is None:
             break
-        moved = F.when(F.col("profile") == F.lit(worst.profile), vacant).otherwise(F.col("cluster"))
-        assigned = assigned.withColumn("cluster", moved)
-        means = materialize(_mean_profiles(assigned))
-    return _with_distance(assigned, means).select(*CANDIDATE_KEY, "spending", "cluster", "distance")
+        moved = F.when(F.xxhash64("profile") == worst[0], vacant).otherwise(F.col("cluster"))
+        measured = _with_distance(measured.select(*profiles.columns, moved.alias("cluster")))
+    return measured.select(*CANDIDATE_KEY, "spending", "cluster", "distance")
 
 
 def spending_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,37 +50,49 @@ def spending_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_campaigns(read_clean(spark, data_dir, EXPENSES))
 
 
-def _profiles(expenses: DataFrame) -> DataFrame:
-    category = "ds_origem_despesa"
-    spent = expenses.dropna(subset=["sq_candidato", category]).where(F.col("vr_despesa_contratada") > 0)
-    spent = materialize(spent.groupBy(*CANDIDATE_KEY, category).agg(F.sum("vr_despesa_contratada").alias("amount")))
-    categories = sorted(row[category] for row in spent.select(category).distinct().take(MAX_CATEGORIES + 1))
-    if len(categories) > MAX_CATEGORIES:
-        raise QualityError(f"{category} has more than {MAX_CATEGORIES} distinct values")
-
-    campaigns = spent.groupBy(*CANDIDATE_KEY).agg(
-        F.sum("amount").alias("total"),
-        F.map_from_entries(F.collect_list(F.struct(category, "amount"))).alias("amounts"),
-    )
-    # Whole numbers convert to doubles exactly, so equal proportions give equal profiles.
-    profile = F.transform(
-        F.lit(categories).cast("array<string>"),
-        lambda name: ratio(F.zeroifnull(F.try_element_at("amounts", name)) * 10_000, F.col("total") * 10_000),
-    )
-    return materialize(campaigns.select(*CANDIDATE_KEY, cents("total").alias("spending"), profile.alias("profile")))
-
-
-def _mean_profiles(assigned: DataFrame) -> DataFrame:
-    """Per cluster: its ``mean`` profile, and whether it is ``mixed`` of different profiles."""
-    shares = assigned.select("cluster", F.posexplode("profile").alias("category", "share"))
-    means = shares.groupBy("cluster", "category").agg(F.avg("share").alias("mean"), varies("share").alias("mixed"))
-    return means.groupBy("cluster").agg(
-        F.sort_array(F.collect_list(F.struct("category", "mean")))["mean"].alias("mean"),
-        F.bool_or("mixed").alias("mixed"),
-    )
-
-
-def _with_distance(assigned: DataFrame, means: DataFrame) -> DataFrame:
-    gaps = F.zip_with("profile", "mean", lambda share, mean: share - mean)
-    distance = F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap, F.sqrt)
-    return lookup(assigned, means, ["cluster"]).withColumn("distance", distance)
+def _profiles(expenses: DataFrame) -> tuple[DataFrame, int]:
+    """Each campaign's ``profile``, a sorted list of ``category`` numbers and shares, and the number of categories."""
+    amount, total = Money.of("vr_despesa_contratada"), Money.of("total")
+    spent = expenses.dropna(subset=["sq_candidato", _CATEGORY]).where(amount.is_positive)
+    spent = materialize(spent.groupBy(*CANDIDATE_KEY, _CATEGORY).agg(*amount.sum().named("total")))
+    names = spent.select(_CATEGORY, F.lit(0).alias("all")).distinct()
+    numbers = materialize(numbered(names, ["all"], [_CATEGORY], "number").drop("all"))
+
+    def in_units(money: Money) -> Column:
+        # Whole numbers convert to doubles exactly, so equal proportions give equal profiles.
+        return Money(money.exact * 10_000, money.excess * 10_000).size
+
+    entry = F.struct((F.col("number") - 1).cast("int").alias("category"), in_units(total).alias("share"))
+    campaigns = lookup(spent, numbers, [_CATEGORY]).groupBy(*CANDIDATE_KEY)
+    campaigns = campaigns.agg(*total.sum().named("total"), F.sort_array(F.collect_list(entry)).alias("entries"))
+    profile = F.transform("entries", lambda own: own.withField("share", ratio(own["share"], in_units(total))))
+    profiles = campaigns.select(*CANDIDATE_KEY, total.cents().alias("spending"), profile.alias("profile"))
+    return materialize(profiles), numbers.count()
+
+
+def _sparse_vector(size: int) -> Column:
+    """Spark has no function that builds a sparse vector, but it reads one from JSON."""
+    parts = {"type": F.lit(0), "size": F.lit(size), "indices": "profile.category", "values": "profile.share"}
+    fields = F.named_struct(*(part for name, value in parts.items() for part in (F.lit(name), value)))
+    return F.from_json(F.to_json(F.struct(fields.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
+
+
+def _with_distance(assigned: DataFrame) -> DataFrame:
+    """Add the ``distance`` from the cluster's mean, and whether the cluster is ``mixed`` of different profiles."""
+    assigned = materialize(assigned)
+    clusters = assigned.groupBy("cluster").agg(F.count("*").alias("size"), varies(F.xxhash64("profile")).alias("mixed"))
+    shares = assigned.select(*CANDIDATE_KEY, "cluster", F.inline("profile"))
+    sums = shares.groupBy("cluster", "category").agg(F.sum("share").alias("sum"))
+    means = materialize(lookup(sums, clusters, ["cluster"]).withColumn("mean", F.col("sum") / F.col("size")))
+
+    def coverage(name: str) -> Column:
+        return F.struct(F.count("*").alias("categories"), F.sum(F.pow("mean", 2)).alias("squares")).alias(name)
+
+    whole = means.groupBy("cluster", "mixed").agg(coverage("whole"))
+    gaps = lookup(shares, means, ["cluster", "category"]).groupBy(*CANDIDATE_KEY)
+    gaps = gaps.agg(F.sum(F.pow(F.col("share") - F.col("mean"), 2)).alias("squares"), coverage("own"))
+    # In the categories that a campaign lacks, it differs from the mean by the mean itself.
+    lacks_any = F.col("own.categories") < F.col("whole.categories")
+    lacking = F.greatest(F.when(lacks_any, F.col("whole.squares") - F.col("own.squares")), F.lit(0.0))
+    joined = lookup(assigned.join(gaps, list(CANDIDATE_KEY)), whole, ["cluster"])
+    return materialize(joined.select(*assigned.columns, "mixed", F.sqrt(F.col("squares") + lacking).alias("distance")))

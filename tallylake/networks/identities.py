@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.domains import CANDIDATE_KEY, CANDIDATES, EXPENSES
-from tallylake.functions.amounts import sum_cents
+from tallylake.functions.amounts import Money
 from tallylake.functions.parsing import parse_day
 from tallylake.operators.graphs import linked_groups
 from tallylake.operators.joins import lookup
@@ -52,7 +52,9 @@ def suggest_keys(expenses: DataFrame, register: DataFrame) -> DataFrame:
     state = ["ano", "sg_uf"]
     keyless = expenses.where(F.isnull("sq_candidato") & F.isnotnull("sg_uf") & (F.col("nm_candidato") != ""))
     sought = keyless.groupBy(*state, "nm_candidato").agg(
-        F.count("*").alias("row_count"), sum_cents("vr_despesa_contratada").alias("amount"), _comparable_name()
+        F.count("*").alias("row_count"),
+        Money.of("vr_despesa_contratada").sum().cents().alias("amount"),
+        _comparable_name(),
     )
     known = register.dropna(subset=["sq_candidato", "sg_uf", "nm_candidato"]).groupBy(*state, _comparable_name())
     known = known.agg(F.count("*").alias("bearers"), F.min("sq_candidato").alias("sq_candidato"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.domains import CANDIDATE_KEY, CANDIDATES, RECEIPTS
-from tallylake.functions.amounts import cents, ratio, sum_cents, sum_exact
+from tallylake.functions.amounts import Money, ratio
 from tallylake.operators.graphs import hop_counts, number_nodes, page_rank, propagate, strong_components
 from tallylake.operators.joins import lookup
 from tallylake.plans.inputs import read_clean
@@ -27,11 +27,12 @@ def find_rings(receipts: DataFrame, candidates: DataFrame) -> DataFrame:
     inside = lookup(transfers, ring_of.toDF("src", "component"), ["src"])
     inside = lookup(inside, ring_of.toDF("dst", "component"), ["dst", "component"], "left_semi")
     # Every member of a ring gives to another one, and a candidate who is alone does not.
-    givers = members.join(inside.groupBy(F.col("src").alias("id")).agg(F.sum("amount").alias("given")), "id")
+    amount = Money.of("amount")
+    givers = members.join(inside.groupBy(F.col("src").alias("id")).agg(*amount.sum().named("amount")), "id")
     rings = givers.groupBy("component").agg(
-        F.min("sq_candidato").alias("ring"), F.count("*").alias("members"), sum_cents("given").alias("ring_amount")
+        F.min("sq_candidato").alias("ring"), F.count("*").alias("members"), amount.sum().cents().alias("ring_amount")
     )
-    given = cents("given").alias("given")
+    given = amount.cents().alias("given")
     return lookup(givers, rings, ["component"]).select(*CANDIDATE_KEY, "ring", "members", given, "ring_amount")
 
 
@@ -42,11 +43,10 @@ def rank_patrons(receipts: DataFrame, candidates: DataFrame, steps: int = 20) ->
     who give or receive a transfer.
     """
     nodes, transfers = _transfer_graph(receipts, candidates)
-    ends = transfers.select(F.col("src").alias("id"), F.col("amount").alias("given")).unionByName(
-        transfers.select(F.col("dst").alias("id"), F.col("amount").alias("received")), allowMissingColumns=True
-    )
-    flows = ends.groupBy("id").agg(sum_cents("given").alias("given"), sum_cents("received").alias("received"))
-    dependence = transfers.select("ano", "dst", "src", "amount").toDF("network", "src", "dst", "weight")
+    amount, gives = Money.of("amount"), F.col("id") == F.col("src")
+    flows = transfers.withColumn("id", F.explode(F.array("src", "dst"))).groupBy("id")
+    flows = flows.agg(*(amount.only(side).sum().cents() for side in (gives, ~gives))).toDF("id", "given", "received")
+    dependence = transfers.select("ano", "dst", "src", amount.size).toDF("network", "src", "dst", "weight")
     ranked = page_rank(dependence, steps).join(flows, "id").join(nodes, "id")
     return ranked.select(*CANDIDATE_KEY, F.col("rank").alias("influence"), "given", "received")
 
@@ -57,24 +57,25 @@ def trace_party_money(receipts: DataFrame, candidates: DataFrame, steps: int = 1
     A transfer carries party money in the proportion that its giver's income does. ``hops`` is the length of
     the shortest chain from a candidate whom a party funds directly, however long.
     """
-    positive = receipts.where(F.col("vr_receita") > 0)
+    amount, income = Money.of("vr_receita"), Money.of("income")
+    positive = receipts.where(amount.is_positive)
     from_party = F.col("ds_origem_receita").eqNullSafe(PARTY_MONEY)
     incomes = positive.groupBy(*CANDIDATE_KEY).agg(
-        F.sum("vr_receita").alias("income"), sum_exact(F.when(from_party, F.col("vr_receita"))).alias("direct")
+        *amount.sum().named("income"), amount.only(from_party).sum().size.alias("direct")
     )
     nodes = number_nodes(incomes.join(candidates.select(*CANDIDATE_KEY).distinct(), list(CANDIDATE_KEY)))
     edges = _edges(positive.where(~from_party), nodes)
-    edges = lookup(edges, nodes.select(F.col("id").alias("dst"), "income"), ["dst"])
-    edges = materialize(edges.select("src", "dst", ratio("amount", "income").alias("weight")))
+    edges = lookup(edges, nodes.select(F.col("id").alias("dst"), income.size.alias("income")), ["dst"])
+    edges = materialize(edges.select("src", "dst", ratio(Money.of("amount").size, "income").alias("weight")))
 
-    direct_share = ratio("direct", "income")
+    direct_share = ratio("direct", income.size)
     funded = nodes.where(F.col("direct") > 0).select("id", direct_share.alias("value"))
     searches = (lambda: propagate(edges, funded, funded, steps), lambda: hop_counts(edges, funded))
     shares, hops = concurrently(receipts.sparkSession, lambda search: search(), searches)
     traced = nodes.join(shares, "id", "left").join(hops, "id", "left")
     return traced.select(
         *CANDIDATE_KEY,
-        cents("income").alias("income"),
+        income.cents().alias("income"),
         direct_share.alias("direct_share"),
         F.least(F.zeroifnull("value"), F.lit(1.0)).alias("traced_share"),
         F.col("hops").cast("int"),
@@ -103,13 +104,13 @@ def _read(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 def _transfer_graph(receipts: DataFrame, candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The registered candidates with an ``id``, and the ``amount`` that each ``src`` gave to each ``dst``."""
     nodes = number_nodes(candidates.select(*CANDIDATE_KEY).dropna().distinct())
-    return nodes, materialize(_edges(receipts.where(F.col("vr_receita") > 0), nodes))
+    return nodes, materialize(_edges(receipts.where(Money.of("vr_receita").is_positive), nodes))
 
 
 def _edges(receipts: DataFrame, nodes: DataFrame) -> DataFrame:
     """Receipts summed per pair of different nodes."""
     pairs = receipts.where(F.col(_GIVER) != F.col("sq_candidato")).groupBy(*CANDIDATE_KEY, _GIVER)
-    pairs = pairs.agg(F.sum("vr_receita").alias("amount"))
+    pairs = pairs.agg(*Money.of("vr_receita").sum().named("amount"))
     ids = nodes.select(*CANDIDATE_KEY, "id")
     given = lookup(pairs, ids.toDF("ano", _GIVER, "src"), ["ano", _GIVER])
-    return lookup(given, ids.toDF(*CANDIDATE_KEY, "dst"), CANDIDATE_KEY).select("ano", "src", "dst", "amount")
+    return lookup(given, ids.toDF(*CANDIDATE_KEY, "dst"), CANDIDATE_KEY).drop("sq_candidato", _GIVER)

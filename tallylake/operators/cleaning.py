@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallylake.domains import COUNT_PREFIX, MONEY_PREFIX
 from tallylake.functions import parsing
-from tallylake.functions.amounts import EXACT_TYPE, as_column, exact
+from tallylake.functions.amounts import as_column, exact, excess_name
 
 
 @dataclass(frozen=True)
@@ -41,25 +41,65 @@ def normalize_headers(raw: DataFrame) -> DataFrame:
 def clean(raw: DataFrame, conventions: Conventions = PUBLISHED, exact_money: bool = False) -> DataFrame:
     """Normalize headers, turn markers into nulls and type the text columns, without a shuffle.
 
-    Money becomes a double, as silver stores it, or with ``exact_money`` a decimal that is ready to be summed.
+    Money becomes a double, or with ``exact_money`` takes the form of :func:`with_exact_money`.
     """
+    stored = clean_for_silver(raw, conventions)
+    return with_exact_money(stored) if exact_money else without_exact_money(stored)
+
+
+def clean_for_silver(raw: DataFrame, conventions: Conventions = PUBLISHED) -> DataFrame:
+    """Cleaned rows as silver stores them: each amount as a double, and as a decimal in ``exact_<column>``."""
     named = normalize_headers(raw)
-    text_columns = [name for name, data_type in named.dtypes if data_type == "string"]
-    typed = {name: _typed(name, conventions, exact_money) for name in text_columns}
-    unmarked = named.replace(dict.fromkeys(conventions.text_markers))
-    return unmarked.withColumns({name: value for name, value in typed.items() if value is not None})
+    return _with_types(named.replace(dict.fromkeys(conventions.text_markers)), conventions)
+
+
+def with_typed_numbers(silver: DataFrame) -> DataFrame:
+    """Silver in which other tools have left amounts, counts or rounds as text, with those parsed."""
+    return _with_types(silver, Conventions(trimmed_columns=(), date_columns=()))
 
 
 def with_exact_money(silver: DataFrame) -> DataFrame:
-    """Silver rows with their amounts as exact decimals, the form that the reports take."""
-    inexact = [name for name, data_type in silver.dtypes if name.startswith(MONEY_PREFIX) and data_type != EXACT_TYPE]
-    return silver.withColumns({name: exact(name) for name in inexact})
+    """Cleaned rows in the form that is summed: each amount as a decimal, with its excess in a column beside it."""
+    amounts, present = {}, set(silver.columns)
+    for name in _money_columns(silver):
+        if excess_name(name) not in present:
+            # Years that were stored without the decimal have only the double to go by.
+            decimal = F.coalesce(*(exact(source) for source in (_exact_name(name), name) if source in present))
+            amounts |= {name: decimal, excess_name(name): F.when(decimal.isNull(), as_column(name).cast("double"))}
+    return without_exact_money(silver.withColumns(amounts)) if amounts else silver
+
+
+def without_exact_money(silver: DataFrame) -> DataFrame:
+    """Silver rows with only the columns that their source had."""
+    return silver.drop(*map(_exact_name, _money_columns(silver)))
+
+
+def as_double(cleaned: DataFrame, amount: str) -> Column:
+    """An amount of cleaned rows as a double, whichever form they are in."""
+    parts = (name for name in (amount, excess_name(amount)) if name in cleaned.columns)
+    return F.coalesce(*(as_column(name).cast("double") for name in parts))
+
+
+def _money_columns(rows: DataFrame) -> list[str]:
+    return [name for name in rows.columns if name.startswith(MONEY_PREFIX)]
+
+
+def _exact_name(amount: str) -> str:
+    return f"exact_{amount}"
+
+
+def _with_types(rows: DataFrame, conventions: Conventions) -> DataFrame:
+    texts = [name for name, data_type in rows.dtypes if data_type == "string"]
+    typed = {name: value for name in texts if (value := _typed(name, conventions)) is not None}
+    twins = {_exact_name(name): as_column(name) for name in texts if name.startswith(MONEY_PREFIX)}
+    # A twin first takes the amount's text, and becomes a decimal once the amount itself is parsed.
+    exact_twins = {twin: parsing.exact_money(twin, amount) for twin, amount in twins.items()}
+    return rows.withColumns(typed | twins).withColumns(exact_twins) if typed else rows
 
 
-def _typed(name: str, conventions: Conventions, exact_money: bool) -> Column | None:
+def _typed(name: str, conventions: Conventions) -> Column | None:
     if name.startswith(MONEY_PREFIX):
-        parse = parsing.parse_exact_money if exact_money else parsing.parse_money
-        return parse(name, conventions.number_markers)
+        return parsing.parse_money(name, conventions.number_markers)
     if name.startswith(COUNT_PREFIX):
         return parsing.parse_integer(name)
     if name in conventions.integer_columns:

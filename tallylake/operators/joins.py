@@ -25,6 +25,6 @@ def join_exploded(left: DataFrame, right: DataFrame, key: Sequence[str]) -> Data
     return left.join(right.hint("merge"), list(key))
 
 
-def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    """The rows of one or more tables with the same columns."""
-    return reduce(lambda left, right: left.unionByName(right), parts)
+def union_all(parts: Iterable[DataFrame], fill: bool = False) -> DataFrame:
+    """The rows of one or more tables with the same columns. With ``fill``, a column that one lacks is null there."""
+    return reduce(lambda left, right: left.unionByName(right, fill), parts)

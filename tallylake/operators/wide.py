@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.domains import ASSETS, CANDIDATE_KEY, CANDIDATES, COUNT_PREFIX, EXPENSES, MONEY_PREFIX, RECEIPTS, VOTES
-from tallylake.errors import MissingDataError
-from tallylake.functions.amounts import as_column, cents, cost_per_vote, exact, sum_counts, sum_exact
+from tallylake.errors import ColumnsError, MissingDataError
+from tallylake.functions.amounts import Money, as_column, cost_per_vote, sum_counts
+from tallylake.operators.cleaning import with_exact_money
 from tallylake.operators.joins import lookup
 from tallylake.operators.quality import key_column
 
@@ -79,6 +80,8 @@ def build_wide(tables: Mapping[str, DataFrame | None], spec: WideSpec = STANDARD
     """
     if tables.get(CANDIDATES) is None:
         raise MissingDataError(f"The wide table cannot be built without {CANDIDATES}")
+    if lacking := sorted({*CANDIDATE_KEY, *ATTRIBUTES}.difference(tables[CANDIDATES].columns)):
+        raise ColumnsError(f"{CANDIDATES} lacks {', '.join(lacking)}")
     wide = candidate_register(tables[CANDIDATES])
     for fact in spec.facts:
         rows = tables.get(fact.domain)
@@ -92,16 +95,6 @@ def build_wide(tables: Mapping[str, DataFrame | None], spec: WideSpec = STANDARD
     return with_cost_per_vote(wide, spec)
 
 
-def wide_inputs(tables: Mapping[str, DataFrame], spec: WideSpec = STANDARD) -> dict[str, DataFrame]:
-    """Cleaned tables, given by domain, without the columns that :func:`build_wide` does not read."""
-    narrowed = {CANDIDATES: tables[CANDIDATES].select(*CANDIDATE_KEY, *ATTRIBUTES)}
-    for fact in spec.facts:
-        if (rows := tables.get(fact.domain)) is not None:
-            used = ("ano", key_column(rows.columns), "nr_turno", *fact.metrics(rows))
-            narrowed[fact.domain] = rows.drop(*(name for name in rows.columns if name not in used))
-    return narrowed
-
-
 def least_row_per_candidate(candidates: DataFrame) -> DataFrame:
     """Of each key's rows the least by ``ATTRIBUTES``, so that a rerun keeps the same one."""
     least = candidates.groupBy(*CANDIDATE_KEY).agg(F.min(F.struct(*ATTRIBUTES)).alias("least"))
@@ -116,21 +109,20 @@ def candidate_register(candidates: DataFrame) -> DataFrame:
 
 def fact_sums(rows: DataFrame, fact: Fact) -> DataFrame:
     """Unrounded sums per year and identifier. They keep their names, so the result is a smaller fact."""
-    types = dict(rows.dtypes)
-
-    def summed(name: str) -> Column:
-        if not name.startswith(MONEY_PREFIX):
-            return sum_counts(as_column(name))
-        return sum_exact(as_column(name) if types[name].startswith("decimal") else exact(name))
-
-    grouped = rows.where(fact.counts(rows)).groupBy("ano", key_column(rows.columns))
-    return grouped.agg(*(summed(name).alias(name) for name in fact.metrics(rows)))
+    sums = []
+    for name in fact.metrics(rows):
+        if name.startswith(MONEY_PREFIX):
+            sums += Money.of(name).sum().named(name)
+        else:
+            sums.append(sum_counts(as_column(name)).alias(name))
+    return with_exact_money(rows).where(fact.counts(rows)).groupBy("ano", key_column(rows.columns)).agg(*sums)
 
 
 def published_total(metric: str) -> Column:
-    """A summed metric under the name and type it has in the wide table."""
-    total = cents(metric, 15) if metric.startswith(MONEY_PREFIX) else as_column(metric).try_cast("bigint")
-    return total.alias(f"total_{metric}")
+    """A metric of :func:`fact_sums` under the name and type it has in the wide table."""
+    if metric.startswith(MONEY_PREFIX):
+        return Money.of(metric).cents(15).alias(f"total_{metric}")
+    return as_column(metric).try_cast("bigint").alias(f"total_{metric}")
 
 
 def fact_totals(rows: DataFrame, fact: Fact) -> DataFrame:
@@ -190,5 +182,5 @@ def _zero_filled(wide: DataFrame, totals: DataFrame) -> dict[str, Column]:
     """Zero for a candidate without facts. A total that overflowed stays null."""
     names = [name for name in totals.columns if name.startswith("total_")]
     if taken := set(names) & set(wide.columns):
-        raise ValueError(f"More than one fact gives {', '.join(sorted(taken))}")
+        raise ColumnsError(f"More than one fact gives {', '.join(sorted(taken))}")
     return {name: F.when(F.col("_found"), as_column(name)).otherwise(0) for name in names}

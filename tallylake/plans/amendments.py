@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallylake.functions.amounts import EXACT_TYPE, cents
+from tallylake.functions.amounts import EXACT_TYPE, Money, cents, excess_name
 from tallylake.operators.cleaning import with_exact_money
 from tallylake.sources.lake import load_path, write_once
 from tallylake.sources.merging import KeyedTable
 
 _KEY = ("ano", "sq_despesa")
+_AMOUNT = "vr_despesa_contratada"
 _COLUMNS = (
-    f"ano int, sq_despesa string, sq_candidato string, vr_despesa_contratada {EXACT_TYPE}, "
+    f"ano int, sq_despesa string, sq_candidato string, {_AMOUNT} {EXACT_TYPE}, {excess_name(_AMOUNT)} double, "
     "first_seen date, last_seen date"
 )
 
@@ -28,7 +29,7 @@ def merge_expenses(load: DataFrame, load_id: str, table: str, set_aside: str) ->
     versions = with_exact_money(load.where(has_id)).select(
         *_KEY,
         "sq_candidato",
-        "vr_despesa_contratada",
+        *Money.of(_AMOUNT).named(_AMOUNT),
         F.col("ingestion_date").alias("first_seen"),
         F.col("ingestion_date").alias("last_seen"),
     )
@@ -38,7 +39,7 @@ def merge_expenses(load: DataFrame, load_id: str, table: str, set_aside: str) ->
 
 def current_expenses(spark: SparkSession, table: str) -> DataFrame:
     """One row per expense: its current candidate and amount, and when it was first and last delivered."""
-    return _table(table).read(spark).withColumn("vr_despesa_contratada", cents("vr_despesa_contratada"))
+    return _table(table).read(spark).withColumn(_AMOUNT, cents(_AMOUNT)).drop(excess_name(_AMOUNT))
 
 
 def _table(path: str) -> KeyedTable:
@@ -47,10 +48,10 @@ def _table(path: str) -> KeyedTable:
 
 def _changed(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """The expenses that are new or differ from their stored row. A replay has none, and so writes nothing."""
-    amount, candidate = F.col("vr_despesa_contratada"), F.col("sq_candidato")
-    precedence = F.struct(
-        -F.unix_date("last_seen"), amount.isNull(), (-amount).alias("negated"), candidate.isNull(), candidate, "is_new"
-    )
+    amount, candidate = Money.of(_AMOUNT), F.col("sq_candidato")
+    greatest = Money(-amount.exact, -amount.excess).order
+    order = (-F.unix_date("last_seen"), ~amount.is_known, greatest, candidate.isNull(), candidate, "is_new")
+    precedence = F.struct(*order, *amount.named(_AMOUNT))
     versions = stored.withColumn("is_new", F.lit(False)).unionByName(arrived.withColumn("is_new", F.lit(True)))
     # The stored row wins every tie, so a new one comes first only where it changes something.
     grouped = versions.groupBy(*_KEY).agg(
@@ -60,8 +61,7 @@ def _changed(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     )
     return grouped.where(F.col("current.is_new") | F.col("earliest.is_new")).select(
         *_KEY,
-        "current.sq_candidato",
-        (-F.col("current.negated")).alias("vr_despesa_contratada"),
+        *(f"current.{name}" for name in ("sq_candidato", _AMOUNT, excess_name(_AMOUNT))),
         "earliest.first_seen",
         "last_seen",
     )

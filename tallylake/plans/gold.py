@@ -1,6 +1,7 @@
 """The gold job: each year's wide table is built from silver and published by state and office."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,14 +16,15 @@ from tallylake.operators.wide import (
     WideSpec,
     build_wide,
     in_published_order,
-    wide_inputs,
 )
 from tallylake.plans.inputs import raw_tables, read_campaigns
 from tallylake.plans.silver import clean_tables, store_silver_unchecked
 from tallylake.runtime.actions import concurrently, years_of
 from tallylake.runtime.workspace import materialize
+from tallylake.sources.bronze import read_raw
 from tallylake.sources.catalog import register_table, temporary_database
-from tallylake.sources.lake import Lake, overwrite_year, read_stored, read_year, stored_years, table_path
+from tallylake.sources.lake import Lake, overwrite_year, read_stored, stored_years, table_path
+from tallylake.sources.silver import read_silver_year
 
 _PARTITION_TOTALS = """
     SELECT ano, sg_uf, ds_cargo,
@@ -52,14 +54,15 @@ def publish_gold(
 ) -> None:
     """Build the wide table of the given years, or of all years of the register, and replace them in gold.
 
-    A year is replaced whole, so no partition of an earlier version survives. Other years are not touched.
+    A year is replaced whole, so no partition of an earlier version survives, and it stays as it was if its
+    rebuild fails. Other years are not touched.
     """
     register = table_path(silver, CANDIDATES)
     if years is None and not (years := stored_years(spark, register)):
         raise MissingDataError(f"No data under {register}")
 
     def publish(year: int) -> None:
-        tables = {domain: read_year(spark, table_path(silver, domain), year) for domain in spec.domains}
+        tables = {domain: read_silver_year(spark, table_path(silver, domain), year) for domain in spec.domains}
         if tables[CANDIDATES] is None:
             raise MissingDataError(f"No data for {year} under {register}")
         overwrite_year(build_wide(tables, spec), table_path(gold, CAMPAIGNS), year, PARTITION_COLUMNS)
@@ -68,7 +71,7 @@ def publish_gold(
 
 
 def replace_years(campaigns: DataFrame, gold: str, years: Sequence[int]) -> None:
-    """Publish some years of a wide table that is already computed, each in place of its earlier version."""
+    """Publish some years of a wide table, each in place of its earlier version."""
 
     def publish(year: int) -> None:
         overwrite_year(campaigns.where(F.col("ano") == year), table_path(gold, CAMPAIGNS), year, PARTITION_COLUMNS)
@@ -89,9 +92,11 @@ def register_gold(spark: SparkSession, gold: str, name: str, promised: Iterable[
     register_table(spark, name, table_path(gold, CAMPAIGNS), PARTITION_COLUMNS, promised)
 
 
-def temporary_table_name(spark: SparkSession) -> str:
-    """A catalog name for the wide table of a temporary lake."""
-    return f"{temporary_database(spark)}.{CAMPAIGNS}"
+@contextmanager
+def temporary_table(spark: SparkSession) -> Iterator[str]:
+    """A catalog name for the wide table of a temporary lake, which holds until the block ends."""
+    with temporary_database(spark) as database:
+        yield f"{database}.{CAMPAIGNS}"
 
 
 def cheapest_votes(spark: SparkSession, name: str, limit: int = 10) -> DataFrame:
@@ -102,7 +107,7 @@ def cheapest_votes(spark: SparkSession, name: str, limit: int = 10) -> DataFrame
 def gold_campaign_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published wide table: each candidate's assets, expenses, first-round votes and cost per vote."""
     lake = Lake.temporary(spark)
-    store_silver_unchecked(wide_inputs(clean_tables(raw_tables(spark, data_dir, STANDARD.domains))), lake.silver)
+    store_silver_unchecked(clean_tables(raw_tables(spark, data_dir, STANDARD.domains)), lake.silver)
     publish_gold(spark, lake.silver, lake.gold)
     return read_gold(spark, lake.gold)
 
@@ -124,19 +129,19 @@ def gold_with_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_catalog_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per partition, by SQL on a table that was registered before the latest election was added."""
-    gold, name = Lake.temporary(spark).gold, temporary_table_name(spark)
-    campaigns = materialize(read_campaigns(spark, data_dir))
+    gold, campaigns = Lake.temporary(spark).gold, materialize(read_campaigns(spark, data_dir))
     years = years_of(campaigns)
-    for batch in [years[:-1], years[-1:]] if len(years) > 1 else [years]:
-        replace_years(campaigns, gold, batch)
-        register_gold(spark, gold, name)
-    return spark.sql(_PARTITION_TOTALS, args={"table": name})
+    with temporary_table(spark) as name:
+        for batch in [years[:-1], years[-1:]] if len(years) > 1 else [years]:
+            replace_years(campaigns, gold, batch)
+            register_gold(spark, gold, name)
+        return materialize(spark.sql(_PARTITION_TOTALS, args={"table": name}))
 
 
 def cheapest_votes_top_ten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten candidates with the lowest cost per vote, by SQL on the published and registered table."""
-    gold, name = Lake.temporary(spark).gold, temporary_table_name(spark)
-    campaigns = materialize(read_campaigns(spark, data_dir))
-    replace_years(campaigns, gold, years_of(campaigns))
-    register_gold(spark, gold, name)
-    return cheapest_votes(spark, name)
+    gold = Lake.temporary(spark).gold
+    replace_years(read_campaigns(spark, data_dir), gold, years_of(read_raw(spark, data_dir, CANDIDATES)))
+    with temporary_table(spark) as name:
+        register_gold(spark, gold, name)
+        return materialize(cheapest_votes(spark, name)).orderBy("position")

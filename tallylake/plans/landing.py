@@ -5,7 +5,9 @@ staging folder, so their content is read once and never shuffled. Only small sta
 each target's first good archive, whose file is then moved into place whole.
 """
 
+import hashlib
 import logging
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +19,13 @@ from tallylake.runtime import folders
 from tallylake.runtime.workspace import new_path
 from tallylake.sources.archives import DOMAIN_WORDS, promote_staged_files, stage_national_files
 from tallylake.sources.bronze import read_archives
-from tallylake.sources.lake import Lake, overwrite_folder, write_once
+from tallylake.sources.lake import Lake, layer_root, overwrite_folder, write_once
 
 logger = logging.getLogger(__name__)
 
 TARGET_KEY = ("dominio", "ano", "id_remessa")
 FAILED_STATUSES = ("unreadable", "no_member")
+STORAGE_FAILURES = ("read_failed", "write_failed")
 REPORT_SCHEMA = (
     "id_arquivo bigint, dominio string, ano int, id_remessa bigint, ts_download timestamp, "
     "status string, file_name string, file_bytes bigint, file_sha256 string"
@@ -35,6 +38,7 @@ def land_archives(
     report_folder: str | None = None,
     domain_words: Mapping[str, str] = DOMAIN_WORDS,
     repeat_report: bool = False,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Land the archives and report each one's ``status``, with name, size and SHA-256 of a landed file.
 
@@ -43,17 +47,27 @@ def land_archives(
     a target that holds a file already, which makes it safe to run again after a stop. With
     ``repeat_report``, archives that are offered a second time get the statuses of their first time instead.
 
-    The report replaces the content of ``report_folder``, by default a new one. If files could not be written,
-    the other targets are still filled before :class:`LandingError` is raised.
+    The report replaces the content of ``report_folder``, by default a new one. If the storage fails for an
+    archive, its target stays empty, and the others are filled before :class:`LandingError` is raised. A run that is
+    killed and resumed under the same ``run_id`` takes up its own staging folder again, and so leaves nothing behind.
     """
     spark = archives.sparkSession
     bronze = folders.qualified(spark, bronze)
     report_folder = report_folder or new_path(spark, "landing")
-    with folders.scratch_folder(spark, bronze, "_staging") as staging:
+    staging = staging_folder(bronze, run_id or uuid.uuid4().hex)
+    folders.make_folder(spark, staging)
+    try:
         # Statuses are stored before any file moves, so a retried task never sees this run's own files.
         staged = stage_national_files(archives, bronze, staging, domain_words, open_all=repeat_report)
-        staged = write_once(staged, f"{staging}/statuses")
+        staged = write_once(staged, f"{staging}/statuses-{uuid.uuid4().hex}")
         return _write_report(promote_staged_files(_first_per_target(staged), bronze), report_folder)
+    finally:
+        folders.remove_own(spark, staging)
+
+
+def staging_folder(bronze: str, run_id: str) -> str:
+    """Where a run keeps unfinished files. The name is a digest, so no id can stand for anyone else's folder."""
+    return f"{layer_root(bronze)}/_staging-{hashlib.sha256(run_id.encode()).hexdigest()}"
 
 
 def ingest_archives_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,9 +76,9 @@ def ingest_archives_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _first_per_target(staged: DataFrame) -> DataFrame:
-    """Skip what comes after a target's first good archive, even if that one could not be written."""
+    """Skip what comes after a target's first good archive, or after one that the storage failed for."""
     turn = F.struct("ts_download", "id_arquivo")
-    good = staged.where(F.col("status").isin("ready", "write_failed"))
+    good = staged.where(F.col("status").isin("ready", *STORAGE_FAILURES))
     firsts = good.groupBy(*TARGET_KEY).agg(F.min(turn).alias("first"))
     too_late = F.coalesce(turn > F.col("first"), "target_filled")
     status = F.when(too_late, "skipped").otherwise(F.col("status"))
@@ -76,10 +90,10 @@ def _write_report(outcomes: DataFrame, folder: str) -> DataFrame:
     details = (F.when(status == "landed", F.col(c)).alias(c) for c in ("file_name", "file_bytes", "file_sha256"))
     overwrite_folder(outcomes.select("id_arquivo", *TARGET_KEY, "ts_download", "status", *details), folder)
     report = outcomes.sparkSession.read.schema(REPORT_SCHEMA).parquet(folder)
-    problems = report.agg(F.count_if(status.isin(*FAILED_STATUSES)), F.count_if(status == "write_failed"))
+    problems = report.agg(F.count_if(status.isin(*FAILED_STATUSES)), F.count_if(status.isin(*STORAGE_FAILURES)))
     failed, unwritten = problems.first()
     if failed:
         logger.warning("%d archives have no readable national file, see %s", failed, folder)
     if unwritten:
-        raise LandingError(f"{unwritten} national files could not be written, see {folder}")
+        raise LandingError(f"{unwritten} national files could not be read or written, see {folder}")
     return report

@@ -1,25 +1,52 @@
 """Keeping the published wide table current load by load, without reading earlier facts again.
 
-Each load is reduced to exact sums per candidate, which are kept in a state folder. That includes candidates
-who are not registered yet, so their early facts count once they are. The rows of the candidates that a load
-names are rebuilt from those sums, and only partitions in which a row changed are rewritten.
+Exact running sums per candidate are kept in a state folder, by year. That includes candidates who are not
+registered yet, so their early facts count once they are. A load reads and updates the sums of the candidates it
+names, their rows are rebuilt from those, and only partitions in which a row changed are rewritten.
 """
 
-from collections.abc import Mapping
+import hashlib
+from collections.abc import Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.domains import CAMPAIGNS, CANDIDATE_KEY, CANDIDATES, CONTEST_KEY, COUNT_PREFIX
+from tallylake.errors import LakeError
 from tallylake.functions.amounts import as_column
 from tallylake.operators.joins import lookup, union_all
 from tallylake.operators.wide import STANDARD, WideSpec, build_wide, fact_sums, least_row_per_candidate
 from tallylake.runtime import folders
 from tallylake.runtime.actions import concurrently, years_of
-from tallylake.runtime.workspace import materialize
-from tallylake.sources.lake import load_path, overwrite_folder, overwrite_partitions, table_path, write_once
-from tallylake.sources.merging import finish_interrupted_rewrite, rewrite_partitions
+from tallylake.runtime.workspace import materialize, passing_tables, release
+from tallylake.sources.lake import (
+    load_path,
+    overwrite_partitions,
+    retire,
+    stored_schema,
+    stored_years,
+    table_path,
+    write_once,
+    year_path,
+)
+from tallylake.sources.merging import KeyedTable, finish_interrupted_rewrite, rewrite_partitions
+from tallylake.sources.silver import read_silver
+
+
+def seed_state(spark: SparkSession, silver: str, state: str, gold: str, spec: WideSpec = STANDARD) -> None:
+    """Start a new state folder from the silver that gold was built from, so that loads can be applied to that gold."""
+    if folders.any_data_file(spark, state):
+        raise LakeError(f"{state} is in use: a state is seeded in a new folder")
+
+    def seed(domain: str) -> None:
+        sums = _sums(read_silver(spark, table_path(silver, domain)), domain, spec).withColumn("load", F.lit(""))
+        KeyedTable(table_path(state, domain), CANDIDATE_KEY, sums.schema).upsert(sums)
+
+    concurrently(spark, seed, spec.domains)
+    table = table_path(gold, CAMPAIGNS)
+    for year in stored_years(spark, table_path(state, CANDIDATES)):
+        folders.touch(spark, _mark(spark, table, year, state))
 
 
 def apply_load(
@@ -27,7 +54,8 @@ def apply_load(
 ) -> DataFrame:
     """Merge cleaned rows, given by domain, into the wide table.
 
-    Totals come from the loads in ``state`` alone, so the first load must hold all rows so far of every domain.
+    Totals come from ``state`` alone. So a published year that this state did not build, or that was rebuilt since,
+    is refused until :func:`seed_state` has caught up with it. A domain may be left out once the state has rows of it.
     Returns the keys of the rows that the load ``inserted`` or ``updated``, with that word in ``change``.
     A ``load_id`` is applied once: offering it again changes nothing. After a stop, offer the same load again
     before the next one.
@@ -36,51 +64,75 @@ def apply_load(
     table, record = table_path(gold, CAMPAIGNS), load_path(f"{state}/changes", load_id)
     if not folders.exists(spark, f"{record}/_APPLIED"):
         finish_interrupted_rewrite(spark, table, CONTEST_KEY)
-        keys = _store_sums(spark, load, load_id, state, spec)
-        if folders.any_data_file(spark, table) is None:
-            fresh = build_wide(_read_sums(spark, state, spec), spec)
-            changes = write_once(fresh.withColumn("change", F.lit("inserted")), record)
-            overwrite_partitions(changes.drop("change"), table, CONTEST_KEY)
-        else:
-            named = materialize(keys.distinct())
-            sums = _read_sums(spark, state, spec).items()
-            fresh = build_wide({domain: lookup(rows, named, CANDIDATE_KEY, "left_semi") for domain, rows in sums}, spec)
-            stored = _stored_rows(fresh, table, years_of(named))
-            # A second attempt keeps the changes that the first one found, as the table may hold some by now.
-            _publish(write_once(_changes(fresh, stored), record), stored, table)
+        sums = dict(zip(load, concurrently(spark, lambda domain: materialize(_sums(load[domain], domain, spec)), load)))
+        with passing_tables():
+            named = materialize(union_all(rows.select(*CANDIDATE_KEY) for rows in sums.values()).distinct())
+            years = years_of(named)
+            _claim_years(spark, table, years, state)
+
+            def catch_up(domain: str) -> DataFrame:
+                return _add(spark, sums.get(domain), domain, load_id, state, years, spec).rows_for(named, years)
+
+            fresh = build_wide(dict(zip(spec.domains, concurrently(spark, catch_up, spec.domains))), spec)
+            if folders.any_data_file(spark, table) is None:
+                changes = write_once(fresh.withColumn("change", F.lit("inserted")), record)
+                overwrite_partitions(changes.drop("change"), table, CONTEST_KEY)
+            else:
+                stored = _stored_rows(fresh, table, years)
+                # A second attempt keeps the changes that the first one found, as the table may hold some by now.
+                _publish(write_once(_changes(fresh, stored), record), stored, table)
+        release(*sums.values())
         folders.touch(spark, f"{record}/_APPLIED")
     return spark.read.parquet(record).select(*CANDIDATE_KEY, "change")
 
 
-def _store_sums(
-    spark: SparkSession, load: Mapping[str, DataFrame], load_id: str, state: str, spec: WideSpec
-) -> DataFrame:
-    """Store the load as one row per domain and candidate, and return the keys of those rows."""
-    facts = {fact.domain: fact for fact in spec.facts}
-
-    def store(domain: str) -> DataFrame:
-        rows = load[domain]
-        if domain == CANDIDATES:
-            sums = least_row_per_candidate(rows)
-        else:
-            # Wide counts carry a sum that overflows on to the total, where a null would be passed over.
-            counts = [name for name in rows.columns if name.startswith(COUNT_PREFIX)]
-            widened = rows.withColumns({name: as_column(name).cast("decimal(20,0)") for name in counts})
-            sums = fact_sums(widened, facts[domain])
-        return write_once(sums, load_path(table_path(state, domain), load_id)).select(*CANDIDATE_KEY)
-
-    return union_all(concurrently(spark, store, load))
-
-
-def _read_sums(spark: SparkSession, state: str, spec: WideSpec) -> dict[str, DataFrame]:
-    sums = concurrently(spark, lambda domain: spark.read.parquet(table_path(state, domain)), spec.domains)
-    return dict(zip(spec.domains, sums))
+def _mark(spark: SparkSession, table: str, year: int, state: str) -> str:
+    """A file that says that a published year agrees with a state. Rebuilding the year takes it away."""
+    return f"{year_path(table, year)}/_state-{hashlib.sha256(folders.qualified(spark, state).encode()).hexdigest()}"
+
+
+def _claim_years(spark: SparkSession, table: str, years: Sequence[int], state: str) -> None:
+    unmarked = [year for year in years if not folders.exists(spark, _mark(spark, table, year, state))]
+    if foreign := [str(year) for year in unmarked if folders.any_data_file(spark, year_path(table, year))]:
+        raise LakeError(f"{state} does not hold the sums behind the published {', '.join(foreign)}: seed a new state")
+    for year in unmarked:
+        folders.touch(spark, _mark(spark, table, year, state))
+
+
+def _sums(rows: DataFrame, domain: str, spec: WideSpec) -> DataFrame:
+    """One row per candidate, from cleaned rows or from earlier sums."""
+    if domain == CANDIDATES:
+        return least_row_per_candidate(rows)
+    # Wide counts carry a sum that overflows on to the total, where a null would be passed over.
+    counts = {name: as_column(name).cast("decimal(38,0)") for name in rows.columns if name.startswith(COUNT_PREFIX)}
+    return fact_sums(rows.withColumns(counts), next(fact for fact in spec.facts if fact.domain == domain))
+
+
+def _add(
+    spark: SparkSession,
+    sums: DataFrame | None,
+    domain: str,
+    load_id: str,
+    state: str,
+    years: Sequence[int],
+    spec: WideSpec,
+) -> KeyedTable:
+    """A domain's state, with a load's sums added. A row names its last ``load``, so that none is added twice."""
+    path = table_path(state, domain)
+    if sums is None:
+        return KeyedTable(path, CANDIDATE_KEY, stored_schema(spark, path))
+    running = KeyedTable(path, CANDIDATE_KEY, sums.withColumn("load", F.lit(load_id)).schema)
+    stored, added = running.rows_for(sums, years), F.col("load") == load_id
+    pending = lookup(sums, stored.where(added).select(*CANDIDATE_KEY), CANDIDATE_KEY, "left_anti")
+    together = pending.unionByName(stored.where(~added).drop("load"))
+    running.upsert(_sums(together, domain, spec).withColumn("load", F.lit(load_id)))
+    return running
 
 
 def _stored_rows(like: DataFrame, table: str, years: list[int]) -> DataFrame:
-    """The published rows of some years, with the ``folder`` of each."""
+    """The published rows of some years, with the ``folder`` of each within the table."""
     stored = like.sparkSession.read.schema(like.schema).parquet(table).where(F.col("ano").isin(years))
-    return stored.withColumn("folder", F.regexp_extract("_metadata.file_path", "^(.*)/", 1))
+    return stored.withColumn("folder", F.regexp_extract("_metadata.file_path", "/(ano=[^/]*/[^/]*/[^/]*)/[^/]*$", 1))
 
 
 def _changes(fresh: DataFrame, stored: DataFrame) -> DataFrame:
@@ -102,6 +154,6 @@ def _publish(changes: DataFrame, stored: DataFrame, table: str) -> None:
     content = lookup(merged.where(stays), touched.select(*CONTEST_KEY), CONTEST_KEY, "left_semi")
     rewrite_partitions(content.drop("change", "folder"), table, CONTEST_KEY)
 
-    # A partitioned write skips a partition whose last candidate moved away, so it is written on its own.
-    for partition in touched.where(F.col("rows") == 0).collect():
-        overwrite_folder(changes.drop("change", *CONTEST_KEY).limit(0), unquote(partition.folder))
+    # A partitioned write skips a partition whose last candidate moved away.
+    emptied = touched.where(F.col("rows") == 0).select("folder").toLocalIterator()
+    retire(changes.sparkSession, table, (f"{table}/{unquote(partition.folder)}" for partition in emptied))

@@ -1,4 +1,4 @@
-"""Whole runs: clean, quality gate, gold and catalog, in that order.
+"""Whole runs: landing, clean, quality gate, gold and catalog, in that order.
 
 A year stops at its first failing stage and never holds up another year. Every stage replaces its output,
 so the way to recover from a stop is to run again.
@@ -6,48 +6,72 @@ so the way to recover from a stop is to run again.
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.domains import COLUMNS, CORE_DOMAINS, bronze_schema
+from tallylake.errors import ColumnsError
 from tallylake.functions.amounts import cents
 from tallylake.operators.joins import union_all
 from tallylake.operators.quality import check_rules, describe
 from tallylake.operators.wide import STANDARD, WideSpec, build_wide, in_published_order
-from tallylake.plans.gold import publish_gold, register_gold, temporary_table_name
+from tallylake.plans.gold import publish_gold, register_gold, temporary_table
 from tallylake.plans.inputs import raw_tables
 from tallylake.plans.landing import land_archives
 from tallylake.plans.silver import CleanOutcome, clean_tables, publish_silver
-from tallylake.runtime.actions import concurrently, small_table, years_of
+from tallylake.runtime.actions import concurrently, small_table
+from tallylake.runtime.workspace import materialize
 from tallylake.sources.bronze import read_archives, read_bronze
-from tallylake.sources.lake import Lake, read_table, stored_years, table_path
+from tallylake.sources.lake import Lake, stored_years, table_path
+from tallylake.sources.silver import read_as_written
 
 logger = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class RunSettings:
+    """What a run takes in and what stops it.
+
+    ``further_domains`` are cleaned and gated after the core ones and the facts of ``spec``. A year's columns are
+    those of its files, unless ``columns`` fixes them by domain. Without ``stop_on_broken_rules``, the quality gate
+    only reports.
+    """
+
+    spec: WideSpec = STANDARD
+    further_domains: Sequence[str] = ()
+    columns: Mapping[str, Sequence[str]] | None = None
+    stop_on_broken_rules: bool = True
+
+    @property
+    def domains(self) -> list[str]:
+        """All domains of the run, in the order of checking."""
+        return list(dict.fromkeys((*CORE_DOMAINS, *self.spec.domains, *self.further_domains)))
+
+
 @dataclass(frozen=True)
 class YearOutcome:
-    """How far a year got. ``broken_rules`` is ``None`` if it did not reach the quality gate."""
+    """How far a year got: ``clean_failed``, ``quality_failed``, ``gold_failed`` or ``published``.
+
+    ``broken_rules`` is ``None`` if it did not reach the quality gate.
+    """
 
     year: int
+    status: str
     domains: tuple[CleanOutcome, ...]
-    broken_rules: tuple[str, ...] | None
-
-    @property
-    def status(self) -> str:
-        if self.broken_rules is None:
-            return "clean_failed"
-        return "quality_failed" if self.broken_rules else "published"
+    broken_rules: tuple[str, ...] | None = None
+    gold_error: str | None = None
+    files_landed: int = 0
 
     @property
     def published(self) -> bool:
         return self.status == "published"
 
     def __str__(self) -> str:
-        reasons = self.broken_rules or [str(domain) for domain in self.domains if domain.failed]
-        return "; ".join([f"{self.year}: {self.status}", *reasons])
+        failed = (str(domain) for domain in self.domains if domain.failed)
+        reasons = [*failed, *(self.broken_rules or ()), self.gold_error]
+        return "; ".join([f"{self.year}: {self.status}", *filter(None, reasons)])
 
 
 def run_years(
@@ -55,25 +79,10 @@ def run_years(
     lake: Lake,
     table_name: str,
     years: Sequence[int] | None = None,
-    spec: WideSpec = STANDARD,
+    settings: RunSettings = RunSettings(),
 ) -> list[YearOutcome]:
     """Take raw tables, given by domain in the order of checking, through all stages to ``table_name``."""
-    spark = next(iter(raw.values())).sparkSession
-    cleaned = clean_tables(raw)
-    by_year: dict[int, list[CleanOutcome]] = {}
-    for outcome in publish_silver(cleaned, lake.silver, years):
-        by_year.setdefault(outcome.year, []).append(outcome)
-
-    complete = [year for year, domains in by_year.items() if all(domain.written for domain in domains)]
-    broken = _broken_rules(spark, cleaned, lake.silver, complete) if complete else {}
-    outcomes = [YearOutcome(year, tuple(domains), broken.get(year)) for year, domains in by_year.items()]
-
-    if passed := [outcome.year for outcome in outcomes if outcome.published]:
-        publish_gold(spark, lake.silver, lake.gold, passed, spec)
-        register_gold(spark, lake.gold, table_name)
-    for outcome in outcomes:
-        logger.log(logging.INFO if outcome.published else logging.WARNING, "%s", outcome)
-    return outcomes
+    return _register(next(iter(raw.values())).sparkSession, _publish(raw, lake, years, settings), lake, table_name)
 
 
 def run_from_bronze(
@@ -81,21 +90,40 @@ def run_from_bronze(
     lake: Lake,
     table_name: str,
     years: Sequence[int] | None = None,
-    spec: WideSpec = STANDARD,
-    further_domains: Sequence[str] = (),
+    settings: RunSettings = RunSettings(),
 ) -> list[YearOutcome]:
-    """Take some or all years of bronze through all stages, keeping the known columns of each domain.
-
-    ``further_domains`` are cleaned and gated after the core ones and the facts of ``spec``.
-    """
-    domains = list(dict.fromkeys((*CORE_DOMAINS, *spec.domains, *further_domains)))
+    """Take some or all years of bronze through all stages."""
+    domains = settings.domains
     if years is None:
-        years = sorted({year for domain in domains for year in stored_years(spark, table_path(lake.bronze, domain))})
+        years = {year for domain in domains for year in stored_years(spark, table_path(lake.bronze, domain))}
 
-    def read(domain: str) -> DataFrame:
-        return read_bronze(spark, lake.bronze, domain, years, COLUMNS.get(domain))
+    def publish(together: list[int]) -> list[YearOutcome]:
+        def read(domain: str) -> DataFrame:
+            return read_bronze(spark, lake.bronze, domain, together, (settings.columns or {}).get(domain))
 
-    return run_years(dict(zip(domains, concurrently(spark, read, domains))), lake, table_name, years, spec)
+        return _publish(dict(zip(domains, concurrently(spark, read, domains))), lake, together, settings)
+
+    # Years with the same fixed columns can share their jobs.
+    batches = [sorted(set(years))] if settings.columns else [[year] for year in sorted(set(years))]
+    outcomes = [outcome for batch in concurrently(spark, publish, batches) for outcome in batch]
+    return _register(spark, outcomes, lake, table_name)
+
+
+def run_from_archives(
+    archives: DataFrame,
+    lake: Lake,
+    table_name: str,
+    years: Sequence[int] | None = None,
+    settings: RunSettings = RunSettings(),
+    run_id: str | None = None,
+) -> list[YearOutcome]:
+    """Land the archives of the run's domains, and take the given years, or all that they name, through all stages."""
+    in_years = F.lit(True) if years is None else F.col("ano").isin(list(years))
+    wanted = archives.where(in_years & F.col("dominio").isin(settings.domains))
+    report = land_archives(wanted, lake.bronze, run_id=run_id)
+    landed = dict(report.groupBy("ano").agg(F.count_if(F.col("status") == "landed")).collect())
+    outcomes = run_from_bronze(archives.sparkSession, lake, table_name, years or list(landed), settings)
+    return [replace(outcome, files_landed=landed.get(outcome.year, 0)) for outcome in outcomes]
 
 
 def published_campaigns(spark: SparkSession, table_name: str) -> DataFrame:
@@ -105,30 +133,63 @@ def published_campaigns(spark: SparkSession, table_name: str) -> DataFrame:
     return build_wide(clean_tables({name: small_table(spark, [], bronze_schema(name)) for name in CORE_DOMAINS}))
 
 
+def with_gold_totals(years: DataFrame, table_name: str) -> DataFrame:
+    """Add to rows of ``ano`` the ``gold_rows`` and the ``gold_spending`` that the registered table has right now."""
+    campaigns, total = published_campaigns(years.sparkSession, table_name), "total_vr_despesa_contratada"
+    spending = F.sum(total) if total in campaigns.columns else F.lit(0)
+    totals = campaigns.groupBy("ano").agg(F.count("*").alias("gold_rows"), spending.alias("gold_spending"))
+    filled = {"gold_rows": F.zeroifnull("gold_rows"), "gold_spending": cents(F.zeroifnull("gold_spending"))}
+    return materialize(years.join(totals, "ano", "left").withColumns(filled).select(*years.columns, *filled))
+
+
 def archives_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily run, from downloaded archives to the registered wide table of the years that pass."""
-    lake, table_name = Lake.temporary(spark), temporary_table_name(spark)
-    landing = land_archives(read_archives(spark, data_dir), lake.bronze)
-    run_from_bronze(spark, lake, table_name, years_of(landing))
-    return published_campaigns(spark, table_name)
+    """From downloaded archives to the registered wide table of the years that pass, with the known columns."""
+    archives = read_archives(spark, data_dir)
+    with temporary_table(spark) as name:
+        run_from_archives(archives, Lake.temporary(spark), name, settings=RunSettings(columns=COLUMNS))
+        return materialize(published_campaigns(spark, name))
 
 
 def year_run_with_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every year of the raw tables: one row per year, with where it stopped or what it published."""
-    table_name = temporary_table_name(spark)
-    outcomes = run_years(raw_tables(spark, data_dir, CORE_DOMAINS), Lake.temporary(spark), table_name)
-    report = small_table(
-        spark,
-        map(_report_row, outcomes),
-        "ano int, outcome string, failed_domain string, silver_domains int, quality_errors int",
-    )
-    totals = published_campaigns(spark, table_name).groupBy("ano")
-    totals = totals.agg(F.count("*").alias("rows"), F.sum("total_vr_despesa_contratada").alias("spending"))
-    return report.join(totals, "ano", "left").select(
-        *report.columns,
-        F.zeroifnull("rows").alias("gold_rows"),
-        cents(F.zeroifnull("spending")).alias("gold_spending"),
-    )
+    with temporary_table(spark) as name:
+        outcomes = run_years(raw_tables(spark, data_dir, CORE_DOMAINS), Lake.temporary(spark), name)
+        columns = "ano int, outcome string, failed_domain string, silver_domains int, quality_errors int"
+        return with_gold_totals(small_table(spark, map(_report_row, outcomes), columns), name)
+
+
+def _publish(
+    raw: Mapping[str, DataFrame], lake: Lake, years: Sequence[int] | None, settings: RunSettings
+) -> list[YearOutcome]:
+    spark = next(iter(raw.values())).sparkSession
+    cleaned = clean_tables(raw)
+    by_year: dict[int, list[CleanOutcome]] = {}
+    for outcome in publish_silver(cleaned, lake.silver, years):
+        by_year.setdefault(outcome.year, []).append(outcome)
+    complete = [year for year, domains in by_year.items() if all(domain.written for domain in domains)]
+    broken = _broken_rules(spark, cleaned, lake.silver, complete) if complete else {}
+
+    def finish(year: int) -> YearOutcome:
+        domains = tuple(by_year[year])
+        if year not in broken:
+            return YearOutcome(year, "clean_failed", domains)
+        if broken[year] and settings.stop_on_broken_rules:
+            return YearOutcome(year, "quality_failed", domains, broken[year])
+        try:
+            publish_gold(spark, lake.silver, lake.gold, [year], settings.spec)
+        except ColumnsError as error:
+            return YearOutcome(year, "gold_failed", domains, broken[year], str(error))
+        return YearOutcome(year, "published", domains, broken[year])
+
+    return concurrently(spark, finish, by_year)
+
+
+def _register(spark: SparkSession, outcomes: list[YearOutcome], lake: Lake, table_name: str) -> list[YearOutcome]:
+    if any(outcome.published for outcome in outcomes):
+        register_gold(spark, lake.gold, table_name)
+    for outcome in outcomes:
+        logger.log(logging.INFO if outcome.published and not outcome.broken_rules else logging.WARNING, "%s", outcome)
+    return outcomes
 
 
 def _broken_rules(
@@ -137,8 +198,8 @@ def _broken_rules(
     """The quality gate: one job over the written silver of all domains and years."""
 
     def check(domain: str) -> DataFrame:
-        stored = read_table(spark, table_path(silver, domain), cleaned[domain].schema)
-        return check_rules(stored.where(F.col("ano").isin(years)), ["ano"]).withColumn("domain", F.lit(domain))
+        stored = read_as_written(spark, table_path(silver, domain), years, cleaned[domain].schema)
+        return check_rules(stored, ["ano"]).withColumn("domain", F.lit(domain))
 
     broken = union_all(map(check, cleaned)).where(~F.col("passed")).collect()
     return {

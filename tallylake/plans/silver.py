@@ -1,7 +1,7 @@
 """The clean job: raw rows are typed, checked year by year, and only then written to silver.
 
 All domains and years are checked by one job that reads nothing but the key column. Each domain is then
-written once for all its accepted years, without a shuffle.
+written once for all its accepted years, in folders by day of arrival. Landed CSV files need no shuffle for that.
 """
 
 import logging
@@ -13,21 +13,15 @@ from pyspark.sql import functions as F
 
 from tallylake.domains import ALL_DOMAINS, ASSETS, CANDIDATES, COLUMNS, EXPENSES, RECEIPTS, SEATS, VOTES
 from tallylake.functions.amounts import ratio
-from tallylake.operators.cleaning import PUBLISHED, Conventions, clean
+from tallylake.operators.cleaning import PUBLISHED, Conventions, clean_for_silver, without_exact_money
 from tallylake.operators.joins import union_all
 from tallylake.operators.quality import check_keys, key_column
 from tallylake.plans.inputs import raw_tables
 from tallylake.plans.landing import land_archives
-from tallylake.runtime.actions import concurrently, small_table
+from tallylake.runtime.actions import concurrently, small_table, years_of
 from tallylake.sources.bronze import read_archives, read_bronze, read_raw
-from tallylake.sources.lake import (
-    Lake,
-    overwrite_partitions,
-    overwrite_year,
-    read_table,
-    stored_years,
-    table_path,
-)
+from tallylake.sources.lake import Lake, read_table, stored_years, table_path
+from tallylake.sources.silver import replace_silver_years
 
 logger = logging.getLogger(__name__)
 
@@ -91,7 +85,7 @@ def publish_silver(
     def write(domain: str) -> None:
         accepted = [outcome.year for outcome in outcomes if outcome.domain == domain and outcome.written]
         if accepted:
-            overwrite_partitions(_of_years(cleaned[domain], accepted), table_path(silver, domain))
+            replace_silver_years(cleaned[domain], table_path(silver, domain), accepted)
 
     concurrently(spark, write, cleaned)
     return outcomes
@@ -104,17 +98,13 @@ def store_silver_unchecked(cleaned: Mapping[str, DataFrame], silver: str) -> Non
     rather than leaving out a domain that seems never to have been delivered.
     """
     spark = next(iter(cleaned.values())).sparkSession
-    tables = {table_path(silver, domain): rows for domain, rows in cleaned.items()}
-    concurrently(spark, lambda table: overwrite_partitions(tables[table], table), tables)
-    stored = {table: set(stored_years(spark, table)) for table in tables}
-    for table, rows in tables.items():
-        for year in set().union(*stored.values()) - stored[table]:
-            overwrite_year(rows.limit(0), table, year)
+    years = years_of(union_all(rows.select("ano") for rows in cleaned.values()))
+    concurrently(spark, lambda name: replace_silver_years(cleaned[name], table_path(silver, name), years), cleaned)
 
 
 def clean_tables(raw: Mapping[str, DataFrame], conventions: Conventions = PUBLISHED) -> dict[str, DataFrame]:
     """Raw tables, given by domain, as silver stores them."""
-    return {domain: clean(rows, conventions) for domain, rows in raw.items()}
+    return {domain: clean_for_silver(rows, conventions) for domain, rows in raw.items()}
 
 
 def silver_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,9 +172,9 @@ def silver_all_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _through_silver(raw: DataFrame, domain: str, lake: Lake, years: Sequence[int] | None = None) -> DataFrame:
-    cleaned = clean(raw)
+    cleaned = clean_for_silver(raw)
     publish_silver({domain: cleaned}, lake.silver, years)
-    return read_table(raw.sparkSession, table_path(lake.silver, domain), cleaned.schema)
+    return read_table(raw.sparkSession, table_path(lake.silver, domain), without_exact_money(cleaned).schema)
 
 
 def _of_years(rows: DataFrame, years: Sequence[int]) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.domains import CANDIDATE_KEY, CONTEST_KEY, RECEIPTS
-from tallylake.functions.amounts import cents, ratio, sum_cents, sum_exact
+from tallylake.functions.amounts import Money, cents, ratio, sum_exact
 from tallylake.operators.joins import lookup
 from tallylake.operators.ranking import ceil_div
 from tallylake.operators.wide import ASSETS_FACT, EXPENSES_FACT, VOTES_FACT
@@ -46,44 +46,39 @@ def find_front_candidacies(campaigns: DataFrame, receipts: DataFrame, factor: fl
     Much public money with hardly any votes is the mark of a candidacy that only serves to pass funds on.
     No votes count as one, so those candidates are found too.
     """
-    public = receipts.where(F.col("ds_fonte_receita").isin(*PUBLIC_SOURCES) & (F.col("vr_receita") > 0))
-    funds = public.groupBy(*CANDIDATE_KEY).agg(F.sum("vr_receita").alias("funds"))
+    amount, money, votes = Money.of("vr_receita"), Money.of("funds"), F.col(TOTAL_VOTES)
+    public = receipts.where(F.col("ds_fonte_receita").isin(*PUBLIC_SOURCES) & amount.is_positive)
+    funds = public.groupBy(*CANDIDATE_KEY).agg(*amount.sum().named("funds"))
     running = campaigns.dropna(subset=[*CONTEST_KEY, "sq_candidato"]).where(F.col(TOTAL_VOTES) >= 0)
-    funded = running.join(funds, list(CANDIDATE_KEY), "left").select(
-        *CANDIDATE_KEY,
-        "nm_candidato",
-        "sg_uf",
-        "ds_cargo",
-        "sg_partido",
-        "ds_genero",
-        cents(F.zeroifnull("funds")).alias("public_funds"),
-        F.col(TOTAL_VOTES).alias("votes"),
-    )
-    funded = materialize(funded)
-    money, votes = F.col("public_funds"), F.col("votes")
+    shown = [*CANDIDATE_KEY, "nm_candidato", "sg_uf", "ds_cargo", "sg_partido", "ds_genero"]
+    funded = materialize(running.select(*shown, votes).join(funds, list(CANDIDATE_KEY), "left"))
+    rounded = Money(cents(money.exact, 28), money.excess)
     contests = funded.groupBy(*CONTEST_KEY).agg(
-        F.sum(money).alias("all_funds"), F.sum(votes.cast("decimal(20,0)")).alias("all_votes")
+        *rounded.sum().named("all_funds"), F.sum(votes.cast("decimal(20,0)")).alias("all_votes")
     )
-    own = ratio(money, F.greatest(votes, F.lit(1)))
-    rivals = ratio(F.col("all_funds") - money, F.col("all_votes") - votes)
+    own = ratio(rounded.size, F.greatest(votes, F.lit(1)))
+    rivals = ratio(Money.of("all_funds").minus(rounded).size, F.col("all_votes") - votes)
     suspects = lookup(funded, contests, CONTEST_KEY).where((rivals > 0) & (own > rivals * factor))
-    return suspects.select(*funded.columns, own.alias("funds_per_vote"), rivals.alias("rivals_funds_per_vote"))
+    found = suspects.select(*shown, money.cents(), votes, own, rivals)
+    return found.toDF(*shown, "public_funds", "votes", "funds_per_vote", "rivals_funds_per_vote")
 
 
 def find_unexplained_self_funding(campaigns: DataFrame, receipts: DataFrame) -> DataFrame:
     """Candidates who put more of their own money into the campaign than all the assets they declared."""
     own = receipts.where(F.col("ds_origem_receita") == OWN_MONEY).groupBy(*CANDIDATE_KEY)
-    own = own.agg(sum_cents("vr_receita").alias("own_funds"))
-    given, assets = F.col("own_funds"), F.col(TOTAL_ASSETS)
-    unexplained = campaigns.join(own, list(CANDIDATE_KEY)).where((given > 0) & (given > assets))
+    own = own.agg(*Money.of("vr_receita").sum().named("own_funds"))
+    given, assets = Money(cents("own_funds", 28), Money.of("own_funds").excess), F.col(TOTAL_ASSETS)
+    beyond = given.minus(Money(assets, F.lit(0.0)))
+    unexplained = campaigns.join(own, list(CANDIDATE_KEY))
+    unexplained = unexplained.where(assets.isNotNull() & (given.size > 0) & (beyond.size > 0))
     return unexplained.select(
         *CANDIDATE_KEY,
         "nm_candidato",
         "sg_uf",
         "sg_partido",
-        given,
+        given.cents().alias("own_funds"),
         assets.alias("assets"),
-        cents(given - assets).alias("excess"),
+        beyond.cents().alias("excess"),
     )
 
 

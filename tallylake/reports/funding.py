@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallylake.domains import CANDIDATE_KEY, CANDIDATES, EXPENSES, RECEIPTS
-from tallylake.functions.amounts import cents, ratio, sum_cents, sum_exact
+from tallylake.functions.amounts import Money, ratio
 from tallylake.functions.parsing import parse_day
 from tallylake.operators.subtotals import aggregate_levels
 from tallylake.operators.wide import candidate_register
@@ -20,15 +20,17 @@ def trace_fundraising(receipts: DataFrame) -> DataFrame:
 
     Receipts without a key, date or amount are left out. The week is that day and the six calendar days before.
     """
-    days = receipts.dropna(subset=["sq_candidato", "dt_receita", "vr_receita"]).groupBy(*CANDIDATE_KEY, "dt_receita")
-    days = days.agg(F.count("*").alias("receipts"), F.sum("vr_receita").alias("raised"))
+    day, received, raised = [*CANDIDATE_KEY, "dt_receita"], Money.of("vr_receita"), Money.of("raised")
+    days = receipts.dropna(subset=day).where(received.is_known).groupBy(*day)
+    days = days.agg(F.count("*").alias("receipts"), *received.sum().named("raised"))
     # The windows see one row per day, however many receipts a campaign has.
     by_day = Window.partitionBy(*CANDIDATE_KEY).orderBy("day")
     return days.withColumn("day", F.unix_date("dt_receita")).select(
-        *days.drop("raised").columns,
-        cents("raised").alias("amount"),
-        cents(F.sum("raised").over(by_day.rangeBetween(-6, 0))).alias("week_amount"),
-        cents(F.sum("raised").over(by_day)).alias("running_amount"),
+        *day,
+        "receipts",
+        raised.cents().alias("amount"),
+        raised.sum(by_day.rangeBetween(-6, 0)).cents().alias("week_amount"),
+        raised.sum(by_day).cents().alias("running_amount"),
     )
 
 
@@ -38,20 +40,20 @@ def share_public_funds(receipts: DataFrame, register: DataFrame) -> DataFrame:
     ``register`` has one row per candidate, as the wide table has, and decides party, gender and race. Money for
     candidates of unknown gender or race stays in the divisor of the shares.
     """
-    amount = F.col("vr_receita")
-    raised = receipts.groupBy(*CANDIDATE_KEY).agg(
-        F.sum(amount).alias("raised"),
-        F.sum(F.when(F.col("ds_fonte_receita").isin(*PUBLIC_SOURCES), amount)).alias("public"),
+    amount, raised, public = map(Money.of, ("vr_receita", "raised", "public"))
+    from_public_source = amount.only(F.col("ds_fonte_receita").isin(*PUBLIC_SOURCES))
+    sums = receipts.groupBy(*CANDIDATE_KEY).agg(
+        *amount.sum().named("raised"), *from_public_source.sum().named("public")
     )
 
     def share_of_public(recipients: Column) -> Column:
-        return ratio(sum_exact(F.when(recipients, F.col("public"))), sum_exact("public"))
+        return ratio(public.only(recipients).sum().size, public.sum().size)
 
-    parties = register.join(raised, list(CANDIDATE_KEY)).groupBy("ano", "sg_partido")
+    parties = register.join(sums, list(CANDIDATE_KEY)).groupBy("ano", "sg_partido")
     return parties.agg(
-        sum_cents("raised").alias("receipts"),
-        sum_cents("public").alias("public_funds"),
-        ratio(sum_exact("public"), sum_exact("raised")).alias("public_share"),
+        raised.sum().cents().alias("receipts"),
+        public.sum().cents().alias("public_funds"),
+        ratio(public.sum().size, raised.sum().size).alias("public_share"),
         share_of_public(F.col("ds_genero") == WOMEN).alias("women_share"),
         share_of_public(F.col("ds_cor_raca").isin(*BLACK)).alias("black_share"),
     )
@@ -64,25 +66,30 @@ def find_paid_donors(receipts: DataFrame, expenses: DataFrame, soon_days: int =
     so donations and expenses are never paired up.
     """
     key = [*CANDIDATE_KEY, "tax_number"]
-    given = receipts.where(F.col("vr_receita") > 0)
-    given = given.select(*CANDIDATE_KEY, "nr_cpf_cnpj_doador", "dt_receita", "vr_receita").toDF(*key, "day", "given")
-    paid = expenses.where(F.col("vr_despesa_contratada") > 0)
-    paid = paid.select(*CANDIDATE_KEY, "nr_cpf_cnpj_fornecedor", parse_day("dt_despesa"), "vr_despesa_contratada")
-    events = given.unionByName(paid.toDF(*key, "day", "paid"), allowMissingColumns=True).dropna(subset=key)
-    days = events.groupBy(*key, "day").agg(
-        F.count("given").alias("donations"),
-        F.sum("given").alias("given"),
-        F.count("paid").alias("expenses"),
-        F.sum("paid").alias("paid"),
+    given, paid = Money.of("given"), Money.of("paid")
+
+    def events_of(rows: DataFrame, other: str, day: Column, amount: Money, name: str) -> DataFrame:
+        where_and_when = (*CANDIDATE_KEY, F.col(other).alias("tax_number"), day.alias("day"))
+        return rows.where(amount.is_positive).select(*where_and_when, *amount.named(name)).dropna(subset=key)
+
+    events = events_of(receipts, "nr_cpf_cnpj_doador", F.col("dt_receita"), Money.of("vr_receita"), "given")
+    contracted = Money.of("vr_despesa_contratada")
+    payments = events_of(expenses, "nr_cpf_cnpj_fornecedor", parse_day("dt_despesa"), contracted, "paid")
+    days = events.unionByName(payments, allowMissingColumns=True).groupBy(*key, "day")
+    days = days.agg(
+        F.count_if(given.is_known).alias("donations"),
+        *given.sum().named("given"),
+        F.count_if(paid.is_known).alias("expenses"),
+        *paid.sum().named("paid"),
     )
     last_donation = F.max(F.when(F.col("donations") > 0, F.col("day"))).over(Window.partitionBy(*key).orderBy("day"))
     timeline = days.withColumn("soon", F.datediff("day", last_donation) <= soon_days)
     totals = timeline.groupBy(*key).agg(
         F.sum("donations").alias("donations"),
-        sum_cents("given").alias("donated"),
+        given.sum().cents().alias("donated"),
         F.sum("expenses").alias("expenses"),
-        sum_cents("paid").alias("contracted"),
-        sum_cents(F.when(F.col("soon"), F.col("paid"))).alias("contracted_soon_after"),
+        paid.sum().cents().alias("contracted"),
+        paid.only(F.col("soon")).sum().cents().alias("contracted_soon_after"),
     )
     return totals.where((F.col("donations") > 0) & (F.col("expenses") > 0))
 
@@ -93,17 +100,17 @@ def measure_donor_dependence(receipts: DataFrame) -> DataFrame:
     ``effective_donors`` is one over the sum of the donors' squared shares. It is near 1 for a campaign that
     hangs on one person, however many small gifts it also has.
     """
-    donor = "nr_cpf_cnpj_doador"
-    private = receipts.where(F.col("ds_origem_receita").isin(*PRIVATE_MONEY) & (F.col("vr_receita") > 0))
+    donor, amount, given = "nr_cpf_cnpj_doador", Money.of("vr_receita"), Money.of("given")
+    private = receipts.where(F.col("ds_origem_receita").isin(*PRIVATE_MONEY) & amount.is_positive)
     gifts = private.dropna(subset=["sq_candidato", donor]).groupBy(*CANDIDATE_KEY, donor)
-    gifts = gifts.agg(F.sum("vr_receita").alias("given"))
-    donated = F.sum("given")
+    gifts = gifts.agg(*amount.sum().named("given"))
+    donated, largest_first = given.sum(), Money(-given.exact, -given.excess).order
     return gifts.groupBy(*CANDIDATE_KEY).agg(
         F.count("*").alias("donors"),
-        cents(donated).alias("donated"),
-        F.min(F.struct(-F.col("given"), donor))[donor].alias("top_donor"),
-        ratio(F.max("given"), donated).alias("top_donor_share"),
-        ratio(F.pow(donated, 2), F.sum(F.pow("given", 2))).alias("effective_donors"),
+        donated.cents().alias("donated"),
+        F.min(F.struct(largest_first, donor))[donor].alias("top_donor"),
+        ratio(F.max(given.size), donated.size).alias("top_donor_share"),
+        ratio(F.pow(donated.size, 2), F.sum(F.pow(given.size, 2))).alias("effective_donors"),
     )
 
 

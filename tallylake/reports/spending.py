@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallylake.domains import CANDIDATE_KEY, CANDIDATES, EXPENSES
-from tallylake.functions.amounts import cents, sum_cents
+from tallylake.functions.amounts import Money
 from tallylake.functions.parsing import parse_day
+from tallylake.operators.cleaning import as_double
 from tallylake.operators.joins import lookup
 from tallylake.operators.ranking import ceil_div, running_totals, top_k, value_at
 from tallylake.plans.inputs import read_clean
@@ -23,23 +24,25 @@ def find_breaches(expenses: DataFrame, candidates: DataFrame) -> DataFrame:
 
     Undated expenses count towards ``spending``, so ``crossed_on`` is null if it takes them to break the limit.
     """
-    stated = candidates.where(F.col("vr_despesa_max_campanha") > 0).groupBy(*CANDIDATE_KEY)
-    limits = stated.agg(F.max("vr_despesa_max_campanha").alias("limit"))
-    days = expenses.groupBy(*CANDIDATE_KEY, parse_day("dt_despesa").alias("day")).agg(F.sum(_AMOUNT).alias("spent"))
+    stated, limit, spent = map(Money.of, ("vr_despesa_max_campanha", "limit", "spent"))
+    highest = Money.from_order(F.max(stated.order))
+    limits = candidates.where(stated.is_positive).groupBy(*CANDIDATE_KEY).agg(*highest.named("limit"))
+    days = expenses.groupBy(*CANDIDATE_KEY, parse_day("dt_despesa").alias("day"))
     # The window sees one row per day. Undated expenses come last, so they never help to set a date.
-    so_far = F.sum("spent").over(Window.partitionBy(*CANDIDATE_KEY).orderBy(F.asc_nulls_last("day")))
-    spent, limit = F.col("spent"), F.col("limit")
+    so_far = spent.sum(Window.partitionBy(*CANDIDATE_KEY).orderBy(F.asc_nulls_last("day")))
+    crossed_on = F.min(F.when(Money.of("so_far").minus(limit).size > 0, F.col("day")))
     totals = (
-        days.withColumn("so_far", so_far)
+        days.agg(*Money.of(_AMOUNT).sum().named("spent"))
+        .select("*", *so_far.named("so_far"))
         .join(limits, list(CANDIDATE_KEY))
-        .groupBy(*CANDIDATE_KEY, "limit")
-        .agg(F.sum(spent).alias("spent"), F.min(F.when(F.col("so_far") > limit, F.col("day"))).alias("crossed_on"))
+        .groupBy(*limits.columns)
+        .agg(*spent.sum().named("spent"), crossed_on.alias("crossed_on"))
     )
-    return totals.where(spent > limit).select(
+    return totals.where(spent.minus(limit).size > 0).select(
         *CANDIDATE_KEY,
-        cents(limit).alias("spending_limit"),
-        cents(spent).alias("spending"),
-        cents(spent - limit).alias("excess"),
+        limit.cents().alias("spending_limit"),
+        spent.cents().alias("spending"),
+        spent.minus(limit).cents().alias("excess"),
         "crossed_on",
     )
 
@@ -50,33 +53,35 @@ def find_outliers(expenses: DataFrame, fence: int = 3) -> DataFrame:
     Peers are the positive expenses of one year, state and category.
     """
     peers = ["ano", "sg_uf", "ds_origem_despesa"]
-    amounts = expenses.where(F.col(_AMOUNT) > 0).groupBy(*peers, _AMOUNT).count()
+    amount, q1, q3 = map(Money.of, (_AMOUNT, "q1", "q3"))
+    amounts = expenses.where(amount.is_positive).groupBy(*peers, amount.order.alias("amount")).count()
     size = F.col("count_total")
     quartiles = (
-        running_totals(amounts, peers, [_AMOUNT], ["count"])
+        running_totals(amounts, peers, ["amount"], ["count"])
         .groupBy(*peers)
         .agg(
-            value_at(ceil_div(size, 4), _AMOUNT, "count").alias("q1"),
-            value_at(ceil_div(size * 3, 4), _AMOUNT, "count").alias("q3"),
+            *Money.from_order(value_at(ceil_div(size, 4), "amount", "count")).named("q1"),
+            *Money.from_order(value_at(ceil_div(size * 3, 4), "amount", "count")).named("q3"),
             F.max(size).alias("group_rows"),
         )
     )
-    q1, q3 = F.col("q1"), F.col("q3")
-    outliers = lookup(expenses, materialize(quartiles), peers).where(F.col(_AMOUNT) > q3 + (q3 - q1) * fence)
+    spread = q3.minus(q1)
+    beyond = amount.minus(q3).minus(Money(spread.exact * fence, spread.excess * fence))
+    outliers = lookup(expenses, materialize(quartiles), peers).where(beyond.size > 0)
     return outliers.select(
         *peers,
         "sq_despesa",
         "sq_candidato",
-        cents(_AMOUNT).alias("amount"),
-        cents(q1).alias("q1"),
-        cents(q3).alias("q3"),
+        amount.cents().alias("amount"),
+        q1.cents().alias("q1"),
+        q3.cents().alias("q3"),
         "group_rows",
     )
 
 
 def estimate_percentiles(expenses: DataFrame) -> DataFrame:
     """Per year and category: the exact extremes of the amounts, and sketched percentiles between them."""
-    amount = F.col(_AMOUNT).cast("double")
+    amount = as_double(expenses, _AMOUNT)
     categories = expenses.groupBy("ano", "ds_origem_despesa").agg(
         F.count(amount).alias("expenses"),
         F.min(amount).alias("min_amount"),
@@ -102,7 +107,7 @@ def draw_sample(expenses: DataFrame, size: int = 50, seed: int = 0) -> DataFrame
     sampled = lookup(expenses, materialize(lookup(drawn, sizes, stratum)), unit)
     stratum_size = F.max("stratum_size")
     return sampled.groupBy(*unit).agg(
-        sum_cents(_AMOUNT).alias("amount"),
+        Money.of(_AMOUNT).sum().cents().alias("amount"),
         stratum_size.alias("stratum_size"),
         (stratum_size / F.least(stratum_size, F.lit(size))).alias("weight"),
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.domains import CANDIDATE_KEY, EXPENSES
-from tallylake.functions.amounts import cents, ratio
+from tallylake.functions.amounts import Money, ratio
 from tallylake.operators.joins import lookup
 from tallylake.operators.ranking import top_k
 from tallylake.operators.similar_sets import Similarity, similar_pairs
@@ -29,10 +29,11 @@ def rank_suppliers(expenses: DataFrame, places: int = 10) -> DataFrame:
     """
     market = ["ano", "ds_origem_despesa"]
     seller = [*market, _SUPPLIER]
-    paid = expenses.dropna(subset=_SUPPLIER).where(F.col("vr_despesa_contratada") > 0)
-    sales = paid.groupBy(*seller).agg(F.sum("vr_despesa_contratada").alias("sales"))
-    markets = sales.groupBy(*market).agg(F.sum("sales").alias("market_sales"))
-    leaders = top_k(sales, market, [F.desc("sales"), _SUPPLIER], places, "position")
+    amount, sold = Money.of("vr_despesa_contratada"), Money.of("sales")
+    paid = expenses.dropna(subset=_SUPPLIER).where(amount.is_positive)
+    sales = paid.groupBy(*seller).agg(*amount.sum().named("sales"))
+    markets = sales.groupBy(*market).agg(sold.sum().size.alias("market_sales"))
+    leaders = top_k(sales, market, [sold.order.desc(), _SUPPLIER], places, "position")
     leaders = materialize(lookup(leaders, markets, market))
 
     # Spellings and customers are counted for the leaders only.
@@ -46,9 +47,9 @@ def rank_suppliers(expenses: DataFrame, places: int = 10) -> DataFrame:
         "position",
         _SUPPLIER,
         "usual.nm_fornecedor",
-        cents("sales").alias("amount"),
+        sold.cents().alias("amount"),
         "candidates",
-        ratio("sales", "market_sales").alias("market_share"),
+        ratio(sold.size, "market_sales").alias("market_share"),
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallylake.domains import ASSETS, CANDIDATE_KEY, CANDIDATES
-from tallylake.functions.amounts import cents, ratio
+from tallylake.functions.amounts import Money, ratio
 from tallylake.functions.parsing import parse_day
 from tallylake.operators.wide import ASSETS_FACT
 from tallylake.plans.inputs import read_campaigns, read_clean
@@ -16,16 +16,18 @@ def split_by_kind(assets: DataFrame) -> DataFrame:
 
     A missing kind is a kind of its own. Of kinds with equal sums, the one that sorts first is the main one.
     """
-    kinds = assets.dropna(subset="sq_candidato").where(F.col("vr_bem_candidato") > 0)
-    kinds = kinds.groupBy(*CANDIDATE_KEY, "ds_tipo_bem_candidato")
-    kinds = kinds.agg(F.count("*").alias("entries"), F.sum("vr_bem_candidato").alias("value"))
+    declared, value = Money.of("vr_bem_candidato"), Money.of("value")
+    kind = [*CANDIDATE_KEY, "ds_tipo_bem_candidato"]
+    kinds = assets.dropna(subset="sq_candidato").where(declared.is_positive).groupBy(*kind)
+    kinds = kinds.agg(F.count("*").alias("entries"), *declared.sum().named("value"))
     # The windows see one row per kind, however long a declaration is.
-    by_value = Window.partitionBy(*CANDIDATE_KEY).orderBy(F.desc("value"), F.asc_nulls_last("ds_tipo_bem_candidato"))
+    by_value = Window.partitionBy(*CANDIDATE_KEY).orderBy(value.order.desc(), F.asc_nulls_last(kind[-1]))
     whole = by_value.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return kinds.select(
-        *kinds.drop("value").columns,
-        cents("value").alias("amount"),
-        ratio("value", F.sum("value").over(whole)).alias("share"),
+        *kind,
+        "entries",
+        value.cents().alias("amount"),
+        ratio(value.size, value.sum(whole).size).alias("share"),
         (F.row_number().over(by_value) == 1).alias("is_main"),
     )
 

@@ -6,6 +6,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from tallylake.errors import StorageError
+
 
 def is_hidden(name: str) -> bool:
     """Whether Spark's readers pass over a file or folder of this name."""
@@ -62,6 +64,14 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is not taken yet."""
+    file_system, location = _resolve(spark, target)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(_resolve(spark, source)[1], location):
+        raise StorageError(f"Could not move {source} to {target}")
+
+
 def folder_until_exit(spark: SparkSession, parent: str, label: str) -> str:
     """Make a new, uniquely named folder that is removed when the application ends."""
     path = _make_unique(spark, parent, label)

@@ -12,8 +12,8 @@ import struct
 import uuid
 import zipfile
 import zlib
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -23,8 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallylake.errors import MissingDataError
+from tallylake.operators.joins import union_all
 from tallylake.runtime.folders import is_hidden, qualified
-from tallylake.sources.lake import table_path, year_path
+from tallylake.sources.lake import stored_years, table_path, year_path
 from tallylake.sources.task_files import locate
 
 ARCHIVES_SCHEMA = (
@@ -55,11 +57,14 @@ _ZIP_DAMAGE = (
 
 
 def list_archives(spark: SparkSession, folder: str, domain: str, year: int, release: int = 0) -> DataFrame:
-    """The ``*.zip`` files of a folder as downloads of one release. Their content is not read."""
+    """The ``*.zip`` files of a folder as downloads of one release, or of those of its ``id_remessa=`` folders.
+
+    Their content is not read.
+    """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.[zZ][iI][pP]").load(folder)
     return files.select(
         F.shiftrightunsigned(F.xxhash64("path"), 1).alias("id_arquivo"),
-        F.lit(release).cast("bigint").alias("id_remessa"),
+        (F.col("id_remessa") if "id_remessa" in files.columns else F.lit(release)).cast("bigint").alias("id_remessa"),
         F.lit(domain).alias("dominio"),
         F.lit(year).alias("ano"),
         F.col("modificationTime").alias("ts_download"),
@@ -67,6 +72,15 @@ def list_archives(spark: SparkSession, folder: str, domain: str, year: int, rele
     )
 
 
+def list_downloads(spark: SparkSession, downloads: str, domains: Iterable[str]) -> DataFrame:
+    """The ``*.zip`` files of some domains below a folder that is laid out like a layer, by domain and year."""
+    tables = {domain: table_path(downloads, domain) for domain in domains}
+    years = ((domain, year) for domain, table in tables.items() for year in stored_years(spark, table))
+    if not (listed := [list_archives(spark, year_path(tables[domain], year), domain, year) for domain, year in years]):
+        raise MissingDataError(f"No downloads under {downloads}")
+    return union_all(listed)
+
+
 def target_folder(bronze: str, domain: str, year: int, release: int) -> str:
     """Where a release of a domain lands. The domain is escaped, so it cannot lead out of bronze."""
     escaped = re.sub(r"^_|[^\w-]", lambda found: "%" + found[0].encode().hex("%"), domain, flags=re.ASCII)
@@ -87,9 +101,9 @@ def stage_national_files(
 ) -> DataFrame:
     """Stream each archive's national file into ``staging`` and describe it in one small row.
 
-    ``status`` is ``ready``, ``unreadable``, ``no_member`` or ``write_failed``. An archive whose target
-    holds a file is ``skipped`` unopened. With ``open_all`` it is examined all the same, and is ``ready``
-    if that file is its own.
+    ``status`` is ``ready``, ``unreadable``, ``no_member``, or where the storage failed, ``read_failed`` or
+    ``write_failed``. An archive whose target holds a file is ``skipped`` unopened. With ``open_all`` it is
+    examined all the same, and is ``ready`` if that file is its own.
     """
     stager = _Stager(bronze, staging, dict(domain_words), open_all)
     return _with_columns_from(archives, stager.stage, _STAGED_COLUMNS, dropping=("conteudo", "path"))
@@ -98,7 +112,7 @@ def stage_national_files(
 def promote_staged_files(staged: DataFrame, bronze: str) -> DataFrame:
     """Move the staged file of each ``ready`` row into its target: ``landed``, or else ``write_failed``."""
 
-    def promote(rows: list[dict]) -> Iterator[dict]:
+    def promote(rows: Iterable[dict]) -> Iterator[dict]:
         file_system, _ = locate(bronze)
         for row in rows:
             yield {"status": _move(file_system, row) if row["status"] == "ready" else row["status"]}
@@ -106,24 +120,47 @@ def promote_staged_files(staged: DataFrame, bronze: str) -> DataFrame:
     return _with_columns_from(staged, promote, "status string", dropping=("status",))
 
 
-def inspect_targets(targets: DataFrame, bronze: str) -> DataFrame:
+def inspect_targets(targets: DataFrame, bronze: str, with_file: bool = False) -> DataFrame:
     """Add to rows of ``dominio``, ``ano`` and ``id_remessa`` what bronze really holds for each.
 
-    ``data_files`` counts the target's files, and ``file_sha256`` is the digest of the first.
+    ``data_files`` counts the target's files, and ``file_sha256`` is the digest of the first. With ``with_file``,
+    its path is added as ``file``.
     """
     bronze = qualified(targets.sparkSession, bronze)
 
-    def inspect(rows: list[dict]) -> Iterator[dict]:
+    def inspect(rows: Iterable[dict]) -> Iterator[dict]:
         file_system, root = locate(bronze)
         for row in rows:
             files = _visible_files(file_system, target_folder(root, row["dominio"], row["ano"], row["id_remessa"]))
-            yield {"data_files": len(files), "file_sha256": _digest(file_system, min(files)) if files else None}
+            first = min(files, default=None)
+            yield {"data_files": len(files), "file_sha256": first and _digest(file_system, first), "file": first}
 
-    return _with_columns_from(targets, inspect, "data_files int, file_sha256 string")
+    return _with_columns_from(targets, inspect, "data_files int, file_sha256 string" + ", file string" * with_file)
 
 
 class _UnreadableArchive(Exception):
-    """The archive is damaged, as opposed to bronze being unwritable."""
+    """The archive is damaged, as opposed to the storage failing."""
+
+
+class _ReadFailure(Exception):
+    """The storage did not deliver the archive, which may well be intact."""
+
+
+class _StoredArchive:
+    """A file whose errors cannot be taken for the damage that unzipping reports with the same exceptions."""
+
+    def __init__(self, uri: str) -> None:
+        with _os_errors_as_read_failure():
+            file_system, path = locate(uri)
+            self._file = file_system.open_input_file(path)
+
+    def __getattr__(self, name: str) -> object:
+        return getattr(self._file, name)
+
+    def read(self, size: int | None = None) -> bytes:
+        """Reading past the end is the archive's fault, and gives nothing."""
+        with _os_errors_as_read_failure():
+            return self._file.read(size) if self._file.tell() < self._file.size() else b""
 
 
 @dataclass(frozen=True)
@@ -133,7 +170,7 @@ class _Stager:
     domain_words: dict[str, str]
     open_all: bool
 
-    def stage(self, archives: list[dict]) -> Iterator[dict]:
+    def stage(self, archives: Iterable[dict]) -> Iterator[dict]:
         file_system, bronze = locate(self.bronze)
         _, staging = locate(self.staging)
         for archive in archives:
@@ -147,18 +184,20 @@ class _Stager:
             yield {**outcome, "target_filled": bool(present)}
 
     def _extract(self, archive: dict, file_system: fs.FileSystem, staged_path: str, target: str) -> dict:
-        with _open_archive(archive) as source:
-            try:
+        try:
+            with closing(_open_archive(archive)) as source:
                 with _damage_as_unreadable():
                     bundle = zipfile.ZipFile(source)
                 member = self._national_member(bundle, archive["dominio"])
                 if member is None:
                     return {"status": "no_member"}
                 size, digest = _write(_member_chunks(bundle, member), file_system, staged_path)
-            except _UnreadableArchive:
-                return {"status": "unreadable"}
-            except OSError:
-                return {"status": "write_failed"}
+        except _UnreadableArchive:
+            return {"status": "unreadable"}
+        except _ReadFailure:
+            return {"status": "read_failed"}
+        except OSError:
+            return {"status": "write_failed"}
         file_name = posixpath.basename(member.filename)
         portable_name = re.sub(r"[^\w.-]", "_", file_name, flags=re.ASCII)[-_MAX_NAME_LENGTH:]
         return {
@@ -176,11 +215,16 @@ class _Stager:
         return next((table for table in tables if all(word in table.filename.upper() for word in words)), None)
 
 
-def _open_archive(archive: dict) -> pa.NativeFile:
-    if "conteudo" in archive:
-        return pa.BufferReader(archive["conteudo"])
-    file_system, path = locate(archive["path"])
-    return file_system.open_input_file(path)
+def _open_archive(archive: dict) -> pa.NativeFile | _StoredArchive:
+    return pa.BufferReader(archive["conteudo"]) if "conteudo" in archive else _StoredArchive(archive["path"])
+
+
+@contextmanager
+def _os_errors_as_read_failure() -> Iterator[None]:
+    try:
+        yield
+    except OSError as error:
+        raise _ReadFailure from error
 
 
 @contextmanager
@@ -230,7 +274,7 @@ def _visible_files(file_system: fs.FileSystem, folder: str) -> list[str]:
 
 
 def _with_columns_from(
-    rows: DataFrame, step: Callable[[list[dict]], Iterator[dict]], columns: str, dropping: tuple[str, ...] = ()
+    rows: DataFrame, step: Callable[[Iterable[dict]], Iterator[dict]], columns: str, dropping: tuple[str, ...] = ()
 ) -> DataFrame:
     """Add the ``columns`` that ``step`` gives for each row of an Arrow batch."""
     kept = [field for field in rows.schema if field.name not in dropping]
@@ -239,7 +283,8 @@ def _with_columns_from(
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            new = pa.RecordBatch.from_pylist(list(step(batch.to_pylist())), added_schema)
+            one_by_one = (batch.slice(number, 1).to_pylist()[0] for number in range(len(batch)))
+            new = pa.RecordBatch.from_pylist(list(step(one_by_one)), added_schema)
             yield pa.record_batch(batch.select(kept_names).columns + new.columns, kept_names + new.schema.names)
 
     return rows.mapInArrow(apply, StructType(kept + added.fields))

@@ -12,6 +12,9 @@ from tallylake.sources.archives import ARCHIVES_SCHEMA
 from tallylake.sources.delimited import DelimitedFiles
 from tallylake.sources.lake import stored_years, table_path, year_path
 
+# Marks a day of arrival that comes from the file. Such rows can be written by day without a shuffle.
+SAME_IN_EACH_FILE = {"same_in_each_file": True}
+
 
 def read_raw(spark: SparkSession, data_dir: str, domain: str, schema: StructType | None = None) -> DataFrame:
     """The raw table ``<data_dir>/<domain>.parquet``, with the columns it has unless a schema is given."""
@@ -49,4 +52,5 @@ def read_bronze(
     records = DelimitedFiles(spark, list(samples), basePath=table).records(columns)
     if "id_remessa" in records.columns:
         records = records.withColumn("id_remessa", F.col("id_remessa").try_cast("bigint"))
-    return records.withColumn("ingestion_date", F.to_date("file_modified")).drop("file", "file_modified")
+    day = F.to_date("file_modified").alias("ingestion_date", metadata=SAME_IN_EACH_FILE)
+    return records.drop("ingestion_date").select("*", day).drop("file", "file_modified")

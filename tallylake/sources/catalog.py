@@ -2,7 +2,8 @@
 
 import logging
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructField, StructType
@@ -47,11 +48,15 @@ def register_table(
             logger.warning("%s is registered, but has no rows", name)
 
 
-def temporary_database(spark: SparkSession) -> str:
-    """Create a uniquely named database in the workspace, for tables over a temporary lake."""
+@contextmanager
+def temporary_database(spark: SparkSession) -> Iterator[str]:
+    """A uniquely named database in the workspace, for tables over a temporary lake. It is dropped after the block."""
     name = f"tallylake_{uuid.uuid4().hex}"
     spark.sql(f"CREATE DATABASE {name} LOCATION :location", args={"location": new_path(spark, "database")})
-    return name
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP DATABASE {name} CASCADE")
 
 
 def _is_current(spark: SparkSession, name: str, schema: StructType, location: str) -> bool:

@@ -95,6 +95,20 @@ class DelimitedFiles:
             scan = scan.join(self.headers.select("file", *choices), "file")
         return scan.select(*values, *carried)
 
+    def digests(self) -> DataFrame:
+        """Per record: its ``file`` and a ``digest`` of its values by normalized name.
+
+        Records have the same digest if they agree under every name, a column that a file lacks being null.
+        """
+        width = self.headers.agg(F.max(F.size("names"))).first()[0] or 1
+        names = F.array_sort(F.array_distinct("names"))
+        places = F.transform(names, lambda name: F.array_position("names", name).cast("int"))
+        records = self._scan(width).join(self.headers.select("file", names.alias("own"), places.alias("at")), "file")
+        fields = [f"_field{position}" for position in range(1, width + 1)]
+        values = F.zip_with("own", "at", lambda name, place: F.array(name, F.elt(place, *fields)))
+        filled = F.filter(values, lambda pair: pair[1].isNotNull())
+        return records.select("file", F.unhex(F.sha2(F.to_json(filled), 256)).alias("digest"))
+
     def _layout(self, columns: Sequence[str] | None) -> dict[str, _Placement]:
         """Where each of the columns stands, in header order. Only these few positions are collected."""
         names = F.array_distinct("names") if columns is None else F.array_intersect("names", F.lit(list(columns)))
@@ -134,4 +148,5 @@ def _first_record(uri: str) -> list[str]:
     file_system, path = locate(uri)
     with io.TextIOWrapper(file_system.open_input_stream(path), encoding=ENCODING) as lines:
         first = next((line.rstrip("\n") for line in lines if line.strip(_BLANK)), "")
+    csv.field_size_limit(max(csv.field_size_limit(), len(first)))
     return next(csv.reader([first], delimiter=SEPARATOR, quotechar=QUOTE))

@@ -1,9 +1,14 @@
-"""The folders of the three layers, ``<layer>/<domain>/ano=<year>``, and the Parquet tables in them."""
+"""The folders of the three layers, ``<layer>/<domain>/ano=<year>``, and the Parquet tables in them.
+
+A lake with another layout names a layer by a pattern, such as ``/lake/{domain}/silver``.
+"""
 
 import re
-from collections.abc import Sequence
-from contextlib import nullcontext
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,10 +20,12 @@ from tallylake.runtime.actions import small_table
 from tallylake.runtime.settings import batched_listing, small_write_tasks
 from tallylake.runtime.workspace import new_path
 
+_DOMAIN = "{domain}"
+
 
 @dataclass(frozen=True)
 class Lake:
-    """Root folders of the raw, the cleaned and the published data."""
+    """Root folders or patterns of the raw, the cleaned and the published data."""
 
     bronze: str
     silver: str
@@ -37,7 +44,21 @@ class Lake:
 
 def table_path(layer: str, domain: str) -> str:
     """The folder of a domain in a layer."""
-    return f"{layer.rstrip('/')}/{domain}"
+    return _pattern(layer).replace(_DOMAIN, domain)
+
+
+def layer_root(layer: str) -> str:
+    """The deepest folder that holds all domains of a layer."""
+    return _pattern(layer).partition(_DOMAIN)[0].rpartition("/")[0]
+
+
+def stored_domains(spark: SparkSession, layer: str) -> list[str]:
+    """The domains that have data in a layer."""
+    root = layer_root(layer)
+    before, _, after = _pattern(layer)[len(root) + 1 :].split("/")[0].partition(_DOMAIN)
+    names = (name for name in folders.child_names(spark, root) if not folders.is_hidden(name))
+    domains = dict.fromkeys(name.removeprefix(before).removesuffix(after) for name in names)
+    return [domain for domain in domains if folders.any_data_file(spark, table_path(layer, domain))]
 
 
 def year_path(table: str, year: int) -> str:
@@ -60,7 +81,8 @@ def read_year(spark: SparkSession, table: str, year: int) -> DataFrame | None:
     """One year of a table; ``None`` if its folder is missing or empty. Other read errors are raised."""
     if folders.any_data_file(spark, year_path(table, year)) is None:
         return None
-    return spark.read.option("basePath", table).parquet(year_path(table, year))
+    with batched_listing(spark):
+        return spark.read.option("basePath", table).parquet(year_path(table, year))
 
 
 def stored_schema(spark: SparkSession, table: str, partition_by: Sequence[str] = ()) -> StructType:
@@ -93,16 +115,51 @@ def read_stored(spark: SparkSession, table: str, partition_by: Sequence[str] = (
 
 
 def overwrite_year(rows: DataFrame, table: str, year: int, partition_by: Sequence[str] = ()) -> None:
-    """Make the rows the whole content of one year, in folders by ``partition_by``."""
-    _overwrite(rows.drop("ano"), year_path(table, year), partition_by, "static")
+    """Make the rows the whole content of one year, in folders by ``partition_by``. See :func:`drafted_year`."""
+    with drafted_year(rows, table, year, partition_by):
+        pass
 
 
-def overwrite_partitions(rows: DataFrame, table: str, partition_by: Sequence[str] = ("ano",)) -> None:
+@contextmanager
+def drafted_year(rows: DataFrame, table: str, year: int, partition_by: Sequence[str] = ()) -> Iterator[str]:
+    """Write a year to a hidden folder, and swap that in if the block, which may examine it, ends without an error.
+
+    Until then readers see the earlier version, which is then retired. If a run stops in the middle of the swap,
+    the next one for that year finishes it before anything else.
+    """
+    spark, current, approved = rows.sparkSession, year_path(table, year), f"{table}/_next-{year}"
+
+    def swap() -> None:
+        retire(spark, table, [current])
+        folders.move(spark, approved, current)
+
+    if folders.exists(spark, approved):
+        swap()
+    with folders.scratch_folder(spark, table, "_draft") as scratch:
+        draft = f"{scratch}/year"
+        _overwrite(rows.drop("ano"), draft, partition_by, "static", gather=bool(partition_by))
+        yield draft
+        folders.move(spark, draft, approved)
+    swap()
+
+
+def retire(spark: SparkSession, table: str, paths: Iterable[str]) -> None:
+    """Take files or folders out of a table, if they exist. They are kept, by time, in its hidden ``_retired``."""
+    shelf = f"{table}/_retired/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    for path in paths:
+        if folders.exists(spark, path):
+            folders.move(spark, path, shelf + path.removeprefix(table))
+
+
+def overwrite_partitions(
+    rows: DataFrame, table: str, partition_by: Sequence[str] = ("ano",), gather: bool = True
+) -> None:
     """Replace the partitions that the rows fall into, and no others.
 
-    Spark builds them in a hidden folder first, so a write that stops halfway leaves the old content.
+    Spark builds them in a hidden folder first, so a write that stops halfway leaves the old content. Years are few
+    and need no shuffle. Finer partitions are gathered, unless ``gather`` is off because tasks hold few of them.
     """
-    _overwrite(rows, table, partition_by, "dynamic")
+    _overwrite(rows, table, partition_by, "dynamic", gather and any(name != "ano" for name in partition_by))
 
 
 def overwrite_folder(rows: DataFrame, folder: str) -> None:
@@ -118,9 +175,12 @@ def write_once(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def _overwrite(rows: DataFrame, folder: str, partition_by: Sequence[str], overwrite_mode: str) -> None:
-    """Years are few, so they need no shuffle. Finer partitions are gathered: one file if small, many if large."""
-    gather = any(name != "ano" for name in partition_by)
+def _pattern(layer: str) -> str:
+    return layer.rstrip("/") if _DOMAIN in layer else f"{layer.rstrip('/')}/{_DOMAIN}"
+
+
+def _overwrite(rows: DataFrame, folder: str, partition_by: Sequence[str], overwrite_mode: str, gather: bool) -> None:
+    """A partition that is gathered becomes one file if it is small, and many if it is large."""
     writer = (rows.hint("rebalance", *partition_by) if gather else rows).write.partitionBy(*partition_by)
     with small_write_tasks(rows.sparkSession) if gather else nullcontext():
         writer.option("partitionOverwriteMode", overwrite_mode).parquet(folder, mode="overwrite", compression="snappy")

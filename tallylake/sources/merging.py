@@ -4,34 +4,38 @@ New partitions are computed from the old ones they replace. So they are first wr
 beside the table, and only then over it; a run that stops in between is finished by the next one.
 """
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallylake.operators.joins import lookup
 from tallylake.runtime import folders
 from tallylake.runtime.actions import years_of
+from tallylake.runtime.settings import small_write_tasks
 from tallylake.sources.lake import overwrite_partitions, read_table, write_once
 
+# Rewritten rows that have this column get one file per partition and value, or fewer.
+FILE_NUMBER = "_file"
+
 _JOURNAL = "_journal"
+_BATCH = "_batch"
 
 
 def rewrite_partitions(rows: DataFrame, table: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions that the rows fall into. The rows may be computed from the table itself."""
     with folders.scratch_folder(rows.sparkSession, table, _JOURNAL, keep_on_error=True) as journal:
-        overwrite_partitions(write_once(rows, f"{journal}/rows"), table, partition_by)
+        _apply(write_once(rows, f"{journal}/rows"), table, partition_by)
 
 
 def finish_interrupted_rewrite(spark: SparkSession, table: str, partition_by: Sequence[str]) -> None:
-    """Apply a complete journal that a stopped run left behind. Call it before reading rows to change."""
+    """Apply a complete journal that a stopped run left behind. Call it before reading or replacing any rows."""
     for name in folders.child_names(spark, table):
         rows, applied = f"{table}/{name}/rows", f"{table}/{name}/_APPLIED"
         if name.startswith(_JOURNAL) and folders.is_complete(spark, rows) and not folders.exists(spark, applied):
-            overwrite_partitions(spark.read.parquet(rows), table, partition_by)
+            _apply(spark.read.parquet(rows), table, partition_by)
             folders.touch(spark, applied)
 
 
@@ -39,56 +43,76 @@ def finish_interrupted_rewrite(spark: SparkSession, table: str, partition_by: Se
 class KeyedTable:
     """A table in folders by year whose rows are replaced by key. It takes one writer at a time.
 
-    The key includes ``ano``, and null is a key value like any other. Years without changes are not touched.
+    The key includes ``ano``, and null is a key value like any other. An upsert only appends its rows, under the next
+    batch number, and a read takes each key's latest batch. So a merge costs what it changes. After every
+    ``compact_every`` batches, the years that have changed are rewritten without their superseded rows.
     """
 
     path: str
     key: tuple[str, ...]
     schema: StructType
+    compact_every: int = 100
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The stored rows; none before the first merge."""
-        return read_table(spark, self.path, self.schema)
+        return self._latest(self._all_batches(spark)).drop(_BATCH)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert the rows, in place of all stored ones with the same key."""
         spark = rows.sparkSession
-        if not self._recover(spark):
-            overwrite_partitions(rows, self.path)
-            return
-        with _cached(rows.select(*self.schema.names)) as arrived:
-            if years := years_of(arrived):
-                kept = self._without(self._read_years(spark, years), arrived)
-                rewrite_partitions(kept.unionByName(arrived), self.path, ["ano"])
+        finish_interrupted_rewrite(spark, self.path, ["ano"])
+        batch = self._next_batch(spark)
+        # A key's rows share a file, so a write that stops never shows only some of them.
+        numbered = rows.to(self.schema.toNullable()).repartition(*self.key).withColumn(_BATCH, F.lit(batch))
+        numbered.write.partitionBy("ano").parquet(self.path, mode="append", compression="snappy")
+        if batch % self.compact_every == 0:
+            self.compact(spark)
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Insert the rows whose key is not stored yet."""
-        self._recover(rows.sparkSession)
-        self.upsert(self._without(rows, self.read(rows.sparkSession)))
+        finish_interrupted_rewrite(rows.sparkSession, self.path, ["ano"])
+        self.upsert(lookup(rows, self._all_batches(rows.sparkSession).select(*self.key), self.key, "left_anti"))
 
-    def rows_for(self, keys: DataFrame) -> DataFrame:
-        """The stored rows whose key occurs in ``keys``, from which the rows of an upsert can be computed."""
+    def rows_for(self, keys: DataFrame, years: Sequence[int] | None = None) -> DataFrame:
+        """The stored rows whose key occurs in ``keys``. Only their ``years``, given or found, are read."""
         spark = keys.sparkSession
-        if not self._recover(spark):
-            return self.read(spark)
-        stored = self._read_years(spark, years_of(keys))
-        return lookup(stored, keys.select(*self.key).distinct(), self.key, "left_semi")
-
-    def _recover(self, spark: SparkSession) -> bool:
-        """Finish what a stopped run left, and tell whether the table has been written."""
         finish_interrupted_rewrite(spark, self.path, ["ano"])
-        return folders.any_data_file(spark, self.path) is not None
-
-    def _read_years(self, spark: SparkSession, years: list[int]) -> DataFrame:
-        return self.read(spark).where(F.col("ano").isin(years))
+        if folders.any_data_file(spark, self.path) is None:
+            return self.read(spark).limit(0)
+        stored = self._all_batches(spark).where(F.col("ano").isin(years_of(keys) if years is None else list(years)))
+        return self._latest(lookup(stored, keys.select(*self.key).distinct(), self.key, "left_semi")).drop(_BATCH)
 
-    def _without(self, rows: DataFrame, others: DataFrame) -> DataFrame:
-        return lookup(rows, others.select(*self.key), self.key, "left_anti")
-
-
-@contextmanager
-def _cached(rows: DataFrame) -> Iterator[DataFrame]:
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+    def compact(self, spark: SparkSession) -> None:
+        """Rewrite each year that holds several batches as a single one."""
+        finish_interrupted_rewrite(spark, self.path, ["ano"])
+        stored = self._all_batches(spark)
+        spans = stored.groupBy("ano").agg(F.min(_BATCH), F.max(_BATCH)).collect()
+        if years := [year for year, first, last in spans if first < last]:
+            current = self._latest(stored.where(F.col("ano").isin(years)))
+            rewrite_partitions(current.withColumn(_BATCH, F.lit(0)), self.path, ["ano"])
+
+    def _all_batches(self, spark: SparkSession) -> DataFrame:
+        return read_table(spark, self.path, StructType(list(self.schema)).add(_BATCH, "integer")).fillna({_BATCH: 0})
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc(_BATCH)))
+        return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+
+    def _next_batch(self, spark: SparkSession) -> int:
+        """The last number that was handed out is kept as the name of an empty file."""
+        prefix = f"{_BATCH}-"
+        names = (name for name in folders.child_names(spark, self.path) if name.startswith(prefix))
+        if last := max((int(name.removeprefix(prefix)) for name in names), default=0):
+            folders.move(spark, f"{self.path}/{prefix}{last}", f"{self.path}/{prefix}{last + 1}")
+        else:
+            folders.touch(spark, f"{self.path}/{prefix}1")
+        return last + 1
+
+
+def _apply(journal: DataFrame, table: str, partition_by: Sequence[str]) -> None:
+    if FILE_NUMBER not in journal.columns:
+        overwrite_partitions(journal, table, partition_by)
+        return
+    with small_write_tasks(journal.sparkSession):
+        by_file = journal.repartition(*partition_by, FILE_NUMBER).drop(FILE_NUMBER)
+        overwrite_partitions(by_file, table, partition_by, gather=False)

@@ -1,13 +1,12 @@
 """Streams of arriving files, how a job on them is started, and what a started job hands back."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tallylake.sources.lake import read_table
-
 
 @dataclass(frozen=True)
 class Schedule:
@@ -28,17 +27,11 @@ class Schedule:
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A stored table and the running queries that keep it current."""
+    """A function to ``read`` a stored table as of the last finished batch, and the queries that keep it current."""
 
-    spark: SparkSession
-    path: str
-    schema: StructType
+    read: Callable[[], DataFrame]
     queries: tuple[StreamingQuery, ...]
 
-    def read(self) -> DataFrame:
-        """The table as of the last finished batch."""
-        return read_table(self.spark, self.path, self.schema)
-
     def wait(self) -> None:
         """Block until the job has ended. If one of its queries fails, stop the others and raise the error."""
         try:

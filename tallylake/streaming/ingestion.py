@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallylake.functions.amounts import as_column, sum_counts
-from tallylake.operators.cleaning import clean
+from tallylake.operators.cleaning import clean_for_silver, without_exact_money
 from tallylake.plans.landing import FAILED_STATUSES, REPORT_SCHEMA, land_archives
 from tallylake.runtime.settings import state_on_disk
-from tallylake.sources.lake import load_path
+from tallylake.sources.lake import load_path, read_table
 from tallylake.streaming.arrivals import LiveTable, Schedule
 
 
@@ -26,7 +26,7 @@ def start_landing(archives: DataFrame, bronze: str, log: str, schedule: Schedule
         land_archives(batch, bronze, load_path(log, batch_id), repeat_report=True)
 
     query = schedule.writer(archives, "landing").foreachBatch(land).start()
-    return LiveTable(archives.sparkSession, log, StructType.fromDDL(REPORT_SCHEMA), (query,))
+    return LiveTable(lambda: read_table(archives.sparkSession, log, StructType.fromDDL(REPORT_SCHEMA)), (query,))
 
 
 def summarize_landing(log: DataFrame) -> DataFrame:
@@ -48,14 +48,14 @@ def start_deduplicated_silver(raw: DataFrame, table: str, schedule: Schedule) ->
     A copy can come months after the original, so no watermark may expire the state. It is kept on disk, and
     holds a digest of 32 bytes per row instead of the row.
     """
-    cleaned = clean(raw).drop("ingestion_date")
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*map(as_column, cleaned.columns))), 256))
+    cleaned = clean_for_silver(raw).drop("ingestion_date")
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*map(as_column, without_exact_money(cleaned).columns))), 256))
     digested = cleaned.withColumn("_digest", digest)
     distinct = digested.mapInArrow(_without_nearby_copies, digested.schema).dropDuplicates(["_digest"]).drop("_digest")
     writer = schedule.writer(distinct, "silver").format("parquet").option("compression", "snappy")
     with state_on_disk(raw.sparkSession):
         query = writer.partitionBy("ano").start(table)
-    return LiveTable(raw.sparkSession, table, cleaned.schema, (query,))
+    return LiveTable(lambda: read_table(raw.sparkSession, table, without_exact_money(cleaned).schema), (query,))
 
 
 def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

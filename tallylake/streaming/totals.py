@@ -2,7 +2,8 @@
 
 Each job is a streaming aggregation whose changed groups are upserted after every batch. The state store
 counts every row once, and upserting a batch again changes nothing, so a job can be stopped at any point.
-Filings arrive months late and still count, so there is no watermark; state grows with groups, not rows.
+Filings arrive months late and still count, so there is no watermark; state grows with groups, not rows,
+and is kept on disk.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,11 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.domains import CANDIDATE_KEY
-from tallylake.functions.amounts import ratio, sum_cents, sum_counts, sum_exact
+from tallylake.functions.amounts import Money, ratio, sum_counts
 from tallylake.functions.parsing import parse_day
 from tallylake.operators.cleaning import clean
 from tallylake.operators.quality import is_negative, too_many_null_keys
 from tallylake.operators.wide import VOTES_FACT, published_total, with_cost_per_vote
+from tallylake.runtime.settings import state_on_disk
 from tallylake.runtime.workspace import materialize
 from tallylake.sources.merging import KeyedTable
 from tallylake.streaming.arrivals import LiveTable, Schedule
@@ -52,9 +54,9 @@ def start_weekly_spending(
     weeks = dated.withColumn("week_start", F.trunc("day", "week")).groupBy(*key)
     weeks = weeks.agg(
         F.count("*").alias("expenses"),
-        sum_cents(_AMOUNT).alias("amount"),
+        Money.of(_AMOUNT).sum().cents().alias("amount"),
         F.count_if(late).alias("late_expenses"),
-        sum_cents(F.when(late, F.col(_AMOUNT))).alias("late_amount"),
+        Money.of(_AMOUNT).only(late).sum().cents().alias("late_amount"),
     )
     aside = schedule.writer(raw_expenses.where(day.isNull()), "undated").format("parquet")
     live = _keep_current(weeks, key, table, schedule)
@@ -95,14 +97,15 @@ def start_cost_per_vote(
         return with_cost_per_vote(sums.select(*CANDIDATE_KEY, published_total(_AMOUNT), published_total(_VOTES)))
 
     register = materialize(candidates.select(*CANDIDATE_KEY).dropna().distinct())
-    nothing_yet = published(register.withColumns({_AMOUNT: F.lit(0), _VOTES: F.lit(0)}))
+    amount, zero = Money.of(_AMOUNT), F.lit(0)
+    nothing_yet = published(register.select("*", *Money(zero, zero).named(_AMOUNT), zero.alias(_VOTES)))
     KeyedTable(table, CANDIDATE_KEY, nothing_yet.schema).insert_missing(nothing_yet)
 
     votes = clean(raw_votes)
     votes = votes.where(VOTES_FACT.counts(votes)).select(*CANDIDATE_KEY, _VOTES)
-    expenses = clean(raw_expenses, exact_money=True).select(*CANDIDATE_KEY, _AMOUNT)
+    expenses = clean(raw_expenses, exact_money=True).select(*CANDIDATE_KEY, *amount.named(_AMOUNT))
     sums = expenses.unionByName(votes, allowMissingColumns=True).groupBy(*CANDIDATE_KEY)
-    sums = sums.agg(sum_exact(_AMOUNT).alias(_AMOUNT), sum_counts(_VOTES).alias(_VOTES))
+    sums = sums.agg(*amount.sum().named(_AMOUNT), sum_counts(_VOTES).alias(_VOTES))
 
     def registered(changed: DataFrame) -> DataFrame:
         return changed.join(register, list(CANDIDATE_KEY), "left_semi")
@@ -119,5 +122,6 @@ def _keep_current(
 ) -> LiveTable:
     stored = KeyedTable(table, tuple(key), totals.schema)
     writer = schedule.writer(totals, "totals").outputMode("update")
-    query = writer.foreachBatch(lambda changed, _batch_id: stored.upsert(select(changed))).start()
-    return LiveTable(totals.sparkSession, table, totals.schema, (query,))
+    with state_on_disk(totals.sparkSession):
+        query = writer.foreachBatch(lambda changed, _batch_id: stored.upsert(select(changed))).start()
+    return LiveTable(lambda: stored.read(totals.sparkSession), (query,))

@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from tallylake.plans.gold import temporary_table
 from tallylake.sources.lake import Lake
 from tests.odd_tables import write_odd_tables
 from tests.support import sample_data
@@ -53,6 +54,13 @@ def lake(tmp_path) -> Lake:
     return Lake.under(str(tmp_path))
 
 
+@pytest.fixture
+def table_name(spark: SparkSession) -> Iterator[str]:
+    """An unused catalog name for a wide table."""
+    with temporary_table(spark) as name:
+        yield name
+
+
 @pytest.fixture(scope="module")
 def result_of(
     request: pytest.FixtureRequest, spark: SparkSession, datasets: dict[str, str]

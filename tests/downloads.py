@@ -84,13 +84,13 @@ class Landing:
         return [{name: line[names.index(name)] or None for name in names} for line in padded]
 
 
-def land_one_by_one(data_dir: str) -> list[Landing]:
-    """Every archive of a dataset, handled in order of download."""
+def land_one_by_one(data_dir: str, skip: bool = True) -> list[Landing]:
+    """Every archive of a dataset, handled in order of download. Without ``skip``, each is taken to be the first."""
     rows = pq.read_table(f"{data_dir}/arquivos_zip.parquet").to_pylist()
     landings, filled = [], set()
     for row in sorted(rows, key=lambda row: (row["ts_download"], row["id_arquivo"])):
         target = (row["dominio"], row["ano"], row["id_remessa"])
-        outcome = ("skipped",) if target in filled else _unpack(row["conteudo"], row["dominio"])
+        outcome = ("skipped",) if skip and target in filled else _unpack(row["conteudo"], row["dominio"])
         landings.append(Landing(row["id_arquivo"], *target, row["ts_download"], *outcome))
         if outcome[0] == "landed":
             filled.add(target)

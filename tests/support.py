@@ -17,9 +17,19 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from tallylake.crosscheck import with_shared_definitions
 from tallylake.domains import ALL_DOMAINS, bronze_schema
 from tallylake.operators.cleaning import clean
+from tallylake.operators.wide import ATTRIBUTES
+from tallylake.reports.measures import COST_PER_VOTE, TOTAL_ASSETS, TOTAL_SPENDING, TOTAL_VOTES
 from tallylake.runtime.actions import small_table
 
 ELECTION_DAY = datetime.date(2022, 10, 2)
+CONTEST = {"ano": 2022, "sg_uf": "SP", "ds_cargo": "DEPUTADO FEDERAL"}
+
+_CAMPAIGN_TYPES = {
+    "ano": "int",
+    **dict.fromkeys(["sq_candidato", *ATTRIBUTES], "string"),
+    **dict.fromkeys([TOTAL_ASSETS, TOTAL_SPENDING, COST_PER_VOTE], "decimal(15,2)"),
+    TOTAL_VOTES: "bigint",
+}
 
 
 def sample_data(scale: str) -> str:
@@ -43,6 +53,13 @@ def clean_rows(spark: SparkSession, domain: str, columns: str, rows: Iterable[Se
     return clean(raw_rows(spark, domain, columns, rows), exact_money=True)
 
 
+def campaign_rows(spark: SparkSession, columns: Sequence[str], rows: Iterable[Sequence]) -> DataFrame:
+    """Rows of the wide table, by default in one contest and with the keys "0", "1" and so on."""
+    filled = ({**CONTEST, "sq_candidato": str(key), **dict(zip(columns, row))} for key, row in enumerate(rows))
+    schema = ", ".join(f"{name} {kind}" for name, kind in _CAMPAIGN_TYPES.items())
+    return small_table(spark, [[row.get(name) for name in _CAMPAIGN_TYPES] for row in filled], schema)
+
+
 def records(columns: str, rows: Iterable[Sequence]) -> list[dict]:
     """Rows by column name. Unless they say otherwise, they arrive on election day of 2022."""
     defaults = {"ano": 2022, "ingestion_date": ELECTION_DAY}

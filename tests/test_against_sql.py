@@ -2,7 +2,6 @@
 
 import importlib
 import inspect
-import pkgutil
 from collections.abc import Callable
 from pathlib import Path
 
@@ -14,7 +13,9 @@ from tests.support import assert_matches_sql
 
 
 def _queries_with_sql() -> list[Callable]:
-    modules = [importlib.import_module(found.name) for found in pkgutil.walk_packages(tallylake.__path__, "tallylake.")]
+    packages = {path.parent for path in Path(tallylake.__file__).parent.glob("*/*.sql")}
+    names = sorted(f"tallylake.{folder.name}.{path.stem}" for folder in packages for path in folder.glob("[!_]*.py"))
+    modules = map(importlib.import_module, names)
     return [
         function
         for module in modules

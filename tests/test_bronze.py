@@ -67,3 +67,8 @@ def test_parquet_copies_are_read_by_year(spark, lake):
 def test_nothing_landed_or_only_empty_files_give_no_rows(spark, lake):
     assert _read(spark, lake, {}, ["sq_candidato"]).select("sq_candidato", "ano").isEmpty()
     assert _read(spark, lake, {"ano=2022/a.csv": ""}, ["sq_candidato"]).select("sq_candidato", "ano").isEmpty()
+
+
+def test_a_header_field_of_any_length_stops_no_other_file(spark, lake):
+    files = {"ano=2022/good.csv": "SQ_CANDIDATO\n1\n", "ano=2022/long.csv": "x" * 140_000 + "\n2\n"}
+    assert_rows(_read(spark, lake, files, ["sq_candidato"]), [("1", 2022), (None, 2022)])

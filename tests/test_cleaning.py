@@ -36,6 +36,9 @@ def test_exact_money_keeps_the_cents_that_a_double_loses(spark):
         "0,00005": Decimal("0.0001"),
         "0e99": Decimal(0),
         "1e-9999": Decimal(0),
+        "1e-10000": Decimal(0),
+        "0e99999999999": Decimal(0),
+        "1e30": None,
     }
     assert _parsed(spark, parsing.parse_exact_money, expected) == expected
 

@@ -1,17 +1,29 @@
 """Publishing the wide table and serving it through the catalog."""
 
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql.types import StructType
 
-from tallylake.domains import CANDIDATES, EXPENSES, VOTES
+from tallylake.domains import CANDIDATES, CORE_DOMAINS, EXPENSES, VOTES, bronze_schema
 from tallylake.errors import LakeError, MissingDataError
-from tallylake.plans.gold import cheapest_votes, publish_gold, read_gold, register_gold, temporary_table_name
+from tallylake.plans.gold import (
+    cheapest_votes,
+    gold_campaign_table,
+    gold_zero_votes_as_one,
+    publish_gold,
+    read_gold,
+    register_gold,
+    temporary_table,
+)
 from tallylake.plans.silver import publish_silver
-from tallylake.reports.measures import COST_PER_VOTE, TOTAL_VOTES
-from tests.support import assert_rows, clean_rows, files_below, write_file
+from tallylake.reports.measures import COST_PER_VOTE, TOTAL_SPENDING, TOTAL_VOTES
+from tallylake.runtime import folders
+from tallylake.sources.lake import Lake, table_path
+from tallylake.sources.silver import read_silver
+from tests.support import assert_rows, clean_rows, files_below, raw_rows, records, write_file, write_raw
 
 
 def _store(spark, lake, domain, columns, rows):
@@ -23,62 +35,57 @@ def _publish_register(spark, lake, rows, years=None):
     publish_gold(spark, lake.silver, lake.gold, years)
 
 
-def test_a_rebuilt_year_loses_its_stale_partitions_in_folders_and_catalog(spark, lake):
-    name = temporary_table_name(spark)
+def test_a_rebuilt_year_loses_its_stale_partitions_in_folders_and_catalog(spark, lake, table_name):
     _publish_register(spark, lake, [(2018, "1", "SP", "A"), (2022, "1", "SP", "A"), (2022, "2", "RJ", "A")])
-    register_gold(spark, lake.gold, name)
+    register_gold(spark, lake.gold, table_name)
     kept = {path: time for path, time in files_below(lake.gold).items() if "ano=2018" in path}
 
     _publish_register(spark, lake, [(2022, "1", "MG", "A")], [2022])
-    register_gold(spark, lake.gold, name)
+    register_gold(spark, lake.gold, table_name)
     assert kept.items() < files_below(lake.gold).items()
     assert len(files_below(lake.gold)) == 2
     partitions = [["ano=2018/sg_uf=SP/ds_cargo=A"], ["ano=2022/sg_uf=MG/ds_cargo=A"]]
-    assert_rows(spark.sql(f"SHOW PARTITIONS {name}"), partitions)
-    assert_rows(spark.table(name).select("ano", "sg_uf"), [(2018, "SP"), (2022, "MG")])
+    assert_rows(spark.sql(f"SHOW PARTITIONS {table_name}"), partitions)
+    assert_rows(spark.table(table_name).select("ano", "sg_uf"), [(2018, "SP"), (2022, "MG")])
 
 
-def test_partition_values_come_back_as_they_were(spark, lake):
-    name = temporary_table_name(spark)
+def test_partition_values_come_back_as_they_were(spark, lake, table_name):
     rows = [(2022, "1", "01", "SUPLENTE/SENADOR"), (2022, "2", "02", " #NE# 1º%"), (2022, "3", None, None)]
     _publish_register(spark, lake, rows)
-    register_gold(spark, lake.gold, name)
-    for table in (read_gold(spark, lake.gold), spark.table(name)):
+    register_gold(spark, lake.gold, table_name)
+    for table in (read_gold(spark, lake.gold), spark.table(table_name)):
         assert_rows(table.select("ano", "sq_candidato", "sg_uf", "ds_cargo"), rows)
 
 
-def test_the_catalog_table_gains_the_columns_of_later_years(spark, lake):
-    name = temporary_table_name(spark)
+def test_the_catalog_table_gains_the_columns_of_later_years(spark, lake, table_name):
     _publish_register(spark, lake, [(2018, "1", "SP", "A"), (2022, "1", "SP", "A")], [2018])
-    register_gold(spark, lake.gold, name)
-    assert TOTAL_VOTES not in spark.table(name).columns
-    register_gold(spark, lake.gold, name, StructType.fromDDL(f"{TOTAL_VOTES} bigint"))
-    assert_rows(spark.table(name).select("ano", TOTAL_VOTES), [(2018, None)])
+    register_gold(spark, lake.gold, table_name)
+    assert TOTAL_VOTES not in spark.table(table_name).columns
+    register_gold(spark, lake.gold, table_name, StructType.fromDDL(f"{TOTAL_VOTES} bigint"))
+    assert_rows(spark.table(table_name).select("ano", TOTAL_VOTES), [(2018, None)])
 
     _store(spark, lake, VOTES, "sq_candidato nr_turno qt_votos_nominais", [("1", "1", "5")])
     publish_gold(spark, lake.silver, lake.gold, [2022])
-    register_gold(spark, lake.gold, name)
-    totals = spark.table(name).select("ano", TOTAL_VOTES, f"{TOTAL_VOTES}_validos")
+    register_gold(spark, lake.gold, table_name)
+    totals = spark.table(table_name).select("ano", TOTAL_VOTES, f"{TOTAL_VOTES}_validos")
     assert_rows(totals, [(2018, None, None), (2022, 5, 0)])
 
 
-def test_a_managed_table_of_the_same_name_is_never_dropped(spark, lake):
-    name = temporary_table_name(spark)
-    spark.range(3).write.saveAsTable(name)
+def test_a_managed_table_of_the_same_name_is_never_dropped(spark, lake, table_name):
+    spark.range(3).write.saveAsTable(table_name)
     _publish_register(spark, lake, [(2022, "1", "SP", "A")])
     with pytest.raises(LakeError, match="not an external table"):
-        register_gold(spark, lake.gold, name)
-    assert spark.table(name).count() == 3
+        register_gold(spark, lake.gold, table_name)
+    assert spark.table(table_name).count() == 3
 
 
-def test_unknown_costs_come_last_among_the_cheapest(spark, lake):
-    name = temporary_table_name(spark)
+def test_unknown_costs_come_last_among_the_cheapest(spark, lake, table_name):
     _store(spark, lake, EXPENSES, "sq_candidato vr_despesa_contratada", [("20", "8"), ("110", "8"), ("3", "-8")])
     votes = [(key, "1", "2") for key in ("20", "110", "3")]
     _store(spark, lake, VOTES, "sq_candidato nr_turno qt_votos_nominais", votes)
     _publish_register(spark, lake, [(2022, key, "SP", "A") for key in ("1", "2", "20", "110", "3")])
-    register_gold(spark, lake.gold, name)
-    cheapest = cheapest_votes(spark, name, limit=4).select("position", "sq_candidato", COST_PER_VOTE)
+    register_gold(spark, lake.gold, table_name)
+    cheapest = cheapest_votes(spark, table_name, limit=4).select("position", "sq_candidato", COST_PER_VOTE)
     assert_rows(cheapest, [(1, "3", -4), (2, "110", 4), (3, "20", 4), (4, "1", None)])
 
 
@@ -97,3 +104,60 @@ def test_an_empty_fact_folder_is_skipped_but_other_trouble_is_raised(spark, lake
     with pytest.raises(Py4JJavaError):
         publish_gold(spark, lake.silver, lake.gold)
     assert files_below(lake.gold) == published
+
+
+def test_a_rebuild_that_fails_while_writing_leaves_the_published_year(spark, lake):
+    _publish_register(spark, lake, [(2022, "1", "SP", "A")])
+    published = files_below(lake.gold)
+    # No folder can have so long a name.
+    with pytest.raises(Py4JJavaError):
+        _publish_register(spark, lake, [(2022, "1", "SP", "A"), (2022, "2", "SP", "x" * 300)])
+    assert files_below(lake.gold) == published
+
+
+def test_a_swap_that_was_stopped_is_finished_by_the_next_run_even_if_that_fails(spark, lake, monkeypatch):
+    def move(spark, source, target, real_move=folders.move):
+        if "_next" in source:
+            raise InterruptedError
+        real_move(spark, source, target)
+
+    _publish_register(spark, lake, [(2022, "old", "SP", "A")])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(folders, "move", move)
+        _publish_register(spark, lake, [(2022, "new", "RJ", "A")])
+    with pytest.raises(Py4JJavaError):
+        _publish_register(spark, lake, [(2022, "doomed", "SP", "x" * 300)])
+    assert_rows(read_gold(spark, lake.gold).select("sq_candidato"), [["new"]])
+
+
+def test_silver_with_counts_and_rounds_as_text_is_accepted(spark, lake):
+    votes = [("1", "1", "5"), ("1", " 01", "2"), ("1", "1º", "70"), ("1", "2", "900"), ("1", "1", "many")]
+    as_text = raw_rows(spark, VOTES, "sq_candidato nr_turno qt_votos_nominais", votes).drop("ano", "ingestion_date")
+    as_text.write.parquet(f"{lake.silver}/{VOTES}/ano=2022")
+    _publish_register(spark, lake, [(2022, "1", "SP", "A")])
+    assert read_gold(spark, lake.gold).first()[TOTAL_VOTES] == 7
+
+
+def test_totals_are_exact_or_null_with_and_without_silver_which_holds_whole_rows(spark, lake, tmp_path, monkeypatch):
+    amounts = {"cents": ["99999999999999,99", "-99999999999999,00"], "huge": ["1e30", "-1e25"]}
+    amounts["reversed"] = ["1e30", "5", "-1e30"]
+    spent = [(key, amount) for key in amounts for amount in amounts[key]]
+    tables = {CANDIDATES: records("sq_candidato", zip(amounts))}
+    tables[EXPENSES] = records("sq_candidato vr_despesa_contratada", spent)
+    for domain in CORE_DOMAINS:
+        write_raw(tmp_path / f"{domain}.parquet", domain, tables.get(domain, []))
+    monkeypatch.setattr(Lake, "temporary", lambda spark: lake)
+
+    for query in (gold_campaign_table, gold_zero_votes_as_one):
+        totals = query(spark, str(tmp_path)).select("sq_candidato", TOTAL_SPENDING)
+        assert_rows(totals, [("cents", Decimal("0.99")), ("huge", None), ("reversed", 5)])
+    for domain in CORE_DOMAINS:
+        assert set(bronze_schema(domain).names) <= set(read_silver(spark, table_path(lake.silver, domain)).columns)
+
+
+def test_a_temporary_table_leaves_the_catalog_but_not_its_files(spark, lake):
+    _publish_register(spark, lake, [(2022, "1", "SP", "A")])
+    with temporary_table(spark) as name:
+        register_gold(spark, lake.gold, name)
+    assert not spark.catalog.databaseExists(name.partition(".")[0])
+    assert read_gold(spark, lake.gold).count() == 1

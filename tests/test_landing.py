@@ -9,11 +9,12 @@ from pyspark import TaskContext
 
 from tallylake.domains import EXPENSES
 from tallylake.errors import LandingError
-from tallylake.plans.landing import land_archives
+from tallylake.plans.landing import land_archives, staging_folder
+from tallylake.runtime.actions import small_table
 from tallylake.sources import archives
 from tallylake.sources.bronze import read_archives
 from tests.downloads import download, write_downloads, zipped
-from tests.support import assert_rows, files_below
+from tests.support import assert_rows, files_below, write_file
 
 
 @pytest.fixture
@@ -128,3 +129,27 @@ def test_archives_in_a_folder_are_opened_where_they_lie(spark, lake, tmp_path):
     report = land_archives(archives.list_archives(spark, str(folder), "vagas", 2018), lake.bronze)
     assert [(row.status, row.file_bytes) for row in report.collect()] == [("landed", 3_000_000)]
     assert list(_contents(lake.bronze).values()) == [b"x" * 3_000_000]
+
+
+def test_an_archive_that_the_storage_withholds_keeps_its_target_and_stops_no_other(spark, lake, tmp_path):
+    # Each download's release and content. The first one's file is missing at first.
+    downloads = [(1, None), (1, _national(b"later")), (2, b"PK"), (2, _national(b"x")[9:]), (2, _national(b"other"))]
+    rows = [(number, release, f"file:{tmp_path}/{number}.zip") for number, (release, _) in enumerate(downloads)]
+    for number, (_, content) in enumerate(downloads[1:], start=1):
+        (tmp_path / f"{number}.zip").write_bytes(content)
+    table = small_table(spark, rows, "id_arquivo bigint, id_remessa bigint, path string")
+    table = table.selectExpr("*", "'vagas' AS dominio", "2022 AS ano", "timestamp_seconds(id_arquivo) AS ts_download")
+
+    with pytest.raises(LandingError, match="1 national files"):
+        land_archives(table, lake.bronze)
+    assert list(_contents(lake.bronze).values()) == [b"other"]
+    (tmp_path / "0.zip").write_bytes(_national(b"first"))
+    land_archives(table, lake.bronze)
+    assert sorted(_contents(lake.bronze).values()) == [b"first", b"other"]
+
+
+def test_a_resumed_run_clears_its_own_staging_and_no_other(land, lake):
+    for run_id in ("mine", "../theirs"):
+        write_file(Path(staging_folder(lake.bronze, run_id), "unfinished"), run_id)
+    land([download(1, _national(b"one"))], run_id="mine")
+    assert sorted(_contents(lake.bronze).values()) == [b"../theirs", b"one"]

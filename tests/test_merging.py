@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallylake.domains import CANDIDATES, EXPENSES
+from tallylake.errors import LakeError
 from tallylake.operators.wide import EXPENSES_FACT, WideSpec
 from tallylake.plans.amendments import current_expenses, merge_expenses
-from tallylake.plans.gold import read_gold
+from tallylake.plans.gold import publish_gold, read_gold
 from tallylake.plans.history import merge_register, read_history
-from tallylake.plans.refresh import apply_load
+from tallylake.plans.refresh import apply_load, seed_state
+from tallylake.plans.silver import publish_silver
 from tallylake.reports.measures import TOTAL_SPENDING
 from tallylake.runtime.actions import concurrently, small_table
 from tallylake.runtime.workspace import new_path
@@ -37,20 +39,32 @@ def _die_while_replacing(rows, table, partition_by):
     raise _Killed
 
 
-def test_upsert_replaces_by_key_and_touches_only_its_years(spark, tmp_path):
+def test_upsert_replaces_by_key_and_writes_only_its_own_rows(spark, tmp_path):
     table = KeyedTable(str(tmp_path), ("ano", "name"), _SCHEMA)
     table.upsert(small_table(spark, [(2018, "a", 1), (2022, "a", 1), (2022, None, 1)], _SCHEMA))
-    kept = {path: time for path, time in files_below(tmp_path).items() if "ano=2018" in path}
+    kept = files_below(tmp_path)
 
     table.upsert(small_table(spark, [(2022, None, 2), (2022, "b", 2)], _SCHEMA))
     table.upsert(small_table(spark, [], _SCHEMA))
     table.insert_missing(small_table(spark, [(2022, "b", 3), (2022, "c", 3)], _SCHEMA))
     assert_rows(table.read(spark), [(2018, "a", 1), (2022, "a", 1), (2022, None, 2), (2022, "b", 2), (2022, "c", 3)])
     assert kept.items() < files_below(tmp_path).items()
+    assert spark.read.parquet(str(tmp_path)).count() == 6
+
+
+def test_compaction_drops_superseded_rows_and_leaves_unchanged_years(spark, tmp_path):
+    table = KeyedTable(str(tmp_path), ("ano", "name"), _SCHEMA, compact_every=3)
+    table.upsert(small_table(spark, [(2018, "a", 1), (2022, "a", 1), (2022, "b", 1)], _SCHEMA))
+    kept = {path: time for path, time in files_below(tmp_path).items() if "ano=2018" in path}
+    for value in (2, 3, 4):
+        table.upsert(small_table(spark, [(2022, "a", value)], _SCHEMA))
+    assert_rows(table.read(spark), [(2018, "a", 1), (2022, "a", 4), (2022, "b", 1)])
+    assert spark.read.parquet(str(tmp_path)).count() == 4
+    assert kept.items() < files_below(tmp_path).items()
 
 
 def test_a_merge_that_was_killed_is_finished_once_by_the_next(spark, tmp_path, monkeypatch):
-    table = KeyedTable(str(tmp_path), ("ano", "name"), _SCHEMA)
+    table = KeyedTable(str(tmp_path), ("ano", "name"), _SCHEMA, compact_every=2)
     table.upsert(small_table(spark, [(2022, "a", 1)], _SCHEMA))
     with monkeypatch.context() as patch, pytest.raises(_Killed):
         patch.setattr(merging, "overwrite_partitions", _die_while_replacing)
@@ -146,3 +160,28 @@ class TestIncrementalGold:
             apply("late", *self.LATE)
         assert apply("late", *self.LATE).count() == 3
         assert_rows(self._published(spark, lake), self.REFRESHED)
+
+    def test_gold_from_silver_takes_loads_only_once_the_state_is_seeded(self, spark, lake, tmp_path, apply):
+        spec, state = WideSpec((EXPENSES_FACT,)), tmp_path / "state"
+        rows = [(year, key, "SP", "100") for year in (2018, 2022) for key in "ab"]
+        silver = {
+            CANDIDATES: clean_rows(spark, CANDIDATES, "ano sq_candidato sg_uf vr_despesa_max_campanha", rows),
+            EXPENSES: clean_rows(spark, EXPENSES, "ano sq_candidato sg_uf vr_despesa_contratada", rows),
+        }
+        publish_silver(silver, lake.silver)
+        publish_gold(spark, lake.silver, lake.gold, spec=spec)
+        late = ([("a", "SP")], [("a", "5"), ("b", "5")])
+        with pytest.raises(LakeError, match="published 2022"):
+            apply("late", *late)
+
+        seed_state(spark, lake.silver, str(state), lake.gold, spec)
+        # The other year's state is spoiled, to show that a load does not read it.
+        for path in state.glob("*/ano=2018/*.parquet"):
+            path.write_bytes(b"no Parquet")
+        apply("late", *late)
+        expected = [(key, "SP", total) for key in "ab" for total in ("100.00", "105.00")]
+        assert_rows(self._published(spark, lake), expected)
+
+        publish_gold(spark, lake.silver, lake.gold, [2022], spec)
+        with pytest.raises(LakeError, match="published 2022"):
+            apply("after a rebuild", *late)

@@ -118,6 +118,16 @@ def test_few_distinct_profiles_each_get_a_cluster(spark, styles):
     assert all(row.distance < 1e-12 for row in clustered)
 
 
+def test_clusters_take_any_number_of_categories(spark):
+    rows = [(str(number % 7), f"category {number}", "1") for number in range(10_003)]
+    expenses = clean_rows(spark, EXPENSES, "sq_candidato ds_origem_despesa vr_despesa_contratada", rows)
+    clustered = cluster_campaigns(expenses).collect()
+    sizes = Counter(row.cluster for row in clustered)
+    assert len(sizes) == 5
+    # The seven profiles have no category in common, and each has 1,429 equal shares.
+    assert all(row.distance == pytest.approx(((1 - 1 / sizes[row.cluster]) / 1429) ** 0.5) for row in clustered)
+
+
 def test_a_planted_anomaly_leads_the_audit_queue(spark):
     keys = [str(number) for number in range(10, 70)]
     votes = [(key, "1", "1" if key == "42" else f"{key}0") for key in keys]

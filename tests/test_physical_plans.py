@@ -11,12 +11,13 @@ from tallylake.operators.joins import lookup
 from tallylake.operators.quality import check_keys, check_rules
 from tallylake.operators.similar_names import near_names
 from tallylake.operators.wide import STANDARD, build_wide
-from tallylake.plans.gold import cheapest_votes, publish_gold, register_gold, temporary_table_name
+from tallylake.plans.gold import cheapest_votes, publish_gold, register_gold
 from tallylake.plans.inputs import raw_tables, read_clean
 from tallylake.plans.silver import clean_tables, publish_silver
 from tallylake.reports.voting import lead_per_town
 from tallylake.sources.bronze import read_raw
 from tallylake.sources.lake import Lake, read_year, table_path
+from tallylake.sources.silver import read_days, read_silver
 from tests.support import files_below, physical_plan, session_settings
 
 
@@ -55,16 +56,26 @@ def test_the_wide_table_shuffles_each_table_once_after_summing_it(spark, publish
     assert "ds_despesa" not in plan and "nm_municipio" not in plan
 
 
+def test_a_day_of_silver_is_read_without_the_others(spark, published):
+    table = table_path(published.silver, VOTES)
+    silver = read_silver(spark, table)
+    arrival = silver.agg(F.max("ingestion_date")).first()[0]
+    plan = physical_plan(silver.where(F.col("ingestion_date") == arrival))
+    assert re.search(rf"PartitionFilters: \[.*ingestion_date#\d+ = {arrival}", plan)
+    own_files = {file for file in silver.inputFiles() if f"={arrival}/" in file}
+    assert set(read_days(spark, table, [arrival]).inputFiles()) == own_files < set(silver.inputFiles())
+
+
 def test_a_small_gold_partition_is_one_file(published):
     folders = [path.rsplit("/", 1)[0] for path in files_below(published.gold)]
     assert len(folders) == len(set(folders)) > 1
 
 
-def test_queries_by_name_prune_partitions_and_never_sort_the_table(spark, published):
-    name = temporary_table_name(spark)
-    register_gold(spark, published.gold, name)
-    assert re.search(r"PartitionFilters: \[.*sg_uf#\d+ = SP", physical_plan(spark.table(name).where("sg_uf = 'SP'")))
-    plan = physical_plan(cheapest_votes(spark, name))
+def test_queries_by_name_prune_partitions_and_never_sort_the_table(spark, published, table_name):
+    register_gold(spark, published.gold, table_name)
+    one_state = spark.table(table_name).where("sg_uf = 'SP'")
+    assert re.search(r"PartitionFilters: \[.*sg_uf#\d+ = SP", physical_plan(one_state))
+    plan = physical_plan(cheapest_votes(spark, table_name))
     assert "TakeOrderedAndProject" in plan and "Exchange" not in plan
 
 

@@ -9,28 +9,12 @@ from tallylake.domains import EXPENSES, RECEIPTS, SEATS, VOTES
 from tallylake.models.regression import fit_vote_elasticities
 from tallylake.reports import compliance, contests, funding, returns, spending, suppliers, voting
 from tallylake.reports.measures import COST_PER_VOTE, TOTAL_ASSETS, TOTAL_SPENDING, TOTAL_VOTES
-from tallylake.runtime.actions import small_table
-from tests.support import assert_rows, clean_rows
-
-_CONTEST = {"ano": 2022, "sg_uf": "SP", "ds_cargo": "DEPUTADO FEDERAL"}
-_CAMPAIGN_TYPES = {
-    "ano": "int",
-    **dict.fromkeys(["sq_candidato", "nm_candidato", "sg_uf", "sg_partido", "ds_cargo", "ds_genero"], "string"),
-    **dict.fromkeys([TOTAL_ASSETS, TOTAL_SPENDING, COST_PER_VOTE], "decimal(15,2)"),
-    TOTAL_VOTES: "bigint",
-}
-
-
-def _campaigns(spark, columns, rows):
-    """Rows of the wide table in one contest, with the keys "0", "1" and so on."""
-    filled = ({**_CONTEST, "sq_candidato": str(key), **dict(zip(columns, row))} for key, row in enumerate(rows))
-    schema = ", ".join(f"{name} {kind}" for name, kind in _CAMPAIGN_TYPES.items())
-    return small_table(spark, [[row.get(name) for name in _CAMPAIGN_TYPES] for row in filled], schema)
+from tests.support import CONTEST, assert_rows, campaign_rows, clean_rows
 
 
 def test_tied_costs_share_a_rank_and_all_appear(spark):
     rows = [(cost, 1, cost) for cost in (1, 2, 2, 2, 3)] + [(0, 5, 0)]
-    cheapest = contests.cheapest_campaigns(_campaigns(spark, [TOTAL_SPENDING, TOTAL_VOTES, COST_PER_VOTE], rows))
+    cheapest = contests.cheapest_campaigns(campaign_rows(spark, [TOTAL_SPENDING, TOTAL_VOTES, COST_PER_VOTE], rows))
     expected = [("0", 1, 5, 2.0), *((key, 2, 5, 2.0) for key in "123")]
     assert_rows(cheapest.select("sq_candidato", "cost_rank", "eligible", "contest_cost"), expected)
 
@@ -40,14 +24,14 @@ def test_tied_costs_share_a_rank_and_all_appear(spark):
     [([0, 0, 0, 8, -5, None], (4, 8, 0.75, 1.0, 1)), ([5] * 4, (4, 20, 0.0, 0.25, 2)), ([0], (1, 0, None, None, None))],
 )
 def test_inequality_of_one_spender_equal_spenders_and_none(spark, amounts, expected):
-    campaigns = _campaigns(spark, [TOTAL_SPENDING], [[amount] for amount in amounts])
-    assert_rows(contests.measure_inequality(campaigns).drop(*_CONTEST), [expected])
+    campaigns = campaign_rows(spark, [TOTAL_SPENDING], [[amount] for amount in amounts])
+    assert_rows(contests.measure_inequality(campaigns).drop(*CONTEST), [expected])
 
 
 def test_equal_quotients_go_to_the_larger_party_and_no_list_is_overdrawn(spark):
     rows = [("SOLO", 900), ("A", 50), ("B", 60), ("B", 30), ("B", 10)]
     seats = clean_rows(spark, SEATS, "sg_uf ds_cargo qt_vaga", [("SP", "DEPUTADO FEDERAL", count) for count in "233"])
-    won = contests.allocate_seats(_campaigns(spark, ["sg_partido", TOTAL_VOTES], rows), seats)
+    won = contests.allocate_seats(campaign_rows(spark, ["sg_partido", TOTAL_VOTES], rows), seats)
     assert_rows(won.select("seat", "sg_partido", "votes"), [(1, "SOLO", 900), (2, "B", 60), (3, "B", 30)])
 
 
@@ -97,14 +81,14 @@ def test_a_known_law_is_recovered_and_an_ill_posed_fit_is_null(spark):
     rows += [("few", *row[1:]) for row in rows[:9]]
     rows += [("collinear", size, size - 1, size % 4 + 1) for size in range(1, 11)]
     rows += [("constant", size, 7, size) for size in range(1, 11)]
-    fits = fit_vote_elasticities(_campaigns(spark, ["ds_cargo", TOTAL_SPENDING, TOTAL_ASSETS, TOTAL_VOTES], rows))
+    fits = fit_vote_elasticities(campaign_rows(spark, ["ds_cargo", TOTAL_SPENDING, TOTAL_ASSETS, TOTAL_VOTES], rows))
     unfitted = [(name, None, None, None) for name in ("few", "collinear", "constant")]
     assert_rows(fits.drop("ano", "n", "intercept"), [("exact", 0.5, 1.0, 1.0), *unfitted])
 
 
 def test_a_constant_measure_is_recognized_although_tasks_round_their_means(spark):
     rows = [(f"office {group}", size, size % 5, 7 + group) for group in range(20) for size in range(1, 90 + 7 * group)]
-    campaigns = _campaigns(spark, ["ds_cargo", TOTAL_SPENDING, TOTAL_ASSETS, TOTAL_VOTES], rows).repartition(7)
+    campaigns = campaign_rows(spark, ["ds_cargo", TOTAL_SPENDING, TOTAL_ASSETS, TOTAL_VOTES], rows).repartition(7)
     assert fit_vote_elasticities(campaigns).dropna(subset="intercept").isEmpty()
 
     same_assets = campaigns.withColumn(TOTAL_ASSETS, campaigns[TOTAL_VOTES] * Decimal("0.01"))
@@ -117,7 +101,7 @@ def test_exactly_thirty_percent_meets_the_gender_quota(spark):
     rows = [("UNKNOWN", None)]
     for party, (women, men) in lists.items():
         rows += [(party, "FEMININO")] * women + [(party, "MASCULINO")] * men
-    checked = compliance.check_gender_quota(_campaigns(spark, ["sg_partido", "ds_genero"], rows))
+    checked = compliance.check_gender_quota(campaign_rows(spark, ["sg_partido", "ds_genero"], rows))
     expected = [("MET", True, 0), ("SHORT", False, 2), ("ONLY", False, 1), ("UNKNOWN", None, 0)]
     assert_rows(checked.select("sg_partido", "compliant", "shortfall"), expected)
 
@@ -125,7 +109,7 @@ def test_exactly_thirty_percent_meets_the_gender_quota(spark):
 def test_a_front_candidacy_is_measured_against_its_rivals_only(spark):
     grants = [(key, "FUNDO ESPECIAL", amount) for key, amount in [("0", "900"), ("1", "100")]]
     suspects = compliance.find_front_candidacies(
-        _campaigns(spark, [TOTAL_VOTES], [[0], [60], [40]]),
+        campaign_rows(spark, [TOTAL_VOTES], [[0], [60], [40]]),
         clean_rows(spark, RECEIPTS, "sq_candidato ds_fonte_receita vr_receita", grants),
     )
     assert_rows(suspects.select("sq_candidato", "funds_per_vote", "rivals_funds_per_vote"), [("0", 900.0, 1.0)])
