@@ -4,12 +4,13 @@ import hashlib
 from collections import Counter
 
 from tallylake.audits.landed_files import archive_file_gate, archive_header_report
+from tallylake.audits.redownloads import skipped_download_changes
 from tallylake.crosscheck import sql_file, sql_for, with_shared_definitions
 from tallylake.domains import COLUMNS, EXPENSES
 from tallylake.plans.landing import ingest_archives_to_bronze
 from tallylake.plans.runs import archives_to_gold, year_run_with_gate
 from tallylake.plans.silver import silver_expenses, silver_from_landed_files
-from tests.downloads import Landing, land_one_by_one, write_unpacked_tables
+from tests.downloads import Landing, download, land_one_by_one, write_downloads, write_unpacked_tables, zipped
 from tests.support import assert_matches_sql, assert_rows
 
 _NO_VALUE = (None, "#NULO", "#NULO#", "#NE")
@@ -81,3 +82,30 @@ def test_file_gate_judges_every_file(spark, data_dir):
         accepted = (verdict in ("passed", "no_key"), verdict == "passed")
         expected.append((file.archive, file.domain, file.year, key, count, null_keys, verdict, *accepted))
     assert_rows(archive_file_gate(spark, data_dir), expected)
+
+
+def test_skipped_downloads_are_compared_record_by_record(spark, data_dir):
+    def records(file: Landing) -> Counter:
+        return Counter(frozenset(field for field in record.items() if field[1] is not None) for record in file.records)
+
+    landed = {(file.domain, file.year, file.release): file for file in _landed_files(data_dir)}
+    expected = []
+    for one, alone in zip(land_one_by_one(data_dir), land_one_by_one(data_dir, skip=False)):
+        if one.status == "skipped":
+            first = landed[one.domain, one.year, one.release]
+            own, theirs = records(alone), records(first)
+            verdict = "identical" if alone.content == first.content else "same_records" if own == theirs else "changed"
+            found = (verdict, (own & theirs).total(), (own - theirs).total(), (theirs - own).total())
+            found = ("unusable", None, None, None) if alone.content is None else found
+            expected.append((one.archive, one.domain, one.year, one.release, first.archive, *found))
+    assert_rows(skipped_download_changes(spark, data_dir), expected)
+
+
+def test_layout_never_makes_a_download_differ_but_repeats_and_case_do(spark, tmp_path):
+    reordered = b'"b";C; a ;A\r\n;;2;9\r\n"x";;1\r\nx;"";1\r\n'
+    files = [b"A;B\n1;x\n1;x\n2;\n", reordered, b"A;B\n1;x\n1;X\n2;\n2;\n", b""]
+    archives = [*(zipped({"x_BRASIL.csv": content}) for content in (*files, files[0])), b"no zip"]
+    data_dir = write_downloads(tmp_path, [download(number, content) for number, content in enumerate(archives)])
+    expected = [(1, "same_records", 3, 0, 0), (2, "changed", 2, 2, 1), (3, "changed", 0, 0, 3)]
+    expected += [(4, "identical", 3, 0, 0), (5, "unusable", None, None, None)]
+    assert_rows(skipped_download_changes(spark, data_dir).drop("dominio", "ano", "id_remessa", "landed_id"), expected)

@@ -5,14 +5,15 @@ import os
 import subprocess
 import sys
 from decimal import Decimal
+from operator import attrgetter
 from pathlib import Path
 
 import pytest
 
 import tallylake
-from tallylake.cli import clean, gold, land, quality, report, run
+from tallylake.cli import clean, compact, gold, land, quality, report, run
 from tallylake.domains import ASSETS, CANDIDATES, EXPENSES, SEATS, VOTES
-from tallylake.plans.gold import read_gold, temporary_table_name
+from tallylake.plans.gold import read_gold
 from tallylake.sources.lake import Lake
 from tests.downloads import zipped
 from tests.support import assert_rows, files_below, write_file
@@ -53,7 +54,7 @@ def _with_names(text: str) -> str:
     return "\n".join([f"{header};NM_CANDIDATO", *(f"{line};X" for line in lines)])
 
 
-def test_separate_commands_meet_only_in_folders(spark, lake, tmp_path):
+def test_separate_commands_meet_only_in_folders(spark, lake, tmp_path, table_name):
     _write_bronze(lake, _FILES)
     for domain in _FILES:
         assert clean.main([f"--domain={domain}", "--year=2022", *_buckets(lake, "bronze", "silver")]) == 0
@@ -61,9 +62,11 @@ def test_separate_commands_meet_only_in_folders(spark, lake, tmp_path):
     assert gold.main(["--year=2022", *_buckets(lake, "silver", "gold")]) == 0
     assert_rows(read_gold(spark, lake.gold), _CAMPAIGNS)
 
-    name = temporary_table_name(spark)
-    assert gold.main(["--year=2022", "--zero_votes_as_one", f"--table={name}", *_buckets(lake, "silver", "gold")]) == 0
-    assert_rows(spark.sql(f"SELECT sq_candidato, custo_por_voto_reais FROM {name}"), [("1", 10), ("2", 50), ("3", 0)])
+    assert compact.main(_buckets(lake, "silver")) == 0
+    options = ["--year=2022", "--zero_votes_as_one", f"--table={table_name}"]
+    assert gold.main([*options, *_buckets(lake, "silver", "gold")]) == 0
+    costs = spark.sql(f"SELECT sq_candidato, custo_por_voto_reais FROM {table_name}")
+    assert_rows(costs, [("1", 10), ("2", 50), ("3", 0)])
 
     output = str(tmp_path / "conflicts")
     arguments = ["--report=candidate_key_conflicts", f"--output={output}", *_buckets(lake, "silver", "gold")]
@@ -72,24 +75,53 @@ def test_separate_commands_meet_only_in_folders(spark, lake, tmp_path):
     assert_rows(spark.read.csv(output, header=True).select("sq_candidato", "row_count"), [("1", "2")])
 
 
-def test_a_run_publishes_good_years_and_signals_the_stopped_ones(spark, lake, caplog):
+def test_a_run_publishes_good_years_and_signals_the_stopped_ones(spark, lake, caplog, table_name):
     named = {**_FILES, VOTES: _with_names(_FILES[VOTES]), EXPENSES: _with_names(_FILES[EXPENSES])}
     _write_bronze(lake, {**named, ASSETS: "SQ_CANDIDATO\n"}, 2014)
     _write_bronze(lake, {**named, ASSETS: _FILES[ASSETS] + "1;-2\n"}, 2018)
     _write_bronze(lake, named, 2022)
-    name = temporary_table_name(spark)
-    arguments = [f"--table={name}", *_buckets(lake, "bronze", "silver", "gold")]
+    arguments = [f"--table={table_name}", *_buckets(lake, "bronze", "silver", "gold")]
 
     assert run.main(arguments) == 1
     assert f"2014: clean_failed; {ASSETS} of 2014: failed_empty" in caplog.text
     assert f"2018: quality_failed; {ASSETS}: vr_bem_candidato breaks non_negative" in caplog.text
-    first = spark.table(name).collect()
-    assert_rows(read_gold(spark, lake.gold).drop("total_qt_votos_nominais_validos"), _CAMPAIGNS)
+    first = spark.table(table_name).collect()
+    assert_rows(read_gold(spark, lake.gold), _CAMPAIGNS)
 
     _write_bronze(lake, {SEATS: "SG_UF;DS_CARGO;QT_VAGA\nSP;PREFEITO;1\n"})
     assert run.main([*arguments, "--year=2022", f"--also={SEATS}"]) == 0
     assert files_below(Path(lake.silver, SEATS))
-    assert_rows(spark.table(name), first)
+    assert_rows(spark.table(table_name), first)
+
+
+def test_a_run_from_archives_takes_its_columns_from_the_files_in_any_layout(spark, tmp_path, table_name):
+    files = {**_FILES, VOTES: _FILES[VOTES].replace("_NOMINAIS", ";CD_NOVO")}
+    files[EXPENSES] = _FILES[EXPENSES].replace("_CONTRATADA", "")
+    for domain, text in files.items():
+        folder = tmp_path / "downloads" / domain / "ano=2022"
+        folder.mkdir(parents=True)
+        (folder / "all.zip").write_bytes(zipped({"despesas_contratadas_BRASIL.csv": text.encode("iso-8859-1")}))
+    lake = Lake(f"{tmp_path}/lake/{{domain}}/raw", f"{tmp_path}/lake/{{domain}}/silver", f"{tmp_path}/gold")
+    arguments = [f"--archives={tmp_path}/downloads", f"--table={table_name}"]
+
+    assert run.main([*arguments, *_buckets(lake, "bronze", "silver", "gold")]) == 0
+    assert read_gold(spark, lake.gold).columns[-3:-1] == ["total_vr_despesa", "total_qt_votos"]
+    assert_rows(read_gold(spark, lake.gold), _CAMPAIGNS)
+    votes = spark.read.parquet(f"{tmp_path}/lake/{VOTES}/silver/ano=2022")
+    assert "cd_novo" in votes.columns
+    assert quality.main([f"--date={votes.first().ingestion_date}", *_buckets(lake, "silver")]) == 0
+
+
+def test_a_year_that_fails_later_keeps_its_gold_unless_rules_are_only_reported(spark, lake, caplog, table_name):
+    arguments = [f"--table={table_name}", *_buckets(lake, "bronze", "silver", "gold")]
+    _write_bronze(lake, {**_FILES, ASSETS: _FILES[ASSETS] + "9;-2\n"})
+    assert run.main([*arguments, "--report_only"]) == 0
+    assert f"2022: published; {ASSETS}: vr_bem_candidato breaks non_negative" in caplog.text
+
+    _write_bronze(lake, {**_FILES, CANDIDATES: _FILES[CANDIDATES].replace("DS_GENERO", "OUTRA")})
+    assert run.main(arguments) == 1
+    assert f"2022: gold_failed; {CANDIDATES} lacks ds_genero" in caplog.text
+    assert_rows(read_gold(spark, lake.gold), _CAMPAIGNS)
 
 
 def test_landing_fails_until_a_download_is_good(spark, lake, tmp_path):
@@ -111,7 +143,7 @@ def test_commands_fail_on_an_empty_lake_and_write_nothing(spark, lake, tmp_path)
     assert not files_below(tmp_path)
 
 
-@pytest.mark.parametrize("command", [clean, gold, land, quality, report, run], ids=lambda module: module.__name__)
+@pytest.mark.parametrize("command", [clean, compact, gold, land, quality, report, run], ids=attrgetter("__name__"))
 def test_missing_arguments_are_rejected(command):
     with pytest.raises(SystemExit) as ended:
         command.main([])
