@@ -8,9 +8,9 @@ kept and doubt inside it is settled in favour of the text.
 
 import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from enum import Enum
+from enum import Enum, IntEnum
 from html.parser import HTMLParser
 from itertools import accumulate
 from typing import NamedTuple
@@ -49,16 +49,19 @@ _ITEMS = frozenset("dd dt li td th".split())
 # Words in a class, id or role that name a page's furniture, and those after which a class only describes a state.
 _FURNITURE_NAMES = frozenset(
     """
-    ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup
-    promo related replies reply share sidebar social sponsor sponsored subscribe topbar widget
+    ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment comments complementary
+    consent contentinfo cookie cookies foot footer gdpr header login masthead menu modal nav navbar navigation
+    newsletter notice pagination popup promo related replies reply search share side sidebar signup social sponsor
+    sponsored subscribe toolbar topbar topnav widget
     """.split()
 )
 _STATE_NAMES = frozenset("category has no tag with without".split())
-_ARTICLE_NAME = re.compile(r"article|main|(article|entry|main|post|story)[-_]*(body|content|text)", re.IGNORECASE)
+_MAIN_NAME = re.compile(r"content|entry|main|post|story|(main|page)[-_]*(body|content|text)", re.IGNORECASE)
+_ARTICLE_NAME = re.compile(r"article|(article|entry|post|story)[-_]*(body|content|header|text)", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
+_FAIR_SHARE = 0.2
 
 
 @dataclass(frozen=True)
@@ -90,8 +93,9 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The main text of one page."""
     judged = [_Judged(block, _judge_alone(block, rules)) for block in _BlockReader().read(html)]
-    article = [entry for entry in judged if entry.block.place.article and not entry.block.place.furniture]
-    kept = _settle_article(article) or _settle_page(judged)
+    article = _marked_article(judged)
+    outside_furniture = [entry._replace(label=_Label.BAD) if entry.block.place.wrapped else entry for entry in judged]
+    kept = _settle_article(article) if article else _settle_page(outside_furniture)
     return "\n".join(block.text for block in kept)
 
 
@@ -105,19 +109,28 @@ class _Label(Enum):
     BAD, DOUBTFUL, LIKELY, GOOD = range(4)
 
 
+class _Region(IntEnum):
+    PAGE, MAIN, ARTICLE = range(3)
+
+
 class _Place(NamedTuple):
-    """What the open elements say about text in them. Elements that hold blocks are numbered."""
+    """What the open elements say about text in them. Elements that hold blocks are numbered.
+
+    ``furniture`` counts from where the region starts. A region that itself lies in furniture is ``wrapped``.
+    """
 
     block_tag: str = "body"
     block_number: int = 0
     parent_number: int = 0
     furniture: str = ""
-    article: bool = False
+    region: _Region = _Region.PAGE
+    wrapped: bool = False
     link: bool = False
     unseen: bool = False
 
 
 class _Block(NamedTuple):
+    position: int
     text: str
     link_density: float
     place: _Place
@@ -130,10 +143,10 @@ class _Judged(NamedTuple):
 
 def _judge_alone(block: _Block, rules: BlockRules) -> _Label:
     text, place = block.text, block.place
-    if place.furniture or ("©" in text and len(text) <= rules.long and not place.article):
+    if place.furniture or ("©" in text and len(text) <= rules.long and not place.region):
         return _Label.BAD
     if block.link_density > rules.link_density:
-        is_prose = place.article and (place.block_tag == "p" or place.block_tag in _HEADINGS)
+        is_prose = place.region and (place.block_tag == "p" or place.block_tag in _HEADINGS)
         return _Label.DOUBTFUL if is_prose else _Label.BAD
     if len(text) < rules.short:
         return _Label.DOUBTFUL
@@ -145,6 +158,32 @@ def _judge_alone(block: _Block, rules: BlockRules) -> _Label:
     return _Label.LIKELY if density >= rules.few_stop_words or len(text) > rules.long else _Label.DOUBTFUL
 
 
+def _marked_article(judged: Sequence[_Judged]) -> list[_Judged]:
+    """The blocks of the narrowest marked region that has the title or a fair share of the text around it.
+
+    So a teaser is not taken for the article. A region inside furniture counts only if the title is in such a one.
+    """
+
+    def has_title(entries: Iterable[_Judged]) -> bool:
+        return any(block.place.block_tag == "h1" for block, _ in entries)
+
+    def amount(entries: Iterable[_Judged]) -> int:
+        return sum(len(block.text) for block, label in entries if label is not _Label.BAD)
+
+    visible = [entry for entry in judged if not entry.block.place.furniture]
+    around = [entry for entry in visible if not entry.block.place.wrapped]
+    if has_title(visible) and not has_title(around):
+        around = visible
+    chosen = []
+    for region in (_Region.MAIN, _Region.ARTICLE):
+        inside = [entry for entry in around if entry.block.place.region >= region]
+        if inside and (has_title(inside) or amount(inside) >= _FAIR_SHARE * amount(around)):
+            # A title may stand in the main region, ahead of the element that holds the article's body.
+            titles = [] if has_title(inside) else [entry for entry in chosen if has_title([entry])]
+            chosen = around = sorted(titles + inside, key=lambda entry: entry.block.position)
+    return chosen
+
+
 def _neighbours(judged: Sequence[_Judged], edge: _Label) -> zip:
     """Each block with the nearest decided ones before and after it. The ends of the list have the label ``edge``."""
 
@@ -255,23 +294,23 @@ class _BlockReader(HTMLParser):
             return place
         names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role", "itemprop")).split()
         is_main = tag == "main" or attributes.get("role") == "main"
-        named_furniture = not is_main and tag not in _HEADINGS and any(map(_names_furniture, names))
+        kinds = set() if is_main or tag in _HEADINGS else set().union(*map(_furniture_kinds, names))
         hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
-        if tag in _UNSEEN or hidden or (named_furniture and tag not in _BLOCKS):
+        if tag in _UNSEEN or hidden or (kinds and tag not in _BLOCKS and not self.open_tags["pre"]):
             return place._replace(unseen=True)
         if tag not in _BLOCKS:
             return place._replace(link=True) if tag == "a" and "href" in attributes else place
 
-        furniture = place.furniture
-        is_article = is_main or tag == "article" or any(map(_ARTICLE_NAME.fullmatch, names))
-        is_title = tag in _HEADINGS and place.article and furniture == "header"
-        if is_main or is_title or (is_article and furniture == "form"):
-            furniture = ""
-        if named_furniture or tag in _FURNITURE:
-            furniture = furniture or tag
+        region = _Region.MAIN if is_main or any(map(_MAIN_NAME.fullmatch, names)) else _Region.PAGE
+        if tag == "article" or any(map(_ARTICLE_NAME.fullmatch, names)):
+            region = _Region.ARTICLE
+        if region and not place.region:
+            place = place._replace(furniture="", wrapped=bool(place.furniture) and not is_main)
+        is_title = tag in _HEADINGS and place.region and place.furniture == "header"
+        furniture = "" if is_title else place.furniture or " ".join(sorted(kinds | _FURNITURE & {tag}))
         self.numbered += 1
-        numbers = (self.numbered, place.block_number)
-        return _Place(tag, *numbers, furniture, place.article or is_article, place.link, place.unseen)
+        numbers = {"block_number": self.numbered, "parent_number": place.block_number}
+        return place._replace(block_tag=tag, furniture=furniture, region=max(region, place.region), **numbers)
 
     def _close(self, tag: str) -> None:
         closed = None
@@ -283,10 +322,10 @@ class _BlockReader(HTMLParser):
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self.parts).split()):
-            self.blocks.append(_Block(text, self.linked / len(text), self.place))
+            self.blocks.append(_Block(len(self.blocks), text, self.linked / len(text), self.place))
         self.parts, self.linked, self.after_break = [], 0, False
 
 
-def _names_furniture(name: str) -> bool:
+def _furniture_kinds(name: str) -> set[str]:
     words = {word.lower() for word in _NAME_WORD.findall(name)}
-    return bool(words & _FURNITURE_NAMES) and not words & _STATE_NAMES
+    return set() if words & _STATE_NAMES else words & _FURNITURE_NAMES

@@ -67,6 +67,26 @@ def test_a_marked_article_keeps_all_its_text_and_nothing_beside_it():
     assert main_text(page) == "Title\nx | y | z\nA link\n1\n2"
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<div class="layout-sidebar"><article><h1>Title</h1><p>{_PROSE}<div class="ad">Buy</div></article></div>',
+        f"<main><div>You are here</div><article><h1>Title</h1><p>{_PROSE}</article><div>{_PROSE}</div></main>",
+        f'<main><h1>Title</h1><p>5 minutes to read</p><div class="entry-content"><p>{_PROSE}</div></main>',
+        f'<div id="header"><h1>Gazette</h1></div><div id="content"><h1>Title</h1>{_PROSE}</div><div>{_PROSE}</div>',
+        f"<div><h1>Title</h1><p>{_PROSE}</div>{_LINKS}<article>A teaser</article>",
+        f'<div class="post-header"><h1>Title</h1>By someone</div><div class="post-body">{_PROSE}</div>',
+    ],
+    ids=["misnamed wrapper", "article in main", "title before body", "named by id", "teaser", "header and body"],
+)
+def test_the_narrowest_believable_region_is_the_article(page):
+    assert main_text(page) == f"Title\n{_PROSE}"
+
+
+def test_comments_in_code_are_text():
+    assert main_text('<article><pre>x = 1 <span class="comment"># one</span></pre></article>') == "x = 1 # one"
+
+
 def test_references_white_space_and_inline_markup():
     page = "<main><p> a&amp;b\n\t&lt;p&gt;&nbsp;caf&eacute; &#x1F600; "
     page += "un<b>bro</b>ken<br>line<br> <br>next &amp;lt; &copy"

@@ -7,7 +7,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallylake.llm import ragged, words
+from tallylake.llm import words
 
 _TEXTS = st.lists(st.text("aAbé \t\n\v.\0 ", max_size=40), min_size=1, max_size=6)
 
