@@ -72,21 +72,21 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _components(prefixes: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """``node`` and a ``label`` for its component, for every set with a link.
 
-    A set proposes only its best few pairs per tile. If any were held back, the slots that are still not one
-    component are searched again with a larger quota, until none are.
+    A set proposes only its best few pairs per tile. A slot in which any were held back is searched again with a
+    larger quota, unless it has become one component, and so on until none are.
     """
     links = _follow_pivots(prefixes, sets, similarity)
-    labels, quota, held_back = links.toDF("node", "label"), similarity.crowd, True
-    entries = _entries(_with_weights(prefixes, labels))
-    while held_back:
+    entries, quota = _entries(_with_weights(prefixes, links.toDF("node", "label"))), similarity.crowd
+    while True:
         entries = materialize(_unsettled(entries))
         candidates = materialize(_search_tiles(entries, sets, similarity, quota))
-        if not candidates.isEmpty() or quota == similarity.crowd:
-            links = links.union(_verified(candidates.select("src", "dst").distinct(), sets, similarity))
-            labels = materialize(connected_components(links).toDF("node", "label"))
-        held_back, quota = not candidates.where("held_back").isEmpty(), quota * _QUOTA_GROWTH
-        entries = _with_weights(entries.drop("label", "weight", "is_major"), labels)
-    return labels
+        links = links.union(_verified(candidates.select("src", "dst").distinct(), sets, similarity))
+        labels = materialize(connected_components(links).toDF("node", "label"))
+        unfinished = candidates.where("held_back").select("slot")
+        if unfinished.isEmpty():
+            return labels
+        entries = lookup(entries.drop("label", "weight", "is_major"), unfinished.distinct(), ["slot"], "left_semi")
+        entries, quota = materialize(_with_weights(entries, labels)), quota * _QUOTA_GROWTH
 
 
 def _entries(prefixes: DataFrame) -> DataFrame:
@@ -145,7 +145,7 @@ def _unsettled(entries: DataFrame) -> DataFrame:
 
 
 def _search_tiles(entries: DataFrame, sets: DataFrame, similarity: Similarity, quota: int) -> DataFrame:
-    """Pairs ``src`` and ``dst`` that pass the bitmap bound, and whether others of ``src`` were ``held_back``.
+    """Pairs ``src`` and ``dst`` that pass the bitmap bound, and whether their ``slot`` has ``held_back`` others.
 
     A slot's sets are dealt into sides, those of its heaviest label last. A tile is two sides, or one against
     itself, and the sides of that label need not meet each other.
@@ -171,18 +171,19 @@ def _search_tiles(entries: DataFrame, sets: DataFrame, similarity: Similarity, q
     hand = F.signum(side - F.col("opposite")).alias("hand")
     member = F.struct(hand, "node", "label", "size", "reach", "n_shared", "bitmap")
     tiles = placed.groupBy("slot", F.least("side", "opposite"), F.greatest("side", "opposite"))
-    tiles = tiles.agg(F.sort_array(F.collect_list(member)).alias("members")).select("members")
+    tiles = tiles.agg(F.sort_array(F.collect_list(member)).alias("members")).select("slot", "members")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _promising_pairs(batch["members"], similarity.percent, quota)
+            yield from _promising_pairs(batch, similarity.percent, quota)
 
-    return tiles.mapInArrow(search, "src bigint, dst bigint, held_back boolean")
+    return tiles.mapInArrow(search, "slot bigint, src bigint, dst bigint, held_back boolean")
 
 
-def _promising_pairs(tiles: pa.ListArray, percent: int, quota: int) -> Iterator[pa.RecordBatch]:
+def _promising_pairs(tiles: pa.RecordBatch, percent: int, quota: int) -> Iterator[pa.RecordBatch]:
     """In each tile, sets of ``hand`` -1 are held against those of hand 1, and those of hand 0 against each other."""
-    members, counts = tiles.flatten(), tiles.value_lengths().to_numpy().astype(np.int64)
+    members, counts = tiles["members"].flatten(), tiles["members"].value_lengths().to_numpy().astype(np.int64)
+    slot = np.repeat(tiles["slot"].to_numpy(), counts)
     hand, node, label, size, reach, shared = (field.to_numpy() for field in members.flatten()[:-1])
     bitmaps = np.frombuffer(b"".join(members.field("bitmap").to_pylist()), np.uint64).reshape(len(members), -1)
 
@@ -201,7 +202,8 @@ def _promising_pairs(tiles: pa.ListArray, percent: int, quota: int) -> Iterator[
         proposals = np.unique(i[passed], return_counts=True)[1]
         chosen = passed[ragged.ranks(proposals) < quota]
         held_back = np.repeat(proposals > quota, proposals.clip(max=quota))
-        yield pa.record_batch({"src": node[i[chosen]], "dst": node[j[chosen]], "held_back": held_back})
+        i, j = i[chosen], j[chosen]
+        yield pa.record_batch({"slot": slot[i], "src": node[i], "dst": node[j], "held_back": held_back})
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
