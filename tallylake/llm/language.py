@@ -20,6 +20,7 @@ from tallylake.runtime.workspace import materialize, passing_tables
 UNDETERMINED = "und"
 
 _LONGEST_GRAM = 3
+_STRETCH = 1 << 19
 _CLUSTERING_ROUNDS = 5
 _MODEL_BYTES = 512 << 20
 # Texts are compared with others of like size: these are the base-2 logarithms of their numbers of n-grams.
@@ -150,7 +151,21 @@ def _held_out() -> Column:
 
 
 def _grams(points: np.ndarray, lengths: np.ndarray, features: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Tallies of each text's hashed n-grams within words, a word's edges included.
+    """Tallies of each text's hashed n-grams. A very long text is counted in stretches that end with a word."""
+    if lengths.max() <= _STRETCH:
+        return ragged.tallies(*_hashed_grams(points, lengths, features))
+    tallied = []
+    for text in ragged.groups(points, lengths):
+        ends = np.flatnonzero(text == words.SPACE) + 1
+        stretches = np.split(text, ends[:-1][np.diff(ends // _STRETCH) > 0])
+        hashed = (_hashed_grams(stretch, np.array([len(stretch)]), features)[0] for stretch in stretches)
+        repeats = sum(np.bincount(grams, minlength=features) for grams in hashed)
+        tallied.append((np.flatnonzero(repeats), repeats[repeats > 0], [np.count_nonzero(repeats)]))
+    return tuple(map(np.concatenate, zip(*tallied)))
+
+
+def _hashed_grams(points: np.ndarray, lengths: np.ndarray, features: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's n-grams within words, a word's edges included, and their number.
 
     Words with a digit are numbers or codes, and say nothing about the language.
     """
@@ -168,7 +183,7 @@ def _grams(points: np.ndarray, lengths: np.ndarray, features: int) -> tuple[np.n
         running = (running[:reach] ^ (running[:reach] >> 15) ^ points[extra : extra + reach]) * _MULTIPLIER
         hashes[:reach, extra] = running >> 33 - features.bit_length()
         valid[:reach, extra] = in_word[extra // 2 :][:reach] | in_word[(extra + 1) // 2 :][:reach]
-    return ragged.tallies(hashes[valid], ragged.sums(valid.ravel(), lengths * _LONGEST_GRAM))
+    return hashes[valid], ragged.sums(valid.ravel(), lengths * _LONGEST_GRAM)
 
 
 def _size_class(grams: np.ndarray) -> np.ndarray:

@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tallylake.llm import language
 from tallylake.llm.corpus import in_fold, labelled_sample, read_table
 from tallylake.llm.language import (
     drop_unidentified,
@@ -67,6 +68,13 @@ def test_short_long_and_coded_texts_are_kept(spark, model):
     assert [row[:2] for row in verdicts] == [("aa", False)] * 4
 
 
+def test_counting_in_stretches_changes_no_score(model, monkeypatch):
+    texts = [f"{_text(5, 'aeikmnt')} x1 {'o' * 99}".encode(), b"", b"tinka"]
+    whole = model.verdicts(texts)["lang_score"]
+    monkeypatch.setattr(language, "_STRETCH", 16)
+    assert (model.verdicts(texts)["lang_score"] == whole).all()
+
+
 def test_text_without_a_letter_is_undetermined(spark, model):
     assert model.languages == ["aa", "bb"]
     assert set(map(tuple, _verdicts(spark, model, [None, "", " \n", "12 + 3"]))) == {("und", True, 0.0)}
