@@ -10,11 +10,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.llm import ragged, words
 from tallylake.llm.corpus import in_fold, labelled_sample, measured, read_table, with_measures
+from tallylake.operators.joins import lookup
 from tallylake.runtime.workspace import materialize, passing_tables
 
 UNDETERMINED = "und"
@@ -74,6 +76,7 @@ class LanguageModel:
         }
 
 
+@passing_tables()
 def train_languages(docs: DataFrame, settings: LanguageSettings = LanguageSettings()) -> LanguageModel:
     """Fit a model to the documents whose ``lang`` is not null. Document frequencies are counted over all of them."""
     labelled = docs.select("doc_id", "text", F.col("lang").cast("string")).where(F.col("lang").isNotNull())
@@ -83,14 +86,13 @@ def train_languages(docs: DataFrame, settings: LanguageSettings = LanguageSettin
         centroids, typical = _fit_language(sample.sort_by("doc_id")["text"], idf, settings)
         return pa.table({"lang": sample["label"][:1], "centroids": [centroids.ravel()], "typical": [typical]})
 
-    with passing_tables():
-        sample = labelled_sample(labelled, labelled, "lang", settings.rows_per_language, settings.seed)
-        fitted = sample.groupBy("label").applyInArrow(fit, "lang string, centroids array<float>, typical array<double>")
-        fitted = materialize(fitted.where(F.array_max("typical") > 0))
-        if fitted.count() * settings.centroids * idf.nbytes > _MODEL_BYTES:
-            raise ValueError("The model is too large to send to every task: lower feature_bits or centroids.")
-        table = fitted.toArrow().sort_by("lang")
+    sample = labelled_sample(labelled, labelled, "lang", settings.rows_per_language, settings.seed)
+    fitted = sample.groupBy("label").applyInArrow(fit, "lang string, centroids array<float>, typical array<double>")
+    fitted = materialize(fitted.where(F.array_max("typical") > 0))
+    if fitted.count() * settings.centroids * idf.nbytes > _MODEL_BYTES:
+        raise ValueError("The model is too large to send to every task: lower feature_bits or centroids.")
 
+    table = fitted.toArrow().sort_by("lang")
     centroids = ragged.from_lists(table["centroids"])[0].reshape(len(table), len(idf), settings.centroids)
     typical = ragged.from_lists(table["typical"])[0].reshape(len(table), len(_SIZE_CLASSES))
     return LanguageModel(table["lang"].to_pylist(), idf, centroids.swapaxes(0, 1).copy(), settings.tolerance * typical)
@@ -191,20 +193,30 @@ def _size_class(grams: np.ndarray) -> np.ndarray:
 
 
 def _inverse_frequencies(docs: DataFrame, features: int) -> np.ndarray:
-    """The smoothed inverse document frequency of each feature. The texts are counted as one further feature."""
+    """The smoothed inverse document frequency of each feature, with all languages weighing the same.
+
+    Otherwise the n-grams of the largest language would count least, and it would lose every mixed text.
+    """
 
     def count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bearers = np.zeros(features + 1, np.int64)
-        for piece in (piece for batch in batches for piece in words.pieces(batch["text"])):
-            bearers[:-1] += np.bincount(_grams(*words.folded(piece), features)[0], minlength=features)
-            bearers[-1] += len(piece)
-        yield pa.record_batch({"feature": np.flatnonzero(bearers), "bearers": bearers[bearers > 0]})
-
-    counts = docs.select("text").mapInArrow(count_features, "feature bigint, bearers bigint")
-    totals = counts.groupBy("feature").agg(F.sum("bearers").alias("bearers")).toArrow()
-    bearers = np.zeros(features + 1)
-    bearers[totals["feature"].to_numpy()] = totals["bearers"].to_numpy()
-    return (1 + np.log((1 + bearers[-1]) / (1 + bearers[:-1]))).astype(np.float32)
+        for batch in batches:
+            for lang in batch["lang"].unique():
+                texts = batch["text"].filter(pc.equal(batch["lang"], lang))
+                grams = (_grams(*words.folded(piece), features)[0] for piece in words.pieces(texts))
+                # The texts themselves are counted as one further feature.
+                bearers = np.append(sum(np.bincount(own, minlength=features) for own in grams), len(texts))
+                found = np.flatnonzero(bearers)
+                yield pa.record_batch({"lang": pa.repeat(lang, len(found)), "feature": found, "texts": bearers[found]})
+
+    counts = docs.select("lang", "text").mapInArrow(count_features, "lang string, feature bigint, texts bigint")
+    counts = materialize(counts.groupBy("lang", "feature").agg(F.sum("texts").alias("texts")))
+    sizes = counts.where(F.col("feature") == features).select("lang", F.col("texts").alias("size"))
+    share = (F.col("texts") / F.col("size")).cast("decimal(18,17)")
+    totals = lookup(counts, sizes, ["lang"]).groupBy("feature").agg(F.sum(share).cast("double"), F.sum("texts"))
+    found, summed_shares, texts = (column.to_numpy() for column in totals.toArrow().columns)
+    shares, all_texts = np.bincount(found, summed_shares, features + 1), texts.max(initial=0)
+    bearers = shares[:-1] / max(shares[-1], 1) * all_texts
+    return (1 + np.log((1 + all_texts) / (1 + bearers))).astype(np.float32)
 
 
 def _fit_language(texts: pa.ChunkedArray, idf: np.ndarray, settings: LanguageSettings) -> tuple[np.ndarray, np.ndarray]:
