@@ -8,7 +8,7 @@ there are enough bands for the least similar window that can still hold a match.
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 from typing import NamedTuple
@@ -159,6 +159,8 @@ class _Group:
 def _index(wordings: Sequence[tuple[str, str]], containment: float, miss_rate: float) -> list[_Group]:
     if sum(len(text.encode()) for _, text in wordings) > _TEMPLATE_BYTES:
         raise ValueError("The templates are too large to send to every task: scan with one part of them at a time.")
+    if not (0 < containment <= 1 and 0 < miss_rate < 1):
+        raise ValueError("Containment and miss rate are shares above zero.")
     by_stride: dict[int, list[_Template]] = {}
     for name, text in wordings:
         found = words.folded_words([text.encode()])
@@ -182,8 +184,8 @@ def _best_fits(matches: Iterable[_Match]) -> list[_Match]:
     return sorted(kept, key=lambda match: match.first_word)
 
 
-def _character_spans(found: words.Words, texts: list[bytes]):
-    """A function from a match to its first and last characters' bounds. Folding keeps each character's place."""
+def _character_spans(found: words.Words, texts: list[bytes]) -> Callable[[_Match], list[int]]:
+    """A function from a match to its start and end in its text's characters. Folding keeps each character's place."""
     continuations = np.flatnonzero(np.frombuffer(found.data, np.uint8) >> 6 == 0b10)
     text_starts = 1 + ragged.offsets(ragged.sizes([text.decode(errors="replace") for text in texts]) + 1)
 

@@ -1,14 +1,16 @@
 """Groups of near-duplicate documents, by an exact Jaccard join of their word shingles.
 
-Sets meet in tiles: those of one size band that have the same rare shingle in their prefix, cut into sides of bounded
-length. In a tile, the bits in which two bitmaps differ bound the sets' overlap from above (Sandes, Teodoro and Melo,
-"Bitmap filter", 2020), and only the pairs that pass have their sorted shingles intersected.
+Two sets can link only if they share a slot: one of their rarest shingles together with a size band. A slot's sets
+are cut into tiles of bounded size. In a tile, the bits in which two bitmaps differ bound the sets' overlap from above
+(Sandes, Teodoro and Melo, "Bitmap filter", 2020), and only the pairs that pass have their sorted shingles intersected.
 
 Groups need only enough links to hold them together. So equal sets are joined as one, the sets of a crowded slot are
-first tried against one of them, and pairs that are already connected are never compared. No group is split by this.
+first tried against one of them, and pairs with one label, which are known to be connected, are never compared. No
+group is split by this.
 """
 
 from collections.abc import Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.llm import ragged
-from tallylake.llm.corpus import broadcast_if_few, read_table, row_key, with_decisions
+from tallylake.llm.corpus import broadcast_if_few, read_table, row_key, uniform, with_decisions
 from tallylake.llm.shingle_sets import Similarity, shingle_sets
 from tallylake.operators.graphs import connected_components
 from tallylake.operators.joins import lookup
@@ -25,8 +27,11 @@ from tallylake.runtime.actions import small_table
 from tallylake.runtime.settings import prompt_shuffle_cleanup
 from tallylake.runtime.workspace import materialize, outcome, passing_tables
 
+Numbers = TypeVar("Numbers", Column, np.ndarray)
+
 _PAIRS_AT_ONCE = 1 << 15
 _QUOTA_GROWTH = 16
+_REACH_STEPS = 1000
 
 
 def group_similar_texts(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -103,19 +108,25 @@ def _follow_pivots(prefixes: DataFrame, sets: DataFrame, similarity: Similarity)
     links = small_table(sets.sparkSession, [], "src bigint, dst bigint")
     for preference in (F.max_by, F.min_by):
         entries = prefixes.select("node", "size", F.inline("prefix"))
-        typical = F.col("reach") / F.col("size") + F.hash("node") * 1e-18
+        # The fewer rarer shingles a set has, the more it is like all the others, and the further it reaches.
+        typical = _untied(F.floor(F.col("reach") * _REACH_STEPS / F.col("size")), "node")
         slots = entries.where(_can_host()).groupBy("slot").agg(F.count("*"), F.max_by("node", typical))
         crowded = materialize(slots.toDF("slot", "sets", "pivot").where(F.col("sets") > similarity.crowd))
         if crowded.isEmpty():
             break
         options = lookup(entries, broadcast_if_few(crowded), ["slot"]).groupBy(F.col("node").alias("src"))
-        chosen = options.agg(preference("pivot", F.col("sets") + F.hash("slot") * 1e-10).alias("dst"))
+        chosen = options.agg(preference("pivot", _untied(F.col("sets"), "slot")).alias("dst"))
         found = _verified(materialize(chosen), sets, similarity)
         links = links.union(found)
         prefixes = prefixes.join(broadcast_if_few(found.select(F.col("src").alias("node"))), "node", "left_anti")
     return links
 
 
+def _untied(whole_number: Column, column: str) -> Column:
+    """The number plus a fraction that depends on the column, so that every group breaks a tie the same way."""
+    return whole_number + uniform(0, column)
+
+
 def _can_host() -> Column:
     """Whether an entry's set may be the smaller one of a pair that meets in its slot."""
     return F.col("reach") >= F.col("size")
@@ -223,5 +234,5 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
     return materialize(measured.where(is_link).select("src", "dst"))
 
 
-def _is_link(overlap, both_sizes, percent: int):
+def _is_link(overlap: Numbers, both_sizes: Numbers, percent: int) -> Numbers:
     return 100 * overlap >= percent * (both_sizes - overlap)

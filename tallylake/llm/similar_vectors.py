@@ -46,6 +46,8 @@ def link_vectors(embeddings: DataFrame, threshold: float = 0.9, shape: TreeShape
     or that holds a null or non-finite value, links with nothing, and neither do vectors of different lengths.
     Repeated rows link with each other. A null id is never a component's id, unless it has no other.
     """
+    if not -1 <= threshold <= 1:
+        raise ValueError("A cosine is between -1 and 1.")
     vector = F.col("embedding").cast("array<double>")
     rows = embeddings.select("vec_id", F.when(_is_direction(vector), vector).alias("vector"))
     with passing_tables(), prompt_shuffle_cleanup(embeddings.sparkSession):
