@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from tallylake.domains import CAMPAIGNS, CANDIDATES
+from tallylake.domains import CAMPAIGNS, CANDIDATES, CONTEST_KEY
 from tallylake.errors import MissingDataError
 from tallylake.operators.wide import (
     PARTITION_COLUMNS,
@@ -24,6 +24,7 @@ from tallylake.runtime.workspace import materialize
 from tallylake.sources.bronze import read_raw
 from tallylake.sources.catalog import register_table, temporary_database
 from tallylake.sources.lake import Lake, overwrite_year, read_stored, stored_years, table_path
+from tallylake.sources.merging import finish_interrupted_rewrite
 from tallylake.sources.silver import read_silver_year
 
 _PARTITION_TOTALS = """
@@ -65,20 +66,28 @@ def publish_gold(
         tables = {domain: read_silver_year(spark, table_path(silver, domain), year) for domain in spec.domains}
         if tables[CANDIDATES] is None:
             raise MissingDataError(f"No data for {year} under {register}")
-        overwrite_year(build_wide(tables, spec), table_path(gold, CAMPAIGNS), year, PARTITION_COLUMNS)
+        overwrite_year(build_wide(tables, spec), settled_table(spark, gold), year, PARTITION_COLUMNS)
 
     concurrently(spark, publish, years)
 
 
 def replace_years(campaigns: DataFrame, gold: str, years: Sequence[int]) -> None:
     """Publish some years of a wide table, each in place of its earlier version."""
+    table = settled_table(campaigns.sparkSession, gold)
 
     def publish(year: int) -> None:
-        overwrite_year(campaigns.where(F.col("ano") == year), table_path(gold, CAMPAIGNS), year, PARTITION_COLUMNS)
+        overwrite_year(campaigns.where(F.col("ano") == year), table, year, PARTITION_COLUMNS)
 
     concurrently(campaigns.sparkSession, publish, years)
 
 
+def settled_table(spark: SparkSession, gold: str) -> str:
+    """The wide table's folder, once a refresh that was stopped is finished and can no longer undo a later write."""
+    table = table_path(gold, CAMPAIGNS)
+    finish_interrupted_rewrite(spark, table, CONTEST_KEY)
+    return table
+
+
 def read_gold(spark: SparkSession, gold: str) -> DataFrame:
     """The published wide table. A column that a year was published without is null in that year."""
     return in_published_order(read_stored(spark, table_path(gold, CAMPAIGNS), PARTITION_COLUMNS))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.domains import CAMPAIGNS, CANDIDATE_KEY, CANDIDATES, CONTEST_KEY, COUNT_PREFIX
-from tallylake.errors import LakeError
+from tallylake.errors import ColumnsError, LakeError
 from tallylake.functions.amounts import as_column
 from tallylake.operators.joins import lookup, union_all
 from tallylake.operators.wide import STANDARD, WideSpec, build_wide, fact_sums, least_row_per_candidate
@@ -24,7 +24,6 @@ from tallylake.sources.lake import (
     load_path,
     overwrite_partitions,
     retire,
-    stored_schema,
     stored_years,
     table_path,
     write_once,
@@ -120,8 +119,11 @@ def _add(
     """A domain's state, with a load's sums added. A row names its last ``load``, so that none is added twice."""
     path = table_path(state, domain)
     if sums is None:
-        return KeyedTable(path, CANDIDATE_KEY, stored_schema(spark, path))
+        return KeyedTable.stored(spark, path, CANDIDATE_KEY)
     running = KeyedTable(path, CANDIDATE_KEY, sums.withColumn("load", F.lit(load_id)).schema)
+    before = KeyedTable.stored(spark, path, CANDIDATE_KEY) if folders.any_data_file(spark, path) else running
+    if set(before.schema.names) != set(running.schema.names):
+        raise ColumnsError(f"{domain} has other metrics than in the loads before: rebuild gold and seed a new state")
     stored, added = running.rows_for(sums, years), F.col("load") == load_id
     pending = lookup(sums, stored.where(added).select(*CANDIDATE_KEY), CANDIDATE_KEY, "left_anti")
     together = pending.unionByName(stored.where(~added).drop("load"))

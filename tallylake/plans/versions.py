@@ -5,15 +5,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.domains import CAMPAIGNS, CANDIDATE_KEY
+from tallylake.domains import CANDIDATE_KEY
 from tallylake.functions.amounts import as_column
 from tallylake.operators.joins import union_all
 from tallylake.operators.wide import PARTITION_COLUMNS
-from tallylake.plans.gold import read_gold
+from tallylake.plans.gold import read_gold, settled_table
 from tallylake.runtime import folders
 from tallylake.runtime.actions import concurrently
 from tallylake.runtime.workspace import materialize
-from tallylake.sources.lake import drafted_year, read_table, table_path
+from tallylake.sources.lake import drafted_year, read_table
 
 
 def compare_versions(published: DataFrame, rebuilt: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def replace_after_review(
     Each year is written where readers cannot see it and compared as stored. ``review`` gets that year's differences
     and may raise. A year whose rebuild, comparison or review fails stays as it was published.
     """
-    spark, table = campaigns.sparkSession, table_path(gold, CAMPAIGNS)
+    spark, table = campaigns.sparkSession, settled_table(campaigns.sparkSession, gold)
     nothing = campaigns.limit(0)
     published = read_gold(spark, gold) if folders.any_data_file(spark, table) else nothing
 

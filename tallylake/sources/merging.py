@@ -4,6 +4,7 @@ New partitions are computed from the old ones they replace. So they are first wr
 beside the table, and only then over it; a run that stops in between is finished by the next one.
 """
 
+import threading
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallylake.errors import MissingDataError
 from tallylake.operators.joins import lookup
 from tallylake.runtime import folders
 from tallylake.runtime.actions import years_of
 from tallylake.runtime.settings import small_write_tasks
-from tallylake.sources.lake import overwrite_partitions, read_table, write_once
+from tallylake.sources.lake import overwrite_partitions, read_table, stored_years, write_once, year_path
 
 # Rewritten rows that have this column get one file per partition and value, or fewer.
 FILE_NUMBER = "_file"
@@ -23,6 +25,8 @@ FILE_NUMBER = "_file"
 _JOURNAL = "_journal"
 _BATCH = "_batch"
 
+_recovery = threading.Lock()
+
 
 def rewrite_partitions(rows: DataFrame, table: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions that the rows fall into. The rows may be computed from the table itself."""
@@ -32,11 +36,13 @@ def rewrite_partitions(rows: DataFrame, table: str, partition_by: Sequence[str])
 
 def finish_interrupted_rewrite(spark: SparkSession, table: str, partition_by: Sequence[str]) -> None:
     """Apply a complete journal that a stopped run left behind. Call it before reading or replacing any rows."""
-    for name in folders.child_names(spark, table):
-        rows, applied = f"{table}/{name}/rows", f"{table}/{name}/_APPLIED"
-        if name.startswith(_JOURNAL) and folders.is_complete(spark, rows) and not folders.exists(spark, applied):
-            _apply(spark.read.parquet(rows), table, partition_by)
-            folders.touch(spark, applied)
+    for journal in (name for name in folders.child_names(spark, table) if name.startswith(_JOURNAL)):
+        rows, applied = f"{table}/{journal}/rows", f"{table}/{journal}/_APPLIED"
+        # Years are handled side by side, and none may be replaced while another thread applies the journal.
+        with _recovery:
+            if folders.is_complete(spark, rows) and not folders.exists(spark, applied):
+                _apply(spark.read.parquet(rows), table, partition_by)
+                folders.touch(spark, applied)
 
 
 @dataclass(frozen=True)
@@ -53,6 +59,14 @@ class KeyedTable:
     schema: StructType
     compact_every: int = 100
 
+    @classmethod
+    def stored(cls, spark: SparkSession, path: str, key: tuple[str, ...]) -> "KeyedTable":
+        """A table that has rows already. All its files have the same columns, so only one is opened."""
+        samples = (folders.any_data_file(spark, year_path(path, year)) for year in reversed(stored_years(spark, path)))
+        if (sample := next(filter(None, samples), None)) is None:
+            raise MissingDataError(f"No data under {path}")
+        return cls(path, key, spark.read.parquet(sample).drop(_BATCH).schema.add("ano", "integer"))
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The stored rows; none before the first merge."""
         return self._latest(self._all_batches(spark)).drop(_BATCH)

@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallylake.domains import CANDIDATES, EXPENSES
-from tallylake.errors import LakeError
+from tallylake.errors import ColumnsError, LakeError
 from tallylake.operators.wide import EXPENSES_FACT, WideSpec
 from tallylake.plans.amendments import current_expenses, merge_expenses
-from tallylake.plans.gold import publish_gold, read_gold
+from tallylake.plans.gold import publish_gold, read_gold, replace_years
 from tallylake.plans.history import merge_register, read_history
 from tallylake.plans.refresh import apply_load, seed_state
 from tallylake.plans.silver import publish_silver
 from tallylake.reports.measures import TOTAL_SPENDING
 from tallylake.runtime.actions import concurrently, small_table
-from tallylake.runtime.workspace import new_path
+from tallylake.runtime.workspace import materialize, new_path
 from tallylake.sources import merging
 from tallylake.sources.lake import overwrite_partitions
 from tallylake.sources.merging import KeyedTable
@@ -185,3 +185,23 @@ class TestIncrementalGold:
         publish_gold(spark, lake.silver, lake.gold, [2022], spec)
         with pytest.raises(LakeError, match="published 2022"):
             apply("after a rebuild", *late)
+
+    def test_a_killed_load_cannot_undo_a_later_rebuild(self, spark, lake, apply, monkeypatch):
+        apply("early", *self.EARLY)
+        rebuilt = materialize(read_gold(spark, lake.gold).where("sq_candidato = 'paid'"))
+        with monkeypatch.context() as patch, pytest.raises(_Killed):
+            patch.setattr(merging, "overwrite_partitions", _die_while_replacing)
+            apply("late", *self.LATE)
+        replace_years(rebuilt, lake.gold, [2022])
+        with pytest.raises(LakeError):
+            apply("late", *self.LATE)
+        assert_rows(self._published(spark, lake), [("paid", "SP", "0.00")])
+
+    def test_a_later_load_may_leave_out_a_domain_but_not_change_its_metrics(self, spark, lake, tmp_path, apply):
+        apply("early", *self.EARLY)
+        target = (str(tmp_path / "state"), lake.gold, WideSpec((EXPENSES_FACT,)))
+        expenses = clean_rows(spark, EXPENSES, "sq_candidato vr_despesa_contratada", [("still", "7")])
+        with pytest.raises(ColumnsError):
+            apply_load({EXPENSES: expenses.withColumn("vr_outra", F.lit(1.0))}, "drifted", *target)
+        assert_rows(apply_load({EXPENSES: expenses}, "expenses only", *target), [(2022, "still", "updated")])
+        assert ("still", "AC", "7.00") in self._published(spark, lake).collect()
