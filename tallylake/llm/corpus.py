@@ -83,7 +83,8 @@ def row_key(*columns: str) -> Column:
     """What tells documents apart even where ids are null or repeated: the id and a hash of the given columns."""
     # The hash passes over nulls, so it is also told where they are.
     content = [part for name in columns for part in (F.col(name), F.col(name).isNull())]
-    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(*content).alias("content"))
+    # The key has just the type that it has once stored. A cast in a join would cost a second shuffle of the texts.
+    return F.struct("doc_id", F.xxhash64(*content)).cast(ROW_KEY)
 
 
 def with_decisions(docs: DataFrame, key: Column, decisions: DataFrame) -> DataFrame:

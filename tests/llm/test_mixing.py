@@ -72,5 +72,11 @@ def test_documents_come_once_per_copy_by_a_table_of_weights(spark):
     assert_clashing_columns_survive(mixed)
 
 
+def test_texts_are_shuffled_once(spark):
+    with session_settings(spark, SPREAD_OUT):
+        plan = physical_plan(mix_sources(keyed_documents(spark, [(1, "a b")])))
+    assert plan.count("Exchange") == 2
+
+
 def test_no_documents_give_no_rows(spark):
     assert mix_sources(keyed_documents(spark, [])).isEmpty()
