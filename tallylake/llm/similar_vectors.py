@@ -10,11 +10,13 @@ all dimensions evenly leave every pair of cells to be traversed.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,11 +24,14 @@ from tallylake.llm import cover_tree, ragged
 from tallylake.llm.corpus import read_table, uniform
 from tallylake.llm.cover_tree import CoverTree
 from tallylake.operators.graphs import connected_components
-from tallylake.operators.joins import join_exploded, lookup
+from tallylake.operators.joins import lookup
+from tallylake.runtime import folders
 from tallylake.runtime.settings import prompt_shuffle_cleanup
-from tallylake.runtime.workspace import materialize, outcome, passing_tables
+from tallylake.runtime.workspace import materialize, outcome, passing_tables, workspace
+from tallylake.sources import task_files
 
 _DEPTH = 5
+_PAIRS_PER_TASK, _TASKS_PER_CORE = 200, 4
 _LINKS = "node bigint, links bigint, peer bigint"
 
 
@@ -57,7 +62,7 @@ def link_vectors(embeddings: DataFrame, threshold: float = 0.9, shape: TreeShape
         placed = distinct.withColumn("place", _place(centres))
         points = materialize(placed.select(F.monotonically_increasing_id().alias("node"), *distinct.columns, "place.*"))
 
-        links = materialize(_links(points, centres, threshold, shape))
+        links = _links(points, centres, threshold, shape)
         components = connected_components(links.select(F.col("node").alias("src"), F.col("peer").alias("dst")))
         # Every vector is found in reach of itself, which is no link.
         counts = links.groupBy("node").agg((F.sum("links") - 1).alias("n_links"))
@@ -162,7 +167,8 @@ def _links(points: DataFrame, centres: np.ndarray, threshold: float, shape: Tree
 
     left, right = np.nonzero(np.triu(possible & comparable & ~certain))
     undecided = table(left=left, right=right, left_cells=cells[left], right_cells=cells[right])
-    return _traverse_cells(members, undecided, threshold).union(wholesale).union(between_hubs)
+    traversed = _traverse_cells(members, undecided, int(cells[left] @ cells[right]), threshold)
+    return traversed.union(wholesale).union(between_hubs)
 
 
 def _with_balls(shells: pd.DataFrame, cell_rows: int) -> pd.DataFrame:
@@ -177,8 +183,12 @@ def _with_balls(shells: pd.DataFrame, cell_rows: int) -> pd.DataFrame:
     return shells.assign(ball=np.array(balls, np.int64))
 
 
-def _traverse_cells(members: DataFrame, ball_pairs: DataFrame, threshold: float) -> DataFrame:
-    """Build each cell's tree once, and send it to a task with each cell that it may link with."""
+def _traverse_cells(members: DataFrame, ball_pairs: DataFrame, cell_pairs: int, threshold: float) -> DataFrame:
+    """Build and store each cell's tree once, and let tasks read the two trees of each of their pairs.
+
+    Shuffling a tree to all of its pairs would take space in proportion to the pairs instead of the vectors.
+    """
+    spark = members.sparkSession
 
     def build(cell: pa.Table) -> pa.Table:
         vectors = _unit_vectors(cell["vector"])
@@ -187,8 +197,11 @@ def _traverse_cells(members: DataFrame, ball_pairs: DataFrame, threshold: float)
         parts |= {"vectors": vectors[order], "first_levels": first_levels}
         return pa.table({"cell": cell["cell"][:1], **{name: [part.tobytes()] for name, part in parts.items()}})
 
-    def traverse(pair: pa.Table) -> pa.Table:
-        return _link_trees(pair.to_pylist(), threshold)
+    def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = task_files.locate(folder)
+        for pair in (pair for batch in batches for pair in batch.to_pylist()):
+            stored = (pq.read_table(f"{root}/cell={cell}", filesystem=file_system) for cell in set(pair.values()))
+            yield from _link_trees([cell.to_pylist()[0] for cell in stored], threshold).to_batches()
 
     def cell_of(ball: str, number: Column) -> Column:
         return F.shiftleft(ball, 32) + number
@@ -200,10 +213,14 @@ def _traverse_cells(members: DataFrame, ball_pairs: DataFrame, threshold: float)
     pairs = ball_pairs
     for side in ("left", "right"):
         numbers = F.sequence(cell_of(side, F.lit(0)), cell_of(side, F.col(f"{side}_cells") - 1))
-        pairs = pairs.repartition("left").withColumn(side, F.explode(numbers))
-    pairs = pairs.where(F.col("left") <= F.col("right"))
-    wanted = pairs.select("left", "right", F.explode(F.array_distinct(F.array("left", "right"))).alias("cell"))
-    return join_exploded(wanted, trees, ["cell"]).groupBy("left", "right").applyInArrow(traverse, _LINKS)
+        pairs = pairs.withColumn(side, F.explode(numbers))
+    # A pair is a few bytes but much work, so the number of tasks cannot be left to the size of the rows.
+    cores = spark.sparkContext.defaultParallelism
+    tasks = max(cell_pairs // _PAIRS_PER_TASK, min(cell_pairs, _TASKS_PER_CORE * cores), 1)
+    pairs = pairs.where(F.col("left") <= F.col("right")).select("left", "right").repartition(tasks)
+    with folders.scratch_folder(spark, workspace(spark), "trees") as folder:
+        trees.write.partitionBy("cell").parquet(folder, mode="append", compression="none")
+        return materialize(pairs.mapInArrow(traverse, _LINKS))
 
 
 def _link_trees(cells: list[dict], threshold: float) -> pa.Table:
