@@ -56,8 +56,11 @@ def distance(cosine: np.ndarray | float) -> np.ndarray:
 
 
 def covering_radius(level: int) -> float:
-    """How far a vector may be from its centre on a level. The root's ball holds the whole sphere."""
-    return 2.0 ** (1 - level)
+    """How far a vector may be from its centre on a level.
+
+    The root's ball holds the whole sphere. Two balls of radius 1 on it are never apart, so halving starts at 1/2.
+    """
+    return 0.5**level if level else 2.0
 
 
 def judge(cosines: np.ndarray, radii: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:

@@ -30,7 +30,7 @@ from tallylake.runtime.settings import prompt_shuffle_cleanup
 from tallylake.runtime.workspace import materialize, outcome, passing_tables, workspace
 from tallylake.sources import task_files
 
-_DEPTH = 5
+_DEPTH = 4
 _PAIRS_PER_TASK, _TASKS_PER_CORE = 200, 4
 _LINKS = "node bigint, links bigint, peer bigint"
 
