@@ -3,6 +3,9 @@
 A text is the set of its words and their stems. Each term has a weight and a short vector, and each pair of
 terms in a text adds the product of their vectors. So the model can learn that two harmless terms are abusive
 together, such as a comparison and the name of a group, which no sum of weights can express.
+
+Every second dimension counts negatively (as in Blondel, Fujino and Ueda, 2015). Otherwise terms that all go with
+one group would have to go with each other too, and a text with several of them would seem toxic without the group.
 """
 
 from collections.abc import Iterator
@@ -21,7 +24,8 @@ _STEM_BYTES = (4, 6, 8)
 _BATCH_ROWS = 256
 _WEIGHT_RATE, _FACTOR_RATE = 0.15, 0.015
 _MOMENTUM, _SMOOTHING, _DAMPING = 0.9, 0.99, 1e-3
-_CLEAR_LOG_RATIO = 3.0
+# Among many terms, some lean to one label by chance. Their log-likelihood ratios seldom reach this.
+_CLEAR_EVIDENCE = 20.0
 _SCORE = "toxicity double"
 
 
@@ -37,7 +41,7 @@ class ToxicitySettings:
     terms: int = 2048
     rank: int = 4
     steps: int = 1000
-    weight_cost: float = 0.5
+    weight_cost: float = 0.2
     factor_cost: float = 4.0
     seed: int = 0
 
@@ -54,8 +58,8 @@ class ToxicityModel:
     def scores(self, texts: list[bytes]) -> dict[str, np.ndarray]:
         """The probability that each text is toxic. The sum over all pairs takes one pass over the terms."""
         present, counts = _known_terms(texts, self.terms)
-        own_share = self.weights - (self.factors**2).sum(axis=1) / 2
-        together = (ragged.sums(self.factors[present], counts) ** 2).sum(axis=1) / 2
+        own_share = self.weights - _half_square(self.factors)
+        together = _half_square(ragged.sums(self.factors[present], counts))
         return {"toxicity": _sigmoid(self.bias + ragged.sums(own_share[present], counts) + together)}
 
 
@@ -70,7 +74,7 @@ def train_toxicity(
     binary = labels.select("doc_id", F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1))
     with passing_tables():
         sample = materialize(labelled_sample(docs, binary, "toxic", settings.rows_per_label, settings.seed))
-        terms = _choose_terms(sample, settings.terms)
+        terms, evidence = _choose_terms(sample, settings.terms)
 
         def encode(texts: list[bytes]) -> dict[str, list[bytes]]:
             present, counts = _known_terms(texts, terms)
@@ -86,7 +90,7 @@ def train_toxicity(
     if not len(terms):
         return ToxicityModel(terms, odds, np.zeros(0), np.zeros((0, settings.rank)))
     bits = np.frombuffer(b"".join(examples["bits"].to_pylist()), np.uint8).reshape(len(toxic), -1)
-    return ToxicityModel(terms, *_fit(bits, len(terms), toxic, weights, odds, settings))
+    return ToxicityModel(terms, *_fit(bits, evidence, toxic, weights, odds, settings))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -136,8 +140,11 @@ def _known_terms(texts: list[bytes], known: np.ndarray) -> tuple[np.ndarray, np.
     return numbers, np.diff(positions.searchsorted(counts.cumsum()), prepend=0)
 
 
-def _choose_terms(sample: DataFrame, limit: int) -> np.ndarray:
-    """The sorted terms that get parameters. There are none unless the sample has both labels."""
+def _choose_terms(sample: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted terms that get parameters, and the evidence that each is tied to the label.
+
+    There are none unless the sample has both labels.
+    """
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -149,7 +156,7 @@ def _choose_terms(sample: DataFrame, limit: int) -> np.ndarray:
 
     rows, toxic_rows = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if toxic_rows in (0, rows):
-        return np.zeros(0, np.uint64)
+        return np.zeros(0, np.uint64), np.zeros(0)
     counts = sample.select("label", "text").mapInArrow(count_terms, "term bigint, bearers bigint, toxic bigint")
     totals = counts.groupBy("term").agg(F.sum("bearers").alias("bearers"), F.sum("toxic").alias("toxic"))
     totals = materialize(totals.where(F.col("bearers") > 1))
@@ -159,25 +166,28 @@ def _choose_terms(sample: DataFrame, limit: int) -> np.ndarray:
 
     toxic, share = F.col("toxic"), toxic_rows / rows
     evidence = surprise(toxic, share) + surprise(F.col("bearers") - toxic, 1 - share)
-    telling = totals.orderBy(evidence.desc(), "term").limit(limit - limit // 8)
-    frequent = totals.orderBy(F.desc("bearers"), "term").limit(limit // 8)
-    return np.unique(telling.union(frequent).toArrow()["term"].to_numpy().view(np.uint64))
+    totals = totals.withColumn("evidence", evidence)
+    telling = totals.orderBy(F.desc("evidence"), "term").limit(limit - limit // 8)
+    chosen = telling.union(totals.orderBy(F.desc("bearers"), "term").limit(limit // 8)).toArrow()
+    terms, firsts = np.unique(chosen["term"].to_numpy().view(np.uint64), return_index=True)
+    return terms, chosen["evidence"].to_numpy()[firsts]
 
 
 def _fit(
-    bits: np.ndarray, terms: int, toxic: np.ndarray, weights: np.ndarray, bias: float, settings: ToxicitySettings
+    bits: np.ndarray,
+    evidence: np.ndarray,
+    toxic: np.ndarray,
+    weights: np.ndarray,
+    bias: float,
+    settings: ToxicitySettings,
 ) -> tuple[float, np.ndarray, np.ndarray]:
     """Bias, weights and factors that minimize log loss, by Adam with a shrinking step after each update.
 
     Shrinking sets most parameters to zero, so that the many harmless terms of a long text cannot outweigh its
-    one insult. It is strongest for terms that are about equally common under both labels (an adaptive lasso).
+    one insult. It is strongest for the weights of terms with little evidence (an adaptive lasso).
     """
-    random, share = np.random.default_rng(settings.seed), toxic.mean()
-    clean_rate, toxic_rate = (
-        np.unpackbits(bits[toxic == label], axis=1, count=terms).sum(axis=0) / prior + 1
-        for label, prior in enumerate((1 - share, share))
-    )
-    clarity = np.clip(np.abs(np.log(toxic_rate / clean_rate)) / _CLEAR_LOG_RATIO, 0.1, 1)
+    random, terms = np.random.default_rng(settings.seed), len(evidence)
+    clarity = np.clip(evidence / _CLEAR_EVIDENCE, 0.1, 1)
 
     def by_parameter(for_weights, for_factors) -> np.ndarray:
         table = np.empty((terms, 1 + settings.rank), np.float32)
@@ -209,12 +219,20 @@ def _gradients(present: np.ndarray, toxic: np.ndarray, bias: float, parameters:
     """Of a batch's mean log loss, for the bias and for the table of weights and factors."""
     weights, factors = parameters[:, 0], parameters[:, 1:]
     summed = present @ factors
-    odds = bias + present @ (weights - (factors**2).sum(axis=1) / 2) + (summed**2).sum(axis=1) / 2
+    odds = bias + present @ (weights - _half_square(factors)) + _half_square(summed)
     errors = ((_sigmoid(odds) - toxic) / len(toxic)).astype(np.float32)[:, None]
     gradient = present.T @ np.hstack([errors, errors * summed])
-    gradient[:, 1:] -= gradient[:, :1] * factors
+    gradient[:, 1:] = _signed(gradient[:, 1:] - gradient[:, :1] * factors)
     return errors.sum(), gradient
 
 
+def _signed(vectors: np.ndarray) -> np.ndarray:
+    return vectors * np.resize(np.float32([1, -1]), vectors.shape[1])
+
+
+def _half_square(vectors: np.ndarray) -> np.ndarray:
+    return (_signed(vectors) * vectors).sum(axis=1) / 2
+
+
 def _sigmoid(odds: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(odds / 2)) / 2

@@ -57,6 +57,16 @@ def test_pairs_of_terms_are_learned_where_weights_alone_fail(spark):
     assert accuracy(rank=0) < 0.65
 
 
+def test_a_slur_with_a_group_is_toxic_though_any_number_of_either_alone_is_not(spark):
+    rng = random.Random(1)
+    slurs, groups = prose(rng, 6), prose(rng, 4)
+    counts = [(rng.choice([0, 0, 1, 4]), rng.choice([0, 0, 1, 3])) for _ in range(2300)]
+    texts = [" ".join([_filler(n), *rng.sample(slurs, a), *rng.sample(groups, b)]) for n, (a, b) in enumerate(counts)]
+    labels = small_table(spark, [(number, int(all(own))) for number, own in enumerate(counts[:2000])], _LABELS)
+    scores = _scores(spark, train_toxicity(documents(spark, texts), labels), texts[2000:])
+    assert sum((score >= 0.5) == all(own) for score, own in zip(scores, counts[2000:])) >= 297
+
+
 def test_one_insult_counts_in_any_form_and_at_the_end_of_a_long_text(spark, model):
     long = _filler(1, 150_000)
     scores = _scores(spark, model, [long, f"{long} nitwit", "“NITWITS”, all of them"])
