@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.operators.joins import lookup
 from tallylake.runtime import folders
 from tallylake.runtime.actions import concurrently, small_table, years_of
-from tallylake.runtime.settings import batched_listing
+from tallylake.runtime.settings import batched_listing, splits_up_to
 from tallylake.runtime.workspace import materialize
 from tallylake.sources.lake import read_year, stored_years, year_path
-from tallylake.sources.merging import FILE_NUMBER, finish_interrupted_rewrite, rewrite_partitions
+from tallylake.sources.merging import finish_interrupted_rewrite, merge_files
 from tallylake.sources.silver import DAY, DELIVERY_KEY
 
 TARGET_BYTES = 128 << 20
@@ -34,17 +33,14 @@ def compact_silver(spark: SparkSession, table: str, target_bytes: int = TARGET_B
     finish_interrupted_rewrite(spark, table, DELIVERY_KEY)
     before = count_files(spark, table)
     enough = F.greatest(F.ceil(F.col("bytes") / target_bytes), F.lit(1))
-    fragmented = before.where(F.col("files") > enough).select(*DELIVERY_KEY, enough.alias(FILE_NUMBER))
+    fragmented = before.where(F.col("files") > enough).select(*DELIVERY_KEY, enough)
 
     def compact(year: int) -> None:
-        own = fragmented.where(F.col("ano") == year)
-        rows = read_year(spark, table, year).where(F.col(DAY).isin([row[DAY] for row in own.collect()]))
-        # A row's place decides its new file, so even a flood of equal rows is spread evenly.
-        placed = rows.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-        numbered = lookup(placed, own, DELIVERY_KEY).withColumn(FILE_NUMBER, F.pmod("_place", FILE_NUMBER))
-        rewrite_partitions(numbered.drop("_place"), table, DELIVERY_KEY)
-
-    concurrently(spark, compact, years_of(fragmented))
+        file_counts = fragmented.where(F.col("ano") == year).collect()
+        merge_files(read_year(spark, table, year), table, DELIVERY_KEY, file_counts)
+
+    with splits_up_to(spark, min(target_bytes, TARGET_BYTES)):
+        concurrently(spark, compact, years_of(fragmented))
     after = count_files(spark, table).select(*DELIVERY_KEY, F.col("files").alias("files_after"))
     both = before.toDF(*DELIVERY_KEY, "files_before", "bytes_before").join(after, list(DELIVERY_KEY))
     return both.select(*DELIVERY_KEY, "files_before", "files_after", "bytes_before")

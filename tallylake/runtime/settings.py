@@ -11,6 +11,7 @@ from contextlib import AbstractContextManager, contextmanager
 from pyspark.sql import SparkSession
 
 _MIN_LISTING_TASKS = 8
+_MAX_OPEN_FILES = 8
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # How many open blocks rely on each setting of each session.
@@ -29,6 +30,21 @@ def small_write_tasks(spark: SparkSession) -> AbstractContextManager[None]:
     return preferring(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"})
 
 
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """A task that writes to a few folders keeps a file open in each, where Spark would first sort all its rows."""
+    return preferring(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(_MAX_OPEN_FILES)})
+
+
+def separate_union_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Each part of a union keeps its own tasks, where Spark would give all parts of one task each to a single task."""
+    return preferring(spark, {"spark.sql.unionOutputPartitioning": "false"})
+
+
+def splits_up_to(spark: SparkSession, size: int) -> AbstractContextManager[None]:
+    """Files are read in pieces of at most so many bytes."""
+    return preferring(spark, {"spark.sql.files.maxPartitionBytes": str(size)})
+
+
 def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
     """Streams that are started keep their state in RocksDB, so it can outgrow the executors' memory."""
     return preferring(

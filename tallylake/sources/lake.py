@@ -162,16 +162,16 @@ def overwrite_partitions(
     _overwrite(rows, table, partition_by, "dynamic", gather and any(name != "ano" for name in partition_by))
 
 
-def overwrite_folder(rows: DataFrame, folder: str) -> None:
+def overwrite_folder(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
     """Make the rows the whole content of one folder, and mark it complete even where a cluster would not."""
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    writer.parquet(folder, mode="overwrite", compression="snappy")
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).partitionBy(*partition_by)
+    writer.option("partitionOverwriteMode", "static").parquet(folder, mode="overwrite", compression="snappy")
 
 
-def write_once(rows: DataFrame, folder: str) -> DataFrame:
+def write_once(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write the rows to a folder unless an earlier write to it is complete, and return what it holds."""
     if not folders.is_complete(rows.sparkSession, folder):
-        overwrite_folder(rows, folder)
+        overwrite_folder(rows, folder, partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -4,19 +4,21 @@ New partitions are computed from the old ones they replace. So they are first wr
 beside the table, and only then over it; a run that stops in between is finished by the next one.
 """
 
+import operator
 import threading
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallylake.errors import MissingDataError
-from tallylake.operators.joins import lookup
+from tallylake.operators.joins import lookup, union_all
 from tallylake.runtime import folders
 from tallylake.runtime.actions import years_of
-from tallylake.runtime.settings import small_write_tasks
+from tallylake.runtime.settings import batched_listing, separate_union_tasks, unsorted_writes
 from tallylake.sources.lake import overwrite_partitions, read_table, stored_years, write_once, year_path
 
 # Rewritten rows that have this column get one file per partition and value, or fewer.
@@ -34,6 +36,19 @@ def rewrite_partitions(rows: DataFrame, table: str, partition_by: Sequence[str])
         _apply(write_once(rows, f"{journal}/rows"), table, partition_by)
 
 
+def merge_files(stored: DataFrame, table: str, partition_by: Sequence[str], file_counts: Sequence[Sequence]) -> None:
+    """Rewrite some partitions of the ``stored`` rows in fewer files, without a shuffle or a sort.
+
+    Each of the ``file_counts`` holds the values of one partition, and then the most files that it may get.
+    """
+    spark = stored.sparkSession
+    with folders.scratch_folder(spark, table, _JOURNAL, keep_on_error=True) as journal:
+        with separate_union_tasks(spark), unsorted_writes(spark), batched_listing(spark):
+            merged = _task_per_file(stored, partition_by, file_counts).withColumn(FILE_NUMBER, F.spark_partition_id())
+            merged = write_once(merged, f"{journal}/rows", partition_by)
+        _apply(merged, table, partition_by)
+
+
 def finish_interrupted_rewrite(spark: SparkSession, table: str, partition_by: Sequence[str]) -> None:
     """Apply a complete journal that a stopped run left behind. Call it before reading or replacing any rows."""
     for journal in (name for name in folders.child_names(spark, table) if name.startswith(_JOURNAL)):
@@ -41,7 +56,8 @@ def finish_interrupted_rewrite(spark: SparkSession, table: str, partition_by: Se
         # Years are handled side by side, and none may be replaced while another thread applies the journal.
         with _recovery:
             if folders.is_complete(spark, rows) and not folders.exists(spark, applied):
-                _apply(spark.read.parquet(rows), table, partition_by)
+                if folders.any_data_file(spark, rows):
+                    _apply(spark.read.parquet(rows), table, partition_by)
                 folders.touch(spark, applied)
 
 
@@ -127,6 +143,17 @@ def _apply(journal: DataFrame, table: str, partition_by: Sequence[str]) -> None:
     if FILE_NUMBER not in journal.columns:
         overwrite_partitions(journal, table, partition_by)
         return
-    with small_write_tasks(journal.sparkSession):
-        by_file = journal.repartition(*partition_by, FILE_NUMBER).drop(FILE_NUMBER)
-        overwrite_partitions(by_file, table, partition_by, gather=False)
+    if file_counts := journal.groupBy(*partition_by).agg(F.count_distinct(FILE_NUMBER)).collect():
+        with separate_union_tasks(journal.sparkSession), unsorted_writes(journal.sparkSession):
+            by_file = _task_per_file(journal.drop(FILE_NUMBER), partition_by, file_counts)
+            overwrite_partitions(by_file, table, partition_by, gather=False)
+
+
+def _task_per_file(stored: DataFrame, partition_by: Sequence[str], file_counts: Sequence[Sequence]) -> DataFrame:
+    """The rows of the counted partitions. A task reads its share of one partition straight from that folder."""
+
+    def partition(values: Sequence) -> DataFrame:
+        matches = (F.col(name) == value for name, value in zip(partition_by, values, strict=True))
+        return stored.where(reduce(operator.and_, matches))
+
+    return union_all(partition(values).coalesce(files) for *values, files in file_counts)

@@ -15,7 +15,7 @@ from tallylake.plans.versions import compare_versions, replace_after_review
 from tallylake.reports.measures import TOTAL_SPENDING
 from tallylake.sources import merging
 from tallylake.sources.silver import DELIVERY_KEY, read_days, read_silver, replace_silver_years
-from tests.support import assert_rows, campaign_rows, day, files_below, raw_rows
+from tests.support import assert_rows, campaign_rows, day, files_below, physical_plan, raw_rows
 
 
 def _expenses(spark, rows):
@@ -79,6 +79,23 @@ class TestCompaction:
         assert len(compact) == 2 and files_below(table) == compact
         assert (_names(spark, table), read_silver(spark, table).schema) == (self.NAMES, schema)
 
+    def test_each_new_file_has_a_task_of_its_own_and_no_row_is_shuffled(self, spark, table, monkeypatch):
+        _expenses(spark, [(2022, 0, "late", "1")]).write.partitionBy(*DELIVERY_KEY).parquet(table, "append")
+        overwrite, writes = merging.overwrite_partitions, []
+
+        def watch(rows, *arguments, **options):
+            writes.append(("Exchange" in physical_plan(rows), rows.rdd.glom().map(len).collect()))
+            overwrite(rows, *arguments, **options)
+
+        monkeypatch.setattr(merging, "overwrite_partitions", watch)
+        compact_silver(spark, table)
+        assert [(is_shuffled, sorted(sizes)) for is_shuffled, sizes in writes] == [(False, [2, 60])]
+        assert _names(spark, table) == [*self.NAMES, "late"]
+
+    def test_a_folder_of_twice_the_target_size_gets_two_files(self, spark, table):
+        half = sum(path.stat().st_size for path in Path(table).glob(f"ano=*/*={day(1)}/*.parquet")) // 2 + 1
+        assert [row.files_after for row in sorted(compact_silver(spark, table, half).collect())] == [1, 2]
+
     def test_a_compaction_that_is_killed_between_old_and_new_files_is_finished(self, spark, table, monkeypatch):
         def die(*arguments, **options):
             for path in Path(table).glob(f"ano=*/*={day(1)}/*.parquet"):
