@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tallylake.functions.parsing import normalize_name
 from tallylake.runtime.settings import batched_listing
 from tallylake.runtime.workspace import materialize
-from tallylake.sources.task_files import locate
+from tallylake.sources.task_files import list_files, locate
 
 # The dialect of the published files.
 ENCODING = "ISO-8859-1"
@@ -48,7 +48,7 @@ class _Placement(NamedTuple):
 
 
 class DelimitedFiles:
-    """The files below some folders. ``options`` are Spark's file listing options, such as ``basePath``."""
+    """All files below some folders. ``options`` say how they are laid out: ``basePath``, ``recursiveFileLookup``."""
 
     def __init__(self, spark: SparkSession, paths: Sequence[str], **options: str | bool) -> None:
         self._spark = spark
@@ -59,10 +59,8 @@ class DelimitedFiles:
     def headers(self) -> DataFrame:
         """One row per file with a header: ``file``, its ``raw_names`` and its normalized ``names``."""
         read_headers = F.pandas_udf(_read_headers, "raw_names array<string>, names array<string>")
-        with batched_listing(self._spark):
-            files = self._spark.read.format("binaryFile").options(**self._options).load(self._paths)
-        file = F.col("_metadata.file_path")
-        headers = files.select(file.alias("file"), read_headers.asNondeterministic()(file).alias("header"))
+        files = list_files(self._spark, self._paths)
+        headers = files.select("file", read_headers.asNondeterministic()("file").alias("header"))
         return materialize(headers.select("file", "header.*").where(F.size("names") > 0))
 
     def records(self, columns: Sequence[str] | None = None) -> DataFrame:

@@ -1,8 +1,20 @@
 """File access from inside Python tasks, where Spark's own file system layer is out of reach."""
 
 import re
+from collections.abc import Iterable, Iterator
+from functools import partial
+from urllib.parse import quote, unquote
 
+import pyarrow as pa
 from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
+
+from tallylake.runtime.actions import small_table
+from tallylake.runtime.folders import qualified
+
+# The characters that Spark escapes in a file's URI, and the names that its readers pass over.
+_ESCAPED = re.compile(r'[\s\x00-\x1f\x7f-\x9f"#%<>?\[\\\]^`{|}]')
+_PASSED_OVER = re.compile(r"/(\.[^/]*|_[^/=]*|[^/]*\._COPYING_)(/|$)")
 
 # Connecting to a store takes a request of its own, so a task does it once rather than for every file.
 _connections: dict[str, tuple[fs.FileSystem, str]] = {}
@@ -17,3 +29,35 @@ def locate(uri: str) -> tuple[fs.FileSystem, str]:
         _connections[authority] = fs.FileSystem.from_uri(authority)
     file_system, root = _connections[authority]
     return file_system, root.rstrip("/") + path
+
+
+def list_files(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+    """Each visible ``file`` at or below the paths, named as in Spark's ``_metadata.file_path``.
+
+    Tasks share out what the folders hold and list it. Unlike a reader's listing, the names are never collected.
+    """
+    found = small_table(spark, [[_escaped(qualified(spark, path))] for path in paths], "file string")
+    for recursive in (False, True):
+        found = found.mapInArrow(partial(_list_below, recursive), found.schema)
+        found = found.repartition(spark.sparkContext.defaultParallelism, "file")
+    return found
+
+
+def _list_below(recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = [_escaped(entry) for uri in batch["file"].to_pylist() for entry in _entries(unquote(uri), recursive)]
+        yield pa.record_batch({"file": pa.array(found, pa.string())})
+
+
+def _entries(uri: str, recursive: bool) -> list[str]:
+    """What a folder holds directly, or with ``recursive`` its files at any depth. A file stands for itself."""
+    file_system, path = locate(uri)
+    if file_system.get_file_info(path).is_file:
+        return [uri]
+    entries = file_system.get_file_info(fs.FileSelector(path, recursive=recursive))
+    below = (entry.path.removeprefix(path.rstrip("/")) for entry in entries if entry.is_file or not recursive)
+    return [uri.rstrip("/") + rest for rest in below if not _PASSED_OVER.search(rest)]
+
+
+def _escaped(uri: str) -> str:
+    return _ESCAPED.sub(lambda found: quote(found[0]), uri)
