@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallylake.domains import CANDIDATE_KEY, CANDIDATES, RECEIPTS
 from tallylake.functions.amounts import Money, ratio
 from tallylake.operators.graphs import hop_counts, number_nodes, page_rank, propagate, strong_components
-from tallylake.operators.joins import lookup
+from tallylake.operators.joins import lookup, shuffled
 from tallylake.plans.inputs import read_clean
 from tallylake.runtime.actions import concurrently
 from tallylake.runtime.workspace import materialize
@@ -22,18 +22,18 @@ def find_rings(receipts: DataFrame, candidates: DataFrame) -> DataFrame:
     key. ``given`` is what a member gave within the ring, and ``ring_amount`` what all members did.
     """
     nodes, transfers = _transfer_graph(receipts, candidates)
-    members = materialize(strong_components(transfers).join(nodes, "id"))
-    ring_of = members.select("id", "component")
+    members = materialize(strong_components(transfers).join(shuffled(nodes), "id"))
+    ring_of = shuffled(members.select("id", "component"))
     inside = lookup(transfers, ring_of.toDF("src", "component"), ["src"])
     inside = lookup(inside, ring_of.toDF("dst", "component"), ["dst", "component"], "left_semi")
     # Every member of a ring gives to another one, and a candidate who is alone does not.
     amount = Money.of("amount")
-    givers = members.join(inside.groupBy(F.col("src").alias("id")).agg(*amount.sum().named("amount")), "id")
+    givers = shuffled(members).join(inside.groupBy(F.col("src").alias("id")).agg(*amount.sum().named("amount")), "id")
     rings = givers.groupBy("component").agg(
         F.min("sq_candidato").alias("ring"), F.count("*").alias("members"), amount.sum().cents().alias("ring_amount")
     )
-    given = amount.cents().alias("given")
-    return lookup(givers, rings, ["component"]).select(*CANDIDATE_KEY, "ring", "members", given, "ring_amount")
+    in_rings = lookup(givers, shuffled(rings), ["component"])
+    return in_rings.select(*CANDIDATE_KEY, "ring", "members", amount.cents().alias("given"), "ring_amount")
 
 
 def rank_patrons(receipts: DataFrame, candidates: DataFrame, steps: int = 20) -> DataFrame:
@@ -111,6 +111,6 @@ def _edges(receipts: DataFrame, nodes: DataFrame) -> DataFrame:
     """Receipts summed per pair of different nodes."""
     pairs = receipts.where(F.col(_GIVER) != F.col("sq_candidato")).groupBy(*CANDIDATE_KEY, _GIVER)
     pairs = pairs.agg(*Money.of("vr_receita").sum().named("amount"))
-    ids = nodes.select(*CANDIDATE_KEY, "id")
+    ids = shuffled(nodes.select(*CANDIDATE_KEY, "id"))
     given = lookup(pairs, ids.toDF("ano", _GIVER, "src"), ["ano", _GIVER])
     return lookup(given, ids.toDF(*CANDIDATE_KEY, "dst"), CANDIDATE_KEY).drop("sq_candidato", _GIVER)

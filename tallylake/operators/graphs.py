@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.operators.joins import lookup, union_all
+from tallylake.operators.joins import lookup, shuffled, union_all
 from tallylake.runtime.workspace import materialize, outcome, passing_tables, release, supersede
 
 _STEPS_PER_TABLE = 5
@@ -79,10 +79,10 @@ def strong_components(edges: DataFrame, task_edges: int = 200_000) -> DataFrame:
         found.append(least.where(settled).select("id", F.col("ancestor").alias("component")))
 
         unsettled = least.where(~settled).select("id", F.struct("ancestor", "descendant").alias("piece"))
-        inside = _with_both_ends(edges, unsettled, ["piece"]).where(F.col("src_piece") == F.col("dst_piece"))
+        inside = _with_both_ends(edges, shuffled(unsettled), ["piece"]).where(F.col("src_piece") == F.col("dst_piece"))
         inside = materialize(inside.select("src", "dst", "src_piece.*"))
         sizes = inside.groupBy(*_PIECE).agg(F.count("*").alias("edges"))
-        pieces = lookup(inside, sizes.where(F.col("edges") > 1), _PIECE)
+        pieces = lookup(inside, shuffled(sizes.where(F.col("edges") > 1)), _PIECE)
         small = F.col("edges") <= task_edges
         found.append(pieces.where(small).groupBy(*_PIECE).applyInArrow(_search_piece, found[0].schema))
         edges = supersede(edges, pieces.where(~small).select("src", "dst"))
@@ -194,8 +194,9 @@ def _with_both_ends(edges: DataFrame, nodes: DataFrame, columns: Sequence[str])
 
 def _trimmed(edges: DataFrame) -> DataFrame:
     """Without the edges that nothing leads to or that lead nowhere, which is most of a sparse graph."""
-    entered = lookup(edges, edges.select(F.col("dst").alias("src")).distinct(), ["src"], "left_semi")
-    return materialize(lookup(entered, edges.select(F.col("src").alias("dst")).distinct(), ["dst"], "left_semi"))
+    targets, sources = (shuffled(edges.select(end).distinct()) for end in ("dst", "src"))
+    entered = lookup(edges, targets.toDF("src"), ["src"], "left_semi")
+    return materialize(lookup(entered, sources.toDF("dst"), ["dst"], "left_semi"))
 
 
 def _search_piece(edges: pa.Table) -> pa.Table:
@@ -245,7 +246,7 @@ def _least_relatives(edges: DataFrame) -> DataFrame:
     """)
     while changed:
         routes = labels.select(shortcuts).dropna().union(links.withColumn("doubles", F.lit(False)))
-        offers = lookup(routes, labels.withColumnRenamed("id", "src"), ["forward", "src"]).select(
+        offers = lookup(routes, shuffled(labels).withColumnRenamed("id", "src"), ["forward", "src"]).select(
             "forward", F.col("dst").alias("id"), "label", F.when(F.col("doubles"), F.col("via")).alias("via")
         )
         known = labels.select("forward", "id", "label", F.col("label").alias("known"))

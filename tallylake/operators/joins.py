@@ -20,6 +20,14 @@ def lookup(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "
     return rows.join(per_key.withColumnsRenamed(twins), same_key, how).drop(*twins.values())
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """A side that its next join never broadcasts, for tables that grow with the input and are joined step by step.
+
+    Every broadcast is first gathered on one machine, and Spark judges a side by its compressed size.
+    """
+    return rows.hint("merge")
+
+
 def join_exploded(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
     """Inner join that never broadcasts. Spark would judge a side by its size before ``explode`` multiplied it."""
     return left.join(right.hint("merge"), list(key))

@@ -3,9 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tallylake.domains import VOTES
+from tallylake.domains import CANDIDATES, RECEIPTS, VOTES
+from tallylake.networks.transfers import find_rings
 from tallylake.operators.cleaning import clean
 from tallylake.operators.joins import lookup
 from tallylake.operators.quality import check_keys, check_rules
@@ -18,7 +20,7 @@ from tallylake.reports.voting import lead_per_town
 from tallylake.sources.bronze import read_raw
 from tallylake.sources.lake import Lake, read_year, table_path
 from tallylake.sources.silver import read_days, read_silver
-from tests.support import files_below, physical_plan, session_settings
+from tests.support import assert_rows, clean_rows, files_below, physical_plan, session_settings
 
 
 @pytest.fixture(autouse=True)
@@ -90,6 +92,24 @@ def test_name_signatures_are_not_broadcast_on_the_size_of_the_names(spark):
         assert "Broadcast" not in physical_plan(near_names(names, names, ["ano"]))
 
 
+def test_no_step_of_the_ring_search_broadcasts_the_graph(spark, monkeypatch):
+    transfers = [(giver, receiver, "1") for giver, receiver in ("ab", "bc", "ca", "cd", "de", "ed", "ef")]
+    receipts = clean_rows(spark, RECEIPTS, "sq_candidato_doador sq_candidato vr_receita", transfers)
+    write, plans = DataFrameWriter.parquet, []
+
+    def watch(writer, path):
+        writer._df.collect()
+        plans.append(physical_plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watch)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        rings = find_rings(receipts, clean_rows(spark, CANDIDATES, "sq_candidato", "abcdef"))
+        expected = [(2022, key, ring[0], len(ring), 1, len(ring)) for ring in ("abc", "de") for key in ring]
+        assert_rows(rings, expected)
+    assert plans and not any("Broadcast" in plan for plan in [*plans, physical_plan(rings)])
+
+
 def test_a_hot_key_is_split_when_rows_meet_their_group_totals(spark):
     rows = spark.range(300_000).select(F.when(F.col("id") % 3 > 0, F.col("id") % 5000).alias("key"), F.xxhash64("id"))
     skew = {
